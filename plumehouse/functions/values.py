@@ -1,6 +1,7 @@
 """Tests and arithmetic on cell values that may be null, NaN or infinite."""
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -42,6 +43,11 @@ def round_float(column: str, decimals: int) -> Column:
     return F.when(F.abs(value) < _WHOLE_FLOATS, (signed / scale).cast("float")).otherwise(value)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once per row. A named column may be inlined into every use, even in a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def median_of_sorted(values: Column) -> Column:
     """The median of a non-empty ascending array: its middle value, or the mean of the middle two."""
     size = F.size(values)

@@ -1,14 +1,114 @@
-"""Finding the days on which an instrument's level jumps, as after a recalibration, a change of method or a move."""
+"""Finding the days on which an instrument's level jumps, as after a recalibration, a change of method or a move.
 
-from pyspark.sql import DataFrame, Window
+Daily means are put on a log-like scale, so that a jump is a factor. Two series are made of them: against the gas's
+usual level in that month of the year, and also against what the nearest sites saw on the same day. A real change
+in the air shows in the first only, and a fault of a neighbour in the second only. A jump must show in both.
+"""
+
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.plans.readings import in_base_units
+from plumehouse.plans.network.neighbours import NEIGHBOUR, nearest_other_sites
+from plumehouse.plans.readings import coordinate_counts, in_base_units, site_positions
 from plumehouse.schemas import SITE
+from plumehouse.session import run_together
 from plumehouse.sources.scratch import materialize
 
 INSTRUMENT = (*SITE, "parameter_code", "poc")
+READINGS_FOR_A_DAILY_MEAN = 12
+NEIGHBOURS = 5
+NEIGHBOUR_RADIUS_KM = 100
+
+_GAS_DAY = ("parameter_code", "date_gmt")
+
+# Below this share of an instrument's mean level the scale is linear, so that zero and negative days keep a value.
+_LINEAR_SHARE = 0.1
+
+# Successive days correlate at about 0.5, so this many of them say as much as one independent day.
+_DAYS_PER_OBSERVATION = 3
+
+
+def find_level_shifts(
+    gases: DataFrame, conversions: DataFrame, window_days: int = 20, min_score: float = 4, min_ratio: float = 1.15
+) -> DataFrame:
+    """One row per instrument and jump, with the first day at the new level as `shift_date`.
+
+    Each day compares the `window_days` reported days from it on with as many before it; half as many will do at the
+    ends of the record. `ratio` is the factor between the two that season and neighbours do not explain, and `score`
+    its t statistic. A jump is a day whose score is the highest around and passes both thresholds. `mean_before` and
+    `mean_after` are plain means in base units, and `method_changed` tells whether the windows span a new method code.
+    """
+    scans = (_instrument_days(gases, conversions), site_positions(coordinate_counts(gases)))
+    days, sites = run_together(gases.sparkSession, (partial(materialize, scan) for scan in scans))
+
+    # A window holds one row per day of an instrument's record.
+    in_time = Window.partitionBy(*INSTRUMENT).orderBy("date_gmt")
+    before, after = in_time.rowsBetween(-window_days, -1), in_time.rowsBetween(0, window_days - 1)
+    around = in_time.rowsBetween(-window_days, window_days - 1)
+
+    def step(series: str) -> Column:
+        return F.avg(series).over(after) - F.avg(series).over(before)
+
+    def t_statistic(series: str) -> Column:
+        noise = sum(F.try_divide(F.var_samp(series).over(side), F.count("*").over(side)) for side in (before, after))
+        return step(series) / F.sqrt(_DAYS_PER_OBSERVATION * noise + 1e-9)
+
+    days_compared = F.least(F.count("*").over(before), F.count("*").over(after))
+    compared = _with_anomalies(days, sites).withColumns(
+        {
+            "previous_date": F.lag("date_gmt").over(in_time),
+            "mean_before": F.avg("level").over(before),
+            "mean_after": F.avg("level").over(after),
+            "ratio": F.exp(step("against_neighbours")),
+            "t_season": F.when(2 * days_compared >= window_days, t_statistic("against_season")),
+            "t_neighbours": t_statistic("against_neighbours"),
+            "method_changed": ~F.min("method").over(around).eqNullSafe(F.max("method").over(around)),
+        }
+    )
+    score = F.when(F.col("t_season") * F.col("t_neighbours") > 0, F.least(F.abs("t_season"), F.abs("t_neighbours")))
+    return (
+        compared.withColumn("score", score)
+        .withColumn("is_peak", F.col("score") == F.max("score").over(around))
+        .where(F.col("is_peak") & (F.col("score") >= min_score) & (F.abs(F.log("ratio")) >= math.log(min_ratio)))
+        .withColumnRenamed("date_gmt", "shift_date")
+        .select(*INSTRUMENT, "shift_date", "previous_date", "mean_before", "mean_after", "ratio", "score", "method_changed")
+    )
+
+
+def _instrument_days(gases: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each instrument's daily `level`, and on the log-like scale how far that lies from its own mean."""
+    days = (
+        in_base_units(gases, conversions, *INSTRUMENT, "date_gmt")
+        .groupBy(*INSTRUMENT, "date_gmt")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("base_value").alias("level"),
+            F.max(F.crc32("method_code")).alias("method"),
+        )
+        .where(F.col("readings") >= READINGS_FOR_A_DAILY_MEAN)
+    )
+    record = Window.partitionBy(*INSTRUMENT)
+    scaled = F.asinh(F.try_divide("level", _LINEAR_SHARE * F.avg(F.abs("level")).over(record)))
+    return days.withColumn("scaled", scaled).withColumn("anomaly", F.col("scaled") - F.avg("scaled").over(record))
+
 
+def _with_anomalies(days: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the series `against_season` and `against_neighbours`. They are equal on days when no neighbour reports."""
+    monthly = days.withColumn("month", F.month("date_gmt"))
+    seasons = monthly.groupBy("parameter_code", "month").agg(F.avg("anomaly").alias("season"))
+    adjusted = monthly.join(seasons, ["parameter_code", "month"])
+    adjusted = adjusted.withColumn("against_season", F.col("anomaly") - F.col("season"))
 
-def find_level_shifts(gases: DataFrame, conversions: DataFrame) -> DataFrame:
-    return gases.limit(0)
+    site_days = adjusted.groupBy(*SITE, *_GAS_DAY).agg(F.avg("against_season"))
+    nearby = (
+        nearest_other_sites(sites, NEIGHBOUR_RADIUS_KM, NEIGHBOURS)
+        .join(site_days.toDF(*NEIGHBOUR, *_GAS_DAY, "seen"), list(NEIGHBOUR))
+        .groupBy(*SITE, *_GAS_DAY)
+        # Half a count more draws the mean of few neighbours, which is partly their own noise, towards no anomaly.
+        .agg((F.sum("seen") / (F.count("seen") + 0.5)).alias("regional"))
+    )
+    residual = F.col("against_season") - F.zeroifnull("regional")
+    return adjusted.join(nearby, [*SITE, *_GAS_DAY], "left").withColumn("against_neighbours", residual)

@@ -1,10 +1,10 @@
 """Signs of a faulty instrument: values that stick, that spike, or that differ from the instruments beside it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import HOURS_PER_DAY, time_of_hour
-from plumehouse.functions.values import median_of_sorted
+from plumehouse.functions.values import let, median_of_sorted
 from plumehouse.operators.series import consecutive_runs
 from plumehouse.plans.readings import monitor_days, monitor_hours, unfold_hours
 from plumehouse.schemas import MONITOR
@@ -33,14 +33,12 @@ def spikes(gases: DataFrame, threshold: float = 3.5, min_hours: int = 24) -> Dat
     The score uses the median and the median absolute deviation, which the spikes themselves hardly move. A month
     has at most 744 hourly values, so both are taken exactly from arrays.
     """
+    ascending = F.sort_array(F.array_compact(F.flatten("days.hourly_values")))
     months = (
         monitor_days(gases)
         .groupBy(*MONITOR, F.trunc("date_gmt", "month"))
         .agg(F.collect_list(F.struct("date_gmt", "hourly_values")).alias("days"))
-        .withColumn("ascending", F.sort_array(F.array_compact(F.flatten("days.hourly_values"))))
-        .withColumn("month_median", F.when(F.size("ascending") >= min_hours, median_of_sorted(F.col("ascending"))))
-        .withColumn("deviations", F.sort_array(F.transform("ascending", lambda v: F.abs(v - F.col("month_median")))))
-        .withColumn("month_mad", median_of_sorted(F.col("deviations")))
+        .select("*", F.inline(F.array(let(ascending, lambda values: _median_and_mad(values, min_hours)))))
     )
     score = F.try_divide(MAD_PER_SIGMA * (F.col("hourly_value") - F.col("month_median")), F.col("month_mad"))
     hours = unfold_hours(months.select(*MONITOR, "month_median", "month_mad", F.inline("days")))
@@ -82,3 +80,13 @@ def peer_agreement(gases: DataFrame) -> DataFrame:
             F.sqrt(F.avg((own - peer_level) * (own - peer_level))).alias("rms_difference"),
         )
     )
+
+
+def _median_and_mad(ascending: Column, min_hours: int) -> Column:
+    """A struct of the median and the median absolute deviation from it; null for too few values."""
+
+    def with_mad(median: Column) -> Column:
+        deviations = F.sort_array(F.transform(ascending, lambda value: F.abs(value - median)))
+        return F.struct(median.alias("month_median"), let(deviations, median_of_sorted).alias("month_mad"))
+
+    return F.when(F.size(ascending) >= min_hours, let(median_of_sorted(ascending), with_mad))

@@ -33,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used, in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/plumehouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
