@@ -17,7 +17,8 @@ DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_FIRST_MIDNIGHT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_SECOND_OF_DAY = f"(bigint(time_gmt - TIMESTAMP_NTZ '0001-01-01 00:00:00') % {SECONDS_PER_DAY})"
+_SECOND = f"(bigint(unix_date(date_gmt)) * {SECONDS_PER_DAY} + {_SECOND_OF_DAY})"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -27,12 +28,12 @@ def matches(text: Column, pattern: str) -> Column:
 
 def gmt_second_of_day() -> Column:
     """The clock of `time_gmt` in whole seconds after midnight."""
-    return (F.col("time_gmt") - F.expr(_FIRST_MIDNIGHT)).cast("bigint") % SECONDS_PER_DAY
+    return F.expr(_SECOND_OF_DAY)
 
 
 def gmt_second() -> Column:
     """The reading's time in seconds since 1970; null if its day or clock is."""
-    return F.unix_date("date_gmt").cast("bigint") * SECONDS_PER_DAY + gmt_second_of_day()
+    return F.expr(_SECOND)
 
 
 def hour_number(day: Column | str, hour_of_day: Column) -> Column:

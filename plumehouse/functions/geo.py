@@ -10,8 +10,7 @@ EARTH_RADIUS_KM = 6371.0
 
 def has_usable_position() -> Column:
     """Whether `latitude` and `longitude` are on the globe and neither is 0, which feeds send for "unknown"."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    return latitude.between(-90, 90) & longitude.between(-180, 180) & (latitude != 0) & (longitude != 0)
+    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND latitude != 0 AND longitude != 0")
 
 
 def distance_km(latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column) -> Column:

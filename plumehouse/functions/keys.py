@@ -1,5 +1,7 @@
 """Surrogate keys that follow from a row's own values, so that any run on any executor arrives at the same key."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,16 +10,17 @@ SEPARATOR = "_"
 NULL_MARKER = "NULL"
 
 
-def marking_null(column: str) -> Column:
-    """The column as text, with the null marker in place of a null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_MARKER))
+def key_text(*columns: str, marking: Collection[str] = ()) -> Column:
+    """The text behind a key. A null is left out, unless its column is one of `marking`."""
+    parts = (f"coalesce(string({name}), '{NULL_MARKER}')" if name in marking else f"string({name})" for name in columns)
+    return F.expr(f"concat_ws('{SEPARATOR}', {', '.join(parts)})")
 
 
-def hash_key(*parts: Column | str) -> Column:
-    """SHA-256, in lower-case hex, of the non-null parts. Rows that differ only in which part is null collide."""
-    return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
+def hash_key(*columns: str, marking: Collection[str] = ()) -> Column:
+    """SHA-256, in lower-case hex, of the `key_text`. Rows that differ only in which unmarked part is null collide."""
+    return F.sha2(key_text(*columns, marking=marking), 256)
 
 
 def strict_key(*columns: str) -> Column:
     """SHA-256, in lower-case hex, of all the columns, in which a null keeps its place."""
-    return hash_key(*map(marking_null, columns))
+    return hash_key(*columns, marking=columns)

@@ -1,33 +1,32 @@
 """Tests and arithmetic on cell values that may be null, NaN or infinite."""
 
-import math
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # From this size on a 32-bit float has no fraction left to round.
-_WHOLE_FLOATS = 2.0**23
+_WHOLE_FLOATS = 2**23
 
 # Means of equal values can differ in their last bits. A relative spread below this is no variation.
 _ROUNDING_NOISE = 1e-12
 
+_IS_FINITE = "abs({0}) < float('infinity')"
+
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Parquet scans can apply this test."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(column: str) -> Column:
     """Whether a number is neither NaN nor infinite; null if it is null."""
-    return F.abs(value) < math.inf
+    return F.expr(_IS_FINITE.format(column))
 
 
 def finite(column: str) -> Column:
     """The column's value where it is finite, else null, so that aggregates skip the rest."""
-    return F.when(is_finite(column), F.col(column))
+    return F.expr(f"IF({_IS_FINITE.format(column)}, {column}, NULL)")
 
 
 def round_float(column: str, decimals: int) -> Column:
@@ -36,11 +35,8 @@ def round_float(column: str, decimals: int) -> Column:
     Such a float times the power of ten is exact in double precision. The result therefore equals that of
     Spark's `round`, which builds a decimal number for every row.
     """
-    value = F.col(column)
-    scale = 10.0**decimals
-    steps = F.floor(F.abs(value.cast("double")) * scale + 0.5)
-    signed = F.when(value < 0, -steps).otherwise(steps)
-    return F.when(F.abs(value) < _WHOLE_FLOATS, (signed / scale).cast("float")).otherwise(value)
+    steps = f"floor(abs(double({column})) * 1e{decimals} + 0.5D) * IF({column} < 0, -1, 1)"
+    return F.expr(f"IF(abs({column}) < {_WHOLE_FLOATS}, float({steps} / 1e{decimals}), {column})")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -57,5 +53,5 @@ def median_of_sorted(values: Column) -> Column:
 
 def varies(column: str) -> Column:
     """Aggregate: whether the group's values differ by more than rounding noise."""
-    least, greatest = F.min(column), F.max(column)
-    return greatest - least > _ROUNDING_NOISE * F.greatest(F.abs(least), F.abs(greatest))
+    least, greatest = f"min({column})", f"max({column})"
+    return F.expr(f"{greatest} - {least} > {_ROUNDING_NOISE} * greatest(abs({least}), abs({greatest}))")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumehouse.operators.joins import join_splittable
 from plumehouse.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -51,13 +52,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "other")
-    return links.join(lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other"))
+    joined = join_splittable(links, lowest, ["other"], "left")
+    return joined.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = join_splittable(links, _lowest_neighbours(links), ["node"])
     return _pointing_down(joined.select(moved.alias("node"), F.col("lowest").alias("other")))
 
 

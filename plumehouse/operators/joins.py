@@ -1,4 +1,4 @@
-"""Joins with a measured broadcast, with nulls that match and by nearest earlier time, and their helpers."""
+"""Joins that hold up at scale: by measured broadcast, with hot keys split, with matching nulls, and as of a time."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,38 +6,32 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.plumehouse.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+BYTES_PER_CELL = 16
 
-_BYTES_PER_CELL = 16
-_FEW_ROWS_PER_CORE = 500_000
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """How many bytes a table may take in memory and still be broadcast, in the session of `rows`."""
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup table of plain columns, and mark it for broadcast if it fits the limit.
 
     A larger one is marked for a sort-merge join, where adaptive execution splits hot keys. File sizes are no
     guide here: repetitive labels take a hundred times more room in memory than in Parquet. Measuring runs a job,
     so `lookup` should be stored or cheap to compute.
     """
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_CELL * len(lookup.columns)))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    fits = size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
-    return lookup.hint("broadcast" if fits else "merge")
-
-
-def spread_if_few(rows: DataFrame, row_count: int, by: str) -> DataFrame:
-    """Deal rows out to all cores if there are so few that they lie in a handful of file splits.
-
-    This pays ahead of costly work per row. A large input keeps the cluster busy as it is, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if row_count < cores * _FEW_ROWS_PER_CORE else rows
+    text_bytes = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
+    (size,) = lookup.selectExpr(f"sum({BYTES_PER_CELL * len(lookup.columns)}L{text_bytes})").first()
+    return lookup.hint("broadcast" if (size or 0) <= broadcast_limit(lookup) else "merge")
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row `times` times, at least once."""
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop("_copy")
+    """Each row `times` times, or once where that is null."""
+    copies = F.array_repeat(F.lit(True), times.cast("int"))
+    return rows.withColumn("_copy", F.explode_outer(copies)).drop("_copy")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,9 +41,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
-    renamed = {name: f"_right_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return _join(left, right, on, how, " AND ".join(f"{name} <=> _right_{name}" for name in on))
+
+
+def join_splittable(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", condition: str = "true"
+) -> DataFrame:
+    """An inner, left, semi or anti join on equally named and typed columns, in which a hot key of `left` is split.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A side that has just been
+    grouped by the key would stay where it is, and the key's rows would all meet it in one task. Here the key's hash
+    leads the join keys, which has that side shuffled afresh and also gives the sorts a prefix that tells rows apart.
+    """
+    others = [f"_right_{name}" for name in on]
+    same_hash = f"xxhash64({', '.join(on)}) = xxhash64({', '.join(others)})"
+    same_key = (f"{name} = {other}" for name, other in zip(on, others))
+    return _join(left, right, on, how, " AND ".join([same_hash, *same_key, f"({condition})"]))
 
 
 def join_as_of(
@@ -71,11 +78,12 @@ def join_as_of(
         .withColumn("_valid_until", F.least(successor - 1, time + tolerance))
         .where(F.col("_valid_until") >= F.col("_slot") * tolerance)
     )
+    slotted = left.withColumn("_slot", F.floor(F.col(left_time) / tolerance))
+    is_valid = f"{left_time} >= {right_time} AND {left_time} <= _valid_until"
+    return join_splittable(slotted, intervals, [*on, "_slot"], "left", is_valid).drop("_slot", "_valid_until")
+
+
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: str) -> DataFrame:
+    """Join by a condition that knows the right side's key columns as `_right_NAME`, and keep the left side's."""
     renamed = {name: f"_right_{name}" for name in on}
-    condition = [
-        *(F.col(name) == F.col(other) for name, other in renamed.items()),
-        F.floor(F.col(left_time) / tolerance) == F.col("_slot"),
-        F.col(left_time).between(time, F.col("_valid_until")),
-    ]
-    joined = left.join(intervals.withColumnsRenamed(renamed), condition, "left")
-    return joined.drop("_slot", "_valid_until", *renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.clock import gmt_hour, time_of_hour
 from plumehouse.functions.geo import has_usable_position
 from plumehouse.operators.components import with_components, with_node_ids
+from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.series import consecutive_runs
 from plumehouse.plans.readings import exceedances
 from plumehouse.schemas import SITE
@@ -60,7 +61,7 @@ def area_episodes(gases: DataFrame, limits: DataFrame) -> DataFrame:
     episodes = members.groupBy("component").agg(
         F.min(F.struct(*_CELL_DAY)).alias("start"), F.max("date_gmt").alias("end_date"), F.count("*").alias("cell_days")
     )
-    return members.join(episodes, "component").select(
+    return join_splittable(members, episodes, ["component"]).select(
         "parameter_code",
         *_CELL_DAY,
         F.col("start.date_gmt").alias("start_date"),

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumehouse.operators.joins import join_splittable
 from plumehouse.plans.network.neighbours import NEIGHBOUR, nearest_other_sites
 from plumehouse.plans.readings import coordinate_counts, in_base_units, site_positions
 from plumehouse.schemas import SITE
@@ -99,7 +100,7 @@ def _with_anomalies(days: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the series `against_season` and `against_neighbours`. They are equal on days when no neighbour reports."""
     monthly = days.withColumn("month", F.month("date_gmt"))
     seasons = monthly.groupBy("parameter_code", "month").agg(F.avg("anomaly").alias("season"))
-    adjusted = monthly.join(seasons, ["parameter_code", "month"])
+    adjusted = join_splittable(monthly, seasons, ["parameter_code", "month"])
     adjusted = adjusted.withColumn("against_season", F.col("anomaly") - F.col("season"))
 
     site_days = adjusted.groupBy(*SITE, *_GAS_DAY).agg(F.avg("against_season"))
@@ -111,4 +112,4 @@ def _with_anomalies(days: DataFrame, sites: DataFrame) -> DataFrame:
         .agg((F.sum("seen") / (F.count("seen") + 0.5)).alias("regional"))
     )
     residual = F.col("against_season") - F.zeroifnull("regional")
-    return adjusted.join(nearby, [*SITE, *_GAS_DAY], "left").withColumn("against_neighbours", residual)
+    return join_splittable(adjusted, nearby, [*SITE, *_GAS_DAY], "left").withColumn("against_neighbours", residual)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import HOURS_PER_DAY, time_of_hour
 from plumehouse.functions.values import let, median_of_sorted
+from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.series import consecutive_runs
 from plumehouse.plans.readings import monitor_days, monitor_hours, unfold_hours
 from plumehouse.schemas import MONITOR
@@ -65,7 +66,7 @@ def peer_agreement(gases: DataFrame) -> DataFrame:
         for aggregate in ("sum", "count")
     )
     benches = days.groupBy(*bench_day).agg(totals.alias("totals"), counts.alias("counts"))
-    hours = unfold_hours(days.join(benches.where(F.array_max("counts") > 1), bench_day))
+    hours = unfold_hours(join_splittable(days, benches.where(F.array_max("counts") > 1), bench_day))
 
     own, hour = F.col("hourly_value").cast("double"), F.col("hour_of_day")
     peers = F.col("counts")[hour] - 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.geo import cartesian_km, chord_km
 from plumehouse.functions.values import all_present
 from plumehouse.operators.components import with_components, with_node_ids
+from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.nearest import TARGET, nearest_targets
 from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans.readings import coordinate_counts, site_positions
@@ -31,23 +32,19 @@ def nearest_weather_sites(readings: DataFrame, radius_km: float = 100) -> DataFr
 
     has_mast = F.col(MET)
     nearest = _nearest_sites(sites.where(~has_mast), sites.where(has_mast), radius_km, 1)
-    return (
-        sites.where(GASES)
-        .join(nearest, list(COORDINATES), "left")
-        .select(
-            *SITE,
-            *(
-                F.when(has_mast, F.col(own)).otherwise(F.col(other)).alias(name)
-                for own, other, name in zip(SITE, NEIGHBOUR, WEATHER_SITE)
-            ),
-            F.when(has_mast, 0.0).otherwise(F.col("distance_km")).alias("distance_km"),
-        )
+    return join_splittable(sites.where(GASES), nearest, COORDINATES, "left").select(
+        *SITE,
+        *(
+            F.when(has_mast, F.col(own)).otherwise(F.col(other)).alias(name)
+            for own, other, name in zip(SITE, NEIGHBOUR, WEATHER_SITE)
+        ),
+        F.when(has_mast, 0.0).otherwise(F.col("distance_km")).alias("distance_km"),
     )
 
 
 def nearest_other_sites(sites: DataFrame, radius_km: float, count: int) -> DataFrame:
     """Pair each of the stored, positioned sites with up to `count` nearest others, in the `NEIGHBOUR` columns."""
-    around = sites.join(_nearest_sites(sites, sites, radius_km, count + 1), list(COORDINATES))
+    around = join_splittable(sites, _nearest_sites(sites, sites, radius_km, count + 1), COORDINATES)
     others = around.where(F.array(*SITE) != F.array(*NEIGHBOUR))
     return first_per_group(others, SITE, ["distance_km", *NEIGHBOUR], count).select(*SITE, *NEIGHBOUR)
 
@@ -68,7 +65,7 @@ def stations(readings: DataFrame, link_km: float = 1) -> DataFrame:
     members = sites.join(with_components(cubes, in_reach.join(positions, list(COORDINATES))), "cube")
     groups = members.groupBy("component").agg(F.min(F.struct(*SITE)).alias("lead"), F.count("*").alias("group_size"))
     lead = (F.col("lead")[name].alias(f"lead_{name}") for name in SITE)
-    return members.join(groups, "component").select(*SITE, *lead, "group_size")
+    return join_splittable(members, groups, ["component"]).select(*SITE, *lead, "group_size")
 
 
 def _nearest_sites(origins: DataFrame, candidates: DataFrame, radius_km: float, count: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.values import all_present, finite
+from plumehouse.operators.joins import join_splittable
 from plumehouse.plans.revisions.current import versions_of
 from plumehouse.schemas import READING_KEY
 from plumehouse.sources.scratch import materialize
@@ -55,4 +56,4 @@ def label_conflicts(readings: DataFrame) -> DataFrame:
         )
     )
     contested = labels.groupBy("kind", "code").count().where(F.col("count") > 1)
-    return labels.join(contested, ["kind", "code"], "left_semi")
+    return join_splittable(labels, contested, ["kind", "code"], "left_semi")

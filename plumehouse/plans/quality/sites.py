@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.clock import gmt_second, local_second
 from plumehouse.functions.geo import distance_km, has_usable_position
 from plumehouse.functions.values import all_present
+from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans.readings import coordinate_counts, site_positions
 from plumehouse.schemas import COORDINATES, SITE
@@ -26,7 +27,7 @@ def coordinate_drift(readings: DataFrame, far_km: float = 0.1) -> DataFrame:
         return F.sum(F.when(condition, F.col("pair_rows")).otherwise(0))
 
     return (
-        pairs.join(positions, list(SITE), "left")
+        join_splittable(pairs, positions, SITE, "left")
         .withColumn("km", km)
         .groupBy(*SITE, *usual)
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.values import all_present, finite
 from plumehouse.operators.joins import broadcast_if_small, join_null_safe
-from plumehouse.plans.revisions.current import versions_of, winners
+from plumehouse.plans.revisions.current import PRECEDENCE, versions_of, winners
 from plumehouse.schemas import READING_KEY
 from plumehouse.sources.scratch import materialize
 from plumehouse.sources.tables import Table
@@ -37,7 +37,7 @@ def refresh_summary(summary: Table, readings: DataFrame, revisions: DataFrame) -
     in_revised_years = summary.partitions_of(revised)
     slices = broadcast_if_small(revised.select(*SLICE).distinct())
     earlier = _with_month(versions_of(readings.where(in_revised_years))).join(slices, list(SLICE), "left_semi")
-    affected = materialize(_affected_groups(earlier.unionByName(revised)))
+    affected = materialize(_affected_groups(earlier, revised))
 
     stored = summary.read().where(in_revised_years)
     before = stored.withColumnsRenamed({"readings": "readings_before", "mean_value": "mean_before"})
@@ -56,12 +56,14 @@ def refresh_summary(summary: Table, readings: DataFrame, revisions: DataFrame) -
     return changes
 
 
-def _affected_groups(versions: DataFrame) -> DataFrame:
+def _affected_groups(earlier: DataFrame, revised: DataFrame) -> DataFrame:
     """The new figures of each group that holds, or held, a reading that a revision wins."""
-    version = F.struct("date_of_last_change", "revision_id", "sample_measurement", "units_of_measure")
-    contests = versions.groupBy(*dict.fromkeys((*READING_KEY, *SLICE))).agg(
-        F.max(version).alias("now"), F.max(F.when(F.isnull("revision_id"), version)).alias("in_feeds")
+    key = ["extracted_year", *READING_KEY]
+    holders, challengers = (
+        winners(versions).select(*key, F.struct(*PRECEDENCE).alias(name))
+        for versions, name in ((earlier, "in_feeds"), (revised, "in_revisions"))
     )
+    contests = _with_month(holders.join(challengers, key, "full")).withColumn("now", F.greatest("in_feeds", "in_revisions"))
     is_revised = all_present("now.revision_id")
     places = F.posexplode(F.array("now", F.when(is_revised, F.col("in_feeds")))).alias("is_former", "version")
     members = (

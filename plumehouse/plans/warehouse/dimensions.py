@@ -24,17 +24,17 @@ def merge_members(
     A member with a null in a matched column matches nothing, so every load inserts it again. A `repeatable` merge
     leaves it out if a load of the same year has stored it, which makes retrying and restating a year harmless.
     """
-    table = warehouse.dimension(dimension)
-    stored = table.read()
-    new = members.where(F.col("load_year").isin(*years))
+    table, is_matchable = warehouse.dimension(dimension), all_present(*dimension.match_on)
+    candidates = members.where(F.col("load_year").isin(*years))
     if len(years) > 1:
-        first_year = F.min("load_year").over(Window.partitionBy(*dimension.match_on))
-        is_first = F.col("load_year") == F.col("first_year")
-        new = new.withColumn("first_year", first_year).where(is_first | ~all_present(*dimension.match_on))
-    new = new.join(stored, list(dimension.match_on), "left_anti")
+        is_first = F.col("load_year") == F.min("load_year").over(Window.partitionBy(*dimension.match_on))
+        candidates = candidates.withColumn("is_first", is_first).where(F.col("is_first") | ~is_matchable)
     if repeatable:
-        unmatchable = stored.where(~all_present(*dimension.match_on))
-        new = join_null_safe(new, unmatchable, ["load_year", *dimension.attributes], "left_anti")
+        occasion = F.when(~is_matchable, F.struct("load_year", *dimension.attributes))
+        sides = (rows.withColumn("occasion", occasion) for rows in (candidates, table.read()))
+        new = join_null_safe(*sides, [*dimension.match_on, "occasion"], "left_anti")
+    else:
+        new = candidates.join(table.read(), list(dimension.match_on), "left_anti")
     table.append(new.withColumn(dimension.key, member_key(dimension)))
 
 

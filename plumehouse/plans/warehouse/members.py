@@ -10,17 +10,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.values import all_present
 from plumehouse.plans.warehouse.model import CALENDAR, DATETIME, DIMENSIONS, LOCATION, Dimension
 from plumehouse.plans.warehouse.observations import SITE_YEAR, settled_coordinates
-from plumehouse.schemas import PLACE_NAMES, SITE
+from plumehouse.schemas import PLACE_NAMES
 from plumehouse.session import run_together
 from plumehouse.sources.scratch import materialize, temporary_folder
 
-_DESCRIBED = tuple(dimension for dimension in DIMENSIONS if dimension is not DATETIME)
+DESCRIBED = tuple(dimension for dimension in DIMENSIONS if dimension is not DATETIME)
 
 
 def describe(observations: DataFrame, *dimensions: Dimension) -> DataFrame:
@@ -32,21 +31,21 @@ def describe(observations: DataFrame, *dimensions: Dimension) -> DataFrame:
 def members_of(descriptions: DataFrame, dimension: Dimension) -> DataFrame:
     """A dimension's distinct members in each `load_year`, without keys. Nulls make members like any other value.
 
-    A location is each spelling of a site's names combined with each of the site's settled coordinate pairs.
+    A location is each spelling of a site's names combined with each of the site's settled coordinate pairs, whose
+    number it carries as `tied_pairs`. Time must have been described by itself.
     """
     if dimension is LOCATION:
-        return _spellings(descriptions).join(settled_coordinates(descriptions), list(SITE_YEAR), "left")
-    members = descriptions.select("load_year", *dimension.identity).distinct()
+        tied_pairs = F.count("*").over(Window.partitionBy(*SITE_YEAR))
+        pairs = settled_coordinates(descriptions).withColumn("tied_pairs", tied_pairs)
+        return spellings(descriptions).join(pairs, list(SITE_YEAR), "left")
     if dimension is DATETIME:
-        return members.withColumns({name: part("combined_datetime") for name, (_, part) in CALENDAR.items()})
-    return members
+        return descriptions.withColumns({name: part("combined_datetime") for name, (_, part) in CALENDAR.items()})
+    return descriptions.select("load_year", *dimension.identity).distinct()
 
 
-def site_ambiguity(descriptions: DataFrame) -> DataFrame:
-    """For each site and year, its number of `tied_pairs` of coordinates and of `spellings` of its names."""
-    pairs = settled_coordinates(descriptions).groupBy(*SITE_YEAR).agg(F.count("*").alias("tied_pairs"))
-    names = _spellings(descriptions.where(all_present(*SITE))).groupBy(*SITE_YEAR).agg(F.count("*").alias("spellings"))
-    return pairs.join(names, list(SITE_YEAR))
+def spellings(descriptions: DataFrame) -> DataFrame:
+    """The different state and county names that each site has had in each year."""
+    return descriptions.select(*SITE_YEAR, *PLACE_NAMES).distinct()
 
 
 @dataclass(frozen=True)
@@ -60,8 +59,12 @@ class Census:
     def members(self, dimension: Dimension) -> DataFrame:
         return members_of(self.instants if dimension is DATETIME else self.descriptions, dimension)
 
-    def rows_by_year(self) -> dict[int, int]:
-        return dict(self.instants.groupBy("load_year").agg(F.sum("row_count")).collect())
+    def stored_members(self, dimension: Dimension) -> DataFrame:
+        """Like `members`, worked out once for a caller that reads them several times."""
+        return materialize(self.members(dimension), f"{self.folder}/{dimension.name}")
+
+    def years(self) -> list[int]:
+        return sorted(year for (year,) in self.instants.select("load_year").distinct().collect())
 
 
 @contextmanager
@@ -70,11 +73,7 @@ def take_census(observations: DataFrame) -> Iterator[Census]:
     spark = observations.sparkSession
     with temporary_folder(spark, "census") as folder:
         scans = (
-            partial(materialize, describe(observations, *_DESCRIBED), f"{folder}/descriptions"),
+            partial(materialize, describe(observations, *DESCRIBED), f"{folder}/descriptions"),
             partial(materialize, describe(observations, DATETIME), f"{folder}/instants"),
         )
         yield Census(folder, *run_together(spark, scans))
-
-
-def _spellings(descriptions: DataFrame) -> DataFrame:
-    return descriptions.select(*SITE_YEAR, *PLACE_NAMES).distinct()

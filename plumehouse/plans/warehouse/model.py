@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from plumehouse.functions.keys import hash_key, marking_null
+from plumehouse.functions.keys import hash_key, strict_key
+from plumehouse.functions.values import all_present
 from plumehouse.schemas import COORDINATES, PLACE_NAMES, SITE, Columns, typed_as_in_feeds
 from plumehouse.session import run_together
 from plumehouse.sources.catalog import register_tables
@@ -98,9 +99,9 @@ PRIMARY_KEYS = {**{dimension.name: dimension.key for dimension in DIMENSIONS}, F
 def member_key(dimension: Dimension) -> Column:
     """A member's key in the yearly load. A null unit or time has no key; a null uncertainty has the marker's."""
     if dimension is UNCERTAINTY:
-        return hash_key(marking_null("uncertainty"))
+        return strict_key("uncertainty")
     if len(dimension.identity) == 1:
-        return F.when(F.col(dimension.identity[0]).isNotNull(), hash_key(*dimension.identity))
+        return F.when(all_present(*dimension.identity), hash_key(*dimension.identity))
     return hash_key(*dimension.identity)
 
 
@@ -122,7 +123,8 @@ class Warehouse:
     @property
     def fact(self) -> Table:
         columns = {**dict.fromkeys(FACT_COLUMNS, self.key_type), "sample_measurement": "float", **self.fact_partitions}
-        return Table(self.spark, f"{self.folder}/{FACT}", columns, tuple(self.fact_partitions))
+        hashed = tuple(PRIMARY_KEYS.values()) if self.key_type == "string" else ()
+        return Table(self.spark, f"{self.folder}/{FACT}", columns, tuple(self.fact_partitions), hashed)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -167,7 +169,7 @@ class Marts:
         layout = {"extracted_year": "int", "extracted_month": "int", "parameter_name": "string"}
         measure = {FACT_KEY: "string", "sample_measurement": "float", "extracted_date": "date"}
         columns = {**measure, **layout, **typed_as_in_feeds(*PLACE_NAMES)}
-        return Table(self.spark, f"{self.folder}/combined_metrics_with_date", columns, tuple(layout))
+        return Table(self.spark, f"{self.folder}/combined_metrics_with_date", columns, tuple(layout), [FACT_KEY])
 
     @property
     def tables(self) -> dict[str, Table]:

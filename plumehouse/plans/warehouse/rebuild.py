@@ -6,11 +6,11 @@ every run replaces all seven tables.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.operators.joins import broadcast_if_small, repeat_rows, spread_if_few
-from plumehouse.plans.warehouse.members import site_ambiguity, take_census
+from plumehouse.operators.joins import broadcast_if_small, repeat_rows
+from plumehouse.plans.warehouse.members import Census, take_census
 from plumehouse.plans.warehouse.model import (
     DATETIME,
     DIMENSIONS,
@@ -24,7 +24,7 @@ from plumehouse.plans.warehouse.model import (
     Warehouse,
 )
 from plumehouse.plans.warehouse.observations import cleanse
-from plumehouse.schemas import SITE
+from plumehouse.schemas import PLACE_NAMES, SITE
 from plumehouse.session import run_together
 
 COORDINATE_DECIMALS = 2
@@ -45,23 +45,11 @@ def rebuild(readings: DataFrame, folder: str) -> Warehouse:
     observations = cleanse(readings, COORDINATE_DECIMALS).withColumn("load_year", F.lit(0))
 
     with take_census(observations) as census:
-
-        def store(dimension: Dimension) -> DataFrame:
-            table = warehouse.dimension(dimension)
-            generated = {dimension.key: F.monotonically_increasing_id(), "load_year": F.lit(None)}
-            table.overwrite(census.members(dimension).withColumns(generated))
-            return broadcast_if_small(table.read().select(*dimension.lookup_on, dimension.key))
-
-        ties = site_ambiguity(census.descriptions).where(F.col("tied_pairs") > 1).select(*SITE, "tied_pairs")
-        rows_by_year, ties, *lookups = run_together(
-            warehouse.spark,
-            [census.rows_by_year, partial(broadcast_if_small, ties), *(partial(store, each) for each in DIMENSIONS)],
-        )
-        facts = spread_if_few(observations, sum(rows_by_year.values()), "combined_datetime").join(ties, list(SITE), "left")
-        for dimension, lookup in zip(DIMENSIONS, lookups):
-            facts = facts.join(lookup, list(dimension.lookup_on), "left")
-        copies = repeat_rows(facts, F.coalesce("tied_pairs", F.lit(1)))
-        warehouse.fact.overwrite(copies.withColumn(FACT_KEY, F.monotonically_increasing_id()))
+        lookups = run_together(warehouse.spark, (partial(_store, warehouse, census, each) for each in DIMENSIONS))
+    facts = observations
+    for dimension, lookup in zip(DIMENSIONS, lookups):
+        facts = facts.join(lookup, list(dimension.lookup_on), "left")
+    warehouse.fact.overwrite(facts.withColumn(FACT_KEY, F.monotonically_increasing_id()))
     return warehouse
 
 
@@ -76,3 +64,16 @@ def resolve_facts(warehouse: Warehouse) -> DataFrame:
         facts = facts.join(members, dimension.key, "left")
     resolved = (name for attributes in _RESOLVED_ATTRIBUTES.values() for name in attributes)
     return facts.select(FACT_KEY, "sample_measurement", *resolved)
+
+
+def _store(warehouse: Warehouse, census: Census, dimension: Dimension) -> DataFrame:
+    """Replace a dimension with newly numbered members, and return the lookup in which readings find their keys."""
+    table = warehouse.dimension(dimension)
+    generated = {dimension.key: F.monotonically_increasing_id(), "load_year": F.lit(None)}
+    table.overwrite(census.members(dimension).withColumns(generated))
+    members = table.read()
+    if dimension is LOCATION:
+        # A reading comes once per tied pair of its site, and each of these copies finds all the site's locations.
+        tied_pairs = F.count("*").over(Window.partitionBy(*SITE, *PLACE_NAMES))
+        members = repeat_rows(members.withColumn("tied_pairs", tied_pairs), F.col("tied_pairs"))
+    return broadcast_if_small(members.select(*dimension.lookup_on, dimension.key))

@@ -4,7 +4,7 @@ That order makes a load safe to stop anywhere. No stored fact ever waits for its
 rows or none, and a year counts as finished only when everything else is in place.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.keys import hash_key, marking_null
+from plumehouse.functions.keys import hash_key
 from plumehouse.functions.values import all_present
-from plumehouse.operators.joins import broadcast_if_small, repeat_rows, spread_if_few
+from plumehouse.operators.joins import broadcast_if_small, repeat_rows
 from plumehouse.plans.readings import of_years
 from plumehouse.plans.warehouse.dimensions import merge_members
-from plumehouse.plans.warehouse.members import site_ambiguity, take_census
+from plumehouse.plans.warehouse.members import take_census
 from plumehouse.plans.warehouse.model import (
     DATETIME,
     DIMENSIONS,
@@ -31,7 +31,7 @@ from plumehouse.plans.warehouse.model import (
     Warehouse,
     member_key,
 )
-from plumehouse.plans.warehouse.observations import SITE_YEAR, dated_observations
+from plumehouse.plans.warehouse.observations import dated_observations
 from plumehouse.schemas import SITE
 from plumehouse.session import run_together
 from plumehouse.sources.scratch import materialize
@@ -39,6 +39,11 @@ from plumehouse.sources.scratch import materialize
 # The values that a fact's key covers, in hashing order. The instrument is not among them.
 FACT_IDENTITY = (*SITE, "units_of_measure", "parameter_code", "uncertainty", "combined_datetime", "method_code")
 
+# A reading can find several members in these dimensions, so it looks its keys up. The other three have exactly one
+# member per value, whose key is hashed on the spot.
+_LOOKED_UP = (LOCATION, PARAMETER, METHOD)
+_HASHED = (UNIT, UNCERTAINTY, DATETIME)
+
 
 def load_year(warehouse: Warehouse, readings: DataFrame, year: int) -> None:
     """Merge one year's members and append its facts. Loading a year twice doubles them; see `restate_year`."""
@@ -70,84 +75,74 @@ def backfill(
     """
     pending = of_years(readings, years).where(~F.col("extracted_year").isin(warehouse.finished_years()))
     with _prepare(warehouse, pending) as load:
-        found = sorted(load.rows_by_year)
-        step_size = years_per_step or max(len(found), 1)
-        for start in range(0, len(found), step_size):
-            step = found[start : start + step_size]
-            facts = load.merge_and_assemble(step, repeatable=True)
+        step_size = years_per_step or max(len(load.years), 1)
+        fact_writes = []
+        for start in range(0, len(load.years), step_size):
+            step = load.years[start : start + step_size]
+            # Merges are small and would leave the cluster idle, so they run beside the fact write of the step before.
+            merge = partial(load.merge_and_assemble, step, repeatable=True)
+            facts, *_ = run_together(warehouse.spark, [merge, *fact_writes])
             if before_facts:
                 before_facts(step)
-            warehouse.fact.replace_partitions(facts)
-            warehouse.mark_finished(step)
-    return found
+            fact_writes = [partial(_finish_step, warehouse, facts, step)]
+        run_together(warehouse.spark, fact_writes)
+    return load.years
+
+
+def _finish_step(warehouse: Warehouse, facts: DataFrame, years: Sequence[int]) -> None:
+    warehouse.fact.replace_partitions(facts)
+    warehouse.mark_finished(years)
 
 
 @dataclass(frozen=True)
 class _Load:
-    """Readings that are about to be loaded, with the members and key lookups of all their years worked out."""
+    """Readings that are about to be loaded, with the members of all their years worked out."""
 
     warehouse: Warehouse
     readings: DataFrame
-    rows_by_year: dict[int, int]
+    years: list[int]
     members: dict[Dimension, DataFrame]
-    site_copies: DataFrame
 
     def merge_and_assemble(self, years: Sequence[int], repeatable: bool) -> DataFrame:
         """Merge the members of these years into all six dimensions, and return their facts, yet to be written."""
-        keyed = {LOCATION: self.site_copies, PARAMETER: self._keys(PARAMETER), METHOD: self._keys(METHOD)}
-        sizings = (partial(broadcast_if_small, rows.where(F.col("load_year").isin(*years))) for rows in keyed.values())
+        sizings = (partial(self._key_lookup, dimension, years) for dimension in _LOOKED_UP)
         merges = (
             partial(merge_members, self.warehouse, dimension, members, years, repeatable)
             for dimension, members in self.members.items()
         )
-        sites, parameters, methods, *_ = run_together(self.warehouse.spark, [*sizings, *merges])
-
-        observations = dated_observations(of_years(self.readings, years))
-        narrow = observations.select("load_year", *FACT_IDENTITY, "sample_measurement")
-        narrow = spread_if_few(narrow, sum(self.rows_by_year.get(year, 0) for year in years), "combined_datetime")
-        # The writer needs its rows in partition order. Sorting before the seven keys are added moves far less.
-        return _assemble_facts(narrow.sortWithinPartitions("load_year"), sites, parameters, methods)
-
-    def _keys(self, dimension: Dimension) -> DataFrame:
+        lookups = dict(zip(_LOOKED_UP, run_together(self.warehouse.spark, [*sizings, *merges])))
+        return _assemble_facts(dated_observations(of_years(self.readings, years)), lookups)
+
+    def _key_lookup(self, dimension: Dimension, years: Sequence[int]) -> DataFrame:
+        members = self.members[dimension].where(F.col("load_year").isin(*years))
+        if dimension is LOCATION:
+            # A reading comes once per tied pair of its site, and each of these copies finds all the site's locations.
+            members = repeat_rows(members, F.col("tied_pairs"))
         key = member_key(dimension).alias(dimension.key)
-        return self.members[dimension].select("load_year", *dimension.lookup_on, key)
+        return broadcast_if_small(members.select("load_year", *dimension.lookup_on, key))
 
 
 @contextmanager
 def _prepare(warehouse: Warehouse, readings: DataFrame) -> Iterator[_Load]:
     with take_census(dated_observations(readings)) as census:
-        # A reading comes once per tied pair, and each copy finds one location per tied pair and spelling.
-        copies = (F.col("tied_pairs") * F.col("tied_pairs") * F.col("spellings")).alias("copies")
-        site_copies = site_ambiguity(census.descriptions).select(
-            *SITE_YEAR, member_key(LOCATION).alias(LOCATION.key), copies
-        )
-        _, rows_by_year, site_copies, *members = run_together(
-            warehouse.spark,
-            [
-                warehouse.create_if_absent,
-                census.rows_by_year,
-                partial(materialize, site_copies, f"{census.folder}/site_copies"),
-                *(partial(materialize, census.members(each), f"{census.folder}/{each.name}") for each in DIMENSIONS),
-            ],
-        )
-        yield _Load(warehouse, readings, rows_by_year, dict(zip(DIMENSIONS, members)), site_copies)
+        finders = (partial(census.stored_members if each in _LOOKED_UP else census.members, each) for each in DIMENSIONS)
+        _, years, *members = run_together(warehouse.spark, [warehouse.create_if_absent, census.years, *finders])
+        yield _Load(warehouse, readings, years, dict(zip(DIMENSIONS, members)))
 
 
-def _assemble_facts(observations: DataFrame, sites: DataFrame, parameters: DataFrame, methods: DataFrame) -> DataFrame:
+def _assemble_facts(observations: DataFrame, lookups: Mapping[Dimension, DataFrame]) -> DataFrame:
     """One fact per observation and combination of the members that it finds among those of its own year.
 
-    Unit, uncertainty and time have exactly one member per value, so their keys are hashed on the spot and need no
-    join. A null finds no member and leaves that key null.
+    A null finds no member and leaves that key null. While the lookups fit a broadcast, no fact is ever shuffled.
     """
-    parts = (marking_null(name) if name == "uncertainty" else name for name in FACT_IDENTITY)
-    own_keys = {
-        dimension.key: F.when(all_present(*dimension.lookup_on), member_key(dimension))
-        for dimension in (UNIT, UNCERTAINTY, DATETIME)
-    }
-    keyed = (
-        observations.join(sites, list(SITE_YEAR), "left")
-        .withColumns({FACT_KEY: hash_key(*parts), **own_keys})
-        .join(parameters, ["load_year", *PARAMETER.lookup_on], "left")
-        .join(methods, ["load_year", *METHOD.lookup_on], "left")
+    own_keys = {each.key: F.when(all_present(*each.lookup_on), member_key(each)) for each in _HASHED}
+    facts = (
+        observations.select("load_year", *FACT_IDENTITY, "sample_measurement")
+        # The writer needs its rows in partition order. Sorting before the seven keys are added moves far less.
+        .sortWithinPartitions("load_year")
+        .withColumn("combined_datetime", F.col("combined_datetime").cast("string"))
+        .withColumns({FACT_KEY: hash_key(*FACT_IDENTITY, marking=["uncertainty"]), **own_keys})
     )
-    return repeat_rows(keyed, F.coalesce("copies", F.lit(1)))
+    for dimension, lookup in lookups.items():
+        facts = facts.join(lookup, ["load_year", *dimension.lookup_on], "left")
+    return facts

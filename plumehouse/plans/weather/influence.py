@@ -7,6 +7,7 @@ from plumehouse import schemas
 from plumehouse.functions.clock import gmt_hour
 from plumehouse.functions.values import all_present, varies
 from plumehouse.operators import regression
+from plumehouse.operators.joins import join_splittable
 from plumehouse.plans.readings import in_base_units, measured, site_hours
 from plumehouse.schemas import SITE
 
@@ -53,10 +54,9 @@ def levels_by_wind_sector(gases: DataFrame, weather: DataFrame) -> DataFrame:
     width = 360 / WIND_SECTORS
     sector = (F.floor((direction + width / 2) / width) % WIND_SECTORS).cast("int")
     sectors = vanes.groupBy(*SITE, gmt_hour().alias("hour")).agg(sector.alias("sector"))
+    timed = measured(gases, *series, "date_gmt", "time_gmt").withColumn("hour", gmt_hour())
     return (
-        measured(gases, *series, "date_gmt", "time_gmt")
-        .withColumn("hour", gmt_hour())
-        .join(sectors, list(SITE_HOUR))
+        join_splittable(timed, sectors, SITE_HOUR)
         .groupBy(*series, "sector")
         .agg(
             F.count("*").alias("readings"),

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent jobs on one side by side."""
+"""Starting and tuning a Spark session, and running independent jobs on one side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,27 +10,44 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # These settings are about speed. No result depends on them, nor on the session's time zone.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+TUNING = {
+    # The feeds compress to a few bytes per row, so a file of some megabytes is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs the same few hundred pieces of generated code for every year.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_ON_ONE_MACHINE = {
+    "spark.driver.memory": "12g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that `spark-submit` names, or on `local_cores` cores of this machine."""
-    builder = SparkSession.builder.appName("plumehouse").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("plumehouse").config(map=_AT_START)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(
-            map={
-                "spark.driver.memory": "12g",
-                "spark.sql.shuffle.partitions": str(local_cores),
-                "spark.ui.showConsoleProgress": "false",
-            }
-        )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.config(map={**_ON_ONE_MACHINE, "spark.sql.shuffle.partitions": str(local_cores)})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply each setting of `TUNING` that the session has left unset. Whatever the cluster or the user chose stays."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

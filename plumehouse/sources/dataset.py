@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse import schemas
+from plumehouse.operators.joins import broadcast_if_small
 from plumehouse.schemas import GASES, MET, ddl
+from plumehouse.session import tune
 
 GAS_READINGS = "gas_readings"
 MET_READINGS = "met_readings"
@@ -29,12 +31,16 @@ TABLES = {
 class Dataset:
     """A folder that holds each table as NAME.parquet: a single file or a folder of files.
 
-    The ingest jobs write their typed feeds in this form, so their output folder is a dataset too.
+    The ingest jobs write their typed feeds in this form, so their output folder is a dataset too. Opening one
+    gives the session the speed settings of `plumehouse.session.TUNING`, as far as it has none of its own.
     """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -69,13 +75,16 @@ class Dataset:
         return self.table("feed_lines")
 
     def unit_conversions(self) -> DataFrame:
-        return self.table("unit_conversions")
+        """The shift and factor that take each listed unit to its base unit."""
+        return broadcast_if_small(self.table("unit_conversions"))
 
     def gas_limits(self) -> DataFrame:
-        return self.table("gas_limits")
+        """The hourly alert level of each gas and unit."""
+        return broadcast_if_small(self.table("gas_limits"))
 
     def index_bands(self) -> DataFrame:
-        return self.table("index_bands")
+        """The bands that map each gas's values onto the air index."""
+        return broadcast_if_small(self.table("index_bands"))
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""

@@ -1,13 +1,21 @@
 """The few file operations that DataFrame readers and writers lack, on any store that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class FileSystem:
     """The Hadoop file system that holds `root`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = root
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -20,12 +28,23 @@ class FileSystem:
         """The paths that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._store.globStatus(self._path(pattern)) or []]
 
-    def move(self, source: str, target: str) -> None:
-        """Move a file to a new path, making the folders above it."""
-        destination = self._path(target)
-        self._store.mkdirs(destination.getParent())
-        if self._store.exists(destination) or not self._store.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
-
-    def remove_folder(self, path: str) -> None:
-        self._store.delete(self._path(path), True)
+    def move_files(self, sources_by_target: Mapping[str, str]) -> None:
+        """Move each file to its new path, making the folders above it. No move replaces a file."""
+
+        def move(target: str) -> None:
+            source, destination = sources_by_target[target], self._path(target)
+            self._store.mkdirs(destination.getParent())
+            if self._store.exists(destination) or not self._store.rename(self._path(source), destination):
+                raise OSError(f"could not move {source} to {target}")
+
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, sources_by_target))
+
+    @contextmanager
+    def own_folder(self, prefix: str) -> Iterator[str]:
+        """A newly named folder in `root` that is removed when the block ends. Nothing else can be removed here."""
+        folder = f"{self._root}/{prefix}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._store.delete(self._path(folder), True)

@@ -35,9 +35,8 @@ def is_data_line() -> Column:
 def restored_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> Iterator[str]:
     """A temporary raw folder that holds the archived feed files, each in its year and feed folder."""
     with temporary_folder(lines.sparkSession, "raw-files") as folder:
-        store = FileSystem(lines.sparkSession, folder)
-        for relative_path, staged_path in stage_files(lines, f"{folder}/staged", lines_per_file).items():
-            store.move(staged_path, f"{folder}/raw/{relative_path}")
+        files = stage_files(lines, f"{folder}/staged", lines_per_file)
+        FileSystem(lines.sparkSession, folder).move_files({f"{folder}/raw/{path}": files[path] for path in files})
         yield f"{folder}/raw"
 
 

@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,8 @@ from plumehouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_SETTING = "spark.plumehouse.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may leave it unset."""
@@ -33,18 +35,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used, in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/plumehouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used. What is written there stays, unless a `scratch_scope` is open."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """A new folder for files that nothing reads after the block; it is removed when the block ends."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        FileSystem(spark, folder).remove_folder(folder)
+    return FileSystem(spark, _scratch_root(spark)).own_folder(purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather all scratch tables that the session makes in the block, and remove them at its end.
+
+    A job's lazy result may read its scratch tables, so only the caller who consumes the result knows when they can go.
+    """
+    outer = _scratch_root(spark)
+    with temporary_folder(spark, "scope") as folder:
+        spark.conf.set(_SCOPE_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -69,3 +81,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    scope = spark.conf.get(_SCOPE_SETTING, None)
+    return scope or f"{shared_folder(spark)}/plumehouse-{spark.sparkContext.applicationId}"

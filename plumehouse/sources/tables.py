@@ -7,12 +7,13 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from plumehouse.operators.joins import broadcast_limit, union_all
 from plumehouse.schemas import Columns, ddl
 from plumehouse.sources.filesystem import FileSystem
 
@@ -20,6 +21,7 @@ WRITE_OPTIONS = {
     # Hex keys make up most of the warehouse. The fastest zstd level halves them; snappy does not shrink them.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.size.statistics.enabled": "false",
     "maxRecordsPerFile": "10000000",
 }
 
@@ -28,6 +30,8 @@ WRITE_OPTIONS = {
 _ESCAPE_TEXT = "IF(`{0}` = '' OR startswith(`{0}`, '_'), concat('_', `{0}`), `{0}`) AS `{0}`"
 _UNESCAPE_TEXT = "IF(startswith(`{0}`, '_'), substring(`{0}`, 2), `{0}`) AS `{0}`"
 
+_BYTES_PER_BROADCAST_HASH = 64
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,6 +41,8 @@ class Table:
     path: str
     columns: Columns
     partition_by: Sequence[str] = ()
+    hashed: Sequence[str] = ()
+    """Columns of hash values. Their least and greatest could never rule a file out, so writers do not track them."""
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
@@ -59,15 +65,15 @@ class Table:
         if not self.exists():
             return self._no_rows()
         stored = self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+        if not self.partition_by:
+            return stored
         return stored.selectExpr(
             *(_UNESCAPE_TEXT.format(name) if self._is_text_partition(name) else f"`{name}`" for name in self.columns)
         )
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the values that `rows` have in the first partition column. A read skips all other folders."""
-        partition = F.col(self.partition_by[0])
-        touched = {value for (value,) in rows.select(partition).distinct().collect()}
-        return partition.isin(touched - {None}) | (partition.isNull() & F.lit(None in touched))
+        return self._is_among(self._count_by_partition(rows))
 
     def clustered(self, rows: DataFrame, order_by: Sequence[Column | str] = ()) -> DataFrame:
         """Arrange `rows` for writing few, even files: small partitions share a task and large ones are split."""
@@ -105,29 +111,48 @@ class Table:
         for folder in {posixpath.dirname(path) for path in earlier if store.exists(path)}:
             Table(self.spark, folder, data_columns).truncate()
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> None:
         """Rewrite the partitions that `changes` fall in as `combine` of their stored rows and the changes together.
 
-        `changes` is read twice. Columns that only one side has are null on the other.
+        `changes` is read more than once. Columns that only one side has are null on the other.
+
+        A large table should name the `key` that `combine` groups by. If the changes are then few enough to broadcast
+        their keys' hashes, only the stored rows that they touch are shuffled, and all others are copied as they lie.
         """
-        stored = self.read().where(self.partitions_of(changes))
-        self.replace_partitions(self.clustered(combine(stored.unionByName(changes, allowMissingColumns=True))))
+        counts = self._count_by_partition(changes)
+        stored, untouched = self.read().where(self._is_among(counts)), []
+        if key and sum(counts.values()) * _BYTES_PER_BROADCAST_HASH <= broadcast_limit(changes):
+            key_hash = F.expr(f"xxhash64({', '.join(self._conformed(name) for name in key)})")
+            changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
+            untouched.append(stored.join(changed, is_changed, "left_anti"))
+            stored = stored.join(changed, is_changed, "left_semi")
+        combined = combine(union_all([stored, changes])).select(*self.columns)
+        self.replace_partitions(union_all([*untouched, self.clustered(combined)]))
+
+    def _count_by_partition(self, rows: DataFrame) -> dict[int | None, int]:
+        return dict(rows.groupBy(self.partition_by[0]).count().collect())
+
+    def _is_among(self, values: Collection[int | None]) -> Column:
+        partition = F.col(self.partition_by[0])
+        return partition.isin(set(values) - {None}) | (partition.isNull() & F.lit(None in values))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        conformed = rows.selectExpr(
-            *(
-                _ESCAPE_TEXT.format(name) if self._is_text_partition(name) else f"CAST(`{name}` AS {sql_type})"
-                for name, sql_type in self.columns.items()
-            )
+        cells = (
+            _ESCAPE_TEXT.format(name) if self._is_text_partition(name) else self._conformed(name)
+            for name in self.columns
         )
-        return conformed.write.options(**WRITE_OPTIONS).partitionBy(*self.partition_by)
+        untracked = {f"parquet.column.statistics.enabled#{name}": "false" for name in self.hashed}
+        return rows.selectExpr(*cells).write.options(**WRITE_OPTIONS, **untracked).partitionBy(*self.partition_by)
+
+    def _conformed(self, name: str) -> str:
+        return f"CAST(`{name}` AS {self.columns[name]})"
 
     def _is_text_partition(self, name: str) -> bool:
         return name in self.partition_by and self.columns[name] == "string"
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).where("false")
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import SECONDS_PER_HOUR, gmt_hour, gmt_second, time_of_second
+from plumehouse.operators.joins import join_splittable
 from plumehouse.plans.readings import exceedances
 from plumehouse.schemas import SITE, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS
@@ -82,5 +83,5 @@ def _join_spans(spans: DataFrame) -> DataFrame:
         .withColumn("alert_no", F.count_if("opens_alert").over(in_time))
         .withColumns({"first_second": F.min("start").over(alert), "last_second": F.max("end").over(alert)})
     )
-    members = spans.drop(*_SPAN).join(alert_of_hour, [*_AREA, "start_hour"])
+    members = join_splittable(spans.drop(*_SPAN), alert_of_hour, [*_AREA, "start_hour"])
     return members.groupBy(*_AREA, "site_num", *_SPAN).agg(F.max("peak_ratio").alias("peak_ratio"))

@@ -52,7 +52,7 @@ def resumable_writer(rows: DataFrame, checkpoint_dir: str, interval: str | None)
 
 
 def upsert_batch(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """`Table.upsert` for changes that are worth computing only once."""
+    """`Table.upsert` for changes that come from an aggregation, and so must be computed only once."""
     with staged(changes) as stored_changes:
         table.upsert(stored_changes, combine)
 

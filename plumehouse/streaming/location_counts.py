@@ -37,8 +37,7 @@ class LocationCounts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latitude, longitude = map(F.col, COORDINATES)
-        is_usable = is_finite(latitude) & is_finite(longitude) & (latitude != 0) & (longitude != 0)
+        is_usable = is_finite("latitude") & is_finite("longitude") & F.expr("latitude != 0 AND longitude != 0")
         changes = batch.withColumn("pair_rows", F.when(is_usable, F.col("rows")))
         upsert_batch(self.sites, changes.withColumnRenamed("rows", "total_readings"), _combine)
 

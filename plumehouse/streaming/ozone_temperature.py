@@ -9,8 +9,9 @@ from plumehouse.plans.readings import measured, ozone_ppb
 from plumehouse.schemas import GASES, MET, SITE, TEMPERATURE, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob, upsert_batch
+from plumehouse.streaming.job import StreamJob
 
+_SITE_HOUR = (*SITE, "hour_start")
 _SIDES = ("max_ozone_ppb", "max_temperature")
 
 
@@ -44,7 +45,7 @@ class OzoneTemperaturePairs(StreamJob):
         return sides.where(F.coalesce(*_SIDES).isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(self.pairs, batch, _highest)
+        self.pairs.upsert(batch, _highest, _SITE_HOUR)
 
     def result(self) -> DataFrame:
         """The hours that have ozone. A temperature that still waits for its ozone is not shown."""
@@ -52,4 +53,4 @@ class OzoneTemperaturePairs(StreamJob):
 
 
 def _highest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("extracted_year", *SITE, "hour_start").agg(*(F.max(side).alias(side) for side in _SIDES))
+    return rows.groupBy("extracted_year", *_SITE_HOUR).agg(*(F.max(side).alias(side) for side in _SIDES))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.sources.dataset import Dataset
+from plumehouse.sources.filesystem import FileSystem
 from plumehouse.sources.line_archive import stage_files
 from plumehouse.sources.scratch import new_folder, temporary_folder
 from plumehouse.streaming import raw_files
@@ -28,7 +29,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
             for query in raw_files.start_ingest(spark, f"{folder}/raw", typed.folder):
                 query.awaitTermination()
 
-        deliver(spark, [arrivals], DELIVERIES, catch_up)
+        deliver(FileSystem(spark, folder), [arrivals], DELIVERIES, catch_up)
     return raw_files.daily_intake(typed.readings())
 
 

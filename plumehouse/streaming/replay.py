@@ -4,8 +4,7 @@ import math
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-
-from pyspark.sql import SparkSession
+from itertools import islice
 
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import Dataset
@@ -33,14 +32,13 @@ def replay(job: StreamJob, data: Dataset, deliveries: int = DELIVERIES) -> None:
             return {f"{landing.path(table)}/{posixpath.basename(path)}": path for path in files}
 
         sources = run_together(data.spark, (partial(cut_into_files, table) for table in job.input_tables))
-        deliver(data.spark, sources, deliveries, lambda: job.start(landing).awaitTermination())
+        deliver(store, sources, deliveries, lambda: job.start(landing).awaitTermination())
 
 
-def deliver(spark: SparkSession, sources: Sequence[Mapping[str, str]], deliveries: int, catch_up: Callable) -> None:
+def deliver(store: FileSystem, sources: Sequence[Mapping[str, str]], deliveries: int, catch_up: Callable) -> None:
     """Move each source's files, given by destination, into place in equal shares, and call `catch_up` after each."""
     for delivery in range(deliveries):
         for files in sources:
             start, end = (math.ceil(len(files) * number / deliveries) for number in (delivery, delivery + 1))
-            for destination in list(files)[start:end]:
-                FileSystem(spark, destination).move(files[destination], destination)
+            store.move_files(dict(islice(files.items(), start, end)))
         catch_up()

@@ -34,7 +34,7 @@ class RevisionUpsert(StreamJob):
             return readings.select("*", "winner.*")
 
         self.quarantine.replace_partitions(without_key(batch).withColumn("batch_id", F.lit(batch_id)))
-        self.current.upsert(versions_of(batch).withColumn("versions_seen", F.lit(1)), combine)
+        self.current.upsert(versions_of(batch).withColumn("versions_seen", F.lit(1)), combine, READING_KEY)
 
     def result(self) -> DataFrame:
         winner = ("revision_id", "sample_measurement", "units_of_measure", "date_of_last_change")
