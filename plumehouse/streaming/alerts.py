@@ -1,7 +1,5 @@
 """Alerts for spells of readings above a gas's limit."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +19,12 @@ _AREA = ("state_code", "county_code", "parameter_code")
 _SPAN = ("first_second", "last_second")
 
 
-@dataclass(frozen=True)
 class ExceedanceAlerts(StreamJob):
     """One alert per county, gas and spell. A late reading extends an alert, or joins two into one.
 
     Distinct sites cannot be added up when alerts join, so a second table keeps one row per alert and site.
     """
 
-    limits: DataFrame
-
     input_tables = (GAS_READINGS,)
     input_columns = (*SITE, "parameter_code", "units_of_measure", "date_gmt", "time_gmt", "sample_measurement")
 
@@ -44,7 +39,7 @@ class ExceedanceAlerts(StreamJob):
         return Table(self.spark, f"{self.folder}/alert_sites", columns, ["state_code"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return exceedances(rows, self.limits, *SITE, "date_gmt", "time_gmt")
+        return exceedances(rows, self.source.gas_limits(), *SITE, "date_gmt", "time_gmt")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         site_hours = batch.groupBy(*_AREA, "site_num", gmt_hour()).agg(

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -17,15 +17,22 @@ from plumehouse.sources.tables import Table
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoint in `folder`. Started again, it goes on where it stopped."""
+    """A job that follows tables of `source`, and keeps its own tables and its checkpoint in `folder`.
 
-    spark: SparkSession
+    Started again, it goes on where it stopped.
+    """
+
+    source: Dataset
     folder: str
 
     input_tables: ClassVar[tuple[str, ...]]
     input_columns: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """What is done to the stream before it is cut into batches."""
         return rows
@@ -38,9 +45,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, source: Dataset, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Follow the input tables of `source`, looking every `interval`, or without one until all files are done."""
-        rows = union_all(source.stream(table, self.input_columns, files_per_batch) for table in self.input_tables)
+    def start(
+        self, interval: str | None = None, files_per_batch: int | None = None, landing: Dataset | None = None
+    ) -> StreamingQuery:
+        """Follow the input tables, looking every `interval`, or without one until all files are done.
+
+        Their files land in `source`, unless `landing` names another place.
+        """
+        arrivals = landing or self.source
+        rows = union_all(arrivals.stream(table, self.input_columns, files_per_batch) for table in self.input_tables)
         writer = resumable_writer(self.prepare(rows), f"{self.folder}/checkpoint", interval)
         return writer.outputMode(self.output_mode).foreachBatch(self.apply).start()
 
@@ -51,6 +64,16 @@ def resumable_writer(rows: DataFrame, checkpoint_dir: str, interval: str | None)
     return rows.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. As soon as one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def upsert_batch(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
     """`Table.upsert` for changes that come from an aggregation, and so must be computed only once."""
     with staged(changes) as stored_changes:

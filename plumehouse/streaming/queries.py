@@ -8,7 +8,7 @@ from plumehouse.sources.line_archive import stage_files
 from plumehouse.sources.scratch import new_folder, temporary_folder
 from plumehouse.streaming import raw_files
 from plumehouse.streaming.alerts import ExceedanceAlerts
-from plumehouse.streaming.job import StreamJob
+from plumehouse.streaming.job import StreamJob, await_all
 from plumehouse.streaming.location_counts import LocationCounts
 from plumehouse.streaming.monitor_status import MonitorStatus
 from plumehouse.streaming.ozone_temperature import OzoneTemperaturePairs
@@ -26,8 +26,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         arrivals = {f"{folder}/raw/{path}": files[path] for path in sorted(files, reverse=True)}
 
         def catch_up() -> None:
-            for query in raw_files.start_ingest(spark, f"{folder}/raw", typed.folder):
-                query.awaitTermination()
+            await_all(raw_files.start_ingest(spark, f"{folder}/raw", typed.folder))
 
         deliver(FileSystem(spark, folder), [arrivals], DELIVERIES, catch_up)
     return raw_files.daily_intake(typed.readings())
@@ -35,40 +34,40 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into the star schema, and return every member with its number of facts."""
-    return _replayed(StarLoad(spark, new_folder(spark, "warehouse")), data_dir)
+    return _replayed(StarLoad, spark, data_dir)
 
 
 def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's number of readings and leading coordinates, once both feeds have streamed in."""
-    return _replayed(LocationCounts(spark, new_folder(spark, "location-counts")), data_dir)
+    return _replayed(LocationCounts, spark, data_dir)
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each revised reading, once all revisions have streamed in."""
-    return _replayed(RevisionUpsert(spark, new_folder(spark, "revisions")), data_dir)
+    return _replayed(RevisionUpsert, spark, data_dir)
 
 
 def stream_sliding_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 24-hour gas levels per state, once the gas feed has streamed in."""
-    return _replayed(SlidingMeans(spark, new_folder(spark, "sliding-means")), data_dir)
+    return _replayed(SlidingMeans, spark, data_dir)
 
 
 def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts per county and gas, once the gas feed has streamed in."""
-    limits = Dataset(spark, data_dir).gas_limits()
-    return _replayed(ExceedanceAlerts(spark, new_folder(spark, "alerts"), limits), data_dir)
+    return _replayed(ExceedanceAlerts, spark, data_dir)
 
 
 def stream_ozone_temperature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site-hour's highest ozone with its highest temperature, once both feeds have streamed in."""
-    return _replayed(OzoneTemperaturePairs(spark, new_folder(spark, "ozone-temperature")), data_dir)
+    return _replayed(OzoneTemperaturePairs, spark, data_dir)
 
 
 def stream_monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's latest value and whether it has fallen silent, once both feeds have streamed in."""
-    return _replayed(MonitorStatus(spark, new_folder(spark, "monitor-status")), data_dir)
+    return _replayed(MonitorStatus, spark, data_dir)
 
 
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    replay(job, Dataset(job.spark, data_dir))
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(Dataset(spark, data_dir), new_folder(spark, "stream"))
+    replay(job)
     return job.result()

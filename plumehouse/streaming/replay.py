@@ -17,22 +17,22 @@ DELIVERIES = 3
 _FILES_PER_DELIVERY = 4
 
 
-def replay(job: StreamJob, data: Dataset, deliveries: int = DELIVERIES) -> None:
+def replay(job: StreamJob, deliveries: int = DELIVERIES) -> None:
     """Deliver all rows of the job's input tables in stored order. It stops after each delivery and resumes."""
-    with temporary_folder(data.spark, "replay") as folder:
-        landing = Dataset(data.spark, f"{folder}/landing")
-        store = FileSystem(data.spark, folder)
+    with temporary_folder(job.spark, "replay") as folder:
+        landing = Dataset(job.spark, f"{folder}/landing")
+        store = FileSystem(job.spark, folder)
 
         def cut_into_files(table: str) -> dict[str, str]:
-            rows = data.table(table).select(*job.input_columns)
+            rows = job.source.table(table).select(*job.input_columns)
             rows_per_file = math.ceil(rows.count() / (deliveries * _FILES_PER_DELIVERY))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{table}")
             store.make_folder(landing.path(table))
             files = store.glob(f"{folder}/{table}/*.parquet")
             return {f"{landing.path(table)}/{posixpath.basename(path)}": path for path in files}
 
-        sources = run_together(data.spark, (partial(cut_into_files, table) for table in job.input_tables))
-        deliver(store, sources, deliveries, lambda: job.start(landing).awaitTermination())
+        sources = run_together(job.spark, (partial(cut_into_files, table) for table in job.input_tables))
+        deliver(store, sources, deliveries, lambda: job.start(landing=landing).awaitTermination())
 
 
 def deliver(store: FileSystem, sources: Sequence[Mapping[str, str]], deliveries: int, catch_up: Callable) -> None:
