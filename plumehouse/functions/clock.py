@@ -9,6 +9,8 @@ where the hour that summer time skips does not exist.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumehouse.functions.text import matches
+
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
@@ -21,11 +23,6 @@ _SECOND_OF_DAY = f"(bigint(time_gmt - TIMESTAMP_NTZ '0001-01-01 00:00:00') % {SE
 _SECOND = f"(bigint(unix_date(date_gmt)) * {SECONDS_PER_DAY} + {_SECOND_OF_DAY})"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches the regular expression."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def gmt_second_of_day() -> Column:
     """The clock of `time_gmt` in whole seconds after midnight."""
     return F.expr(_SECOND_OF_DAY)

@@ -16,16 +16,26 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a lookup table of plain columns, and mark it for broadcast if it fits the limit.
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the memory that rows of plain columns take.
+
+    File sizes are no guide to this: repetitive labels take a hundred times more room in memory than in Parquet.
+    """
+    text_bytes = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    return F.expr(f"coalesce(sum({BYTES_PER_CELL * len(rows.columns)}L{text_bytes}), 0)")
+
 
-    A larger one is marked for a sort-merge join, where adaptive execution splits hot keys. File sizes are no
-    guide here: repetitive labels take a hundred times more room in memory than in Parquet. Measuring runs a job,
-    so `lookup` should be stored or cheap to compute.
+def hint_by_size(lookup: DataFrame, size: int) -> DataFrame:
+    """Mark a lookup table of `size` bytes for broadcast if it fits the limit.
+
+    A larger one is marked for a sort-merge join, where adaptive execution splits hot keys.
     """
-    text_bytes = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
-    (size,) = lookup.selectExpr(f"sum({BYTES_PER_CELL * len(lookup.columns)}L{text_bytes})").first()
-    return lookup.hint("broadcast" if (size or 0) <= broadcast_limit(lookup) else "merge")
+    return lookup.hint("broadcast" if size <= broadcast_limit(lookup) else "merge")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup table for `hint_by_size`. That runs a job, so it should be stored or cheap to compute."""
+    return hint_by_size(lookup, lookup.agg(total_bytes(lookup)).first()[0])
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.plans.exposure import air_index, episodes, ozone
+from plumehouse.plans.exposure import air_index, episodes, flagged_days, ozone
 from plumehouse.sources.dataset import Dataset
 
 
@@ -28,6 +28,12 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.site_episodes(data.gases(), data.gas_limits())
 
 
+def exceedance_days_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's yearly days above a gas's limit, with and without the readings that staff have flagged."""
+    data = Dataset(spark, data_dir)
+    return flagged_days.exceedance_days(data.gases(), data.gas_limits())
+
+
 def regional_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exceedances traced into episodes across neighbouring map cells and successive days."""
     data = Dataset(spark, data_dir)

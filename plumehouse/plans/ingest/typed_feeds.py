@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plumehouse.errors import IntegrityError
 from plumehouse.functions.clock import gmt_second, time_of_second
 from plumehouse.functions.values import all_present
+from plumehouse.plans.readings import of_years
 from plumehouse.schemas import FEEDS, READING_COLUMNS
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import FEED_TABLES, Dataset
@@ -36,10 +37,17 @@ def ingest_raw_files(spark: SparkSession, raw_dir: str, out_dir: str) -> Dataset
     return typed
 
 
-def store_by_year(source: Dataset, out_dir: str) -> Dataset:
-    """Copy typed feeds that came as plain Parquet into the layout by year that yearly loads prune on."""
+def store_by_year(source: Dataset, out_dir: str, years: Sequence[int] | None = None) -> Dataset:
+    """File typed feeds that came as plain Parquet into the layout by year that yearly loads prune on.
+
+    The given years, or all that occur, replace their partitions in `out_dir`; other years stay as they are.
+    """
     stored = Dataset(source.spark, out_dir)
-    run_together(source.spark, (partial(feed_table(stored, feed).overwrite, source.feed(feed)) for feed in FEEDS))
+
+    def store(feed: str) -> None:
+        feed_table(stored, feed).replace_partitions(of_years(source.feed(feed), years))
+
+    run_together(source.spark, (partial(store, feed) for feed in FEEDS))
     return stored
 
 

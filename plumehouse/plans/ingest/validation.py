@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.errors import IntegrityError
-from plumehouse.functions.clock import CLOCK_PATTERN, DATE_PATTERN, matches
+from plumehouse.functions.clock import CLOCK_PATTERN, DATE_PATTERN
+from plumehouse.functions.text import matches
 from plumehouse.schemas import READING_COLUMNS, ddl
 from plumehouse.session import run_together
 from plumehouse.sources.line_archive import feed_file_lines, is_data_line
@@ -49,7 +50,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     """
     files = feed_file_lines(lines.groupBy("file_path").agg(F.count_if(is_data_line()).alias("data_lines")))
     headers = lines.where(F.col("line_no") == 1).select("file_path", "line_text")
-    unquoted = F.regexp_replace(F.coalesce("line_text", F.lit("")), r'\A﻿|"', "")
+    unquoted = F.regexp_replace(F.coalesce("line_text", F.lit("")), r'\A\uFEFF|"', "")
     names = F.split(F.translate(F.lower(unquoted), " ", "_"), ",")
     agreement = F.zip_with(names, F.lit(list(READING_COLUMNS)), lambda found, declared: found.eqNullSafe(declared))
     mismatch = F.array_position(agreement, False)

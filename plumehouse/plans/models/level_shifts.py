@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from plumehouse.operators.joins import join_splittable
 from plumehouse.plans.network.neighbours import NEIGHBOUR, nearest_other_sites
 from plumehouse.plans.readings import coordinate_counts, in_base_units, site_positions
-from plumehouse.schemas import SITE
+from plumehouse.schemas import INSTRUMENT, SITE
 from plumehouse.session import run_together
 from plumehouse.sources.scratch import materialize
 
-INSTRUMENT = (*SITE, "parameter_code", "poc")
 READINGS_FOR_A_DAILY_MEAN = 12
 NEIGHBOURS = 5
 NEIGHBOUR_RADIUS_KM = 100

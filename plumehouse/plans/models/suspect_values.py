@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import time_of_hour
 from plumehouse.plans.readings import monitor_days, unfold_hours
-from plumehouse.schemas import MONITOR
-
-SUSPECT_QUALIFIER = "SU"
+from plumehouse.schemas import MONITOR, SUSPECT_FLAG
 
 # Each trait of a value and the borders between its classes, from the most telling trait to the least.
 TRAIT_BORDERS = {
@@ -51,7 +49,7 @@ def score_values(gases: DataFrame, first_scored_year: int) -> DataFrame:
 
 def _classified_hours(gases: DataFrame) -> DataFrame:
     """Each monitor-hour with its label and its class in each trait. The traits come from measurements alone."""
-    flagged_hours = F.expr(f"bit_or(IF(qualifier = '{SUSPECT_QUALIFIER}', shiftleft(1, hour_of_day), 0))")
+    flagged_hours = F.expr(f"bit_or(IF(qualifier = '{SUSPECT_FLAG}', shiftleft(1, hour_of_day), 0))")
     days = monitor_days(gases, flagged_hours=flagged_hours).repartition(*MONITOR, "extracted_year")
     in_time = Window.partitionBy(*MONITOR, "extracted_year").orderBy("hour")
     value = F.col("hourly_value").cast("double")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.plans.monitors import continuity, faults, summaries
+from plumehouse.plans.monitors import completeness, continuity, faults, methods, summaries
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.scratch import new_folder
 
@@ -41,3 +41,18 @@ def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocated_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each gas instrument compares with the others that measure the same at its site."""
     return faults.peer_agreement(Dataset(spark, data_dir).gases())
+
+
+def quarterly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each monitor has enough complete days in each quarter of its record, silent quarters included."""
+    return completeness.quarterly_completeness(Dataset(spark, data_dir).readings())
+
+
+def method_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each instrument used each measuring method."""
+    return methods.method_spells(Dataset(spark, data_dir).readings())
+
+
+def detection_limit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many gas readings of each method lie below its detection limit, and what that does to their mean."""
+    return methods.non_detects(Dataset(spark, data_dir).gases())

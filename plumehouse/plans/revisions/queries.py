@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.operators.joins import union_all
 from plumehouse.plans.readings import of_years
-from plumehouse.plans.revisions import monthly_summary
+from plumehouse.plans.revisions import monthly_summary, triage
 from plumehouse.plans.revisions.current import VERSION_COLUMNS, CurrentReadings, late_rows
 from plumehouse.plans.warehouse.model import LOCATION, Warehouse
 from plumehouse.plans.warehouse.yearly_load import backfill, restate_year
@@ -13,6 +13,12 @@ from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.scratch import materialize, new_folder
 
 
+def revision_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many revisions of each feed and year are corrections, withdrawals, resends, stale or new readings."""
+    data = Dataset(spark, data_dir)
+    return triage.count_by_kind(data.revisions(), data.readings())
+
+
 def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one version of each reading of the feeds, merge the revisions in, and return the stored table."""
     data = Dataset(spark, data_dir)

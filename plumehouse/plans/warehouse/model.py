@@ -95,6 +95,12 @@ FACT_KEY = "fact_surr_key"
 FACT_COLUMNS = (FACT_KEY, "sample_measurement", *(dimension.key for dimension in DIMENSIONS))
 PRIMARY_KEYS = {**{dimension.name: dimension.key for dimension in DIMENSIONS}, FACT: FACT_KEY}
 
+# The least and greatest of a hash key could never rule a file out, and fact keys are too varied for a dictionary.
+_HASH_KEY_OPTIONS = {
+    **{f"parquet.column.statistics.enabled#{key}": "false" for key in PRIMARY_KEYS.values()},
+    f"parquet.enable.dictionary#{FACT_KEY}": "false",
+}
+
 
 def member_key(dimension: Dimension) -> Column:
     """A member's key in the yearly load. A null unit or time has no key; a null uncertainty has the marker's."""
@@ -123,8 +129,8 @@ class Warehouse:
     @property
     def fact(self) -> Table:
         columns = {**dict.fromkeys(FACT_COLUMNS, self.key_type), "sample_measurement": "float", **self.fact_partitions}
-        hashed = tuple(PRIMARY_KEYS.values()) if self.key_type == "string" else ()
-        return Table(self.spark, f"{self.folder}/{FACT}", columns, tuple(self.fact_partitions), hashed)
+        options = _HASH_KEY_OPTIONS if self.key_type == "string" else {}
+        return Table(self.spark, f"{self.folder}/{FACT}", columns, tuple(self.fact_partitions), options)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -169,7 +175,7 @@ class Marts:
         layout = {"extracted_year": "int", "extracted_month": "int", "parameter_name": "string"}
         measure = {FACT_KEY: "string", "sample_measurement": "float", "extracted_date": "date"}
         columns = {**measure, **layout, **typed_as_in_feeds(*PLACE_NAMES)}
-        return Table(self.spark, f"{self.folder}/combined_metrics_with_date", columns, tuple(layout), [FACT_KEY])
+        return Table(self.spark, f"{self.folder}/combined_metrics_with_date", columns, tuple(layout), _HASH_KEY_OPTIONS)
 
     @property
     def tables(self) -> dict[str, Table]:

@@ -74,8 +74,8 @@ def dim_unit_uncertainty_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_load_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    """Store the feeds by year, load one year of them into an empty warehouse, and return its facts."""
-    feeds = store_by_year(Dataset(spark, data_dir), new_folder(spark, "typed-feeds"))
+    """File one year in the year-partitioned feeds, load it into an empty warehouse, and return its facts."""
+    feeds = store_by_year(Dataset(spark, data_dir), new_folder(spark, "typed-feeds"), [year])
     warehouse = _new_warehouse(spark)
     yearly_load.load_year(warehouse, feeds.readings(), year)
     return warehouse.fact.read().select(*FACT_COLUMNS)

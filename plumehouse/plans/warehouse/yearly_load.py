@@ -4,58 +4,41 @@ That order makes a load safe to stop anywhere. No stored fact ever waits for its
 rows or none, and a year counts as finished only when everything else is in place.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.keys import hash_key
-from plumehouse.functions.values import all_present
-from plumehouse.operators.joins import broadcast_if_small, repeat_rows
 from plumehouse.plans.readings import of_years
 from plumehouse.plans.warehouse.dimensions import merge_members
+from plumehouse.plans.warehouse.facts import LOOKED_UP, KeyLookup, assemble_facts
 from plumehouse.plans.warehouse.members import take_census
-from plumehouse.plans.warehouse.model import (
-    DATETIME,
-    DIMENSIONS,
-    FACT_KEY,
-    LOCATION,
-    METHOD,
-    PARAMETER,
-    UNCERTAINTY,
-    UNIT,
-    Dimension,
-    Warehouse,
-    member_key,
-)
+from plumehouse.plans.warehouse.model import DIMENSIONS, Dimension, Warehouse
 from plumehouse.plans.warehouse.observations import dated_observations
-from plumehouse.schemas import SITE
-from plumehouse.session import run_together
-from plumehouse.sources.scratch import materialize
+from plumehouse.session import in_background, run_together
 
-# The values that a fact's key covers, in hashing order. The instrument is not among them.
-FACT_IDENTITY = (*SITE, "units_of_measure", "parameter_code", "uncertainty", "combined_datetime", "method_code")
-
-# A reading can find several members in these dimensions, so it looks its keys up. The other three have exactly one
-# member per value, whose key is hashed on the spot.
-_LOOKED_UP = (LOCATION, PARAMETER, METHOD)
-_HASHED = (UNIT, UNCERTAINTY, DATETIME)
+# Members must be merged in order of year, but facts need not wait for those of earlier years. Overlapping their
+# writes keeps the cluster busy during the small merges and while a year's last tasks finish.
+FACT_WRITES_AT_ONCE = 3
 
 
 def load_year(warehouse: Warehouse, readings: DataFrame, year: int) -> None:
     """Merge one year's members and append its facts. Loading a year twice doubles them; see `restate_year`."""
     with _prepare(warehouse, of_years(readings, [year])) as load:
-        warehouse.fact.append(load.merge_and_assemble([year], repeatable=False))
+        load.merge([year], repeatable=False)
+        warehouse.fact.append(load.facts([year]))
     warehouse.mark_finished([year])
 
 
 def restate_year(warehouse: Warehouse, readings: DataFrame, year: int) -> None:
     """Load a year again: merge its new members and replace its facts. The files of other years are not touched."""
     with _prepare(warehouse, of_years(readings, [year])) as load:
-        warehouse.fact.replace_slices(load.merge_and_assemble([year], repeatable=True), [year])
+        load.merge([year], repeatable=True)
+        warehouse.fact.replace_slices(load.facts([year]), [year])
     warehouse.mark_finished([year])
 
 
@@ -74,26 +57,17 @@ def backfill(
     members are stored.
     """
     pending = of_years(readings, years).where(~F.col("extracted_year").isin(warehouse.finished_years()))
-    with _prepare(warehouse, pending) as load:
+    with _prepare(warehouse, pending) as load, in_background(warehouse.spark, FACT_WRITES_AT_ONCE) as start:
         step_size = years_per_step or max(len(load.years), 1)
-        fact_writes = []
-        for start in range(0, len(load.years), step_size):
-            step = load.years[start : start + step_size]
-            # Merges are small and would leave the cluster idle, so they run beside the fact write of the step before.
-            merge = partial(load.merge_and_assemble, step, repeatable=True)
-            facts, *_ = run_together(warehouse.spark, [merge, *fact_writes])
+        for first in range(0, len(load.years), step_size):
+            step = load.years[first : first + step_size]
+            load.merge(step, repeatable=True)
             if before_facts:
                 before_facts(step)
-            fact_writes = [partial(_finish_step, warehouse, facts, step)]
-        run_together(warehouse.spark, fact_writes)
+            start(partial(load.finish, step))
     return load.years
 
 
-def _finish_step(warehouse: Warehouse, facts: DataFrame, years: Sequence[int]) -> None:
-    warehouse.fact.replace_partitions(facts)
-    warehouse.mark_finished(years)
-
-
 @dataclass(frozen=True)
 class _Load:
     """Readings that are about to be loaded, with the members of all their years worked out."""
@@ -102,47 +76,33 @@ class _Load:
     readings: DataFrame
     years: list[int]
     members: dict[Dimension, DataFrame]
+    lookups: list[KeyLookup]
+    log_lock: Lock = field(default_factory=Lock)
 
-    def merge_and_assemble(self, years: Sequence[int], repeatable: bool) -> DataFrame:
-        """Merge the members of these years into all six dimensions, and return their facts, yet to be written."""
-        sizings = (partial(self._key_lookup, dimension, years) for dimension in _LOOKED_UP)
+    def merge(self, years: Sequence[int], repeatable: bool) -> None:
         merges = (
             partial(merge_members, self.warehouse, dimension, members, years, repeatable)
             for dimension, members in self.members.items()
         )
-        lookups = dict(zip(_LOOKED_UP, run_together(self.warehouse.spark, [*sizings, *merges])))
-        return _assemble_facts(dated_observations(of_years(self.readings, years)), lookups)
+        run_together(self.warehouse.spark, merges)
 
-    def _key_lookup(self, dimension: Dimension, years: Sequence[int]) -> DataFrame:
-        members = self.members[dimension].where(F.col("load_year").isin(*years))
-        if dimension is LOCATION:
-            # A reading comes once per tied pair of its site, and each of these copies finds all the site's locations.
-            members = repeat_rows(members, F.col("tied_pairs"))
-        key = member_key(dimension).alias(dimension.key)
-        return broadcast_if_small(members.select("load_year", *dimension.lookup_on, key))
+    def facts(self, years: Sequence[int]) -> DataFrame:
+        return assemble_facts(dated_observations(of_years(self.readings, years)), years, self.lookups)
+
+    def finish(self, years: Sequence[int]) -> None:
+        self.warehouse.fact.replace_partitions(self.facts(years))
+        with self.log_lock:
+            self.warehouse.mark_finished(years)
 
 
 @contextmanager
 def _prepare(warehouse: Warehouse, readings: DataFrame) -> Iterator[_Load]:
     with take_census(dated_observations(readings)) as census:
-        finders = (partial(census.stored_members if each in _LOOKED_UP else census.members, each) for each in DIMENSIONS)
-        _, years, *members = run_together(warehouse.spark, [warehouse.create_if_absent, census.years, *finders])
-        yield _Load(warehouse, readings, years, dict(zip(DIMENSIONS, members)))
-
 
-def _assemble_facts(observations: DataFrame, lookups: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """One fact per observation and combination of the members that it finds among those of its own year.
+        def lookup(dimension: Dimension) -> KeyLookup:
+            return KeyLookup.measure(dimension, census.stored_members(dimension))
 
-    A null finds no member and leaves that key null. While the lookups fit a broadcast, no fact is ever shuffled.
-    """
-    own_keys = {each.key: F.when(all_present(*each.lookup_on), member_key(each)) for each in _HASHED}
-    facts = (
-        observations.select("load_year", *FACT_IDENTITY, "sample_measurement")
-        # The writer needs its rows in partition order. Sorting before the seven keys are added moves far less.
-        .sortWithinPartitions("load_year")
-        .withColumn("combined_datetime", F.col("combined_datetime").cast("string"))
-        .withColumns({FACT_KEY: hash_key(*FACT_IDENTITY, marking=["uncertainty"]), **own_keys})
-    )
-    for dimension, lookup in lookups.items():
-        facts = facts.join(lookup, ["load_year", *dimension.lookup_on], "left")
-    return facts
+        finders = (partial(lookup, dimension) for dimension in LOOKED_UP)
+        *lookups, years, _ = run_together(warehouse.spark, [*finders, census.years, warehouse.create_if_absent])
+        members = {dimension: census.members(dimension) for dimension in DIMENSIONS if dimension not in LOOKED_UP}
+        yield _Load(warehouse, readings, years, members | {each.dimension: each.members for each in lookups}, lookups)

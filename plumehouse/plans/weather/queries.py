@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.plans.weather import influence, pairing, units
+from plumehouse.plans.weather import conditions, influence, pairing, units
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.scratch import new_folder
 
@@ -42,3 +42,15 @@ def ozone_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ozone depends on temperature, wind speed and humidity, fitted for every site."""
     data = Dataset(spark, data_dir)
     return influence.ozone_regression(data.readings(), data.unit_conversions())
+
+
+def daily_wind_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily wind: its mean speed, and the speed and direction of its vector mean."""
+    data = Dataset(spark, data_dir)
+    return conditions.daily_wind(data.weather(), data.unit_conversions())
+
+
+def weather_consistency_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-hours whose temperature, dew point and humidity cannot all be true."""
+    data = Dataset(spark, data_dir)
+    return conditions.inconsistent_hours(data.weather(), data.unit_conversions())

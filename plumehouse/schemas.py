@@ -72,10 +72,13 @@ FEEDS = (GASES, MET)
 SITE = ("state_code", "county_code", "site_num")
 """The three codes that together name a monitoring site."""
 
-MONITOR = (*SITE, "parameter_code", "poc", "units_of_measure")
-"""One instrument at a site, reporting one parameter in one unit."""
+INSTRUMENT = (*SITE, "parameter_code", "poc")
+"""One of the instruments that measure a parameter at a site."""
 
-READING_KEY = ("feed", *SITE, "parameter_code", "poc", "combined_datetime")
+MONITOR = (*INSTRUMENT, "units_of_measure")
+"""An instrument, as far as it reports in one unit."""
+
+READING_KEY = ("feed", *INSTRUMENT, "combined_datetime")
 """What all versions of one reading have in common."""
 
 COORDINATES = ("latitude", "longitude")
@@ -92,3 +95,8 @@ TEMPERATURE = 71030
 HUMIDITY = 71040
 DEW_POINT = 71050
 PRESSURE = 71060
+
+# Values of `qualifier`, with which the network's staff flag readings.
+SUSPECT_FLAG = "SU"
+MAINTENANCE_FLAG = "MT"
+EVENT_FLAG = "EV"

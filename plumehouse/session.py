@@ -1,7 +1,8 @@
 """Starting and tuning a Spark session, and running independent jobs on one side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,12 +51,28 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at the same time and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession, at_once: int) -> Iterator[Callable[[Callable[[], Result]], Future[Result]]]:
+    """Gives the block a function that starts a Spark action and does not wait for it.
 
-    All actions end before the first failure is raised, so a retry never races with a leftover write.
+    All actions end before the block does and before the first failure is raised, so a retry never races with a
+    leftover write.
     """
+    started = []
+
+    def start(action: Callable[[], Result]) -> Future[Result]:
+        started.append(pool.submit(inheritable_thread_target(spark)(action)))
+        return started[-1]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        yield start
+    for future in started:
+        future.result()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time and return their results in order."""
     actions = list(actions)
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with in_background(spark, len(actions) or 1) as start:
+        running = [start(action) for action in actions]
     return [future.result() for future in running]

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.clock import matches
+from plumehouse.functions.text import matches
 from plumehouse.schemas import FEEDS
 from plumehouse.sources.filesystem import FileSystem
 from plumehouse.sources.scratch import temporary_folder

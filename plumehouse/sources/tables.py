@@ -1,14 +1,14 @@
 """Parquet tables with a declared schema and partitioning.
 
 Writes bind columns by name and go through Spark's commit protocol: the files of a job that fails never show.
-A table has one writer at a time.
+A table has one writer at a time, except that several may replace different partitions.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +41,8 @@ class Table:
     path: str
     columns: Columns
     partition_by: Sequence[str] = ()
-    hashed: Sequence[str] = ()
-    """Columns of hash values. Their least and greatest could never rule a file out, so writers do not track them."""
+    options: Mapping[str, str] = field(default_factory=dict)
+    """Parquet options of this table, on top of `WRITE_OPTIONS`."""
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
@@ -114,20 +114,26 @@ class Table:
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> None:
         """Rewrite the partitions that `changes` fall in as `combine` of their stored rows and the changes together.
 
-        `changes` is read more than once. Columns that only one side has are null on the other.
+        `changes` is read more than once. Columns that only one side has are null on the other. A large table should
+        name the `key` that `combine` groups by; the rows that few changes leave alone are then copied, not shuffled.
+        """
+        touched, untouched = self.split_by_changes(changes, key)
+        combined = combine(union_all([touched, changes])).select(*self.columns)
+        self.replace_partitions(untouched.unionByName(self.clustered(combined)))
+
+    def split_by_changes(self, changes: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the partitions that `changes` fall in: those that may share a key with one, and the rest.
 
-        A large table should name the `key` that `combine` groups by. If the changes are then few enough to broadcast
-        their keys' hashes, only the stored rows that they touch are shuffled, and all others are copied as they lie.
+        The two are told apart by a broadcast of the keys' hashes. If the changes are too many for that, or no key is
+        named, all rows count as the first kind.
         """
         counts = self._count_by_partition(changes)
-        stored, untouched = self.read().where(self._is_among(counts)), []
-        if key and sum(counts.values()) * _BYTES_PER_BROADCAST_HASH <= broadcast_limit(changes):
-            key_hash = F.expr(f"xxhash64({', '.join(self._conformed(name) for name in key)})")
-            changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
-            untouched.append(stored.join(changed, is_changed, "left_anti"))
-            stored = stored.join(changed, is_changed, "left_semi")
-        combined = combine(union_all([stored, changes])).select(*self.columns)
-        self.replace_partitions(union_all([*untouched, self.clustered(combined)]))
+        stored = self.read().where(self._is_among(counts))
+        if not key or sum(counts.values()) * _BYTES_PER_BROADCAST_HASH > broadcast_limit(changes):
+            return stored, stored.limit(0)
+        key_hash = F.expr(f"xxhash64({', '.join(self._conformed(name) for name in key)})")
+        changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
+        return stored.join(changed, is_changed, "left_semi"), stored.join(changed, is_changed, "left_anti")
 
     def _count_by_partition(self, rows: DataFrame) -> dict[int | None, int]:
         return dict(rows.groupBy(self.partition_by[0]).count().collect())
@@ -141,8 +147,7 @@ class Table:
             _ESCAPE_TEXT.format(name) if self._is_text_partition(name) else self._conformed(name)
             for name in self.columns
         )
-        untracked = {f"parquet.column.statistics.enabled#{name}": "false" for name in self.hashed}
-        return rows.selectExpr(*cells).write.options(**WRITE_OPTIONS, **untracked).partitionBy(*self.partition_by)
+        return rows.selectExpr(*cells).write.options(**WRITE_OPTIONS, **self.options).partitionBy(*self.partition_by)
 
     def _conformed(self, name: str) -> str:
         return f"CAST(`{name}` AS {self.columns[name]})"

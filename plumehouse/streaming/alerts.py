@@ -48,7 +48,7 @@ class ExceedanceAlerts(StreamJob):
             F.max("ratio").alias("peak_ratio"),
         )
         with staged(site_hours.select(*self.alert_sites.columns)) as changes:
-            self.alert_sites.upsert(changes, _join_spans)
+            self.alert_sites.upsert(changes, _join_spans, _AREA)
             changed_states = self.alert_sites.read().where(self.alert_sites.partitions_of(changes))
         alerts = changed_states.groupBy(*_AREA, *_SPAN).agg(
             time_of_second(F.col("first_second")).alias("first_time"),

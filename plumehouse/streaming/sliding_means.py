@@ -60,8 +60,8 @@ class SlidingMeans(StreamJob):
     def _file_unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's distinct readings that no earlier batch had."""
         is_of_this_batch = F.col("batch_id") == batch_id
-        earlier = self.seen.read().where(F.col("batch_id") < batch_id)
-        earlier = earlier.where(self.seen.partitions_of(batch))
+        lookalikes, _ = self.seen.split_by_changes(batch, [*MONITOR, "second"])
+        earlier = lookalikes.where(F.col("batch_id") < batch_id)
         sightings = earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
         first_sightings = sightings.groupBy(*_READING).agg(F.min("batch_id").alias("batch_id"))
         self.seen.replace_partitions(first_sightings.where(is_of_this_batch))

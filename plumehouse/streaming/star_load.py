@@ -41,7 +41,9 @@ class StarLoad(StreamJob):
         with take_census(observations) as census:
             merge_unseen_members(self.warehouse, census)
         keys = {FACT_KEY: strict_key(*STRICT_FACT_IDENTITY), **strict_keys(*DIMENSIONS)}
-        self.warehouse.fact.replace_partitions(observations.withColumns(keys))
+        # The writer would otherwise sort the rows after they have got their seven long keys.
+        in_order = observations.sortWithinPartitions(*self.warehouse.fact_partitions)
+        self.warehouse.fact.replace_partitions(in_order.withColumns(keys))
 
     def result(self) -> DataFrame:
         """Every stored member, with the number of facts that refer to it."""

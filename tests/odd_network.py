@@ -31,6 +31,7 @@ WEATHER = {
     schemas.WIND_SPEED: ("Wind speed", "m/s", 25),
     schemas.WIND_DIRECTION: ("Wind direction", "degrees", 340),
     schemas.HUMIDITY: ("Humidity", "percent", 60),
+    schemas.DEW_POINT: ("Dew point", "degF", 48),
 }
 
 ODD_CELLS = {
@@ -48,8 +49,9 @@ ODD_CELLS = {
     "time_gmt": [None, datetime(1960, 1, 1, 2, 30, 15, 999_999), datetime(2020, 1, 1, 23, 59, 59, 500_000)],
     "sample_measurement": [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -3.5, 900.0],
     "units_of_measure": [None, "", "PPM", "ppb ", "ppm", "degC"],
+    "mdl": [None, "n/a", "", "45", "1e3"],
     "uncertainty": ["NULL", "0.1", "0.10", ""],
-    "qualifier": ["SU", "EV", ""],
+    "qualifier": ["SU", "EV", "MT", ""],
     "method_code": [None, "11", "011_1"],
     "date_of_last_change": [None, "", "2025-01-01"],
 }
@@ -112,7 +114,13 @@ def _special_cases() -> list[dict]:
         for day in (1, 2)
     ]
     labels = [reading(f"{year}-07-04 12:00", **cells) for cells in ODD_LABELS for year in (2020, 2021)]
-    return stuck_over_new_year + second_instrument + tie_then_move + labels + [reading("2021-07-31 03:00", 75.0)] * 300
+    four_mays = [
+        row
+        for year, level in {2018: 20, 2020: 31, 2021: 27, 2023: 40}.items()
+        for row in hourly(range(level, level + 36), f"{year}-05-10 00:00", site_num=2, latitude=40.006)
+    ]
+    flood_of_copies = [reading("2021-07-31 03:00", 75.0)] * 300
+    return stuck_over_new_year + second_instrument + tie_then_move + labels + four_mays + flood_of_copies
 
 
 def _corrupted(chance: random.Random, rows: list[dict], odd_share: float = 0.12) -> list[dict]:
@@ -125,7 +133,8 @@ def _corrupted(chance: random.Random, rows: list[dict], odd_share: float = 0.12)
         result += [row] * chance.choices((1, 2, 3), (95, 4, 1))[0]
         if chance.random() < 0.02 and row["time_gmt"]:
             later = row["time_gmt"] + timedelta(minutes=chance.choice((0, 0, 20)))
-            result.append({**row, "time_gmt": later, "sample_measurement": chance.choice(ODD_CELLS["sample_measurement"])})
+            value = chance.choice(ODD_CELLS["sample_measurement"])
+            result.append({**row, "time_gmt": later, "sample_measurement": value})
     chance.shuffle(result)
     return result
 
@@ -139,7 +148,7 @@ def _raw_files(chance: random.Random, gases: list[dict], weather: list[dict]) ->
     quoted = [csv_line(county_name=' Lake, "Upper" ', site_num="0003", time_gmt="02:30:15", method_name="a\\b")]
     return {
         "2020/gases/plain.csv": [HEADER, *lines(gases), *unreadable, *junk, *quoted],
-        "2020/met/marked.csv": ["﻿" + HEADER.lower(), *lines(weather)],
+        "2020/met/marked.csv": ["\ufeff" + HEADER.lower(), *lines(weather)],
         "2021/gases/no header.csv": lines(gases),
         "2021/gases/_blank_start.csv": ["", *lines(gases)],
         "2021/met/only_header.csv": [HEADER + ",Extra"],

@@ -1,13 +1,16 @@
-"""Helpers for comparing Spark results with SQL definitions."""
+"""Helpers for looking at Spark results, plans and files."""
 
+import io
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumehouse.sources.dataset import TABLES
 
@@ -26,15 +29,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ()) -> None:
     """Require the same columns, types and rows in any order. Only doubles may differ, by rounding noise."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = (_in_order(table.drop_columns(list(ignore))) for table in (actual, expected))
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
         if pa.types.is_floating(found.type):
             assert found.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
-            tolerance = 1e-9 if pa.types.is_float64(found.type) else 0
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance, err_msg=name)
+            noise = 1e-9 if pa.types.is_float64(found.type) else 0
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=noise, atol=noise, err_msg=name)
         elif not found.equals(wanted):
             row = next(row for row in range(len(found)) if found[row] != wanted[row])
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
@@ -46,6 +49,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is None, cell) for cell in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; once the frame has been collected, the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def failing_on(rows: DataFrame, value: float, column: str = "sample_measurement") -> DataFrame:
+    """The same rows, except that a task fails when it comes to use `value` in the column."""
+    failure = F.raise_error(F.lit("made-up task failure"))
+    return rows.withColumn(column, F.when(F.col(column) == value, failure).otherwise(F.col(column)))
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files below a local folder. Spark never uses a file name twice, so a rewrite shows."""
     return set(Path(folder).rglob("*.parquet"))

@@ -1,23 +1,26 @@
 """Every query that has a SQL definition returns what that definition does."""
 
+from functools import partial
+
 import pytest
 
 from plumehouse.definitions import is_defined, sql_definition
 from plumehouse.queries import QUERIES
+from plumehouse.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 DEFINED = [name for name in QUERIES if is_defined(name)]
 GENERATED_COLUMNS = {"star_rebuild_generated_keys": ["fact_surr_key"]}
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, sql_definition(name))
+def test_query_matches_its_definition_on_sample_odd_and_empty_tables(spark, name, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        expected = run_sql(data_dir, sql_definition(name))
+        assert_same_rows(QUERIES[name](spark, data_dir), expected, ignore=GENERATED_COLUMNS.get(name, ()))
+        assert expected.num_rows > 0 or data_dir == empty_dir, "the tables give this query nothing to get wrong"
 
-    assert_same_rows(QUERIES[name](spark, data_dir), expected, ignore=GENERATED_COLUMNS.get(name, ()))
-    assert expected.num_rows > 0 or folder == "empty_dir", "the tables give this query nothing to get wrong"
+    run_together(spark, (partial(compare, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
