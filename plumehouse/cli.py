@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from plumehouse.errors import IntegrityError
-from plumehouse.plans.ingest.typed_feeds import ingest_raw_files
+from plumehouse.plans.ingest.export import export_in_time_order
+from plumehouse.plans.ingest.typed_feeds import ingest_raw_files, store_by_year_and_state
+from plumehouse.plans.ingest.validation import require_declared_headers, sort_out_lines
 from plumehouse.plans.revisions.current import CurrentReadings
-from plumehouse.plans.warehouse import audits, strict_load, yearly_load
+from plumehouse.plans.warehouse import audits, history, strict_load, yearly_load
 from plumehouse.plans.warehouse.end_to_end import build_all_layers
 from plumehouse.plans.warehouse.marts import refresh_marts
 from plumehouse.plans.warehouse.model import Marts, Warehouse, set_up
@@ -21,6 +23,7 @@ from plumehouse.plans.warehouse.rebuild import rebuild
 from plumehouse.queries import QUERIES
 from plumehouse.session import build_session
 from plumehouse.sources.dataset import Dataset
+from plumehouse.sources.line_archive import archived_lines
 from plumehouse.sources.scratch import scratch_scope
 from plumehouse.streaming.job import await_all
 from plumehouse.streaming.raw_files import start_ingest
@@ -44,11 +47,28 @@ OPTIONS = {
 }
 
 
+def check_raw(spark: SparkSession, raw: str, out: str) -> None:
+    """Sort the lines of all raw files into typed rows and quarantine, and fail if a header is not as declared."""
+    lines = archived_lines(spark, raw)
+    print("quarantined lines:", sort_out_lines(lines, out).quarantine.read().count())
+    require_declared_headers(lines)
+
+
 def ingest(spark: SparkSession, raw: str, out: str) -> None:
     """Replace both typed feeds with the rows of all raw files."""
     ingest_raw_files(spark, raw, out)
 
 
+def store_by_state(spark: SparkSession, data: str, out: str) -> None:
+    """Copy both typed feeds into one folder per year and state."""
+    store_by_year_and_state(Dataset(spark, data), out)
+
+
+def export(spark: SparkSession, data: str, out: str) -> None:
+    """Write all readings as numbered rows in one global time order."""
+    export_in_time_order(Dataset(spark, data).readings(), out)
+
+
 def setup(
     spark: SparkSession, warehouse: str, marts: str, schema: str | None = None, marts_schema: str | None = None
 ) -> None:
@@ -83,7 +103,8 @@ def load_strict(
     spark: SparkSession, data: str, warehouse: str, years: Sequence[int] | None = None, schema: str | None = None
 ) -> None:
     """Load or reload years with one fact per reading and keys that are checked."""
-    strict_load.load_years(strict_load.strict_warehouse(spark, warehouse, schema), Dataset(spark, data).readings(), years)
+    target, readings = strict_load.strict_warehouse(spark, warehouse, schema), Dataset(spark, data).readings()
+    strict_load.load_years(target, readings, years)
 
 
 def rebuild_all(spark: SparkSession, data: str, warehouse: str) -> None:
@@ -91,6 +112,11 @@ def rebuild_all(spark: SparkSession, data: str, warehouse: str) -> None:
     rebuild(Dataset(spark, data).readings(), warehouse)
 
 
+def update_history(spark: SparkSession, data: str, warehouse: str) -> None:
+    """Bring the versioned location dimension up to date, from its latest year on."""
+    history.update_history(history.history_table(spark, warehouse), Dataset(spark, data).readings())
+
+
 def refresh(
     spark: SparkSession,
     warehouse: str,
@@ -143,13 +169,17 @@ def query(spark: SparkSession, name: str, data: str, out: str | None = None) ->
 
 
 COMMANDS = (
+    check_raw,
     ingest,
+    store_by_state,
+    export,
     setup,
     load_year,
     restate_year,
     backfill,
     load_strict,
     rebuild_all,
+    update_history,
     refresh,
     check_keys,
     build_all,

@@ -43,6 +43,11 @@ def gmt_hour() -> Column:
     return hour_number("date_gmt", F.hour("time_gmt"))
 
 
+def gmt_month() -> Column:
+    """The first day of the month that the reading falls in."""
+    return F.trunc("date_gmt", "month")
+
+
 def time_of_second(second: Column) -> Column:
     """The timestamp of a number of seconds since 1970."""
     return F.expr(_EPOCH) + F.expr("INTERVAL '1' SECOND") * second

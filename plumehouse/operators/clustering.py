@@ -37,7 +37,8 @@ def _assign(points: DataFrame, vector: str, centres: list[Centre]) -> DataFrame:
     nearest = F.array_min("_squares")
     return (
         points.withColumn("_squares", _squared_distances(vector, centres))
-        .withColumns({"cluster_id": (F.array_position("_squares", nearest) - 1).cast("int"), "distance": F.sqrt(nearest)})
+        .withColumn("cluster_id", (F.array_position("_squares", nearest) - 1).cast("int"))
+        .withColumn("distance", F.sqrt(nearest))
         .drop("_squares")
     )
 

@@ -41,13 +41,13 @@ def solve(groups: DataFrame, predictors: Sequence[str], response: str) -> DataFr
         remaining = variables[step + 1 :]
         unexplained = F.col(matrix[pivot, pivot])
         divisor = F.when(unexplained > _COLLINEAR * F.col(_covariance(pivot, pivot)), unexplained)
-        groups = groups.withColumns({f"_{name}_per_{pivot}": F.col(matrix[pivot, name]) / divisor for name in remaining})
+        multiples = {f"_{name}_per_{pivot}": F.col(matrix[pivot, name]) / divisor for name in remaining}
         reduced = {}
         for one, other in combinations_with_replacement(remaining, 2):
             name = f"_{one}_{other}_given_{pivot}"
             reduced[name] = F.col(matrix[one, other]) - F.col(f"_{one}_per_{pivot}") * F.col(matrix[pivot, other])
             matrix[one, other] = name
-        groups = groups.withColumns(reduced)
+        groups = groups.withColumns(multiples).withColumns(reduced)
 
     for step, pivot in reversed(list(enumerate(predictors))):
         through_later = sum(F.col(f"_{name}_per_{pivot}") * F.col(f"slope_{name}") for name in predictors[step + 1 :])

@@ -44,8 +44,8 @@ def consecutive_runs(
             .agg(F.min("first").alias("first"), *(F.max(name).alias(name) for name in ("last", "_at_border", *peaks)))
         )
 
-    pieces = join_touching(rows.withColumns({"_block": F.col(block), "first": F.col(position), "last": F.col(position)}))
-    candidates = _gather_borders(pieces.where(F.col("_at_border") | long_enough))
+    singles = rows.withColumns({"_block": F.col(block), "first": F.col(position), "last": F.col(position)})
+    candidates = _gather_borders(join_touching(singles).where(F.col("_at_border") | long_enough))
     length = (F.col("last") - F.col("first") + 1).alias("length")
     return join_touching(candidates).where(long_enough).select(*keys, *constant, "first", "last", length, *peaks)
 

@@ -60,7 +60,8 @@ def store_by_year_and_state(source: Dataset, out_dir: str) -> Dataset:
 
     def store(feed: str) -> None:
         table = feed_table(stored, feed, BY_YEAR_AND_STATE)
-        table.overwrite(table.clustered(source.feed(feed), order_by=["county_code", "site_num", gmt_second()]))
+        rows = source.feed(feed).withColumn("second", gmt_second())
+        table.overwrite(table.clustered(rows, order_by=["county_code", "site_num", "second"]))
         expected, found = source.feed(feed).count(), table.read().count()
         if found != expected:
             raise IntegrityError(f"feed {feed} has {expected} rows, but {found} were stored")

@@ -64,17 +64,24 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def require_declared_headers(lines: DataFrame) -> None:
+    """Raise `IntegrityError` if any feed file fails `check_headers`."""
+    files, example = check_headers(lines).where(~F.col("header_ok")).agg(F.count("*"), F.min("file_path")).first()
+    if files:
+        raise IntegrityError(f"the header is not as declared in {files} of the files, such as {example}")
+
+
 def check_lines(data_lines: DataFrame) -> DataFrame:
     """Parse lines strictly. Each gets its typed cells and, if it is bad, the `reason` and the first `bad_column`."""
     as_text = ddl(dict.fromkeys([*READING_COLUMNS, "miscounted"], "string"))
     split = F.from_csv("line_text", as_text, {**CSV_DIALECT, "columnNameOfCorruptRecord": "miscounted"})
     values = {name: _parse(F.col("cells")[name], sql_type) for name, sql_type in READING_COLUMNS.items()}
     wrong_count = F.when(F.col("cells.miscounted").isNotNull(), _fault("cell_count", None))
-    faults = (_cell_fault(name) for name, kind in READING_COLUMNS.items() if name in REQUIRED_COLUMNS or kind != "string")
+    can_fail = [name for name, kind in READING_COLUMNS.items() if name in REQUIRED_COLUMNS or kind != "string"]
     return (
         data_lines.withColumn("cells", split)
         .withColumns(values)
-        .withColumn("fault", F.coalesce(wrong_count, *faults))
+        .withColumn("fault", F.coalesce(wrong_count, *map(_cell_fault, can_fail)))
         .select(*data_lines.columns, *READING_COLUMNS, "fault.*")
     )
 

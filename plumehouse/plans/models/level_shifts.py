@@ -23,6 +23,7 @@ NEIGHBOURS = 5
 NEIGHBOUR_RADIUS_KM = 100
 
 _GAS_DAY = ("parameter_code", "date_gmt")
+_FINDINGS = ("previous_date", "mean_before", "mean_after", "ratio", "score", "method_changed")
 
 # Below this share of an instrument's mean level the scale is linear, so that zero and negative days keep a value.
 _LINEAR_SHARE = 0.1
@@ -32,11 +33,16 @@ _DAYS_PER_OBSERVATION = 3
 
 
 def find_level_shifts(
-    gases: DataFrame, conversions: DataFrame, window_days: int = 20, min_score: float = 4, min_ratio: float = 1.15
+    gases: DataFrame,
+    conversions: DataFrame,
+    window_days: int = 45,
+    min_days: int = 6,
+    min_score: float = 4,
+    min_ratio: float = 1.15,
 ) -> DataFrame:
     """One row per instrument and jump, with the first day at the new level as `shift_date`.
 
-    Each day compares the `window_days` reported days from it on with as many before it; half as many will do at the
+    Each day compares the `window_days` reported days from it on with as many before it; `min_days` will do at the
     ends of the record. `ratio` is the factor between the two that season and neighbours do not explain, and `score`
     its t statistic. A jump is a day whose score is the highest around and passes both thresholds. `mean_before` and
     `mean_after` are plain means in base units, and `method_changed` tells whether the windows span a new method code.
@@ -63,7 +69,7 @@ def find_level_shifts(
             "mean_before": F.avg("level").over(before),
             "mean_after": F.avg("level").over(after),
             "ratio": F.exp(step("against_neighbours")),
-            "t_season": F.when(2 * days_compared >= window_days, t_statistic("against_season")),
+            "t_season": F.when(days_compared >= min_days, t_statistic("against_season")),
             "t_neighbours": t_statistic("against_neighbours"),
             "method_changed": ~F.min("method").over(around).eqNullSafe(F.max("method").over(around)),
         }
@@ -73,8 +79,7 @@ def find_level_shifts(
         compared.withColumn("score", score)
         .withColumn("is_peak", F.col("score") == F.max("score").over(around))
         .where(F.col("is_peak") & (F.col("score") >= min_score) & (F.abs(F.log("ratio")) >= math.log(min_ratio)))
-        .withColumnRenamed("date_gmt", "shift_date")
-        .select(*INSTRUMENT, "shift_date", "previous_date", "mean_before", "mean_after", "ratio", "score", "method_changed")
+        .select(*INSTRUMENT, F.col("date_gmt").alias("shift_date"), *_FINDINGS)
     )
 
 
@@ -104,8 +109,8 @@ def _with_anomalies(days: DataFrame, sites: DataFrame) -> DataFrame:
 
     site_days = adjusted.groupBy(*SITE, *_GAS_DAY).agg(F.avg("against_season"))
     nearby = (
-        nearest_other_sites(sites, NEIGHBOUR_RADIUS_KM, NEIGHBOURS)
-        .join(site_days.toDF(*NEIGHBOUR, *_GAS_DAY, "seen"), list(NEIGHBOUR))
+        join_splittable(site_days, nearest_other_sites(sites, NEIGHBOUR_RADIUS_KM, NEIGHBOURS), SITE)
+        .join(site_days.toDF(*NEIGHBOUR, *_GAS_DAY, "seen"), [*NEIGHBOUR, *_GAS_DAY])
         .groupBy(*SITE, *_GAS_DAY)
         # Half a count more draws the mean of few neighbours, which is partly their own noise, towards no anomaly.
         .agg((F.sum("seen") / (F.count("seen") + 0.5)).alias("regional"))

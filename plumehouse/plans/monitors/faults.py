@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.clock import HOURS_PER_DAY, time_of_hour
+from plumehouse.functions.clock import HOURS_PER_DAY, gmt_month, time_of_hour
 from plumehouse.functions.values import let, median_of_sorted
 from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.series import consecutive_runs
@@ -37,7 +37,7 @@ def spikes(gases: DataFrame, threshold: float = 3.5, min_hours: int = 24) -> Dat
     ascending = F.sort_array(F.array_compact(F.flatten("days.hourly_values")))
     months = (
         monitor_days(gases)
-        .groupBy(*MONITOR, F.trunc("date_gmt", "month"))
+        .groupBy(*MONITOR, gmt_month())
         .agg(F.collect_list(F.struct("date_gmt", "hourly_values")).alias("days"))
         .select("*", F.inline(F.array(let(ascending, lambda values: _median_and_mad(values, min_hours)))))
     )

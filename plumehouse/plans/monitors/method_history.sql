@@ -9,8 +9,8 @@ WITH days AS (
 ), starts AS (
     SELECT * RENAME (date_gmt AS first_date)
     FROM days
-    QUALIFY method_code IS DISTINCT FROM
-            lag(method_code) OVER (PARTITION BY state_code, county_code, site_num, parameter_code, poc ORDER BY date_gmt)
+    QUALIFY method_code IS DISTINCT FROM lag(method_code) OVER (
+        PARTITION BY state_code, county_code, site_num, parameter_code, poc ORDER BY date_gmt)
 )
 SELECT state_code, county_code, site_num, parameter_code, poc,
        row_number() OVER (PARTITION BY state_code, county_code, site_num, parameter_code, poc

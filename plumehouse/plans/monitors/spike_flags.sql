@@ -6,7 +6,8 @@ WITH centred AS (
     FROM gas_monitor_hours
     QUALIFY count(*) OVER (PARTITION BY monitor_month) >= 24
 ), scaled AS (
-    SELECT *, median(abs(hourly_value::DOUBLE - month_median)) OVER (PARTITION BY monitor_month) AS month_mad FROM centred
+    SELECT *, median(abs(hourly_value::DOUBLE - month_median)) OVER (PARTITION BY monitor_month) AS month_mad
+    FROM centred
 )
 SELECT * EXCLUDE (monitor_month), 0.6745::DOUBLE * (hourly_value::DOUBLE - month_median) / month_mad AS score
 FROM scaled

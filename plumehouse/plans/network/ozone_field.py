@@ -1,4 +1,4 @@
-"""Ozone between the sites. It spreads evenly over tens of kilometres, so neighbours can check and stand in for a site."""
+"""Ozone between the sites. It spreads evenly over tens of kilometres, so neighbours can speak for a site."""
 
 import math
 from functools import partial
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.geo import EARTH_RADIUS_KM, distance_km
+from plumehouse.operators.joins import join_splittable
 from plumehouse.plans.network.neighbours import NEIGHBOUR, nearest_other_sites
 from plumehouse.plans.readings import coordinate_counts, ozone, site_positions
 from plumehouse.schemas import COORDINATES, SITE
@@ -26,14 +27,12 @@ def compare_with_neighbours(gases: DataFrame, radius_km: float = 50, neighbours:
         rows.groupBy(*SITE, "date_gmt").agg(F.avg("ozone_ppb").alias("own_level")),
     )
     sites, days = run_together(gases.sparkSession, (partial(materialize, scan) for scan in scans))
-    nearby = (
-        nearest_other_sites(sites, radius_km, neighbours)
-        .join(days.toDF(*NEIGHBOUR, "date_gmt", "level"), list(NEIGHBOUR))
-        .groupBy(*SITE, "date_gmt")
-        .agg(F.avg("level").alias("neighbour_level"))
-    )
+    # Meeting neighbours day by day spreads the work where one site is the neighbour of very many.
     return (
-        days.join(nearby, [*SITE, "date_gmt"])
+        join_splittable(days, nearest_other_sites(sites, radius_km, neighbours), SITE)
+        .join(days.toDF(*NEIGHBOUR, "date_gmt", "level"), [*NEIGHBOUR, "date_gmt"])
+        .groupBy(*SITE, "date_gmt", "own_level")
+        .agg(F.avg("level").alias("neighbour_level"))
         .groupBy(*SITE, F.year("date_gmt").alias("extracted_year"))
         .agg(
             F.count("*").cast("int").alias("shared_days"),

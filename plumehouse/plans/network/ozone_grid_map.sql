@@ -1,6 +1,7 @@
 -- uses: ozone_positions
 WITH grid_rows AS (
-    SELECT *, unnest(generate_series(round(4 * degrees(north))::INT - 3, round(4 * degrees(north))::INT + 3)) AS lat_index
+    SELECT *,
+           unnest(generate_series(round(4 * degrees(north))::INT - 3, round(4 * degrees(north))::INT + 3)) AS lat_index
     FROM ozone_positions
 ), distances AS (
     SELECT *, 2 * 6371 * asin(sqrt(least(1, sin((north - radians(lat_index / 4)) / 2) ^ 2

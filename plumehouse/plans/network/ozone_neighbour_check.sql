@@ -16,7 +16,8 @@ WITH neighbours AS (
     JOIN days AS other ON other.site = neighbour AND other.date_gmt = own.date_gmt
     GROUP BY ALL
 )
-SELECT site[1]::INT AS state_code, site[2]::INT AS county_code, site[3] AS site_num, year(date_gmt)::INT AS extracted_year,
+SELECT site[1]::INT AS state_code, site[2]::INT AS county_code, site[3] AS site_num,
+       year(date_gmt)::INT AS extracted_year,
        count(*)::INT AS shared_days, avg(level) AS own_mean, avg(neighbour_level) AS neighbour_mean
 FROM shared
 GROUP BY ALL

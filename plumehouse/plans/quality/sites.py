@@ -48,7 +48,9 @@ def clock_offsets(readings: DataFrame) -> DataFrame:
     offsets = materialize(
         readings.where(all_present(*SITE, "date_gmt", "time_gmt"))
         .groupBy(*SITE, (local_second() - gmt_second()).alias("offset_seconds"))
-        .agg(F.count("*").alias("row_count"), F.min("date_gmt").alias("first_date"), F.max("date_gmt").alias("last_date"))
+        .agg(
+            F.count("*").alias("row_count"), F.min("date_gmt").alias("first_date"), F.max("date_gmt").alias("last_date")
+        )
     )
     readable = offsets.where(all_present("offset_seconds"))
     usual = first_per_group(readable, SITE, [F.desc("row_count"), "offset_seconds"])

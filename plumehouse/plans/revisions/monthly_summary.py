@@ -23,7 +23,7 @@ def summary_table(spark: SparkSession, folder: str) -> Table:
 
 def build_summary(summary: Table, rows: DataFrame) -> None:
     """Replace the whole summary with that of these feed rows or revisions."""
-    groups = _with_month(winners(versions_of(rows))).groupBy(*GROUP).agg(*_figures())
+    groups = winners(versions_of(rows)).groupBy(*GROUP).agg(*_figures())
     summary.overwrite(summary.clustered(groups))
 
 
@@ -33,10 +33,10 @@ def refresh_summary(summary: Table, readings: DataFrame, revisions: DataFrame) -
     `revisions` are all that the feeds have had. Only the slices they fall in are computed again, and that from
     their readings: subtracting a replaced value from a stored sum would let one outlier spoil the mean for good.
     """
-    revised = _with_month(versions_of(revisions))
+    revised = versions_of(revisions)
     in_revised_years = summary.partitions_of(revised)
     slices = broadcast_if_small(revised.select(*SLICE).distinct())
-    earlier = _with_month(versions_of(readings.where(in_revised_years))).join(slices, list(SLICE), "left_semi")
+    earlier = versions_of(readings.where(in_revised_years)).join(slices, list(SLICE), "left_semi")
     affected = materialize(_affected_groups(earlier, revised))
 
     stored = summary.read().where(in_revised_years)
@@ -63,7 +63,9 @@ def _affected_groups(earlier: DataFrame, revised: DataFrame) -> DataFrame:
         winners(versions).select(*key, F.struct(*PRECEDENCE).alias(name))
         for versions, name in ((earlier, "in_feeds"), (revised, "in_revisions"))
     )
-    contests = _with_month(holders.join(challengers, key, "full")).withColumn("now", F.greatest("in_feeds", "in_revisions"))
+    contests = holders.join(challengers, key, "full").withColumns(
+        {"month_start": F.trunc(F.to_date("combined_datetime"), "month"), "now": F.greatest("in_feeds", "in_revisions")}
+    )
     is_revised = all_present("now.revision_id")
     places = F.posexplode(F.array("now", F.when(is_revised, F.col("in_feeds")))).alias("is_former", "version")
     members = (
@@ -78,10 +80,6 @@ def _affected_groups(earlier: DataFrame, revised: DataFrame) -> DataFrame:
     return groups.where("is_revised")
 
 
-def _with_month(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("month_start", F.trunc(F.to_date("combined_datetime"), "month"))
-
-
 def _figures() -> list[Column]:
     value = finite("sample_measurement")
     return [F.count(value).alias("readings"), F.avg(value).alias("mean_value")]

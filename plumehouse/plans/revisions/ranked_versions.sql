@@ -5,7 +5,8 @@ WITH versions AS (
            date_gmt + date_trunc('second', time_gmt)::TIME AS combined_datetime,
            sample_measurement, units_of_measure, date_of_last_change, revision_id
     FROM (FROM feed_rows UNION ALL BY NAME FROM revised_readings)
-    WHERE COLUMNS(['state_code', 'county_code', 'site_num', 'parameter_code', 'poc', 'date_gmt', 'time_gmt']) IS NOT NULL
+    WHERE COLUMNS(['state_code', 'county_code', 'site_num', 'parameter_code', 'poc', 'date_gmt', 'time_gmt'])
+          IS NOT NULL
 ), ranked AS (
     SELECT *, (feed, state_code, county_code, site_num, parameter_code, poc, combined_datetime) AS reading,
            row_number() OVER (PARTITION BY reading ORDER BY date_of_last_change DESC, revision_id DESC,

@@ -1,7 +1,9 @@
 -- uses: all_readings
 WITH revisions AS (
-    SELECT *, year(date_gmt)::INT AS extracted_year, date_gmt + date_trunc('second', time_gmt)::TIME AS combined_datetime,
-           round(latitude::DOUBLE, 5)::FLOAT AS rounded_latitude, round(longitude::DOUBLE, 5)::FLOAT AS rounded_longitude
+    SELECT *, year(date_gmt)::INT AS extracted_year,
+           date_gmt + date_trunc('second', time_gmt)::TIME AS combined_datetime,
+           round(latitude::DOUBLE, 5)::FLOAT AS rounded_latitude,
+           round(longitude::DOUBLE, 5)::FLOAT AS rounded_longitude
     FROM revised_readings
     WHERE year(date_gmt) = 2021
       AND COLUMNS(['state_code', 'county_code', 'site_num', 'parameter_code', 'poc', 'time_gmt']) IS NOT NULL

@@ -18,10 +18,11 @@ _SERIES = ("parameter_code", "units_of_measure")
 def box_plots(readings: DataFrame) -> DataFrame:
     """Each parameter's exact number of readings per year, and measurements at about the box-plot percentiles."""
     shares = [percent / 100 for percent in BOX_PLOT_PERCENTS]
+    sketched = F.percentile_approx("sample_measurement", shares, SKETCH_ACCURACY)
     years = (
         measured(readings, "state_code", "date_gmt", *_SERIES)
         .groupBy("extracted_year", *_SERIES)
-        .agg(F.count("*").alias("readings"), F.percentile_approx("sample_measurement", shares, SKETCH_ACCURACY).alias("at"))
+        .agg(F.count("*").alias("readings"), sketched.alias("at"))
     )
     percentiles = {f"p{percent:02}": F.col("at")[place] for place, percent in enumerate(BOX_PLOT_PERCENTS)}
     return years.withColumns(percentiles).drop("at")

@@ -18,7 +18,8 @@ def stratified_sample(readings: DataFrame, row_id: str, per_stratum: int = 100,
     repeats too. Unlike a random generator, the hash gives the same sample on a cluster of any size.
     """
     candidates = readings.where(all_present("state_code", "parameter_code", "date_gmt", "time_gmt"))
-    drawn = first_per_group(candidates.withColumn("lot", F.xxhash64(F.lit(seed), row_id)), STRATUM, ["lot"], per_stratum)
+    with_lots = candidates.withColumn("lot", F.xxhash64(F.lit(seed), row_id))
+    drawn = first_per_group(with_lots, STRATUM, ["lot"], per_stratum)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_stratum))
     weights = candidates.groupBy(*STRATUM).agg(weight.alias("sample_weight"))
     return drawn.join(weights, list(STRATUM)).select(

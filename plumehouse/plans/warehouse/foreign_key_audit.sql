@@ -11,7 +11,8 @@ WITH foreign_keys AS (
 )
 SELECT table_name, count(load_year) FILTER (surr_key IS NULL) AS null_facts,
        count(surr_key) FILTER (bearers IS NULL) AS orphan_facts, count(*) FILTER (bearers = 1) AS resolved_facts,
-       count(*) FILTER (bearers > 1) AS ambiguous_facts, count(DISTINCT surr_key) FILTER (bearers IS NULL) AS orphan_keys
+       count(*) FILTER (bearers > 1) AS ambiguous_facts,
+       count(DISTINCT surr_key) FILTER (bearers IS NULL) AS orphan_keys
 FROM table_names LEFT JOIN foreign_keys USING (table_name) LEFT JOIN members USING (table_name, surr_key)
 WHERE table_name <> 'fact'
 GROUP BY ALL

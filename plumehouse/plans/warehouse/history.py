@@ -29,7 +29,10 @@ def history_table(spark: SparkSession, folder: str) -> Table:
 
 
 def update_history(history: Table, readings: DataFrame) -> None:
-    """Merge each year of the readings into the history, in order. They must start with its latest year or later."""
+    """Merge each year of the readings into the history, in order. Years before its newest version are settled."""
+    (newest,) = history.read().agg(F.max("valid_from_year")).first()
+    if newest is not None:
+        readings = readings.where(F.col("extracted_year") >= newest)
     counted = describe(dated_observations(readings).where(all_present(*SITE)), LOCATION)
     usual = first_per_group(counted, SITE_YEAR, [F.desc("row_count"), *map(F.asc_nulls_last, DESCRIPTION)])
     with staged(usual.withColumnRenamed("load_year", "valid_from_year")) as descriptions:

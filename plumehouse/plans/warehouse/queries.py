@@ -27,6 +27,7 @@ from plumehouse.plans.warehouse.model import (
     Warehouse,
     set_up,
 )
+from plumehouse.plans.warehouse.reconciliation import reconcile_load
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.line_archive import restored_files
@@ -175,7 +176,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's rows turn into a different number of facts, step by step."""
-    return audits.reconcile_load(Dataset(spark, data_dir).readings())
+    return reconcile_load(Dataset(spark, data_dir).readings())
 
 
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,10 @@ def correlations(gases: DataFrame, weather: DataFrame, conversions: DataFrame, m
         hourly_levels(weather, conversions, "weather_code", "weather"), list(SITE_HOUR)
     )
     pearson = F.try_divide(F.covar_pop("gas", "weather"), F.stddev_pop("gas") * F.stddev_pop("weather"))
+    both_vary = varies("gas") & varies("weather")
     return (
         shared.groupBy(*SITE, "gas_code", "weather_code")
-        .agg(F.count("*").alias("shared_hours"), F.when(varies("gas") & varies("weather"), pearson).alias("correlation"))
+        .agg(F.count("*").alias("shared_hours"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("shared_hours") >= min_hours)
     )
 

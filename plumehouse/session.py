@@ -12,14 +12,20 @@ Result = TypeVar("Result")
 
 # These settings are about speed. No result depends on them, nor on the session's time zone.
 TUNING = {
-    # The feeds compress to a few bytes per row, so a file of some megabytes is already worth several tasks.
+    # The feeds compress to a few bytes per row. A file of some megabytes is already worth several tasks, and a
+    # split of the usual size would be several gigabytes to sort.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The extra hash map of an aggregation hashes text byte by byte, and nearly all grouping keys here hold text.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _AT_START = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs the same few hundred pieces of generated code for every year.

@@ -93,7 +93,8 @@ class Dataset:
     def stream(self, name: str, columns: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
         """Some columns of a table that is a folder, as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(ddl({column: TABLES[name][column] for column in columns}))
-        return _with_feed_and_year(reader.options(**file_stream_options(files_per_batch)).parquet(self.path(name)), name)
+        rows = reader.options(**file_stream_options(files_per_batch)).parquet(self.path(name))
+        return _with_feed_and_year(rows, name)
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:

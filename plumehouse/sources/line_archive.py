@@ -1,19 +1,22 @@
-"""The line archive: raw files kept as a table of (file_path, line_no, line_text), and restoring them as files."""
+"""The line archive: raw files as a table of (file_path, line_no, line_text), and the way there and back."""
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.text import matches
+from plumehouse.operators.joins import broadcast_if_small
 from plumehouse.schemas import FEEDS
 from plumehouse.sources.filesystem import FileSystem
-from plumehouse.sources.scratch import temporary_folder
+from plumehouse.sources.raw_csv import feed_folders
+from plumehouse.sources.scratch import materialize, temporary_folder
 
-LINES_PER_FILE = 500_000
-"""A longer archived file is restored as several files, so that no task has to write it alone."""
+# A file that is more than one task's fair share of the archive is restored in parts, of this many lines.
+_SHORTEST_PART = 20_000
+_LONGEST_PART = 2_000_000
 
 _FEED_FILE = rf"[^/]+/(?:{'|'.join(FEEDS)})/[^/]+"
 _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]{0,150}"
@@ -31,8 +34,33 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.trim("line_text") != "")
 
 
+def archived_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every line of the feed files in a raw folder, numbered from 1 in each file.
+
+    A long file is read in blocks by many tasks, and each block counts on from the sizes of those before it.
+    """
+    store = FileSystem(spark, raw_dir)
+    text = spark.read.text([folder for feed in FEEDS for folder in store.glob(feed_folders(raw_dir, feed))])
+    lines = materialize(
+        text.selectExpr(
+            "url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B')) AS file_path",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS place",
+            "value AS line_text",
+        )
+    )
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
+    offsets = (
+        lines.groupBy("file_path", "block")
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+        .select("file_path", "block", (lines_before - F.col("first_place") + 1).alias("offset"))
+    )
+    numbered = lines.join(broadcast_if_small(materialize(offsets)), ["file_path", "block"])
+    return numbered.select("file_path", (F.col("place") + F.col("offset")).alias("line_no"), "line_text")
+
+
 @contextmanager
-def restored_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> Iterator[str]:
+def restored_files(lines: DataFrame, lines_per_file: int | None = None) -> Iterator[str]:
     """A temporary raw folder that holds the archived feed files, each in its year and feed folder."""
     with temporary_folder(lines.sparkSession, "raw-files") as folder:
         files = stage_files(lines, f"{folder}/staged", lines_per_file)
@@ -40,12 +68,14 @@ def restored_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> It
         yield f"{folder}/raw"
 
 
-def stage_files(lines: DataFrame, staging_dir: str, lines_per_file: int = LINES_PER_FILE) -> dict[str, str]:
+def stage_files(lines: DataFrame, staging_dir: str, lines_per_file: int | None = None) -> dict[str, str]:
     """Write the archived feed files below a new folder, from which each can be delivered whole by one move.
 
     Returns where each file lies, by the path FOLDER/FEED/NAME that it is to have. Every part of a long file
     starts with that file's header line.
     """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines_per_file = lines_per_file or min(max(lines.count() // (2 * tasks), _SHORTEST_PART), _LONGEST_PART)
     lines = feed_file_lines(lines)
     part = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_file).alias("part")
     first_lines = lines.where((F.col("line_no") == 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
@@ -61,7 +91,7 @@ def stage_files(lines: DataFrame, staging_dir: str, lines_per_file: int = LINES_
     (
         body.unionByName(headers, allowMissingColumns=True)
         .withColumns({"folder": _readable(_segment(F.col("file_path"), 1)), "name": _file_name()})
-        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *place)
+        .repartition(tasks, *place)
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .select(*place, "line_text")
         .write.option("maxRecordsPerFile", 0)

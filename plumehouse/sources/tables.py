@@ -105,11 +105,12 @@ class Table:
         folders = f"{self.partition_by[0]}={{{','.join(map(str, values))}}}" + "/*" * (len(self.partition_by) - 1)
         files = f"{self.path}/{folders}/*.parquet"
         store = FileSystem(self.spark, self.path)
-        earlier = set(store.glob(files))
+        earlier_file_in = {posixpath.dirname(path): path for path in store.glob(files)}
         self.replace_partitions(rows)
         data_columns = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        for folder in {posixpath.dirname(path) for path in earlier if store.exists(path)}:
-            Table(self.spark, folder, data_columns).truncate()
+        for folder, path in earlier_file_in.items():
+            if store.exists(path):
+                Table(self.spark, folder, data_columns).truncate()
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> None:
         """Rewrite the partitions that `changes` fall in as `combine` of their stored rows and the changes together.
@@ -135,10 +136,10 @@ class Table:
         changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
         return stored.join(changed, is_changed, "left_semi"), stored.join(changed, is_changed, "left_anti")
 
-    def _count_by_partition(self, rows: DataFrame) -> dict[int | None, int]:
+    def _count_by_partition(self, rows: DataFrame) -> dict[object, int]:
         return dict(rows.groupBy(self.partition_by[0]).count().collect())
 
-    def _is_among(self, values: Collection[int | None]) -> Column:
+    def _is_among(self, values: Collection[object]) -> Column:
         partition = F.col(self.partition_by[0])
         return partition.isin(set(values) - {None}) | (partition.isNull() & F.lit(None in values))
 

@@ -1,12 +1,12 @@
 """Alerts for spells of readings above a gas's limit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import SECONDS_PER_HOUR, gmt_hour, gmt_second, time_of_second
-from plumehouse.operators.joins import join_splittable
+from plumehouse.operators.joins import join_splittable, union_all
 from plumehouse.plans.readings import exceedances
-from plumehouse.schemas import SITE, typed_as_in_feeds
+from plumehouse.schemas import SITE, Columns, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS
 from plumehouse.sources.scratch import staged
 from plumehouse.sources.tables import Table
@@ -22,7 +22,8 @@ _SPAN = ("first_second", "last_second")
 class ExceedanceAlerts(StreamJob):
     """One alert per county, gas and spell. A late reading extends an alert, or joins two into one.
 
-    Distinct sites cannot be added up when alerts join, so a second table keeps one row per alert and site.
+    Distinct sites cannot be added up when alerts join, so a second table keeps one row per alert and site. Both are
+    partitioned by the year in which an alert ends, and a batch leaves alone the years before its earliest reading.
     """
 
     input_tables = (GAS_READINGS,)
@@ -30,36 +31,55 @@ class ExceedanceAlerts(StreamJob):
 
     @property
     def alerts(self) -> Table:
-        figures = {"first_time": "timestamp_ntz", "last_time": "timestamp_ntz", "sites": "bigint", "peak_ratio": "double"}
-        return Table(self.spark, f"{self.folder}/alerts", {**typed_as_in_feeds(*_AREA), **figures}, ["state_code"])
+        span = dict.fromkeys(("first_time", "last_time"), "timestamp_ntz")
+        return self._table("alerts", {**typed_as_in_feeds(*_AREA), **span, "sites": "bigint"})
 
     @property
     def alert_sites(self) -> Table:
-        columns = {**typed_as_in_feeds(*_AREA, "site_num"), **dict.fromkeys(_SPAN, "bigint"), "peak_ratio": "double"}
-        return Table(self.spark, f"{self.folder}/alert_sites", columns, ["state_code"])
+        return self._table("alert_sites", {**typed_as_in_feeds(*_AREA, "site_num"), **dict.fromkeys(_SPAN, "bigint")})
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return exceedances(rows, self.source.gas_limits(), *SITE, "date_gmt", "time_gmt")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        site_hours = batch.groupBy(*_AREA, "site_num", gmt_hour()).agg(
+        site_hours = batch.groupBy(*_AREA, "site_num", gmt_hour().alias("hour")).agg(
             F.min(gmt_second()).alias("first_second"),
             F.max(gmt_second()).alias("last_second"),
             F.max("ratio").alias("peak_ratio"),
         )
-        with staged(site_hours.select(*self.alert_sites.columns)) as changes:
-            self.alert_sites.upsert(changes, _join_spans, _AREA)
-            changed_states = self.alert_sites.read().where(self.alert_sites.partitions_of(changes))
-        alerts = changed_states.groupBy(*_AREA, *_SPAN).agg(
-            time_of_second(F.col("first_second")).alias("first_time"),
-            time_of_second(F.col("last_second")).alias("last_time"),
-            F.count("*").alias("sites"),
-            F.max("peak_ratio").alias("peak_ratio"),
-        )
-        self.alerts.replace_partitions(self.alerts.clustered(alerts))
+        with staged(site_hours) as changes:
+            reach = _year_of(F.min("first_second") - QUIET_SECONDS), _year_of(F.max("last_second"))
+            first_year, last_year = changes.agg(*reach).first()
+            if first_year is None:
+                return
+            in_reach, years = F.col("end_year") >= first_year, range(first_year, last_year + 1)
+            spans = union_all([self.alert_sites.read().where(in_reach), changes])
+            _replace_years(self.alert_sites, _join_spans(spans), years)
+        _replace_years(self.alerts, _summarise(self.alert_sites.read().where(in_reach)), years)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("end_year")
+
+    def _table(self, name: str, columns: Columns) -> Table:
+        columns = {**columns, "peak_ratio": "double", "end_year": "int"}
+        return Table(self.spark, f"{self.folder}/{name}", columns, ["end_year"])
+
+
+def _replace_years(table: Table, spans: DataFrame, years: range) -> None:
+    table.replace_slices(table.clustered(spans.withColumn("end_year", _year_of(F.col("last_second")))), years)
+
+
+def _year_of(second: Column) -> Column:
+    return F.year(time_of_second(second))
+
+
+def _summarise(alert_sites: DataFrame) -> DataFrame:
+    return alert_sites.groupBy(*_AREA, *_SPAN).agg(
+        time_of_second(F.col("first_second")).alias("first_time"),
+        time_of_second(F.col("last_second")).alias("last_time"),
+        F.count("*").alias("sites"),
+        F.max("peak_ratio").alias("peak_ratio"),
+    )
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
@@ -69,7 +89,9 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     area, however many sites it has.
     """
     spans = spans.withColumn("start_hour", F.floor(F.col("first_second") / SECONDS_PER_HOUR))
-    hours = spans.groupBy(*_AREA, "start_hour").agg(F.min("first_second").alias("start"), F.max("last_second").alias("end"))
+    hours = spans.groupBy(*_AREA, "start_hour").agg(
+        F.min("first_second").alias("start"), F.max("last_second").alias("end")
+    )
     in_time = Window.partitionBy(*_AREA).orderBy("start_hour")
     quiet_before = F.col("start") - F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     alert = Window.partitionBy(*_AREA, "alert_no")

@@ -21,12 +21,13 @@ def start_ingest(
     each row is stored exactly once, however often the queries stop.
     """
     typed = Dataset(spark, out_dir)
-    return [
-        resumable_writer(stream_raw_feed(spark, raw_dir, feed, files_per_batch), f"{out_dir}/checkpoint/{feed}", interval)
-        .partitionBy("extracted_year")
-        .start(typed.path(FEED_TABLES[feed]), format="parquet", **WRITE_OPTIONS)
-        for feed in FEEDS
-    ]
+
+    def start(feed: str) -> StreamingQuery:
+        rows = stream_raw_feed(spark, raw_dir, feed, files_per_batch)
+        writer = resumable_writer(rows, f"{out_dir}/checkpoint/{feed}", interval).partitionBy("extracted_year")
+        return writer.start(typed.path(FEED_TABLES[feed]), format="parquet", **WRITE_OPTIONS)
+
+    return [start(feed) for feed in FEEDS]
 
 
 def daily_intake(readings: DataFrame) -> DataFrame:

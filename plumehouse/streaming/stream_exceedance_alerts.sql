@@ -5,7 +5,8 @@ WITH steps AS (
     FROM exceeding_readings
     WHERE has_site AND combined_datetime IS NOT NULL
 )
-SELECT state_code, county_code, parameter_code, min(combined_datetime) AS first_time, max(combined_datetime) AS last_time,
+SELECT state_code, county_code, parameter_code,
+       min(combined_datetime) AS first_time, max(combined_datetime) AS last_time,
        count(DISTINCT site_num) AS sites, max(ratio) AS peak_ratio
 FROM (SELECT *, count(*) FILTER (step >= 3 * 3600) OVER (PARTITION BY state_code, county_code, parameter_code
                                                          ORDER BY combined_datetime) AS alert_no

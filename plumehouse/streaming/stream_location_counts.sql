@@ -3,7 +3,8 @@ WITH leaders AS (
     SELECT state_code, county_code, site_num, rounded_latitude AS latitude, rounded_longitude AS longitude,
            count(*) AS pair_rows
     FROM all_readings
-    WHERE isfinite(rounded_latitude) AND isfinite(rounded_longitude) AND rounded_latitude <> 0 AND rounded_longitude <> 0
+    WHERE isfinite(rounded_latitude) AND isfinite(rounded_longitude)
+      AND rounded_latitude <> 0 AND rounded_longitude <> 0
     GROUP BY state_code, county_code, site_num, rounded_latitude, rounded_longitude
     QUALIFY row_number() OVER (PARTITION BY state_code, county_code, site_num
                                ORDER BY count(*) DESC, rounded_latitude, rounded_longitude) = 1

@@ -31,6 +31,28 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert list(listed) == list(QUERIES)
 
 
+def test_raw_files_pass_their_check_until_one_has_shifted_columns(spark, tmp_path, raw, capsys):
+    assert run(f"check-raw --raw {raw} --out {tmp_path}/checked") == 0
+    write_raw_files(tmp_path / "raw", {"2021/met/shifted.csv": [f"Extra,{HEADER}", f"x,{csv_line()}"]})
+    assert run(f"check-raw --raw {raw} --out {tmp_path}/checked") == 1
+
+    output = capsys.readouterr()
+    assert output.out.splitlines() == ["quarantined lines: 0", "quarantined lines: 1"]
+    assert "2021/met/shifted.csv" in output.err
+
+
+def test_feeds_that_are_stored_by_state_serve_the_other_commands(spark, tmp_path, dataset):
+    data = dataset(hourly([2, 1]), hourly([3], "2019-01-01 00:00")).folder
+
+    assert run(f"store-by-state --data {data} --out {tmp_path}/feeds") == 0
+    assert run(f"export --data {tmp_path}/feeds --out {tmp_path}") == 0
+    assert run(f"update-history --data {tmp_path}/feeds --warehouse {tmp_path}") == 0
+
+    exported = spark.read.parquet(f"{tmp_path}/readings_in_time_order")
+    assert rows_of(exported, "row_no", "sample_measurement") == [(1, 3.0), (2, 2.0), (3, 1.0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/location_history"), "valid_from_year") == [(2019,)]
+
+
 def test_the_layers_are_built_step_by_step_and_a_breached_key_fails_the_check(spark, tmp_path, raw, capsys):
     data, warehouse, marts = (f"--{name} {tmp_path}/{name}" for name in ("data", "warehouse", "marts"))
 

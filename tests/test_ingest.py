@@ -9,7 +9,7 @@ from plumehouse.functions.clock import gmt_time
 from plumehouse.plans.ingest import export, typed_feeds, validation
 from plumehouse.schemas import READING_COLUMNS
 from plumehouse.sources.dataset import GAS_READINGS, Dataset
-from plumehouse.sources.line_archive import restored_files
+from plumehouse.sources.line_archive import archived_lines, restored_files
 from tests.builders import HEADER, csv_line, hourly, reading, write_raw_files
 from tests.support import assert_same_rows, data_files, rows_of
 
@@ -49,6 +49,15 @@ def test_ingesting_again_replaces_each_feed_whole(spark, tmp_path, settings):
     assert rows_of(typed.readings(), "feed", "extracted_year") == [("met", 2020)]
 
 
+def test_lines_are_numbered_across_the_blocks_that_a_long_file_is_read_in(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
+    files = {"2020/gases/long.csv": [HEADER, *map(csv_line, hourly(range(60)))], "2021/met/a+b 100%.csv": ["", "é", ""]}
+
+    lines = archived_lines(spark, write_raw_files(tmp_path, {**files, "2021/other/a.csv": [HEADER]}))
+
+    assert rows_of(lines) == [(path, *line) for path, texts in files.items() for line in enumerate(texts, 1)]
+
+
 def test_a_long_archived_file_is_restored_in_parts_without_losing_a_line(spark, tmp_path, dataset):
     archive = dataset(files={"2020/gases/long.csv": [HEADER, *map(csv_line, hourly(range(25)))]})
 

@@ -172,7 +172,7 @@ def test_location_history_grows_year_by_year_and_its_latest_year_can_be_merged_a
     readings = dataset([reading(f"{year}-01-01", latitude=latitude) for year, latitude in positions.items()]).gases()
     table = history.history_table(spark, str(tmp_path))
 
-    for years in ([2018, 2019, 2021], [2022], [2022]):
+    for years in ([2018, 2019, 2021], [2022], [2022], list(positions)):
         history.update_history(table, of_years(readings, years))
 
     versions = rows_of(table.read(), "version_no", "latitude", "valid_from_year", "valid_to_year")
