@@ -10,14 +10,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from plumehouse.errors import IntegrityError
+from plumehouse.errors import InputError, IntegrityError
 from plumehouse.plans.ingest.export import export_in_time_order
 from plumehouse.plans.ingest.typed_feeds import ingest_raw_files, store_by_year_and_state
 from plumehouse.plans.ingest.validation import require_declared_headers, sort_out_lines
 from plumehouse.plans.revisions.current import CurrentReadings
 from plumehouse.plans.warehouse import audits, history, strict_load, yearly_load
 from plumehouse.plans.warehouse.end_to_end import build_all_layers
-from plumehouse.plans.warehouse.marts import refresh_marts
+from plumehouse.plans.warehouse.marts import catch_up, refresh_marts
 from plumehouse.plans.warehouse.model import Marts, Warehouse, set_up
 from plumehouse.plans.warehouse.rebuild import rebuild
 from plumehouse.queries import QUERIES
@@ -40,6 +40,7 @@ OPTIONS = {
     "year": {"type": int, "help": "the GMT year"},
     "years": {"type": int, "nargs": "+", "metavar": "YEAR", "help": "only these GMT years (default: all)"},
     "years_per_step": {"type": int, "metavar": "N", "help": "years to finish at a time; 0 for all at once"},
+    "full": {"action": "store_true", "help": "replace all years, whether or not they have changed"},
     "strict": {"action": "store_true", "help": "the warehouse was filled by `load-strict`"},
     "interval": {"help": "keep running and look this often, as in '5 minutes' (default: catch up and end)"},
     "job": {"choices": STREAM_JOBS, "help": "the streaming job"},
@@ -121,18 +122,23 @@ def refresh(
     spark: SparkSession,
     warehouse: str,
     marts: str,
-    years: Sequence[int] | None = None,
+    full: bool = False,
     strict: bool = False,
     marts_schema: str | None = None,
 ) -> None:
-    """Replace both marts, or the map mart and some years of the wide mart."""
+    """Bring both marts up to date with the years that have been loaded since the last refresh."""
     source = strict_load.strict_warehouse(spark, warehouse) if strict else Warehouse(spark, warehouse)
-    refresh_marts(source, Marts(spark, marts, marts_schema), years)
+    target = Marts(spark, marts, marts_schema)
+    if full:
+        refresh_marts(source, target)
+    else:
+        print("refreshed years:", *catch_up(source, target))
 
 
 def check_keys(spark: SparkSession, warehouse: str) -> None:
     """Fail unless every primary and foreign key of the star schema holds."""
     stored = Warehouse(spark, warehouse)
+    stored.require_stored()
     audits.require_valid_keys(stored, stored.fact.read())
 
 
@@ -202,7 +208,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             command(spark, **options)
-    except IntegrityError as error:
+    except (InputError, IntegrityError) as error:
         print(f"plumehouse: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,5 +1,9 @@
 """The errors that jobs raise."""
 
 
+class InputError(ValueError):
+    """A job was pointed at a folder that it cannot work with. It has written nothing."""
+
+
 class IntegrityError(RuntimeError):
-    """Stored data failed a check that the job makes on its own output."""
+    """Data failed a check that a job makes on it."""

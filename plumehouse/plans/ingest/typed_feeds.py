@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumehouse.errors import IntegrityError
+from plumehouse.errors import InputError, IntegrityError
 from plumehouse.functions.clock import gmt_second, time_of_second
 from plumehouse.functions.values import all_present
 from plumehouse.plans.readings import of_years
 from plumehouse.schemas import FEEDS, READING_COLUMNS
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import FEED_TABLES, Dataset
+from plumehouse.sources.filesystem import FileSystem
 from plumehouse.sources.raw_csv import read_raw_feed
 from plumehouse.sources.tables import Table
 
@@ -42,7 +43,7 @@ def store_by_year(source: Dataset, out_dir: str, years: Sequence[int] | None = N
 
     The given years, or all that occur, replace their partitions in `out_dir`; other years stay as they are.
     """
-    stored = Dataset(source.spark, out_dir)
+    stored = _copy_target(source, out_dir)
 
     def store(feed: str) -> None:
         feed_table(stored, feed).replace_partitions(of_years(source.feed(feed), years))
@@ -56,7 +57,7 @@ def store_by_year_and_state(source: Dataset, out_dir: str) -> Dataset:
 
     A quiet state gets one file per year and a busy one as many as its size calls for. Fails unless every row arrived.
     """
-    stored = Dataset(source.spark, out_dir)
+    stored = _copy_target(source, out_dir)
 
     def store(feed: str) -> None:
         table = feed_table(stored, feed, BY_YEAR_AND_STATE)
@@ -86,3 +87,9 @@ def describe_partitions(readings: DataFrame) -> DataFrame:
         time_of_second(F.min("first_second")).alias("first_time"),
         time_of_second(F.max("last_second")).alias("last_time"),
     )
+
+
+def _copy_target(source: Dataset, out_dir: str) -> Dataset:
+    if FileSystem(source.spark, out_dir).url() == FileSystem(source.spark, source.folder).url():
+        raise InputError(f"a copy in {out_dir} would replace the feeds that it is made from")
+    return Dataset(source.spark, out_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.clock import HOURS_PER_DAY, hours_in_year
+from plumehouse.functions.clock import hours_in_year
 from plumehouse.plans.readings import monitor_days
 from plumehouse.schemas import MONITOR
 from plumehouse.sources.tables import publish
@@ -16,7 +16,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     peak = F.array_max("hourly_values")
     return (
         monitor_days(readings)
-        .withColumn("hours", _hours_of_day())
+        .withColumn("hours", F.size(F.array_compact("hourly_values")))
         .select(
             *MONITOR,
             "date_gmt",
@@ -66,9 +66,5 @@ def annual_summary(gases: DataFrame) -> DataFrame:
     )
 
 
-def _hours_of_day() -> Column:
-    return F.expr(" + ".join(f"int(hourly_values[{hour}] IS NOT NULL)" for hour in range(HOURS_PER_DAY)))
-
-
 def _total_of_day() -> Column:
-    return F.expr(" + ".join(f"coalesce(double(hourly_values[{hour}]), 0)" for hour in range(HOURS_PER_DAY)))
+    return F.aggregate("hourly_values", F.lit(0.0), lambda total, value: F.coalesce(total + value, total))

@@ -1,16 +1,19 @@
 """The tables of the warehouse and of the marts, and setting them up."""
 
+import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from plumehouse.errors import InputError
 from plumehouse.functions.keys import hash_key, strict_key
 from plumehouse.functions.values import all_present
 from plumehouse.schemas import COORDINATES, PLACE_NAMES, SITE, Columns, typed_as_in_feeds
 from plumehouse.session import run_together
 from plumehouse.sources.catalog import register_tables
+from plumehouse.sources.filesystem import FileSystem
 from plumehouse.sources.tables import Table
 
 
@@ -95,6 +98,8 @@ FACT_KEY = "fact_surr_key"
 FACT_COLUMNS = (FACT_KEY, "sample_measurement", *(dimension.key for dimension in DIMENSIONS))
 PRIMARY_KEYS = {**{dimension.name: dimension.key for dimension in DIMENSIONS}, FACT: FACT_KEY}
 
+_LOG_COLUMNS = {"load_year": "int", "finished_at": "timestamp"}
+
 # The least and greatest of a hash key could never rule a file out, and fact keys are too varied for a dictionary.
 _HASH_KEY_OPTIONS = {
     **{f"parquet.column.statistics.enabled#{key}": "false" for key in PRIMARY_KEYS.values()},
@@ -139,7 +144,7 @@ class Warehouse:
     @property
     def load_log(self) -> Table:
         """The lasting record of finished years. A load writes to it last."""
-        return Table(self.spark, f"{self.folder}/load_log", {"load_year": "int", "finished_at": "timestamp"})
+        return Table(self.spark, f"{self.folder}/load_log", _LOG_COLUMNS)
 
     def finished_years(self) -> set[int]:
         return {row.load_year for row in self.load_log.read().select("load_year").distinct().collect()}
@@ -149,6 +154,18 @@ class Warehouse:
         self.load_log.append(self.spark.sql("SELECT current_timestamp() AS finished_at").select(each_year, "*"))
         self.sync_catalog()
 
+    def require_stored(self) -> None:
+        """Raise `InputError` if a table is absent, where it would otherwise be read as empty."""
+        for name, table in self.tables.items():
+            if not table.exists():
+                raise InputError(f"there is no table {name} in {self.folder}")
+
+    def require_own_layout(self) -> None:
+        """Raise `InputError` if the stored facts are partitioned as another kind of load does it."""
+        folders = FileSystem(self.spark, self.folder).glob(f"{self.fact.path}/*=*")
+        if {posixpath.basename(folder).partition("=")[0] for folder in folders} - set(self.fact_partitions):
+            raise InputError(f"the warehouse in {self.folder} was filled by another kind of load")
+
     def create_if_absent(self) -> None:
         run_together(self.spark, (table.create_if_absent for table in self.tables.values()))
 
@@ -177,6 +194,11 @@ class Marts:
         columns = {**measure, **layout, **typed_as_in_feeds(*PLACE_NAMES)}
         return Table(self.spark, f"{self.folder}/combined_metrics_with_date", columns, tuple(layout), _HASH_KEY_OPTIONS)
 
+    @property
+    def loads_shown(self) -> Table:
+        """The warehouse's `load_log` as it was when the marts last caught up with it."""
+        return Table(self.spark, f"{self.folder}/loads_shown", _LOG_COLUMNS)
+
     @property
     def tables(self) -> dict[str, Table]:
         return {"reading_location_counts": self.location_counts, "combined_metrics_with_date": self.metrics}

@@ -27,7 +27,7 @@ from plumehouse.plans.warehouse.model import (
     Warehouse,
     set_up,
 )
-from plumehouse.plans.warehouse.reconciliation import reconcile_load
+from plumehouse.plans.warehouse.reconciliation import mart_outcomes, reconcile_load
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.line_archive import restored_files
@@ -179,6 +179,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_load(Dataset(spark, data_dir).readings())
 
 
+def mart_reading_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which readings of each year and parameter reach the dashboards, and why the others never do."""
+    return mart_outcomes(Dataset(spark, data_dir).readings())
+
+
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all years into the versioned location dimension, and return it."""
     table = history.history_table(spark, new_folder(spark, "warehouse"))

@@ -1,14 +1,14 @@
-"""Explaining why the yearly load stores another number of facts than it reads rows."""
+"""Explaining where rows are lost or multiplied on their way through the yearly load and into the marts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.values import all_present, round_float
-from plumehouse.operators.joins import join_splittable
+from plumehouse.operators.joins import join_null_safe, join_splittable
 from plumehouse.plans.warehouse.members import describe, members_of, spellings
 from plumehouse.plans.warehouse.model import LOCATION, METHOD, PARAMETER
 from plumehouse.plans.warehouse.observations import COORDINATE_DECIMALS, settled_coordinates
-from plumehouse.schemas import COORDINATES
+from plumehouse.schemas import COORDINATES, SITE
 from plumehouse.sources.scratch import materialize
 
 
@@ -49,3 +49,32 @@ def reconcile_load(readings: DataFrame) -> DataFrame:
             F.sum(after_parameter * F.col("methods")).alias("fact_rows"),
         )
     )
+
+
+def mart_outcomes(readings: DataFrame) -> DataFrame:
+    """How many readings of each year and parameter are `shown` in the wide mart, and why the others are not.
+
+    The first reason that applies is given: `no_state`, `no_date`, `no_time`, `no_site`, `no_parameter`, or
+    `renamed_parameter` if the code has none of its first year's names in that year.
+    """
+    code_year = ["parameter_code", "extracted_year"]
+    needs = {
+        "no_state": ["state_code"],
+        "no_date": ["date_gmt"],
+        "no_time": ["time_gmt"],
+        "no_site": SITE,
+        "no_parameter": ["parameter_code"],
+    }
+    lack = F.coalesce(*(F.when(~all_present(*columns), reason) for reason, columns in needs.items()))
+    counts = materialize(readings.groupBy(*code_year, "parameter_name", lack.alias("lack")).count())
+
+    loaded = counts.where(F.isnull("lack") | ~F.col("lack").isin("no_state", "no_date"))
+    first_years = loaded.groupBy("parameter_code").agg(F.min("extracted_year").alias("extracted_year"))
+    stored = loaded.join(first_years, code_year, "left_semi")
+    resolved = join_null_safe(loaded, stored, PARAMETER.identity, "left_semi").select(*code_year).distinct()
+    outcome = F.coalesce("lack", "if_complete", F.lit("renamed_parameter"))
+    return (
+        counts.join(resolved.withColumn("if_complete", F.lit("shown")), code_year, "left")
+        .groupBy("extracted_year", *PARAMETER.identity, outcome.alias("outcome"))
+        .agg(F.sum("count").alias("readings"))
+    )

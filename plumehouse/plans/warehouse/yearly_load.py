@@ -97,6 +97,7 @@ class _Load:
 
 @contextmanager
 def _prepare(warehouse: Warehouse, readings: DataFrame) -> Iterator[_Load]:
+    warehouse.require_own_layout()
     with take_census(dated_observations(readings)) as census:
 
         def lookup(dimension: Dimension) -> KeyLookup:

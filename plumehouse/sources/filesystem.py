@@ -18,6 +18,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def url(self) -> str:
+        """The full name of `root`, which is the same however it was spelt."""
+        return self._store.makeQualified(self._path(self._root)).toString()
+
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 

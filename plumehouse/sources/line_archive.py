@@ -39,8 +39,7 @@ def archived_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     A long file is read in blocks by many tasks, and each block counts on from the sizes of those before it.
     """
-    store = FileSystem(spark, raw_dir)
-    text = spark.read.text([folder for feed in FEEDS for folder in store.glob(feed_folders(raw_dir, feed))])
+    text = spark.read.text([folder for feed in FEEDS for folder in feed_folders(spark, raw_dir, feed)])
     lines = materialize(
         text.selectExpr(
             "url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B')) AS file_path",
@@ -64,7 +63,9 @@ def restored_files(lines: DataFrame, lines_per_file: int | None = None) -> Itera
     """A temporary raw folder that holds the archived feed files, each in its year and feed folder."""
     with temporary_folder(lines.sparkSession, "raw-files") as folder:
         files = stage_files(lines, f"{folder}/staged", lines_per_file)
-        FileSystem(lines.sparkSession, folder).move_files({f"{folder}/raw/{path}": files[path] for path in files})
+        store = FileSystem(lines.sparkSession, folder)
+        store.make_folder(f"{folder}/raw")
+        store.move_files({f"{folder}/raw/{path}": files[path] for path in files})
         yield f"{folder}/raw"
 
 

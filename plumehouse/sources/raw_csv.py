@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumehouse.errors import InputError
 from plumehouse.schemas import RAW_COLUMNS, column_name, ddl
 from plumehouse.sources.dataset import file_stream_options
 from plumehouse.sources.filesystem import FileSystem
@@ -17,21 +18,24 @@ CSV_DIALECT = {
 }
 
 
-def feed_folders(raw_dir: str, feed: str) -> str:
-    """The glob pattern for one feed's folders in all years."""
-    return f"{raw_dir}/*/{feed}"
+def feed_folders(spark: SparkSession, raw_dir: str, feed: str) -> list[str]:
+    """One feed's folders in all years. A raw folder that is not there must not pass for one without readings."""
+    store = FileSystem(spark, raw_dir)
+    if not store.exists(raw_dir):
+        raise InputError(f"there is no raw folder {raw_dir}")
+    return store.glob(f"{raw_dir}/*/{feed}")
 
 
 def read_raw_feed(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
     """The typed rows of one feed's files. Cells bind by position, and one that cannot be read is null."""
-    folders = FileSystem(spark, raw_dir).glob(feed_folders(raw_dir, feed))
+    folders = feed_folders(spark, raw_dir, feed)
     return _as_typed_feed(spark.read.schema(ddl(RAW_COLUMNS)).options(header=True, **CSV_DIALECT).csv(folders))
 
 
 def stream_raw_feed(spark: SparkSession, raw_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_raw_feed`, as a stream of the files that land, however old their year or modification time."""
     reader = spark.readStream.schema(ddl(RAW_COLUMNS)).options(header=True, **CSV_DIALECT)
-    return _as_typed_feed(reader.options(**file_stream_options(files_per_batch)).csv(feed_folders(raw_dir, feed)))
+    return _as_typed_feed(reader.options(**file_stream_options(files_per_batch)).csv(f"{raw_dir}/*/{feed}"))
 
 
 def _as_typed_feed(cells: DataFrame) -> DataFrame:

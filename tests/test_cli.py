@@ -69,12 +69,32 @@ def test_the_layers_are_built_step_by_step_and_a_breached_key_fails_the_check(sp
     assert rows_of(Marts(spark, f"{tmp_path}/marts").location_counts.read(), "total_readings") == [(4,)]
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest --raw {root}/mistyped --out {data}",
+        "store-by-state --data {data} --out file://{data}/",
+        "refresh --warehouse {root}/mistyped --marts {root}/marts --full",
+        "check-keys --warehouse {root}/mistyped",
+        "load-strict --data {data} --warehouse {root}/yearly",
+    ],
+)
+def test_a_wrong_folder_is_refused_before_anything_is_written(spark, tmp_path, dataset, command):
+    data = dataset([reading()]).folder
+    (tmp_path / "yearly/fact/load_year=2020").mkdir(parents=True)
+    before = set(tmp_path.rglob("*"))
+
+    assert run(command.format(root=tmp_path, data=data)) == 1
+
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_marts_of_a_strict_warehouse_count_each_reading_once(spark, tmp_path, dataset):
     data, warehouse = dataset([reading(), reading()]).folder, f"--warehouse {tmp_path}/warehouse"
 
     assert run(f"load-strict --data {data} {warehouse}") == 0
     assert run(f"check-keys {warehouse}") == 0
-    assert run(f"refresh {warehouse} --marts {tmp_path}/marts --strict --years 2020") == 0
+    assert run(f"refresh {warehouse} --marts {tmp_path}/marts --strict") == 0
 
     marts = Marts(spark, f"{tmp_path}/marts")
     assert rows_of(marts.location_counts.read(), "total_readings") == [(1,)]

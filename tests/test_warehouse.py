@@ -8,6 +8,7 @@ from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.plans.readings import of_years
 from plumehouse.plans.warehouse import audits, history, marts, rebuild, strict_load, yearly_load
 from plumehouse.plans.warehouse.model import LOCATION, PRIMARY_KEYS, UNCERTAINTY, UNIT, Marts, Warehouse, set_up
+from plumehouse.plans.warehouse.reconciliation import mart_outcomes
 from plumehouse.sources.dataset import Dataset
 from tests.builders import hourly, reading, write_dataset
 from tests.support import assert_same_rows, data_files, failing_on, plan_of, rows_of
@@ -103,17 +104,29 @@ def test_setup_lists_typed_tables_in_the_catalog_and_loads_show_there(spark, tmp
     assert rows_of(spark.table("gold.reading_location_counts"), "county_name", "total_readings") == [("Hill", 3)]
 
 
-def test_refreshing_one_year_of_the_marts_changes_no_row_and_no_file_of_other_years(spark, tmp_path, loaded):
-    gold = Marts(spark, str(tmp_path))
-    marts.refresh_marts(loaded, gold)
-    before = {name: table.read().toArrow() for name, table in gold.tables.items()}
-    files = data_files(gold.metrics.path)
+def test_marts_catch_up_with_changed_years_and_end_as_a_full_refresh_would(spark, tmp_path, warehouse, readings):
+    gold, rebuilt = Marts(spark, f"{tmp_path}/gold"), Marts(spark, f"{tmp_path}/rebuilt")
+    yearly_load.load_year(warehouse, readings, 2020)
+    assert marts.catch_up(warehouse, gold) == [2020]
+    files_of_2020 = data_files(gold.metrics.path)
+
+    yearly_load.backfill(warehouse, readings, years_per_step=None)
+    assert marts.catch_up(warehouse, gold) == [2021, 2022]
+    assert marts.catch_up(warehouse, gold) == []
 
-    marts.refresh_marts(loaded, gold, years=[2022])
+    marts.refresh_marts(warehouse, rebuilt)
+    assert_same_tables(gold, rebuilt)
+    assert data_files(f"{gold.metrics.path}/extracted_year=2020") == files_of_2020 != set()
 
-    for name, table in gold.tables.items():
-        assert_same_rows(table.read(), before[name])
-    assert data_files(gold.metrics.path) & files == data_files(f"{gold.metrics.path}/extracted_year=2020") != set()
+    set_up(warehouse, gold)
+    assert marts.catch_up(warehouse, gold) == [2020, 2021, 2022]
+    assert all(table.read().isEmpty() for table in gold.tables.values())
+
+
+def test_the_readings_of_a_respelt_parameter_are_reported_as_missing_from_the_mart(readings):
+    outcomes = rows_of(mart_outcomes(readings), "extracted_year", "outcome", "readings")
+
+    assert outcomes == [(2020, "shown", 2), (2021, "renamed_parameter", 2), (2022, "shown", 3)]
 
 
 def test_a_drilldown_reads_one_partition_of_the_wide_mart(spark, settings, tmp_path, loaded):
