@@ -22,5 +22,6 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     ordered = checkpoint(rows.withColumn("_task", F.spark_partition_id()).orderBy(*order_by, "_task").drop("_task"))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    # One text literal keeps the plan small, however many ranges there are.
     start = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[F.spark_partition_id()]
     return ordered.select((start + F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias(name), "*")

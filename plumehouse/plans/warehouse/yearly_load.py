@@ -23,7 +23,7 @@ from plumehouse.session import in_background, run_together
 
 # Members must be merged in order of year, but facts need not wait for those of earlier years. Overlapping their
 # writes keeps the cluster busy during the small merges and while a year's last tasks finish.
-FACT_WRITES_AT_ONCE = 3
+FACT_WRITES_AT_ONCE = 4
 
 
 def load_year(warehouse: Warehouse, readings: DataFrame, year: int) -> None:

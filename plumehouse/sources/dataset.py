@@ -92,9 +92,10 @@ class Dataset:
 
     def stream(self, name: str, columns: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
         """Some columns of a table that is a folder, as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(ddl({column: TABLES[name][column] for column in columns}))
-        rows = reader.options(**file_stream_options(files_per_batch)).parquet(self.path(name))
-        return _with_feed_and_year(rows, name)
+        # Declaring the year keeps the schema the same when a feed that was empty gets its first partition.
+        schema = ddl({**{column: TABLES[name][column] for column in columns}, "extracted_year": "int"})
+        reader = self.spark.readStream.schema(schema).options(**file_stream_options(files_per_batch))
+        return _with_feed_and_year(reader.parquet(self.path(name)).drop("extracted_year"), name)
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:

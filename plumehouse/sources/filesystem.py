@@ -25,6 +25,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def count_files(self, path: str) -> int:
+        """The number of files at or below a path."""
+        return self._store.getContentSummary(self._path(path)).getFileCount()
+
     def make_folder(self, path: str) -> None:
         self._store.mkdirs(self._path(path))
 

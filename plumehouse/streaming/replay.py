@@ -1,4 +1,4 @@
-"""Playing stored tables to a streaming job as if they arrived over time, to seed its tables or to rehearse it."""
+"""Playing stored tables to a streaming job as if they arrived over time, to rehearse it on real readings."""
 
 import math
 import posixpath
@@ -18,7 +18,17 @@ _FILES_PER_DELIVERY = 4
 
 
 def replay(job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Deliver all rows of the job's input tables in stored order. It stops after each delivery and resumes."""
+    """Give the job all rows of its input tables over several batches. Tables of many files are read where they lie."""
+    store = FileSystem(job.spark, job.source.folder)
+    files = [store.count_files(job.source.path(table)) for table in job.input_tables]
+    if min(files) >= deliveries * _FILES_PER_DELIVERY:
+        job.start(files_per_batch=math.ceil(max(files) / deliveries)).awaitTermination()
+    else:
+        _replay_in_pieces(job, deliveries)
+
+
+def _replay_in_pieces(job: StreamJob, deliveries: int) -> None:
+    """Cut the tables into files and deliver those in stored order. The job stops after each delivery and resumes."""
     with temporary_folder(job.spark, "replay") as folder:
         landing = Dataset(job.spark, f"{folder}/landing")
         store = FileSystem(job.spark, folder)

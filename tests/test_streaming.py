@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumehouse.definitions import sql_definition
+from plumehouse.plans.ingest.typed_feeds import store_by_year_and_state
 from plumehouse.schemas import TEMPERATURE
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS, REVISED_READINGS, Dataset
 from plumehouse.streaming.job import await_all
 from plumehouse.streaming.raw_files import start_ingest
 from plumehouse.streaming.registry import STREAM_JOBS
+from plumehouse.streaming.replay import replay
 from tests.builders import HEADER, csv_line, reading, revision, write_raw_files, write_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -69,6 +71,17 @@ def test_a_crash_after_a_batch_was_applied_neither_loses_nor_doubles_rows(spark,
     assert_same_rows(job.result(), run_sql(odd_dir, sql_definition(DEFINITIONS[name])))
 
 
+def test_feeds_of_many_files_are_replayed_in_place_and_can_then_be_followed(spark, tmp_path, odd_dir):
+    feeds = store_by_year_and_state(Dataset(spark, odd_dir), f"{tmp_path}/feeds")
+    job = STREAM_JOBS["monitor-status"](feeds, f"{tmp_path}/job")
+
+    replay(job)
+    job.start().awaitTermination()
+
+    assert (tmp_path / "job/checkpoint/commits/2").exists()
+    assert_same_rows(job.result(), run_sql(odd_dir, sql_definition("stream_monitor_status")))
+
+
 def test_a_late_reading_joins_two_alerts(tmp_path, dataset, landing):
     job = STREAM_JOBS["alerts"](dataset(), f"{tmp_path}/job")
     first, between, last = datetime(2020, 12, 31, 22), datetime(2021, 1, 1, 0, 30), datetime(2021, 1, 1, 1)
@@ -102,6 +115,23 @@ def test_an_older_version_that_comes_late_is_counted_but_does_not_win(tmp_path,
     assert rows_of(job.quarantine.read(), "revision_id") == [(2,)]
 
 
+def test_a_running_job_follows_a_feed_that_gets_its_first_year_folder(tmp_path, landing):
+    job = STREAM_JOBS["location-counts"](landing, f"{tmp_path}/job")
+    write_table(tmp_path / "new/a.parquet", GAS_READINGS, [reading()])
+
+    running = job.start("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (tmp_path / "new").rename(f"{landing.path(GAS_READINGS)}/extracted_year=2020")
+        # The first wait may be ended by a look at the folder that began before the file was there.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert rows_of(job.result(), "total_readings") == [(1,)]
+
+
 def test_a_late_raw_file_is_ingested_once_and_reaches_the_jobs_that_follow_the_feeds(spark, tmp_path):
     raw, typed = tmp_path / "raw", Dataset(spark, f"{tmp_path}/typed")
     board = STREAM_JOBS["monitor-status"](typed, f"{tmp_path}/job")
