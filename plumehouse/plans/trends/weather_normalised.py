@@ -11,7 +11,7 @@ from plumehouse.plans.network.neighbours import WEATHER_SITE, nearest_weather_si
 from plumehouse.plans.readings import site_hours
 from plumehouse.plans.trends.annual import SITE_GAS
 from plumehouse.plans.weather.influence import PREDICTORS, hourly_levels
-from plumehouse.schemas import SITE
+from plumehouse.schemas import HUMIDITY, SITE
 from plumehouse.sources.scratch import materialize
 
 _VARIABLES = (*PREDICTORS, "level")
@@ -60,7 +60,9 @@ def normalised_levels(gases: DataFrame, weather: DataFrame, conversions: DataFra
 
 def _weather_cells(gases: DataFrame, weather: DataFrame, conversions: DataFrame) -> DataFrame:
     """The moments of level and weather per site, gas, year and hour of the day; hours without weather lie apart."""
-    nearest = nearest_weather_sites(gases.unionByName(weather)).drop("distance_km")
+    # Humidity is the predictor that masts most often lack, and a mast without it is of no use here.
+    masts = weather.where(F.col("parameter_code") == HUMIDITY)
+    nearest = nearest_weather_sites(gases.unionByName(masts)).drop("distance_km")
     conditions = site_hours(weather, conversions, PREDICTORS).where(all_present(*PREDICTORS))
     # A site without a usable position has no nearest mast, but may well have one of its own.
     own_if_none = {name: F.coalesce(name, own) for name, own in zip(WEATHER_SITE, SITE)}

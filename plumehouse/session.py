@@ -34,7 +34,11 @@ _AT_START = {
 
 _ON_ONE_MACHINE = {
     "spark.driver.memory": "12g",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    # A run of minutes would spend much of its time growing the JVM's memory and clearing large pages for small tasks.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=20 -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "4m",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -1,5 +1,8 @@
 """The command line, from raw files to marts."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from plumehouse.cli import main
@@ -31,6 +34,12 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert list(listed) == list(QUERIES)
 
 
+def test_the_documentation_names_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(QUERIES)
+
+
 def test_raw_files_pass_their_check_until_one_has_shifted_columns(spark, tmp_path, raw, capsys):
     assert run(f"check-raw --raw {raw} --out {tmp_path}/checked") == 0
     write_raw_files(tmp_path / "raw", {"2021/met/shifted.csv": [f"Extra,{HEADER}", f"x,{csv_line()}"]})
