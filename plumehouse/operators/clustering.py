@@ -26,6 +26,7 @@ def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
         if not centres:
             return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
         mean = F.expr(f"array({', '.join(f'avg({vector}[{place}])' for place in range(len(centres[0])))})")
+        # The sum of its members' hashes stands for a cluster. A split that comes again has converged.
         clusters = _assign(points, vector, centres).groupBy("cluster_id").agg(mean, F.sum(F.hash(vector))).collect()
         _, centres, members = map(list, zip(*sorted(clusters)))
         if tuple(members) in seen_splits:

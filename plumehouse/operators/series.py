@@ -28,6 +28,7 @@ def consecutive_runs(
     long_enough = F.col("last") - F.col("first") + 1 >= min_length
 
     def join_touching(spans: DataFrame) -> DataFrame:
+        """Within each block, join the spans that follow on from each other, and mark those at the block's ends."""
         along = Window.partitionBy(*keys, "_block").orderBy("first")
 
         def end(place: Column) -> Column:

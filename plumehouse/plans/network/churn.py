@@ -14,6 +14,7 @@ def site_turnover(readings: DataFrame) -> DataFrame:
     year = F.col("extracted_year")
     active = materialize(readings.where(all_present(*SITE, "date_gmt")).select(*SITE, year).distinct())
     site_years = active.withColumn("last_active", F.lag(year).over(Window.partitionBy(*SITE).orderBy(year)))
+    # One row without a site for every state and year, so that a state's empty years are reported too.
     calendar = (
         active.select("state_code")
         .distinct()

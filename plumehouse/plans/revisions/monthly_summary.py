@@ -67,6 +67,7 @@ def _affected_groups(earlier: DataFrame, revised: DataFrame) -> DataFrame:
         {"month_start": F.trunc(F.to_date("combined_datetime"), "month"), "now": F.greatest("in_feeds", "in_revisions")}
     )
     is_revised = all_present("now.revision_id")
+    # A replaced version adds nothing to its former group, but marks that group as affected.
     places = F.posexplode(F.array("now", F.when(is_revised, F.col("in_feeds")))).alias("is_former", "version")
     members = (
         contests.select(*SLICE, is_revised.alias("is_revised"), places)

@@ -1,15 +1,17 @@
-"""The insert-only merge of the yearly load. Stored members are never updated or deleted."""
+"""Adding to the stored dimensions, whose members are never updated or deleted, and joining facts to them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.values import all_present
-from plumehouse.operators.joins import join_null_safe
+from plumehouse.operators.joins import broadcast_if_small, join_null_safe
 from plumehouse.plans.warehouse.members import describe, members_of
-from plumehouse.plans.warehouse.model import Dimension, Warehouse, member_key
+from plumehouse.plans.warehouse.model import FACT_COLUMNS, Dimension, Warehouse, member_key
 from plumehouse.plans.warehouse.observations import dated_observations
+from plumehouse.session import run_together
 from plumehouse.sources.scratch import staged
 from plumehouse.sources.tables import Table
 
@@ -30,6 +32,7 @@ def merge_members(
         is_first = F.col("load_year") == F.min("load_year").over(Window.partitionBy(*dimension.match_on))
         candidates = candidates.withColumn("is_first", is_first).where(F.col("is_first") | ~is_matchable)
     if repeatable:
+        # Null for a member that can match. Any other is known again only by its year and all its attributes.
         occasion = F.when(~is_matchable, F.struct("load_year", *dimension.attributes))
         sides = (rows.withColumn("occasion", occasion) for rows in (candidates, table.read()))
         new = join_null_safe(*sides, [*dimension.match_on, "occasion"], "left_anti")
@@ -44,3 +47,17 @@ def maintain_dimension(warehouse: Warehouse, dimension: Dimension, readings: Dat
         for (year,) in sorted(members.select("load_year").distinct().collect()):
             merge_members(warehouse, dimension, members, [year])
     return warehouse.dimension(dimension)
+
+
+def with_attributes(
+    warehouse: Warehouse, facts: DataFrame, attributes: Mapping[Dimension, Sequence[str]], how: str
+) -> DataFrame:
+    """Join facts by their keys to some attributes of the stored dimensions, each broadcast if it is small enough."""
+    sizings = (
+        partial(broadcast_if_small, warehouse.dimension(dimension).read().select(dimension.key, *names))
+        for dimension, names in attributes.items()
+    )
+    facts = facts.select(*FACT_COLUMNS)
+    for dimension, members in zip(attributes, run_together(warehouse.spark, sizings)):
+        facts = facts.join(members, dimension.key, how)
+    return facts

@@ -69,6 +69,7 @@ def coordinate_majorities(readings: DataFrame) -> DataFrame:
     """
     pairs = pair_counts(dated_observations(readings)).withColumnRenamed("row_count", "pair_rows")
     nulls_last = F.struct(*(part for name in COORDINATES for part in (F.isnull(name), F.col(name))))
+    # Two aggregations in place of a window, which would take all the pairs of a noisy site to one task.
     ties = pairs.groupBy(*SITE_YEAR, "pair_rows").agg(F.count("*").alias("pairs"), F.min(nulls_last).alias("smallest"))
     sites = ties.groupBy(*SITE_YEAR).agg(
         F.sum(F.col("pair_rows") * F.col("pairs")).alias("site_rows"),

@@ -1,11 +1,9 @@
 """The warehouse jobs, run on the tables of a data folder. Each builds a warehouse of its own."""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.operators.joins import union_all
@@ -13,6 +11,7 @@ from plumehouse.plans.ingest.typed_feeds import store_by_year
 from plumehouse.plans.readings import of_years
 from plumehouse.plans.warehouse import audits, history, marts, observations, rebuild, strict_load, yearly_load
 from plumehouse.plans.warehouse.dimensions import maintain_dimension
+from plumehouse.plans.warehouse.drills import rehearse_reset, rehearse_restart
 from plumehouse.plans.warehouse.end_to_end import build_all_layers
 from plumehouse.plans.warehouse.model import (
     DATETIME,
@@ -25,7 +24,6 @@ from plumehouse.plans.warehouse.model import (
     Dimension,
     Marts,
     Warehouse,
-    set_up,
 )
 from plumehouse.plans.warehouse.reconciliation import mart_outcomes, reconcile_load
 from plumehouse.session import run_together
@@ -89,39 +87,17 @@ def star_backfill_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.growth_by_year(warehouse)
 
 
-class _PlannedStop(Exception):
-    """Ends the first run of the recovery drill."""
-
-
 def star_load_resume(spark: SparkSession, data_dir: str, stop_in_year: int = 2021) -> DataFrame:
     """Recovery drill: stop a backfill between one year's members and its facts, then start it twice more."""
-    warehouse, readings = _new_warehouse(spark), Dataset(spark, data_dir).readings()
-
-    def stop(years: Sequence[int]) -> None:
-        if stop_in_year in years:
-            raise _PlannedStop
-
-    with suppress(_PlannedStop):
-        yearly_load.backfill(warehouse, readings, before_facts=stop)
-    sizes = []
-    for name in ("rows_after_restart", "rows_after_rerun"):
-        yearly_load.backfill(warehouse, readings)
-        sizes.append(_as_map(audits.table_sizes(warehouse))[F.col("table_name")].alias(name))
-    return audits.distinct_keys(warehouse).select("table_name", *sizes, "distinct_keys")
+    return rehearse_restart(_new_warehouse(spark), Dataset(spark, data_dir).readings(), stop_in_year)
 
 
 def warehouse_reset_and_reload(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Set up, load a year, set up again and reload it; return the size of each table after each of the four stages."""
     run = uuid.uuid4().hex
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), schema=f"warehouse_{run}")
-    setup = partial(set_up, warehouse, Marts(spark, new_folder(spark, "marts"), schema=f"marts_{run}"))
-    load = partial(yearly_load.load_year, warehouse, Dataset(spark, data_dir).readings(), year)
-    sizes = []
-    for stage in (setup, load, setup, load):
-        stage()
-        sizes.append(_as_map(audits.table_sizes(warehouse)))
-    stages = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*sizes)).alias("index", "sizes"))
-    return stages.select((F.col("index") + 1).alias("stage"), F.explode("sizes").alias("table_name", "row_count"))
+    gold = Marts(spark, new_folder(spark, "marts"), schema=f"marts_{run}")
+    return rehearse_reset(warehouse, gold, Dataset(spark, data_dir).readings(), year)
 
 
 def star_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +185,3 @@ def _marts_with_metrics(spark: SparkSession, data_dir: str) -> Marts:
 
 def _maintained(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     return maintain_dimension(_new_warehouse(spark), dimension, Dataset(spark, data_dir).readings()).read()
-
-
-def _as_map(sizes: Mapping[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())).cast("array<bigint>"))

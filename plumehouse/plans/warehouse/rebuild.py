@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.operators.joins import broadcast_if_small, repeat_rows
+from plumehouse.plans.warehouse.dimensions import with_attributes
 from plumehouse.plans.warehouse.members import Census, take_census
 from plumehouse.plans.warehouse.model import (
     DATETIME,
@@ -55,13 +56,7 @@ def rebuild(readings: DataFrame, folder: str) -> Warehouse:
 
 def resolve_facts(warehouse: Warehouse) -> DataFrame:
     """Every stored fact with the values that its six keys lead to."""
-    sizings = (
-        partial(broadcast_if_small, warehouse.dimension(dimension).read().select(dimension.key, *attributes))
-        for dimension, attributes in _RESOLVED_ATTRIBUTES.items()
-    )
-    facts = warehouse.fact.read()
-    for dimension, members in zip(_RESOLVED_ATTRIBUTES, run_together(warehouse.spark, sizings)):
-        facts = facts.join(members, dimension.key, "left")
+    facts = with_attributes(warehouse, warehouse.fact.read(), _RESOLVED_ATTRIBUTES, "left")
     resolved = (name for attributes in _RESOLVED_ATTRIBUTES.values() for name in attributes)
     return facts.select(FACT_KEY, "sample_measurement", *resolved)
 
