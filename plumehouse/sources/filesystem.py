@@ -36,6 +36,11 @@ class FileSystem:
         """The paths that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._store.globStatus(self._path(pattern)) or []]
 
+    def any_file(self, folder: str, suffix: str) -> str | None:
+        """One of the paths in a folder that end in `suffix`, if there is any."""
+        paths = (status.getPath().toString() for status in self._store.listStatus(self._path(folder)))
+        return next((path for path in paths if path.endswith(suffix)), None)
+
     def move_files(self, sources_by_target: Mapping[str, str]) -> None:
         """Move each file to its new path, making the folders above it. No move replaces a file."""
 

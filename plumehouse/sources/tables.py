@@ -6,7 +6,6 @@ A table has one writer at a time, except that several may replace different part
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -58,7 +57,7 @@ class Table:
 
     def truncate(self) -> None:
         """Replace the table with an empty one."""
-        self.overwrite(self._no_rows())
+        self._recreate(self._no_rows())
 
     def read(self) -> DataFrame:
         """The rows that are stored now, in declared column order; none if the table was never written."""
@@ -84,8 +83,15 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. `rows` must not be read from it."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Replace the whole table. `rows` must not be read from it.
+
+        A partitioned table stays readable while the new files are written, and stays as it was if that fails.
+        """
+        earlier = self._one_file_per_partition("*") if self.partition_by and not self._is_stream_sink() else {}
+        if earlier:
+            self._replace_or_empty(earlier, rows)
+        else:
+            self._recreate(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and leave the files of all others alone.
@@ -102,15 +108,7 @@ class Table:
 
         Reloading a year must leave nothing of the earlier load, not even for a state that now has no rows.
         """
-        folders = f"{self.partition_by[0]}={{{','.join(map(str, values))}}}" + "/*" * (len(self.partition_by) - 1)
-        files = f"{self.path}/{folders}/*.parquet"
-        store = FileSystem(self.spark, self.path)
-        earlier_file_in = {posixpath.dirname(path): path for path in store.glob(files)}
-        self.replace_partitions(rows)
-        data_columns = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        for folder, path in earlier_file_in.items():
-            if store.exists(path):
-                Table(self.spark, folder, data_columns).truncate()
+        self._replace_or_empty(self._one_file_per_partition("{" + ",".join(map(str, values)) + "}"), rows)
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> None:
         """Rewrite the partitions that `changes` fall in as `combine` of their stored rows and the changes together.
@@ -136,6 +134,29 @@ class Table:
         changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
         return stored.join(changed, is_changed, "left_semi"), stored.join(changed, is_changed, "left_anti")
 
+    def _recreate(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+
+    def _one_file_per_partition(self, first_values: str) -> dict[str, str]:
+        """A file of each partition folder whose first value matches the glob pattern, by folder."""
+        first, *others = self.partition_by
+        store = FileSystem(self.spark, self.path)
+        folders = store.glob("/".join([self.path, f"{first}={first_values}", *(f"{name}=*" for name in others)]))
+        return {folder: file for folder in folders if (file := store.any_file(folder, ".parquet"))}
+
+    def _replace_or_empty(self, earlier_files: Mapping[str, str], rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in. One that still has its earlier file got no rows; empty it."""
+        self.replace_partitions(rows)
+        store = FileSystem(self.spark, self.path)
+        data_columns = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
+        for folder, file in earlier_files.items():
+            if store.exists(file):
+                Table(self.spark, folder, data_columns).truncate()
+
+    def _is_stream_sink(self) -> bool:
+        """Whether readers go by a stream's log of files, which would not know of replaced partitions."""
+        return FileSystem(self.spark, self.path).exists(f"{self.path}/_spark_metadata")
+
     def _count_by_partition(self, rows: DataFrame) -> dict[object, int]:
         return dict(rows.groupBy(self.partition_by[0]).count().collect())
 

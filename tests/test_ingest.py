@@ -10,6 +10,8 @@ from plumehouse.plans.ingest import export, typed_feeds, validation
 from plumehouse.schemas import READING_COLUMNS
 from plumehouse.sources.dataset import GAS_READINGS, Dataset
 from plumehouse.sources.line_archive import archived_lines, restored_files
+from plumehouse.streaming.job import await_all
+from plumehouse.streaming.raw_files import start_ingest
 from tests.builders import HEADER, csv_line, hourly, reading, write_raw_files
 from tests.support import assert_same_rows, data_files, rows_of
 
@@ -49,6 +51,15 @@ def test_ingesting_again_replaces_each_feed_whole(spark, tmp_path, settings):
     assert rows_of(typed.readings(), "feed", "extracted_year") == [("met", 2020)]
 
 
+def test_ingesting_replaces_feeds_that_a_stream_or_the_layout_by_state_has_written(spark, tmp_path, dataset):
+    old, new = (write_raw_files(tmp_path / poc, {"2020/gases/a.csv": [HEADER, csv_line(poc=poc)]}) for poc in "12")
+    await_all(start_ingest(spark, old, f"{tmp_path}/streamed"))
+    typed_feeds.store_by_year_and_state(dataset([reading("2019-01-01")]), f"{tmp_path}/by-state")
+
+    for name in ("streamed", "by-state"):
+        assert rows_of(typed_feeds.ingest_raw_files(spark, new, f"{tmp_path}/{name}").readings(), "poc") == [("2",)]
+
+
 def test_lines_are_numbered_across_the_blocks_that_a_long_file_is_read_in(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
     files = {"2020/gases/long.csv": [HEADER, *map(csv_line, hourly(range(60)))], "2021/met/a+b 100%.csv": ["", "é", ""]}

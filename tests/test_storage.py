@@ -36,14 +36,18 @@ def test_writes_bind_columns_by_name(spark, table):
     assert rows_of(table.read()) == [("a", 1, 2020)]
 
 
-def test_any_text_survives_as_a_partition_value(spark, tmp_path):
-    names = ["", " ", "007", "_", "__HIVE_DEFAULT_PARTITION__", "a/b=c%20:*", "LAKE, O' ", "Ríos", None]
+def test_any_text_survives_as_a_partition_value_until_the_table_is_overwritten(spark, tmp_path):
+    names = ["", " ", "007", "_", "__HIVE_DEFAULT_PARTITION__", "a/b=c%20:*", "{x}[y]", "LAKE, O' ", "Ríos", None]
     table = Table(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"])
 
     table.overwrite(frame(spark, *((name, number, 0) for number, name in enumerate(names))))
 
     assert rows_of(table.read(), "value", "key") == list(enumerate(names))
 
+    table.overwrite(frame(spark, ("007", 99, 0)))
+
+    assert rows_of(table.read()) == [("007", 99)]
+
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, settings, table, broadcast_limit):
@@ -58,7 +62,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, settings,
     assert data_files(f"{table.path}/year=2021") == files_of_2021
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.replace_partitions])
+@pytest.mark.parametrize("write", [Table.append, Table.overwrite, Table.replace_partitions])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.append(frame(spark, ("a", 1, 2020)))
 
