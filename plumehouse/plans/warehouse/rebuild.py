@@ -43,9 +43,13 @@ def rebuild(readings: DataFrame, folder: str) -> Warehouse:
     keys from what was stored.
     """
     warehouse = Warehouse(readings.sparkSession, folder, key_type="bigint", fact_partitions={})
+    warehouse.require_own_layout()
     observations = cleanse(readings, COORDINATE_DECIMALS).withColumn("load_year", F.lit(0))
 
     with take_census(observations) as census:
+        # Should the run stop halfway, no old fact must be left to point at a renumbered member.
+        if warehouse.fact.exists():
+            warehouse.fact.truncate()
         lookups = run_together(warehouse.spark, (partial(_store, warehouse, census, each) for each in DIMENSIONS))
     facts = observations
     for dimension, lookup in zip(DIMENSIONS, lookups):

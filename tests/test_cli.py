@@ -86,6 +86,7 @@ def test_the_layers_are_built_step_by_step_and_a_breached_key_fails_the_check(sp
         "refresh --warehouse {root}/mistyped --marts {root}/marts --full",
         "check-keys --warehouse {root}/mistyped",
         "load-strict --data {data} --warehouse {root}/yearly",
+        "rebuild-all --data {data} --warehouse {root}/yearly",
     ],
 )
 def test_a_wrong_folder_is_refused_before_anything_is_written(spark, tmp_path, dataset, command):

@@ -180,6 +180,19 @@ def test_a_rebuild_replaces_all_tables_with_unique_generated_keys(tmp_path, read
     assert resolved == sorted([(1.0, 40.0), (1.0, 40.5), (2.0, 40.0), (2.0, 40.5)] * 2)
 
 
+def test_a_rebuild_that_stops_among_its_dimensions_leaves_no_facts_with_outdated_keys(tmp_path, monkeypatch, readings):
+    def fail(lookup):
+        raise RuntimeError("made-up crash")
+
+    warehouse = rebuild.rebuild(readings, str(tmp_path))
+    monkeypatch.setattr(rebuild, "broadcast_if_small", fail)
+
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        rebuild.rebuild(of_years(readings, [2022]), str(tmp_path))
+
+    assert warehouse.fact.read().isEmpty()
+
+
 def test_location_history_grows_year_by_year_and_its_latest_year_can_be_merged_again(spark, tmp_path, dataset):
     positions = {2018: 40.0, 2019: 40.0, 2021: 41.0, 2022: 40.0}
     readings = dataset([reading(f"{year}-01-01", latitude=latitude) for year, latitude in positions.items()]).gases()
