@@ -17,12 +17,17 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the memory that rows of plain columns take.
+    """Aggregate: the memory that rows take. Nested values count as twice their JSON text.
 
     File sizes are no guide to this: repetitive labels take a hundred times more room in memory than in Parquet.
     """
-    text_bytes = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
-    return F.expr(f"coalesce(sum({BYTES_PER_CELL * len(rows.columns)}L{text_bytes}), 0)")
+    terms = [f"{BYTES_PER_CELL * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.endswith(">"):
+            terms.append(f"coalesce(2L * octet_length(to_json({name})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
 def hint_by_size(lookup: DataFrame, size: int) -> DataFrame:

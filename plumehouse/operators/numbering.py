@@ -1,12 +1,13 @@
-"""Numbering all rows of a table in one global order, without a single-partition window."""
+"""Row numbers and running totals in one global order, without a window over all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.sources.scratch import checkpoint
+from plumehouse.operators.joins import join_null_safe
+from plumehouse.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
@@ -25,3 +26,28 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     # One text literal keeps the plan small, however many ranges there are.
     start = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[F.spark_partition_id()]
     return ordered.select((start + F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias(name), "*")
+
+
+def with_running_totals(
+    rows: DataFrame, totals: Mapping[str, Column], order_by: Sequence[Column | str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Add each of `totals`: the sum of its values over the rows of the group `per`, up to and including this one.
+
+    The rows are sorted into ranges, so a large group is spread over many tasks. Each range sums on from what its
+    group reached in the ranges before. Only the first group of a range can have begun earlier, so the broadcast
+    of these offsets has at most one row per range. `rows` is read twice; values must not be null.
+    """
+    ranged = rows.repartitionByRange(*per, *order_by).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged.withColumns(dict(totals)))
+    piece = [*per, "_range"]
+    earlier_ranges = Window.partitionBy(*per).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*piece)
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .select(*piece, *(F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in totals))
+        .dropna(subset=[f"_before_{name}" for name in totals])
+    )
+    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = {name: F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name in totals}
+    with_offsets = join_null_safe(ranged, F.broadcast(offsets), piece, "left")
+    return with_offsets.withColumns(summed).select(*rows.columns, *totals)
