@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumehouse.functions.values import let
 from plumehouse.llm.batches import Columns, derive_columns, utf8_of
 from plumehouse.llm.page_outline import outline
-from plumehouse.llm.text import merged_spans, using
+from plumehouse.llm.text import merged_spans
 from plumehouse.operators.joins import broadcast_if_small, join_splittable
 from plumehouse.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def extract_main_text(
     winners = broadcast_if_small(materialize(_winning_paths(outlines, min_votes, min_host_share)))
     present = F.filter("winners", lambda path: F.array_contains("containers.path", path))
     chosen = outlines.join(winners, "host", "left").withColumn("path", F.coalesce(F.get(present, 0), "own_path"))
-    return chosen.select("page_id", "url", using(F.col("path"), _text_at).alias("text"), "path")
+    return chosen.select("page_id", "url", let(F.col("path"), _text_at).alias("text"), "path")
 
 
 def _best_path() -> Column:

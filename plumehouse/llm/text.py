@@ -4,11 +4,12 @@ A span is a struct of `start` and `end`: the words from `start` up to but not in
 """
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumehouse.functions.values import let
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -28,11 +29,6 @@ def word_count(text: Column, separators: str = WHITE_SPACE) -> Column:
     return F.size(words_of(text, separators)).cast("bigint")
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often and in whatever loops `body` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -54,7 +50,7 @@ def merged_spans(spans: Column) -> Column:
         return F.zip_with(opening, closing, span)
 
     borders = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends"))
-    return using(borders, merge)
+    return let(borders, merge)
 
 
 def words_in(spans: Column) -> Column:
@@ -71,5 +67,5 @@ def cut_spans(text: Column, spans: Column, separators: str = WHITE_SPACE) -> Col
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start)))
 
     pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
-    rest = F.concat(F.regexp_extract(text, f"^[{separators}]*", 0), F.array_join(using(pieces, outside), ""))
+    rest = F.concat(F.regexp_extract(text, f"^[{separators}]*", 0), F.array_join(let(pieces, outside), ""))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
