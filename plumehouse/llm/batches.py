@@ -54,7 +54,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
 
 def utf8_of(texts: pa.Array) -> list[bytes]:
     """The texts as bytes, whose `lower` and `split` know only A to Z and ASCII white space."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

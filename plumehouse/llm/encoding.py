@@ -5,11 +5,16 @@ encoded one by one, each distinct word is therefore encoded once and remembered.
 """
 
 import json
-from itertools import filterfalse, pairwise
+import os
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from plumehouse.llm.batches import split_words, utf8_of
+
 REMEMBERED_WORDS = 2**20
 
 _WORDS_PER_CALL = 256
@@ -32,9 +37,11 @@ _KINDS = bytes(1 if bytes([byte]).isalpha() else 3 if byte in _CLOSING_MARKS els
 
 
 class TextEncoder:
-    """Turns UTF-8 texts into the bytes of their ids, of type `dtype`, with `end_id` after each text."""
+    """Turns texts into the bytes of their ids, of type `dtype`, with `end_id` after each text."""
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -48,34 +55,35 @@ class TextEncoder:
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self.goes_by_word:
-            return [ids + self._end for ids in self._encode_each(texts)]
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        word_lists = [_split(text) for text in texts]
-        new_words = {word for words in word_lists for word in filterfalse(known.__contains__, words)}
-        self._learn(new_words)
-        encoded = [b"".join(map(known.__getitem__, words)) + self._end for words in word_lists]
-        for word in new_words:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
-
-    def _learn(self, words: set[bytes]) -> None:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        encoded = self._encode_by_word(texts) if self.goes_by_word else self._encode_each(utf8_of(texts))
+        return [ids + self._end for ids in encoded]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        words, lengths = _split(texts)
+        words = words.dictionary_encode()
+        distinct = utf8_of(words.dictionary)
+        found = list(map(self._known.get, distinct))
+        learnt = self._encode_words([word for word, ids in zip(distinct, found) if ids is None])
+        if len(self._known) + len(learnt) > REMEMBERED_WORDS:
+            self._known = {word: ids for word, ids in zip(distinct, found) if ids is not None}
+        self._known.update(entry for entry in learnt.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
+        table = pa.array([learnt[word] if ids is None else ids for word, ids in zip(distinct, found)], pa.binary())
+        by_text = pa.ListArray.from_arrays([0, *np.cumsum(lengths)], table.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Words of letters go to the library many in one text, and are told apart by the ids that end a word."""
-        plain = [word for word in words if word.decode(errors="replace").isalpha()]
-        singly = list(words.difference(plain))
+        plain, encoded = [word for word in words if word.decode(errors="replace").isalpha()], {}
         for first in range(0, len(plain), _WORDS_PER_CALL):
             share = plain[first : first + _WORDS_PER_CALL]
             (ids,) = self._encode_each([b" ".join(share)])
             ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, self.dtype)]) + 1) * self.dtype.itemsize
             if len(ends) == len(share):
-                self._known.update(zip(share, [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]))
-            else:
-                singly += share
-        self._known.update(zip(singly, self._encode_each(singly)))
+                encoded.update(zip(share, [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]))
+        others = [word for word in words if word not in encoded]
+        encoded.update(zip(others, self._encode_each(others)))
+        return encoded
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
@@ -85,10 +93,14 @@ class TextEncoder:
         return np.array(ids, self.dtype).tobytes()
 
 
-def _split(text: bytes) -> list[bytes]:
-    kinds = np.frombuffer(text.translate(_KINDS), np.uint8)
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like `split_words`, and also part each letter from a closing mark after it."""
+    joined, borders = b"".join(utf8_of(texts)), np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+    kinds = np.frombuffer(joined.translate(_KINDS), np.uint8)
     cuts = np.flatnonzero(kinds[1:] - kinds[:-1] == 2) + 1
-    return b" ".join([text[start:end] for start, end in pairwise([0, *cuts.tolist(), len(text)])]).split()
+    spaced = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" "))
+    borders += np.searchsorted(cuts, borders)
+    return split_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(borders), pa.py_buffer(spaced)))
 
 
 def _encodes_word_by_word(rules: dict) -> bool:
@@ -107,4 +119,4 @@ def _encodes_word_by_word(rules: dict) -> bool:
 
 
 def _stays_whole(added_token: str) -> bool:
-    return _split(added_token.encode()) == [added_token.encode()] and not added_token.isalpha()
+    return _split(pa.array([added_token]))[0].to_pylist() == [added_token] and not added_token.isalpha()

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumehouse.llm.batches import Columns, map_batches, packed, slices, utf8_of
+from plumehouse.llm.batches import Columns, map_batches, packed, slices
 from plumehouse.llm.documents import KEY, keyed_texts
 from plumehouse.llm.encoding import TextEncoder
 from plumehouse.llm.wavelet import WaveletMatrix
@@ -37,7 +37,7 @@ _FILE_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
 }
-_ENCODED_BYTES_AT_ONCE = 2**16
+_ENCODED_BYTES_AT_ONCE = 6 * 2**20
 _POSITIONS_AT_ONCE = 2**16
 _NO_END = 2**63 - 1
 
@@ -163,7 +163,7 @@ def _stored_shards(spark: SparkSession, path: str) -> DataFrame:
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[tuple[int | None, bytes]]:
     for batch in slices(batches, "text", _ENCODED_BYTES_AT_ONCE):
-        yield from zip(batch["doc_id"].to_pylist(), encoder.encode(utf8_of(batch["text"])))
+        yield from zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
 
 
 def _shares(documents: Iterator[tuple[int | None, bytes]], size: int) -> Iterator[list[tuple[int | None, bytes]]]:
