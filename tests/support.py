@@ -9,20 +9,20 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.sources.dataset import TABLES
+from plumehouse.sources.tables import Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -67,6 +67,18 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def rows_in(files: set[Path]) -> int:
+    """How many rows Parquet files hold."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def killed_in_swap(table: Table, rows: DataFrame) -> None:
+    """Stands in for a write of a table that is killed when the old files are gone and the new ones not yet there."""
+    for file in data_files(table.path.removeprefix("file:")):
+        file.unlink()
+    raise RuntimeError("made-up kill")
+
+
 def haversine_km(one: Sequence[float], other: Sequence[float]) -> float:
     """The great-circle distance between two (latitude, longitude)."""
     north, east = (math.sin(math.radians(end - start) / 2) ** 2 for start, end in zip(one, other))
