@@ -26,6 +26,8 @@ def map_batches(
         for columns in task(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        # The worker outlives the task, and would keep all memory that Arrow has ever needed in it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -62,8 +64,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces = pc.ascii_split_whitespace(texts)
     words = pieces.flatten()
     is_word = pc.greater(pc.binary_length(words), 0)
-    owners = pieces.value_parent_indices().filter(is_word).to_numpy()
-    return words.filter(is_word), np.bincount(owners, minlength=len(texts))
+    blanks, borders = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False)), pieces.offsets.to_numpy()
+    return words.filter(is_word) if blanks.size else words, np.diff(borders - np.searchsorted(blanks, borders))
 
 
 def places_within(lengths: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ SHAPES = 256
 CODE = np.dtype("<u4")
 
 _LONGEST_COMMON_WORD = 64
-_BYTES_AT_ONCE = 8 * 2**20
+_BYTES_AT_ONCE = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> Vocabular
     """Count all words of a `text` column. At most `common_words` of the most frequent short ones count as common."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "text", 2 * _BYTES_AT_ONCE):
+        for batch in slices(batches, "text", _BYTES_AT_ONCE):
             words, counts = split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten()
             yield [words, _shapes(words), counts]
 
