@@ -1,11 +1,13 @@
 """Finding the days on which an instrument's level jumps, as after a recalibration, a change of method or a move.
 
 Daily means are put on a log-like scale, so that a jump is a factor. Two series are made of them: against the gas's
-usual level in that month of the year, and also against what the nearest sites saw on the same day. A real change
-in the air shows in the first only, and a fault of a neighbour in the second only. A jump must show in both.
+usual level in that month of the year, and also against what the nearest sites that measured this gas saw on the same
+day. A real change in the air shows in the first only, and a fault of a neighbour in the second only. A jump must show
+in both, unless there are no neighbours to ask.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +26,7 @@ NEIGHBOUR_RADIUS_KM = 100
 
 _GAS_DAY = ("parameter_code", "date_gmt")
 _FINDINGS = ("previous_date", "mean_before", "mean_after", "ratio", "score", "method_changed")
+_COVERAGE = ("neighbour_days_before", "neighbour_days_after", "confirmed")
 
 # Below this share of an instrument's mean level the scale is linear, so that zero and negative days keep a value.
 _LINEAR_SHARE = 0.1
@@ -46,32 +49,43 @@ def find_level_shifts(
     ends of the record. `ratio` is the factor between the two that season and neighbours do not explain, and `score`
     its t statistic. A jump is a day whose score is the highest around and passes both thresholds. `mean_before` and
     `mean_after` are plain means in base units, and `method_changed` tells whether the windows span a new method code.
+
+    `neighbour_days_before` and `neighbour_days_after` count the days of each window on which a neighbour reported.
+    With fewer than `min_days` in either, the jump is judged against the season alone and is not `confirmed`: it may
+    be a real change in the air.
     """
     scans = (_instrument_days(gases, conversions), site_positions(coordinate_counts(gases)))
     days, sites = run_together(gases.sparkSession, (partial(materialize, scan) for scan in scans))
 
     # A window holds one row per day of an instrument's record.
     in_time = Window.partitionBy(*INSTRUMENT).orderBy("date_gmt")
-    before, after = in_time.rowsBetween(-window_days, -1), in_time.rowsBetween(0, window_days - 1)
+    sides = before, after = in_time.rowsBetween(-window_days, -1), in_time.rowsBetween(0, window_days - 1)
     around = in_time.rowsBetween(-window_days, window_days - 1)
 
     def step(series: str) -> Column:
         return F.avg(series).over(after) - F.avg(series).over(before)
 
     def t_statistic(series: str) -> Column:
-        noise = sum(F.try_divide(F.var_samp(series).over(side), F.count("*").over(side)) for side in (before, after))
+        noise = sum(F.try_divide(F.var_samp(series).over(side), F.count(series).over(side)) for side in sides)
         return step(series) / F.sqrt(_DAYS_PER_OBSERVATION * noise + 1e-9)
 
     days_compared = F.least(F.count("*").over(before), F.count("*").over(after))
+    covered = [F.count("against_neighbours").over(side) for side in sides]
+    has_neighbours = F.least(*covered) >= min_days
+
+    def against_neighbours_if_any(measure: Callable[[str], Column]) -> Column:
+        return F.when(has_neighbours, measure("against_neighbours")).otherwise(measure("against_season"))
+
     compared = _with_anomalies(days, sites).withColumns(
         {
             "previous_date": F.lag("date_gmt").over(in_time),
             "mean_before": F.avg("level").over(before),
             "mean_after": F.avg("level").over(after),
-            "ratio": F.exp(step("against_neighbours")),
+            "ratio": F.exp(against_neighbours_if_any(step)),
             "t_season": F.when(days_compared >= min_days, t_statistic("against_season")),
-            "t_neighbours": t_statistic("against_neighbours"),
+            "t_neighbours": against_neighbours_if_any(t_statistic),
             "method_changed": ~F.min("method").over(around).eqNullSafe(F.max("method").over(around)),
+            **dict(zip(_COVERAGE, (*covered, has_neighbours))),
         }
     )
     score = F.when(F.col("t_season") * F.col("t_neighbours") > 0, F.least(F.abs("t_season"), F.abs("t_neighbours")))
@@ -79,7 +93,7 @@ def find_level_shifts(
         compared.withColumn("score", score)
         .withColumn("is_peak", F.col("score") == F.max("score").over(around))
         .where(F.col("is_peak") & (F.col("score") >= min_score) & (F.abs(F.log("ratio")) >= math.log(min_ratio)))
-        .select(*INSTRUMENT, F.col("date_gmt").alias("shift_date"), *_FINDINGS)
+        .select(*INSTRUMENT, F.col("date_gmt").alias("shift_date"), *_FINDINGS, *_COVERAGE)
     )
 
 
@@ -101,19 +115,20 @@ def _instrument_days(gases: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def _with_anomalies(days: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the series `against_season` and `against_neighbours`. They are equal on days when no neighbour reports."""
+    """Add the series `against_season` and `against_neighbours`. The second is null when no neighbour reports."""
     monthly = days.withColumn("month", F.month("date_gmt"))
     seasons = monthly.groupBy("parameter_code", "month").agg(F.avg("anomaly").alias("season"))
     adjusted = join_splittable(monthly, seasons, ["parameter_code", "month"])
     adjusted = adjusted.withColumn("against_season", F.col("anomaly") - F.col("season"))
 
     site_days = adjusted.groupBy(*SITE, *_GAS_DAY).agg(F.avg("against_season"))
+    reporting = materialize(join_splittable(days.select(*SITE, *_GAS_DAY).distinct(), sites, SITE))
     nearby = (
-        join_splittable(site_days, nearest_other_sites(sites, NEIGHBOUR_RADIUS_KM, NEIGHBOURS), SITE)
+        nearest_other_sites(reporting, NEIGHBOUR_RADIUS_KM, NEIGHBOURS, per=_GAS_DAY)
         .join(site_days.toDF(*NEIGHBOUR, *_GAS_DAY, "seen"), [*NEIGHBOUR, *_GAS_DAY])
         .groupBy(*SITE, *_GAS_DAY)
         # Half a count more draws the mean of few neighbours, which is partly their own noise, towards no anomaly.
         .agg((F.sum("seen") / (F.count("seen") + 0.5)).alias("regional"))
     )
-    residual = F.col("against_season") - F.zeroifnull("regional")
+    residual = F.col("against_season") - F.col("regional")
     return join_splittable(adjusted, nearby, [*SITE, *_GAS_DAY], "left").withColumn("against_neighbours", residual)

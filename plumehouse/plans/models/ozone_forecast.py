@@ -19,7 +19,6 @@ FEATURES = ("above_usual", "recent_above_usual", "closing_above_usual", "season_
 _CLOSING_HOURS = 4
 _RECENT_DAYS = 7
 _RIDGE_PENALTY = 0.1
-_EXAMPLES_PER_FEATURE = 10
 
 
 def forecast_next_day(gases: DataFrame, first_forecast_day: date) -> DataFrame:
@@ -74,8 +73,8 @@ def _examples(days: DataFrame) -> DataFrame:
 
 
 def _learn_change(training: DataFrame) -> Column:
-    """The expected change from one day to the next as an expression; none if there is too little to learn from."""
-    if training.count() < _EXAMPLES_PER_FEATURE * len(FEATURES):
+    """The expected change from one day to the next as an expression; none if there is not a single example."""
+    if training.isEmpty():
         return F.lit(0.0)
     labelled = training.withColumn("label", F.col("actual_ppb") - F.col("previous_ppb"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)

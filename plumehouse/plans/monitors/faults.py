@@ -9,6 +9,7 @@ from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.series import consecutive_runs
 from plumehouse.plans.readings import monitor_days, monitor_hours, unfold_hours
 from plumehouse.schemas import MONITOR
+from plumehouse.sources.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_PER_SIGMA = 0.6745
@@ -56,21 +57,30 @@ def spikes(gases: DataFrame, threshold: float = 3.5, min_hours: int = 24) -> Dat
 def peer_agreement(gases: DataFrame) -> DataFrame:
     """Each monitor's yearly agreement with the mean of the other instruments for its gas and unit at its site.
 
-    No instruments are paired: the mean of the others is the hour's total less the monitor's own value, over one
-    less than their number. A test bed with hundreds of instruments costs no more per row than any other site.
+    No instruments are paired: the others' total is the hour's total less the monitor's own value, so a test bed with
+    hundreds of instruments costs no more per row than any other site. The values of greatest magnitude are counted
+    apart from the sum of the rest, in which a wild one would wipe out all others.
     """
-    days = monitor_days(gases)
     bench_day = [*(name for name in MONITOR if name != "poc"), "date_gmt"]
-    totals, counts = (
-        F.expr(f"array({', '.join(f'{aggregate}(hourly_values[{hour}])' for hour in range(HOURS_PER_DAY))})")
-        for aggregate in ("sum", "count")
+
+    def by_hour(name: str, aggregate: str) -> Column:
+        slots = (aggregate.format(value=f"hourly_values[{at}]", peak=f"peaks[{at}]") for at in range(HOURS_PER_DAY))
+        return F.expr(f"array({', '.join(slots)}) AS {name}")
+
+    days = monitor_days(gases)
+    benches = days.groupBy(*bench_day).agg(by_hour("counts", "count({value})"), by_hour("peaks", "max(abs({value}))"))
+    days = materialize(join_splittable(days, benches.where(F.array_max("counts") > 1), bench_day))
+    sums = days.groupBy(*bench_day).agg(
+        by_hour("rests", "sum(IF(abs({value}) < {peak}, {value}, 0))"),
+        by_hour("peak_signs", "sum(IF(abs({value}) = {peak}, sign({value}), 0))"),
     )
-    benches = days.groupBy(*bench_day).agg(totals.alias("totals"), counts.alias("counts"))
-    hours = unfold_hours(join_splittable(days, benches.where(F.array_max("counts") > 1), bench_day))
+    hours = unfold_hours(join_splittable(days, sums, bench_day))
 
     own, hour = F.col("hourly_value").cast("double"), F.col("hour_of_day")
+    peak, rest, signs = (F.col(name)[hour] for name in ("peaks", "rests", "peak_signs"))
     peers = F.col("counts")[hour] - 1
-    peer_level = (F.col("totals")[hour] - own) / peers
+    others = F.when(F.abs(own) == peak, rest + (signs - F.sign(own)) * peak).otherwise(rest - own + signs * peak)
+    peer_level = others / peers
     return (
         hours.where(peers > 0)
         .groupBy(*MONITOR, "extracted_year")

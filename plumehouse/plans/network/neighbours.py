@@ -1,6 +1,7 @@
 """Sites that lie near each other. Searches run over distinct positions, however many sites share one."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def nearest_weather_sites(readings: DataFrame, radius_km: float = 100) -> DataFr
     sites = materialize(site_positions(pairs).join(feeds, list(SITE)))
 
     has_mast = F.col(MET)
-    nearest = _nearest_sites(sites.where(~has_mast), sites.where(has_mast), radius_km, 1)
+    nearest = nearest_sites(sites.where(~has_mast), sites.where(has_mast), radius_km, 1)
     return join_splittable(sites.where(GASES), nearest, COORDINATES, "left").select(
         *SITE,
         *(
@@ -42,11 +43,14 @@ def nearest_weather_sites(readings: DataFrame, radius_km: float = 100) -> DataFr
     )
 
 
-def nearest_other_sites(sites: DataFrame, radius_km: float, count: int) -> DataFrame:
-    """Pair each of the stored, positioned sites with up to `count` nearest others, in the `NEIGHBOUR` columns."""
-    around = join_splittable(sites, _nearest_sites(sites, sites, radius_km, count + 1), COORDINATES)
+def nearest_other_sites(sites: DataFrame, radius_km: float, count: int, per: Sequence[str] = ()) -> DataFrame:
+    """Pair each of the stored, positioned sites with up to `count` nearest others, in the `NEIGHBOUR` columns.
+
+    With `per`, further columns of `sites`, a site's neighbours are those that have the same values in them.
+    """
+    around = join_splittable(sites, nearest_sites(sites, sites, radius_km, count + 1, per), [*COORDINATES, *per])
     others = around.where(F.array(*SITE) != F.array(*NEIGHBOUR))
-    return first_per_group(others, SITE, ["distance_km", *NEIGHBOUR], count).select(*SITE, *NEIGHBOUR)
+    return first_per_group(others, [*SITE, *per], ["distance_km", *NEIGHBOUR], count).select(*SITE, *per, *NEIGHBOUR)
 
 
 def stations(readings: DataFrame, link_km: float = 1) -> DataFrame:
@@ -68,13 +72,17 @@ def stations(readings: DataFrame, link_km: float = 1) -> DataFrame:
     return join_splittable(members, groups, ["component"]).select(*SITE, *lead, "group_size")
 
 
-def _nearest_sites(origins: DataFrame, candidates: DataFrame, radius_km: float, count: int) -> DataFrame:
-    """For each position of `origins`, its `count` nearest candidates; the smallest site codes win on equal distance.
+def nearest_sites(
+    origins: DataFrame, candidates: DataFrame, radius_km: float, count: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """For each position of `origins` and value of `per`, the `count` nearest candidates, in the `NEIGHBOUR` columns.
 
-    Of the candidates at one position only the `count` smallest can ever be chosen, so the rest are left out early.
+    The smallest site codes win on equal distance. So of the candidates at one position only the `count` smallest can
+    ever be chosen, and the rest are left out early.
     """
-    contenders = first_per_group(candidates, COORDINATES, SITE, count).select(*COORDINATES, *SITE)
-    targets = candidates.select(*COORDINATES).distinct().toDF(*TARGET)
-    found = nearest_targets(origins.select(*COORDINATES).distinct(), targets, radius_km, count)
-    with_sites = found.join(contenders.toDF(*TARGET, *NEIGHBOUR), list(TARGET)).drop(*TARGET)
-    return first_per_group(with_sites, COORDINATES, ["distance_km", *NEIGHBOUR], count)
+    place = [*COORDINATES, *per]
+    contenders = first_per_group(candidates, place, SITE, count).select(*place, *SITE)
+    targets = candidates.select(*place).distinct().toDF(*TARGET, *per)
+    found = nearest_targets(origins.select(*COORDINATES).distinct(), targets, radius_km, count, per)
+    with_sites = found.join(contenders.toDF(*TARGET, *per, *NEIGHBOUR), [*TARGET, *per]).drop(*TARGET)
+    return first_per_group(with_sites, place, ["distance_km", *NEIGHBOUR], count)

@@ -26,4 +26,4 @@ def approx_site_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_dashboard_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A weighted random extract of up to 100 readings for every year, state and parameter."""
-    return sample.stratified_sample(Dataset(spark, data_dir).readings_with_row_ids(), "row_id", seed=seed)
+    return sample.stratified_sample(Dataset(spark, data_dir).readings(), seed=seed)

@@ -1,6 +1,6 @@
 """A small weighted extract of the readings, for dashboards that cannot hold them all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import gmt_time
@@ -10,18 +10,35 @@ from plumehouse.schemas import MONITOR
 
 STRATUM = ("extracted_year", "state_code", "parameter_code")
 
+_SHOWN = ("extracted_year", *MONITOR, "combined_datetime", "sample_measurement")
 
-def stratified_sample(readings: DataFrame, row_id: str, per_stratum: int = 100, seed: int = 0) -> DataFrame:
+
+def stratified_sample(readings: DataFrame, per_stratum: int = 100, seed: int = 0) -> DataFrame:
     """Draw up to `per_stratum` readings from each year, state and parameter, weighted to stand for all of them.
 
-    Those with the smallest hash of seed and `row_id` are drawn. That column must differ between any two rows,
-    repeats too. Unlike a random generator, the hash gives the same sample on a cluster of any size.
+    Every row has an exponential lot, and the smallest are drawn. Lots come from a hash of the seed, the row's values
+    and its number among equal rows. So the sample is the same however the rows are ordered, stored or partitioned.
     """
     candidates = readings.where(all_present("state_code", "parameter_code", "date_gmt", "time_gmt"))
-    with_lots = candidates.withColumn("lot", F.xxhash64(F.lit(seed), row_id))
-    drawn = first_per_group(with_lots, STRATUM, ["lot"], per_stratum)
+    # As text, a measurement keeps the sign of its zero when rows are grouped.
+    shown = {"combined_datetime": gmt_time(), "sample_measurement": F.col("sample_measurement").cast("string")}
+    distinct = candidates.withColumns(shown).groupBy(*_SHOWN).agg(F.count("*").alias("copies"))
+    contenders = distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(per_stratum)) - 1)))
+    drawn = first_per_group(contenders.withColumn("lot", _lot(seed)), STRATUM, ["lot", *_SHOWN], per_stratum)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_stratum))
     weights = candidates.groupBy(*STRATUM).agg(weight.alias("sample_weight"))
-    return drawn.join(weights, list(STRATUM)).select(
-        "extracted_year", *MONITOR, gmt_time().alias("combined_datetime"), "sample_measurement", "sample_weight"
-    )
+    weighted = drawn.join(weights, list(STRATUM)).select(*_SHOWN, "sample_weight")
+    return weighted.withColumn("sample_measurement", F.col("sample_measurement").cast("float"))
+
+
+def _lot(seed: int) -> Column:
+    """The lots of equal rows in ascending order, so that a flood of copies needs only its first few.
+
+    Each exceeds the one before by an exponential step, divided by the number of copies that are still without a lot.
+    """
+
+    def add_step(lot: Column, copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy, *_SHOWN), 11) + 1) / 2.0**53
+        return lot - F.log(uniform) / (F.col("copies") - copy)
+
+    return F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_step)

@@ -1,41 +1,54 @@
 """Yearly gas levels as they would have been under a site's average weather, so that emissions show through."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import HOURS_PER_DAY, date_of_hour
 from plumehouse.functions.values import all_present
 from plumehouse.operators import regression
-from plumehouse.operators.joins import broadcast_if_small
-from plumehouse.plans.network.neighbours import WEATHER_SITE, nearest_weather_sites
-from plumehouse.plans.readings import site_hours
+from plumehouse.operators.joins import broadcast_if_small, join_splittable
+from plumehouse.operators.ranking import first_per_group
+from plumehouse.plans.network.neighbours import NEIGHBOUR, WEATHER_SITE, nearest_sites
+from plumehouse.plans.readings import coordinate_counts, site_hours, site_positions
 from plumehouse.plans.trends.annual import SITE_GAS
 from plumehouse.plans.weather.influence import PREDICTORS, hourly_levels
-from plumehouse.schemas import HUMIDITY, SITE
+from plumehouse.schemas import COORDINATES, SITE
+from plumehouse.session import run_together
 from plumehouse.sources.scratch import materialize
 
+MAST_RADIUS_KM = 100
+HOURS_FOR_A_YEAR = 24
+
 _VARIABLES = (*PREDICTORS, "level")
+_SITE_YEAR = (*SITE_GAS, "extracted_year")
+
+# A nearer mast is preferred as long as it has this share of the hours that the best one has.
+_ENOUGH_OF_THE_BEST = 0.8
 
 
 def normalised_levels(gases: DataFrame, weather: DataFrame, conversions: DataFrame, min_hours: int = 96) -> DataFrame:
     """Each site's mean level of a gas per year, as measured and with the effect of that year's weather taken out.
 
-    A site takes its temperature, wind speed and humidity from its own mast or the nearest one. Its response to
-    them is fitted by least squares within each year and hour of the day, so that neither the trend itself nor the
-    daily rhythm of traffic is put down to the weather. `weather_effect` is that response applied to how the year's
-    weather differed from the site's average, and `normalised_mean` is `observed_mean` without it.
+    For each year a site takes its temperature, wind speed and humidity from a mast that has all three in the hours
+    that the site reports. Its response to them is fitted by least squares within each year and hour of the day, so
+    that neither the trend itself nor the daily rhythm of traffic is put down to the weather. `weather_effect` is that
+    response applied to how the year's `weather_hours` differed from the site's average, and `normalised_mean` is
+    `observed_mean` without it.
 
-    Every site, gas and year gets a row. The last three columns are null if the year has no `weather_hours`, or the
-    site has too few for a fit: `min_hours` beyond one for each year and hour of the day.
+    Every site, gas and year gets a row. Where there is no `normalised_mean`, `missing_because` says why: no mast in
+    reach, fewer than `HOURS_FOR_A_YEAR` hours of weather, too few for a fit (`min_hours` beyond one for each year and
+    hour of the day), or weather that does not vary.
     """
     cells = materialize(_weather_cells(gases, weather, conversions))
     with_weather = cells.where("has_weather")
-    site_year = [*SITE_GAS, "extracted_year"]
 
     spare_hours = with_weather.groupBy(*SITE_GAS).agg((F.sum("rows") - F.count("*")).alias("spare_hours"))
     pooled = regression.pool(with_weather, SITE_GAS, _VARIABLES).join(spare_hours, list(SITE_GAS))
     fits = regression.solve(pooled.where(F.col("spare_hours") >= min_hours), list(PREDICTORS), "level").select(
         *SITE_GAS,
+        "spare_hours",
         "r_squared",
         *(f"slope_{name}" for name in PREDICTORS),
         *(F.col(f"mean_{name}").alias(f"usual_{name}") for name in PREDICTORS),
@@ -43,38 +56,64 @@ def normalised_levels(gases: DataFrame, weather: DataFrame, conversions: DataFra
 
     effect = sum(F.col(f"slope_{name}") * (F.col(f"mean_{name}") - F.col(f"usual_{name}")) for name in PREDICTORS)
     weather_hours = F.sum(F.when(F.col("has_weather"), F.col("rows")).otherwise(0))
-    years = (
-        cells.join(fits, list(SITE_GAS), "left")
-        .groupBy(*site_year, *WEATHER_SITE)
-        .agg(
-            F.sum("rows").alias("hours"),
-            weather_hours.alias("weather_hours"),
-            (F.sum(F.col("mean_level") * F.col("rows")) / F.sum("rows")).alias("observed_mean"),
-            F.max("r_squared").alias("r_squared"),
-            # An hour whose weather is unknown is taken to have had the usual.
-            (F.sum(effect * F.col("rows")) / F.sum("rows")).alias("weather_effect"),
-        )
+    mean_effect = F.when(weather_hours >= HOURS_FOR_A_YEAR, F.sum(effect * F.col("rows")) / weather_hours)
+    missing_because = (
+        F.when(weather_hours == 0, "no_mast_in_reach")
+        .when(weather_hours < HOURS_FOR_A_YEAR, "too_few_hours_in_year")
+        .when(F.count("spare_hours") == 0, "too_few_hours_for_fit")
+        .when(mean_effect.isNull(), "weather_does_not_vary")
+    )
+    observed = F.sum(F.col("mean_level") * F.col("rows")) / F.sum("rows")
+    years = cells.join(fits, list(SITE_GAS), "left").groupBy(*_SITE_YEAR, *WEATHER_SITE)
+    return years.agg(
+        F.sum("rows").alias("hours"),
+        weather_hours.alias("weather_hours"),
+        observed.alias("observed_mean"),
+        F.max("r_squared").alias("r_squared"),
+        mean_effect.alias("weather_effect"),
+        (observed - mean_effect).alias("normalised_mean"),
+        missing_because.alias("missing_because"),
     )
-    return years.withColumn("normalised_mean", F.col("observed_mean") - F.col("weather_effect"))
 
 
 def _weather_cells(gases: DataFrame, weather: DataFrame, conversions: DataFrame) -> DataFrame:
     """The moments of level and weather per site, gas, year and hour of the day; hours without weather lie apart."""
-    # Humidity is the predictor that masts most often lack, and a mast without it is of no use here.
-    masts = weather.where(F.col("parameter_code") == HUMIDITY)
-    nearest = nearest_weather_sites(gases.unionByName(masts)).drop("distance_km")
-    conditions = site_hours(weather, conversions, PREDICTORS).where(all_present(*PREDICTORS))
-    # A site without a usable position has no nearest mast, but may well have one of its own.
-    own_if_none = {name: F.coalesce(name, own) for name, own in zip(WEATHER_SITE, SITE)}
-    hours = (
-        hourly_levels(gases, conversions, "parameter_code", "level")
-        .join(broadcast_if_small(materialize(nearest)), list(SITE), "left")
-        .withColumns(own_if_none)
-        .join(conditions.withColumnsRenamed(dict(zip(SITE, WEATHER_SITE))), [*WEATHER_SITE, "hour"], "left")
+    scans = (
+        hourly_levels(gases, conversions, "parameter_code", "level").withColumn("extracted_year", F.year(_day())),
+        site_hours(weather, conversions, PREDICTORS).where(all_present(*PREDICTORS)),
+        site_positions(coordinate_counts(gases.unionByName(weather))),
     )
-    cell = {
-        "extracted_year": F.year(date_of_hour(F.col("hour"))),
-        "hour_of_day": F.pmod("hour", F.lit(HOURS_PER_DAY)),
-        "has_weather": all_present(*PREDICTORS),
-    }
-    return regression.moments(hours.withColumns(cell), [*SITE_GAS, *WEATHER_SITE, *cell], _VARIABLES)
+    levels, conditions, positions = run_together(gases.sparkSession, (partial(materialize, scan) for scan in scans))
+    masts = broadcast_if_small(materialize(_masts(levels, conditions, positions)))
+    hours = levels.join(masts, list(_SITE_YEAR), "left")
+    hours = hours.join(conditions.withColumnsRenamed(dict(zip(SITE, WEATHER_SITE))), [*WEATHER_SITE, "hour"], "left")
+    cell = {"hour_of_day": F.pmod("hour", F.lit(HOURS_PER_DAY)), "has_weather": all_present(*PREDICTORS)}
+    return regression.moments(hours.withColumns(cell), [*_SITE_YEAR, *WEATHER_SITE, *cell], _VARIABLES)
+
+
+def _masts(levels: DataFrame, conditions: DataFrame, positions: DataFrame) -> DataFrame:
+    """The mast of each site, gas and year: the nearest that shares nearly as many of its hours as any.
+
+    The candidates are its own mast, and for each day that it reports the two nearest with weather on that day.
+    """
+    hours = F.expr(f"bit_or(shiftleft(1, int(pmod(hour, {HOURS_PER_DAY}))))")
+    site_days = levels.groupBy(*_SITE_YEAR, _day()).agg(hours.alias("own_hours"))
+    mast_days = materialize(conditions.groupBy(*SITE, _day()).agg(hours.alias("mast_hours")))
+    nearest = nearest_sites(positions, join_splittable(mast_days, positions, SITE), MAST_RADIUS_KM, 2, per=["day"])
+    borrowed = join_splittable(join_splittable(site_days, positions, SITE), nearest, [*COORDINATES, "day"])
+    own = site_days.withColumns({**dict(zip(NEIGHBOUR, map(F.col, SITE))), "distance_km": F.lit(-1.0)})
+    candidates = own.unionByName(borrowed.select(*own.columns)).groupBy(*_SITE_YEAR, *NEIGHBOUR)
+    candidates = candidates.agg(F.min("distance_km").alias("distance_km"))
+
+    days = candidates.join(site_days, list(_SITE_YEAR))
+    days = join_splittable(days, mast_days.toDF(*NEIGHBOUR, "day", "mast_hours"), [*NEIGHBOUR, "day"])
+    shared = F.sum(F.bit_count(F.col("own_hours").bitwiseAND(F.col("mast_hours")))).alias("shared")
+    overlaps = days.groupBy(*candidates.columns).agg(shared).where("shared > 0")
+    overlaps = overlaps.withColumn("best", F.max("shared").over(Window.partitionBy(*_SITE_YEAR)))
+    usable = overlaps.where(F.col("shared") >= _ENOUGH_OF_THE_BEST * F.col("best"))
+    chosen = first_per_group(usable, _SITE_YEAR, ["distance_km", *NEIGHBOUR])
+    return chosen.select(*_SITE_YEAR, *NEIGHBOUR).toDF(*_SITE_YEAR, *WEATHER_SITE)
+
+
+def _day() -> Column:
+    return date_of_hour(F.col("hour")).alias("day")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumehouse.definitions import sql_definition
+from plumehouse.plans.ingest.typed_feeds import store_by_year
 from plumehouse.plans.readings import of_years
 from plumehouse.plans.sketches import coverage, queries
 from plumehouse.plans.sketches.sample import STRATUM
@@ -123,3 +124,13 @@ def test_copies_are_drawn_one_by_one_and_the_seed_alone_decides_which_rows(spark
 
     assert first == again != other
     assert 30 <= sum(value == -1 for *_, value, _ in first) <= 70
+
+
+def test_the_sample_does_not_depend_on_the_order_or_the_files_of_the_rows(spark, tmp_path, dataset):
+    rows = [reading(value=-1.0)] * 200 + hourly(range(500))
+    stored = dataset(rows)
+    folders = (stored.folder, dataset(rows[::-1]).folder, store_by_year(stored, f"{tmp_path}/again").folder)
+
+    first, *others = (rows_of(queries.stratified_dashboard_sample(spark, folder)) for folder in folders)
+
+    assert others == [first, first]

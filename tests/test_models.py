@@ -86,6 +86,17 @@ def test_forecasts_beat_the_day_before_without_looking_ahead(spark, sample_dir):
     )
 
 
+@pytest.mark.parametrize("examples", [1, 44])
+def test_few_examples_give_a_fitted_forecast(dataset, examples):
+    first = datetime(2023, 1, 1) - timedelta(days=examples + 1)
+    days = [hourly([30 + 10 * (day % 2)] * 12, str(first + timedelta(days=day))) for day in range(examples + 11)]
+
+    forecasts = ozone_forecast.forecast_next_day(dataset(sum(days, [])).gases(), date(2023, 1, 1)).toPandas()
+
+    assert (forecasts.forecast_ppb - forecasts.previous_ppb).abs().min() > 5
+    assert examples == 1 or (forecasts.forecast_ppb - forecasts.actual_ppb).abs().max() < 3
+
+
 def test_every_monitor_hour_of_the_latest_years_gets_its_label_and_a_score(spark, data_dir):
     expected = run_sql(
         data_dir,
@@ -134,6 +145,65 @@ def test_a_jump_of_one_instrument_is_found_and_a_jump_of_the_whole_region_is_not
     assert shift.ratio == pytest.approx(1.5, rel=0.05)
 
 
+def made_up_region(seed, factors, days=120, **columns):
+    """Ozone at sites 2 km apart that share their weather. `factors` give a site's day of a jump and its size."""
+    chance, start, rows = np.random.default_rng(seed), datetime(2020, 3, 1), []
+    for day in range(days):
+        region = 40 * math.exp(chance.normal(0, 0.1))
+        for site, (jump_day, factor) in factors.items():
+            level = region * math.exp(chance.normal(0, 0.05)) * (factor if day >= jump_day else 1)
+            place = {"site_num": site, "latitude": 40 + site % 100 / 50, **columns}
+            rows += hourly([level] * 12, str(start + timedelta(days=day)), **place)
+    return rows
+
+
+def test_a_regional_rise_beside_sites_of_another_gas_is_no_jump_and_a_lone_site_is_marked(spark, dataset):
+    rising = made_up_region(1, dict.fromkeys(range(1, 7), (75, 2.0)))
+    elsewhere = made_up_region(2, dict.fromkeys(range(1, 13), (0, 1)), longitude=-90.0, county_code=2)
+    alone = made_up_region(3, {1: (45, 0.4)}, longitude=-80.0, county_code=3)
+    beside = dict.fromkeys((100 * copy + site for copy in range(1, 7) for site in range(1, 7)), (0, 1))
+    sulfur = made_up_region(4, beside, days=3, parameter_code=schemas.SULFUR_DIOXIDE)
+
+    shifts = queries.monitor_level_shifts(spark, dataset(rising + elsewhere + alone + sulfur).folder)
+
+    assert rows_of(shifts, "county_code", "neighbour_days_before", "confirmed") == [(3, 0, False)]
+
+
+def test_jumps_drawn_at_random_are_found_without_false_alarms(spark, dataset):
+    chance = np.random.default_rng(77)
+    planted = {site: (int(chance.integers(25, 95)), chance.choice([0.5, 0.65, 1.5, 2])) for site in range(2, 31, 4)}
+    rows = made_up_region(78, dict.fromkeys(range(1, 31), (0, 1)) | planted)
+
+    shifts = queries.monitor_level_shifts(spark, dataset(rows).folder).collect()
+
+    days = sorted((shift.site_num, (shift.shift_date - date(2020, 3, 1)).days) for shift in shifts)
+    assert days == [(site, pytest.approx(day, abs=2)) for site, (day, _) in planted.items()]
+    assert all(shift.confirmed and shift.neighbour_days_after >= 20 for shift in shifts)
+
+
+def test_a_stray_row_is_no_mast_and_a_closed_mast_hands_over_to_the_next(spark, dataset):
+    chance, gases = np.random.default_rng(11), []
+    weather = [reading(site_num=9, latitude=40.001, parameter_code=schemas.HUMIDITY, units_of_measure="percent")]
+    units = {schemas.TEMPERATURE: "degC", schemas.WIND_SPEED: "m/s", schemas.HUMIDITY: "percent"}
+    for year, mast, hours in ((2019, 5, 240), (2020, 6, 240), (2021, 6, 5), (2022, 6, 0)):
+        conditions, start = chance.normal((year - 2000, 4, 50), (4, 1, 9), (240, 3)).T, f"{year}-06-01"
+        gases += hourly(10 + 2 * conditions[0], start)
+        for values, (code, unit) in zip(conditions, units.items()):
+            place = {"site_num": mast, "latitude": 40 + mast / 50}
+            weather += hourly(values[:hours], start, parameter_code=code, units_of_measure=unit, **place)
+
+    levels = weather_normalised_trend(spark, dataset(gases, weather).folder)
+
+    assert rows_of(levels, "extracted_year", "weather_site_num", "weather_hours", "missing_because") == [
+        (2019, 5, 240, None),
+        (2020, 6, 240, None),
+        (2021, 6, 5, "too_few_hours_in_year"),
+        (2022, None, 0, "no_mast_in_reach"),
+    ]
+    (first,), (second,), *_ = rows_of(levels, "normalised_mean")
+    assert first == pytest.approx(second)
+
+
 def test_a_hot_year_that_hides_falling_emissions_is_seen_through(spark, dataset):
     chance, gases, weather = np.random.default_rng(10), list(UNUSABLE_ROWS), []
     for year, emitted, warmth in ((2020, 30, 15), (2021, 26, 25)):
@@ -148,7 +218,7 @@ def test_a_hot_year_that_hides_falling_emissions_is_seen_through(spark, dataset)
 
     levels = weather_normalised_trend(spark, dataset(gases, weather).folder).toPandas()
 
-    by_year = levels.set_index(["extracted_year", "site_num"]).sort_index()
+    by_year = levels.drop(columns="missing_because").set_index(["extracted_year", "site_num"]).sort_index()
     own_mast, borrowed_mast, no_mast = (by_year.loc[2021] - by_year.loc[2020]).itertuples()
     assert min(own_mast.observed_mean, borrowed_mast.observed_mean, no_mast.observed_mean) > 6
     assert (own_mast.normalised_mean, borrowed_mast.normalised_mean) == pytest.approx((-4, -4), abs=0.6)
