@@ -1,6 +1,7 @@
 """Storing the typed feeds, by year or by year and state."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from plumehouse.errors import InputError, IntegrityError
 from plumehouse.functions.clock import gmt_second, time_of_second
 from plumehouse.functions.values import all_present
+from plumehouse.operators.joins import union_all
 from plumehouse.plans.readings import of_years
 from plumehouse.schemas import FEEDS, READING_COLUMNS
 from plumehouse.session import run_together
@@ -30,14 +32,20 @@ def feed_table(dataset: Dataset, feed: str, partition_by: Sequence[str] = BY_YEA
 def ingest_raw_files(spark: SparkSession, raw_dir: str, out_dir: str) -> Dataset:
     """Replace both typed feeds in `out_dir` with the rows of all years' raw files, partitioned by GMT year.
 
-    Raw files are already cut by year, so each task writes few files and nothing is shuffled.
+    Each row keeps the `file_path` that it came from. Raw files are already cut by year, so each task writes few
+    files and nothing is shuffled.
     """
     typed = Dataset(spark, out_dir)
-    writes = (partial(feed_table(typed, feed).overwrite, read_raw_feed(spark, raw_dir, feed)) for feed in FEEDS)
+    writes = (partial(_ingested(typed, feed).overwrite, read_raw_feed(spark, raw_dir, feed)) for feed in FEEDS)
     run_together(spark, writes)
     return typed
 
 
+def readings_with_origin(typed: Dataset) -> DataFrame:
+    """Both ingested feeds, each row with the `file_path` of its raw file."""
+    return union_all(_ingested(typed, feed).read() for feed in FEEDS)
+
+
 def store_by_year(source: Dataset, out_dir: str, years: Sequence[int] | None = None) -> Dataset:
     """File typed feeds that came as plain Parquet into the layout by year that yearly loads prune on.
 
@@ -89,6 +97,11 @@ def describe_partitions(readings: DataFrame) -> DataFrame:
     )
 
 
+def _ingested(typed: Dataset, feed: str) -> Table:
+    table = feed_table(typed, feed)
+    return replace(table, columns={**table.columns, "file_path": "string"})
+
+
 def _copy_target(source: Dataset, out_dir: str) -> Dataset:
     if FileSystem(source.spark, out_dir).url() == FileSystem(source.spark, source.folder).url():
         raise InputError(f"a copy in {out_dir} would replace the feeds that it is made from")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plumehouse.errors import IntegrityError
 from plumehouse.functions.clock import CLOCK_PATTERN, DATE_PATTERN
 from plumehouse.functions.text import matches
-from plumehouse.schemas import READING_COLUMNS, ddl
+from plumehouse.schemas import READING_COLUMNS
 from plumehouse.session import run_together
 from plumehouse.sources.line_archive import feed_file_lines, is_data_line
-from plumehouse.sources.raw_csv import CSV_DIALECT
+from plumehouse.sources.raw_csv import parse_cells
 from plumehouse.sources.tables import Table
 
 # The cells that a line must fill.
@@ -73,8 +73,8 @@ def require_declared_headers(lines: DataFrame) -> None:
 
 def check_lines(data_lines: DataFrame) -> DataFrame:
     """Parse lines strictly. Each gets its typed cells and, if it is bad, the `reason` and the first `bad_column`."""
-    as_text = ddl(dict.fromkeys([*READING_COLUMNS, "miscounted"], "string"))
-    split = F.from_csv("line_text", as_text, {**CSV_DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    as_text = dict.fromkeys([*READING_COLUMNS, "miscounted"], "string")
+    split = parse_cells(F.col("line_text"), as_text, columnNameOfCorruptRecord="miscounted")
     values = {name: _parse(F.col("cells")[name], sql_type) for name, sql_type in READING_COLUMNS.items()}
     wrong_count = F.when(F.col("cells.miscounted").isNotNull(), _fault("cell_count", None))
     can_fail = [name for name, kind in READING_COLUMNS.items() if name in REQUIRED_COLUMNS or kind != "string"]

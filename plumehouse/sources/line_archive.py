@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.text import matches
-from plumehouse.operators.joins import broadcast_if_small
+from plumehouse.operators.joins import broadcast_if_small, join_splittable
 from plumehouse.schemas import FEEDS
 from plumehouse.sources.filesystem import FileSystem
-from plumehouse.sources.raw_csv import feed_folders
+from plumehouse.sources.raw_csv import feed_folders, raw_file_path
 from plumehouse.sources.scratch import materialize, temporary_folder
 
 # A file that is more than one task's fair share of the archive is restored in parts, of this many lines.
@@ -41,11 +41,11 @@ def archived_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     text = spark.read.text([folder for feed in FEEDS for folder in feed_folders(spark, raw_dir, feed)])
     lines = materialize(
-        text.selectExpr(
-            "url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B')) AS file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
+        text.select(
+            raw_file_path(),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
         )
     )
     lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
@@ -103,6 +103,15 @@ def stage_files(lines: DataFrame, staging_dir: str, lines_per_file: int | None =
     return {"/".join(_STAGED_FILE.search(path).groups()): path for path in staged}
 
 
+def with_archived_paths(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace the `file_path` of a restored file, or of one of its parts, with the one that it has in the archive."""
+    files = feed_file_lines(lines).select("file_path", "feed", F.lit(0).alias("part")).distinct()
+    restored = F.concat_ws("/", _readable(_segment(F.col("file_path"), 1)), "feed", _file_name())
+    of_first_part = rows.withColumn("restored", F.regexp_replace("file_path", r"\.part[0-9]+\.csv$", ""))
+    names = files.select("file_path", restored.alias("restored"))
+    return join_splittable(of_first_part.drop("file_path"), names, ["restored"]).select(*rows.columns)
+
+
 def _file_name() -> Column:
     """The archived name for a file's first part, and the name with the part's number for later ones."""
     archived = _segment(F.col("file_path"), 3)

@@ -1,10 +1,10 @@
 """The raw feeds: headed CSV files in folders ROOT/YEAR/FEED."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.errors import InputError
-from plumehouse.schemas import RAW_COLUMNS, column_name, ddl
+from plumehouse.schemas import RAW_COLUMNS, Columns, column_name, ddl
 from plumehouse.sources.dataset import file_stream_options
 from plumehouse.sources.filesystem import FileSystem
 
@@ -17,6 +17,12 @@ CSV_DIALECT = {
     "enableDateTimeParsingFallback": "false",
 }
 
+# Skips each file's header and blank lines and gives all others whole, as no line can hold this separator.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "", "escape": ""}
+
+_CELL_AND_COMMA = r'(?:"[^"]*+"?+)*+[^,]*+,'
+_USUAL_LINE_BYTES = 2048
+
 
 def feed_folders(spark: SparkSession, raw_dir: str, feed: str) -> list[str]:
     """One feed's folders in all years. A raw folder that is not there must not pass for one without readings."""
@@ -29,14 +35,32 @@ def feed_folders(spark: SparkSession, raw_dir: str, feed: str) -> list[str]:
 def read_raw_feed(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
     """The typed rows of one feed's files. Cells bind by position, and one that cannot be read is null."""
     folders = feed_folders(spark, raw_dir, feed)
-    return _as_typed_feed(spark.read.schema(ddl(RAW_COLUMNS)).options(header=True, **CSV_DIALECT).csv(folders))
+    return _as_typed_feed(spark.read.schema("line string").options(**_WHOLE_LINES).csv(folders))
 
 
 def stream_raw_feed(spark: SparkSession, raw_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_raw_feed`, as a stream of the files that land, however old their year or modification time."""
-    reader = spark.readStream.schema(ddl(RAW_COLUMNS)).options(header=True, **CSV_DIALECT)
+    reader = spark.readStream.schema("line string").options(**_WHOLE_LINES)
     return _as_typed_feed(reader.options(**file_stream_options(files_per_batch)).csv(f"{raw_dir}/*/{feed}"))
 
 
-def _as_typed_feed(cells: DataFrame) -> DataFrame:
+def parse_cells(line: Column, columns: Columns, **options: str) -> Column:
+    """A struct of the cells of a line with any number of them.
+
+    Spark's parser aborts the job at some thousands of cells. So a long line is first cut after the comma that
+    follows its last declared cell, and still shows that it has too many.
+    """
+    cut = F.regexp_replace(line, rf"(?s)\A((?:{_CELL_AND_COMMA}){{{len(RAW_COLUMNS)}}}).+", "$1")
+    bounded = F.when(F.octet_length(line) > _USUAL_LINE_BYTES, cut).otherwise(line)
+    return F.from_csv(bounded, ddl(columns), {**CSV_DIALECT, **options})
+
+
+def raw_file_path() -> Column:
+    """The file that a row is read from, as YEAR/FEED/NAME."""
+    return F.expr("url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B')) AS file_path")
+
+
+def _as_typed_feed(lines: DataFrame) -> DataFrame:
+    cells = lines.select(parse_cells(F.col("line"), RAW_COLUMNS).alias("cells"), raw_file_path())
+    cells = cells.select("cells.*", "file_path")
     return cells.toDF(*map(column_name, cells.columns)).withColumn("extracted_year", F.year("date_gmt"))

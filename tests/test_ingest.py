@@ -94,6 +94,21 @@ def test_good_lines_are_stored_typed_and_bad_ones_with_their_first_fault(tmp_pat
     ]
 
 
+def test_a_line_of_a_hundred_thousand_cells_is_one_row_and_one_fault(spark, tmp_path):
+    name = 'a "long", name' * 5000
+    lines = [csv_line(method_name=name) + ',"x"' * 100_000, "," * 100_000, csv_line(method_name=name)]
+    raw = write_raw_files(tmp_path / "raw", {"2020/gases/a.csv": [HEADER + "," * 100_000, *lines]})
+
+    typed = typed_feeds.ingest_raw_files(spark, raw, f"{tmp_path}/typed")
+    await_all(start_ingest(spark, raw, f"{tmp_path}/streamed"))
+    checked = validation.sort_out_lines(archived_lines(spark, raw), f"{tmp_path}/checked")
+
+    for feeds in (typed, Dataset(spark, f"{tmp_path}/streamed")):
+        rows = rows_of(feeds.gases(), "method_name", "date_of_last_change")
+        assert rows == [(name, "2024-01-01"), (name, "2024-01-01"), (None, None)]
+    assert rows_of(checked.quarantine.read(), "line_no", "reason") == [(2, "cell_count"), (3, "cell_count")]
+
+
 def test_the_layout_by_year_and_state_keeps_every_row_in_few_ordered_files(spark, tmp_path, odd_dir):
     source = Dataset(spark, odd_dir)
 
