@@ -8,18 +8,21 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.errors import InputError, IntegrityError
 from plumehouse.plans.ingest.export import export_in_time_order
 from plumehouse.plans.ingest.typed_feeds import ingest_raw_files, store_by_year_and_state
 from plumehouse.plans.ingest.validation import require_declared_headers, sort_out_lines
-from plumehouse.plans.revisions.current import CurrentReadings
-from plumehouse.plans.warehouse import audits, history, strict_load, yearly_load
+from plumehouse.plans.readings import of_years
+from plumehouse.plans.revisions.current import CurrentReadings, year_with_late_rows
+from plumehouse.plans.warehouse import audits, continuous, history, publishing, serving, strict_load, yearly_load
 from plumehouse.plans.warehouse.end_to_end import build_all_layers
-from plumehouse.plans.warehouse.marts import catch_up, refresh_marts
+from plumehouse.plans.warehouse.lineage import store_links
+from plumehouse.plans.warehouse.mart_changes import refresh_year as refresh_mart_year
+from plumehouse.plans.warehouse.marts import catch_up, refresh_marts, refresh_metrics_by_state, refresh_summary
 from plumehouse.plans.warehouse.model import Marts, Warehouse, set_up
-from plumehouse.plans.warehouse.rebuild import rebuild
+from plumehouse.plans.warehouse.rebuild import rebuild, rebuilt_warehouse
 from plumehouse.queries import QUERIES
 from plumehouse.session import build_session
 from plumehouse.sources.dataset import Dataset
@@ -37,6 +40,11 @@ OPTIONS = {
     "marts": {"metavar": "DIR", "help": "folder of the marts"},
     "schema": {"metavar": "NAME", "help": "also list the star schema under this name in the catalog"},
     "marts_schema": {"metavar": "NAME", "help": "also list the marts under this name in the catalog"},
+    "rebuilt": {"metavar": "DIR", "help": "folder of the star schema that `rebuild-all` has written"},
+    "rebuilt_schema": {"metavar": "NAME", "help": "list the rebuilt star schema under this name in the catalog"},
+    "state": {"metavar": "NAME", "help": "the state's name, spelt exactly as in the feeds"},
+    "dashboard": {"choices": serving.DASHBOARDS, "help": "the dashboard"},
+    "lineage": {"action": "store_true", "help": "also store which raw files reach which partitions of the wide mart"},
     "year": {"type": int, "help": "the GMT year"},
     "years": {"type": int, "nargs": "+", "metavar": "YEAR", "help": "only these GMT years (default: all)"},
     "years_per_step": {"type": int, "metavar": "N", "help": "years to finish at a time; 0 for all at once"},
@@ -83,8 +91,9 @@ def load_year(spark: SparkSession, data: str, warehouse: str, year: int, schema:
 
 
 def restate_year(spark: SparkSession, data: str, warehouse: str, year: int, schema: str | None = None) -> None:
-    """Load a year again, replacing its facts."""
-    yearly_load.restate_year(Warehouse(spark, warehouse, schema), Dataset(spark, data).readings(), year)
+    """Load a year again with the readings that have come late for it, replacing its facts."""
+    readings = year_with_late_rows(Dataset(spark, data), year)
+    yearly_load.restate_year(Warehouse(spark, warehouse, schema), readings, year)
 
 
 def backfill(
@@ -108,14 +117,14 @@ def load_strict(
     strict_load.load_years(target, readings, years)
 
 
-def rebuild_all(spark: SparkSession, data: str, warehouse: str) -> None:
+def rebuild_all(spark: SparkSession, data: str, warehouse: str, schema: str | None = None) -> None:
     """Replace the whole star schema with one that has generated integer keys."""
-    rebuild(Dataset(spark, data).readings(), warehouse)
+    rebuild(Dataset(spark, data).readings(), warehouse, schema)
 
 
-def update_history(spark: SparkSession, data: str, warehouse: str) -> None:
-    """Bring the versioned location dimension up to date, from its latest year on."""
-    history.update_history(history.history_table(spark, warehouse), Dataset(spark, data).readings())
+def update_history(spark: SparkSession, data: str, warehouse: str, years: Sequence[int] | None = None) -> None:
+    """Merge years, however late they come, into the versioned location dimension."""
+    history.update_history(history.history_table(spark, warehouse), of_years(Dataset(spark, data).readings(), years))
 
 
 def refresh(
@@ -135,6 +144,39 @@ def refresh(
         print("refreshed years:", *catch_up(source, target))
 
 
+def refresh_year(spark: SparkSession, warehouse: str, marts: str, year: int, out: str | None = None) -> None:
+    """Replace one year of the wide mart, and report what changed in each partition."""
+    _deliver(refresh_mart_year(Warehouse(spark, warehouse), Marts(spark, marts), year), out)
+
+
+def summarise(spark: SparkSession, warehouse: str, marts: str) -> None:
+    """Store the gold summary behind the dashboards. From then on `refresh` keeps it up to date."""
+    refresh_summary(Warehouse(spark, warehouse), Marts(spark, marts))
+
+
+def serve(spark: SparkSession, marts: str, dashboard: str, out: str | None = None) -> None:
+    """Serve a dashboard from the gold summary."""
+    _deliver(serving.serve_dashboard(Marts(spark, marts), dashboard), out)
+
+
+def keep_by_state(spark: SparkSession, warehouse: str, marts: str) -> None:
+    """Store a copy of the wide mart by state. From then on `refresh` keeps it up to date."""
+    refresh_metrics_by_state(Warehouse(spark, warehouse), Marts(spark, marts))
+
+
+def extract_state(spark: SparkSession, marts: str, state: str, out: str | None = None) -> None:
+    """Hand one state its whole record from the copy of the wide mart by state."""
+    _deliver(serving.state_extract(Marts(spark, marts), state), out)
+
+
+def publish(
+    spark: SparkSession, warehouse: str, schema: str, rebuilt: str, rebuilt_schema: str, marts: str, marts_schema: str
+) -> None:
+    """List the yearly star schema, the rebuilt one and both marts in the catalog."""
+    stars = Warehouse(spark, warehouse, schema), rebuilt_warehouse(spark, rebuilt, rebuilt_schema)
+    publishing.publish([*stars, Marts(spark, marts, marts_schema)])
+
+
 def check_keys(spark: SparkSession, warehouse: str) -> None:
     """Fail unless every primary and foreign key of the star schema holds."""
     stored = Warehouse(spark, warehouse)
@@ -142,9 +184,11 @@ def check_keys(spark: SparkSession, warehouse: str) -> None:
     audits.require_valid_keys(stored, stored.fact.read())
 
 
-def build_all(spark: SparkSession, raw: str, out: str, years_per_step: int = 1) -> None:
+def build_all(spark: SparkSession, raw: str, out: str, years_per_step: int = 1, lineage: bool = False) -> None:
     """Run every layer, from raw files to marts."""
-    build_all_layers(spark, raw, out, years_per_step)
+    layers = build_all_layers(spark, raw, out, years_per_step)
+    if lineage:
+        store_links(layers)
 
 
 def merge_revisions(spark: SparkSession, data: str, out: str) -> None:
@@ -165,13 +209,16 @@ def follow(spark: SparkSession, job: str, data: str, out: str, interval: str | N
     STREAM_JOBS[job](Dataset(spark, data), out).start(interval).awaitTermination()
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Merge the small files that the streaming job star-load has left. Stop that job first."""
+    stored = continuous.continuous_warehouse(spark, warehouse)
+    stored.require_stored()
+    continuous.compact(stored)
+
+
 def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:
     """Run a named query, and write its result as Parquet to a new folder or show its first rows."""
-    result = QUERIES[name](spark, data)
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[name](spark, data), out)
 
 
 COMMANDS = (
@@ -187,11 +234,18 @@ COMMANDS = (
     rebuild_all,
     update_history,
     refresh,
+    refresh_year,
+    summarise,
+    serve,
+    keep_by_state,
+    extract_state,
+    publish,
     check_keys,
     build_all,
     merge_revisions,
     follow_raw,
     follow,
+    compact,
     query,
 )
 
@@ -214,6 +268,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("plumehouse", description="A warehouse of hourly air-quality readings on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")

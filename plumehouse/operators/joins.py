@@ -16,8 +16,8 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the memory that rows take. Nested values count as twice their JSON text.
+def total_bytes(rows: DataFrame, copies: Column | int = 1) -> Column:
+    """Aggregate: the memory that so many `copies` of each row take. Nested values count as twice their JSON text.
 
     File sizes are no guide to this: repetitive labels take a hundred times more room in memory than in Parquet.
     """
@@ -27,7 +27,7 @@ def total_bytes(rows: DataFrame) -> Column:
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif kind.endswith(">"):
             terms.append(f"coalesce(2L * octet_length(to_json({name})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+    return F.coalesce(F.sum(F.expr(" + ".join(terms)) * copies), F.lit(0))
 
 
 def hint_by_size(lookup: DataFrame, size: int) -> DataFrame:

@@ -1,86 +1,123 @@
-"""The stored monthly summary of current readings, and bringing it up to date after revisions."""
+"""The stored monthly summary of current readings, and bringing it up to date after revisions.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Beneath the summary lie its sums per site, parameter and day. A refresh computes again only the days that a revision
+falls in, from their readings, and adds up the stored days for the rest of the month. It never subtracts a replaced
+value from a sum, which would let one outlier spoil a mean for good.
+"""
+
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.values import all_present, finite
-from plumehouse.operators.joins import broadcast_if_small, join_null_safe
+from plumehouse.functions.values import finite
+from plumehouse.operators.joins import hint_by_size, total_bytes, union_all
+from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans.revisions.current import PRECEDENCE, versions_of, winners
-from plumehouse.schemas import READING_KEY
-from plumehouse.sources.scratch import materialize
+from plumehouse.schemas import READING_KEY, SITE, typed_as_in_feeds
+from plumehouse.session import run_together
+from plumehouse.sources.keyed import KeyedTable, is_among
+from plumehouse.sources.scratch import materialize, materialize_observing, staged
 from plumehouse.sources.tables import Table
 
-# A revision can change a reading's unit, and so move it to another group, but never out of its slice.
-SLICE = ("extracted_year", "month_start", "state_code", "parameter_code")
-GROUP = (*SLICE, "units_of_measure")
+# A revision can change a reading's unit, and so move it to another group, but never out of its site's day.
+GROUP = ("month_start", "state_code", "parameter_code", "units_of_measure")
+SITE_DAY = (*SITE, "parameter_code", "date_gmt")
+
+_CELL = ("extracted_year", "month_start", *SITE_DAY, "units_of_measure")
+_SUMS = {"keys": "bigint", "readings": "bigint", "total": "double"}
+_TYPES = {"extracted_year": "int", "month_start": "date", **typed_as_in_feeds(*SITE_DAY, "units_of_measure")}
+
+
+@dataclass(frozen=True)
+class MonthlySummary:
+    """The count and mean of finite current measurements per month, state, parameter and unit, stored in `folder`."""
 
+    spark: SparkSession
+    folder: str
 
-def summary_table(spark: SparkSession, folder: str) -> Table:
-    """The count and mean of finite current measurements per month, state, parameter and unit."""
-    columns = dict(zip(GROUP, ("int", "date", "int", "int", "string")), readings="bigint", mean_value="double")
-    return Table(spark, f"{folder}/monthly_summary", columns, ["extracted_year"])
+    @property
+    def months(self) -> KeyedTable:
+        return self._sums("monthly_summary", ("extracted_year", *GROUP))
 
+    @property
+    def days(self) -> KeyedTable:
+        return self._sums("site_day_sums", _CELL)
 
-def build_summary(summary: Table, rows: DataFrame) -> None:
-    """Replace the whole summary with that of these feed rows or revisions."""
-    groups = winners(versions_of(rows)).groupBy(*GROUP).agg(*_figures())
-    summary.overwrite(summary.clustered(groups))
+    def read(self) -> DataFrame:
+        return self.months.read().where("keys > 0").select(*GROUP, "readings", _mean("").alias("mean_value"))
 
+    def build(self, rows: DataFrame) -> None:
+        """Replace the whole summary with that of these feed rows or revisions."""
+        cells = winners(_dated_versions(rows)).groupBy(*_CELL).agg(*_sums_where(F.lit(True)))
+        with staged(cells.withColumn("refreshed_at", F.lit(0))) as days:
+            months = days.groupBy(*self.months.key, "refreshed_at").agg(*(F.sum(name).alias(name) for name in _SUMS))
+            run_together(self.spark, [partial(self.days.overwrite, days), partial(self.months.overwrite, months)])
 
-def refresh_summary(summary: Table, readings: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Update the groups that a winning revision enters or leaves, and return their figures before and after.
+    def refresh(self, summarised: DataFrame, revisions: DataFrame) -> DataFrame:
+        """Update the groups that a winning revision enters or leaves, and return their figures before and after.
 
-    `revisions` are all that the feeds have had. Only the slices they fall in are computed again, and that from
-    their readings: subtracting a replaced value from a stored sum would let one outlier spoil the mean for good.
-    """
-    revised = versions_of(revisions)
-    in_revised_years = summary.partitions_of(revised)
-    slices = broadcast_if_small(revised.select(*SLICE).distinct())
-    earlier = versions_of(readings.where(in_revised_years)).join(slices, list(SLICE), "left_semi")
-    affected = materialize(_affected_groups(earlier, revised))
+        `summarised` are the feed rows and the earlier revisions that the summary holds. Doing this again is harmless.
+        """
+        revised = _dated_versions(revisions).withColumn("is_new", F.lit(True))
+        reach = [F.collect_set("date_gmt"), F.collect_set("month_start"), F.collect_set("extracted_year")]
+        revised, (size, dates, months, years) = materialize_observing(revised, total_bytes(revised), *reach)
+        in_years = is_among("extracted_year", "int", years)
+        earlier = _dated_versions(summarised.where(in_years & is_among("date_gmt", "date", dates)))
+        earlier = earlier.join(hint_by_size(revised.select(*SITE_DAY), size), list(SITE_DAY), "left_semi")
+        now = F.lit(time.time_ns())
+        cells = materialize(_revised_cells(union_all([earlier, revised])).withColumn("refreshed_at", now))
 
-    stored = summary.read().where(in_revised_years)
-    before = stored.withColumnsRenamed({"readings": "readings_before", "mean_value": "mean_before"})
-    changes = materialize(
-        join_null_safe(affected, before, GROUP, "left").select(
-            *GROUP[1:],
-            F.zeroifnull("readings_before").alias("readings_before"),
+        stored = self.days.versions().where(in_years & is_among("month_start", "date", months))
+        stored = stored.join(hint_by_size(revised.select(*GROUP[:-1]), size), list(GROUP[:-1]), "left_semi")
+        groups = materialize(self._regrouped(union_all([stored, cells])).withColumn("refreshed_at", now))
+        run_together(self.spark, [partial(self.days.upsert, cells), partial(self.months.upsert, groups)])
+        return groups.select(
+            *GROUP,
+            "readings_before",
             F.col("readings").alias("readings_after"),
-            "mean_before",
-            F.col("mean_value").alias("mean_after"),
+            _mean("_before").alias("mean_before"),
+            _mean("").alias("mean_after"),
         )
+
+    def _regrouped(self, cells: DataFrame) -> DataFrame:
+        """The sums before and after of the groups with a revised cell. Any other cell is the same in both."""
+        before = (F.sum(F.coalesce(f"{name}_before", name)).alias(f"{name}_before") for name in _SUMS)
+        after = (F.sum(name).alias(name) for name in _SUMS)
+        groups = self.days.combine(cells).groupBy(*self.months.key)
+        return groups.agg(*before, *after, F.count("keys_before").alias("revised")).where("revised > 0")
+
+    def _sums(self, name: str, key: Sequence[str]) -> KeyedTable:
+        columns = {**{column: _TYPES[column] for column in key}, **_SUMS, "refreshed_at": "bigint"}
+        table = Table(self.spark, f"{self.folder}/{name}", columns, ["extracted_year"], sort_by=["month_start"])
+        return KeyedTable(table, key, lambda rows: first_per_group(rows, key, [F.desc("refreshed_at")]))
+
+
+def _dated_versions(rows: DataFrame) -> DataFrame:
+    return versions_of(rows).withColumn("date_gmt", F.to_date("combined_datetime"))
+
+
+def _revised_cells(versions: DataFrame) -> DataFrame:
+    """The sums before and after of each site's day and unit that holds, or held, a reading that a new version wins."""
+    reading = Window.partitionBy("extracted_year", *READING_KEY)
+    best_first = reading.orderBy(*map(F.desc, PRECEDENCE), F.asc_nulls_first("is_new"))
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    finalists = first_per_group(versions, ["extracted_year", *READING_KEY, "is_new"], [*map(F.desc, PRECEDENCE)])
+    judged = finalists.withColumns(
+        {"wins": F.row_number().over(best_first) == 1, "is_revised": F.first("is_new").over(so_far)}
     )
-    untouched = join_null_safe(stored, affected, GROUP, "left_anti")
-    updated = affected.where("is_inhabited").select(*summary.columns)
-    summary.replace_partitions(summary.clustered(untouched.unionByName(updated)))
-    return changes
-
-
-def _affected_groups(earlier: DataFrame, revised: DataFrame) -> DataFrame:
-    """The new figures of each group that holds, or held, a reading that a revision wins."""
-    key = ["extracted_year", *READING_KEY]
-    holders, challengers = (
-        winners(versions).select(*key, F.struct(*PRECEDENCE).alias(name))
-        for versions, name in ((earlier, "in_feeds"), (revised, "in_revisions"))
-    )
-    contests = holders.join(challengers, key, "full").withColumns(
-        {"month_start": F.trunc(F.to_date("combined_datetime"), "month"), "now": F.greatest("in_feeds", "in_revisions")}
-    )
-    is_revised = all_present("now.revision_id")
-    # A replaced version adds nothing to its former group, but marks that group as affected.
-    places = F.posexplode(F.array("now", F.when(is_revised, F.col("in_feeds")))).alias("is_former", "version")
-    members = (
-        contests.select(*SLICE, is_revised.alias("is_revised"), places)
-        .where(all_present("version"))
-        .withColumn("units_of_measure", F.col("version.units_of_measure"))
-        .withColumn("sample_measurement", F.when(F.col("is_former") == 0, F.col("version.sample_measurement")))
-    )
-    groups = members.groupBy(*GROUP).agg(
-        *_figures(), F.bool_or("is_revised").alias("is_revised"), (F.min("is_former") == 0).alias("is_inhabited")
-    )
-    return groups.where("is_revised")
+    sums = [*_sums_where(F.isnull("is_new"), "_before"), *_sums_where(F.col("wins"))]
+    return judged.groupBy(*_CELL).agg(*sums, F.max("is_revised").alias("is_revised")).where("is_revised")
+
+
+def _sums_where(counts: Column, suffix: str = "") -> list[Column]:
+    value = F.when(counts, finite("sample_measurement"))
+    sums = (F.count_if(counts), F.count(value), F.zeroifnull(F.sum(value)))
+    return [total.alias(name + suffix) for name, total in zip(_SUMS, sums)]
 
 
-def _figures() -> list[Column]:
-    value = finite("sample_measurement")
-    return [F.count(value).alias("readings"), F.avg(value).alias("mean_value")]
+def _mean(suffix: str) -> Column:
+    return F.try_divide(f"total{suffix}", f"readings{suffix}")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.operators.joins import union_all
-from plumehouse.plans.readings import of_years
-from plumehouse.plans.revisions import monthly_summary, triage
-from plumehouse.plans.revisions.current import VERSION_COLUMNS, CurrentReadings, late_rows
-from plumehouse.plans.warehouse.model import LOCATION, Warehouse
+from plumehouse.plans.revisions import triage
+from plumehouse.plans.revisions.current import VERSION_COLUMNS, CurrentReadings, year_with_late_rows
+from plumehouse.plans.revisions.monthly_summary import MonthlySummary
+from plumehouse.plans.warehouse.mart_changes import refresh_year
+from plumehouse.plans.warehouse.marts import refresh_metrics
+from plumehouse.plans.warehouse.model import LOCATION, Marts, Warehouse
 from plumehouse.plans.warehouse.yearly_load import backfill, restate_year
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.scratch import materialize, new_folder
@@ -31,9 +33,9 @@ def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the feeds by month, refresh the summary with the revisions, and return the groups that changed."""
     data = Dataset(spark, data_dir)
-    summary = monthly_summary.summary_table(spark, new_folder(spark, "summaries"))
-    monthly_summary.build_summary(summary, data.readings())
-    return monthly_summary.refresh_summary(summary, data.readings(), data.revisions())
+    summary = MonthlySummary(spark, new_folder(spark, "summaries"))
+    summary.build(data.readings())
+    return summary.refresh(data.readings(), data.revisions())
 
 
 def year_restatement(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
@@ -47,9 +49,17 @@ def year_restatement(spark: SparkSession, data_dir: str, year: int = 2021) -> Da
 
     backfill(warehouse, data.readings(), years_per_step=None)
     before = materialize(count_facts("facts_before"))
-    on_time = of_years(data.readings(), [year])
-    late = materialize(late_rows(of_years(data.revisions(), [year]), on_time))
-    restate_year(warehouse, on_time.unionByName(late), year)
+    restate_year(warehouse, year_with_late_rows(data, year), year)
 
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("facts_before", "facts_after"))
     return union_all([before, count_facts("facts_after")]).groupBy(*site_year).agg(*totals)
+
+
+def mart_year_refresh(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+    """Build the wide mart, restate one year with its late rows, refresh that year, and return what changed."""
+    data = Dataset(spark, data_dir)
+    warehouse, marts = Warehouse(spark, new_folder(spark, "warehouse")), Marts(spark, new_folder(spark, "marts"))
+    backfill(warehouse, data.readings(), years_per_step=None)
+    refresh_metrics(warehouse, marts)
+    restate_year(warehouse, year_with_late_rows(data, year), year)
+    return refresh_year(warehouse, marts, year)

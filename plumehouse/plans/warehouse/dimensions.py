@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.values import all_present
 from plumehouse.operators.joins import broadcast_if_small, join_null_safe
 from plumehouse.plans.warehouse.members import describe, members_of
-from plumehouse.plans.warehouse.model import FACT_COLUMNS, Dimension, Warehouse, member_key
+from plumehouse.plans.warehouse.model import Dimension, Warehouse, member_key
 from plumehouse.plans.warehouse.observations import dated_observations
 from plumehouse.session import run_together
 from plumehouse.sources.scratch import staged
@@ -57,7 +57,7 @@ def with_attributes(
         partial(broadcast_if_small, warehouse.dimension(dimension).read().select(dimension.key, *names))
         for dimension, names in attributes.items()
     )
-    facts = facts.select(*FACT_COLUMNS)
+    facts = facts.drop(*warehouse.fact_partitions)
     for dimension, members in zip(attributes, run_together(warehouse.spark, sizings)):
         facts = facts.join(members, dimension.key, how)
     return facts

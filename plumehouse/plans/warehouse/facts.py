@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.keys import hash_key
 from plumehouse.functions.values import all_present
-from plumehouse.operators.joins import hint_by_size, repeat_rows, total_bytes
+from plumehouse.operators.joins import broadcast_limit, hint_by_size, repeat_rows, total_bytes
+from plumehouse.plans.warehouse.members import Census
 from plumehouse.plans.warehouse.model import (
     DATETIME,
     FACT_KEY,
@@ -23,6 +25,8 @@ from plumehouse.plans.warehouse.model import (
     member_key,
 )
 from plumehouse.schemas import SITE
+from plumehouse.session import run_together
+from plumehouse.sources.scratch import materialize_observing
 
 # The values that a fact's key covers, in hashing order. The instrument is not among them.
 FACT_IDENTITY = (*SITE, "units_of_measure", "parameter_code", "uncertainty", "combined_datetime", "method_code")
@@ -41,13 +45,21 @@ class KeyLookup:
     members: DataFrame
     keys: DataFrame
     bytes_by_year: dict[int, int]
+    """Empty if all years together fit a broadcast."""
 
     @classmethod
-    def measure(cls, dimension: Dimension, members: DataFrame) -> KeyLookup:
+    def measure(cls, dimension: Dimension, census: Census) -> KeyLookup:
+        """Store the members. They are read again, to size each year, only if all years are too many to broadcast."""
+        members = census.members(dimension).withColumn(dimension.key, member_key(dimension))
         # A reading comes once per tied pair of its site, and each of these copies finds all the site's locations.
-        found = repeat_rows(members, F.col("tied_pairs")) if dimension is LOCATION else members
-        keys = found.select("load_year", *dimension.lookup_on, member_key(dimension).alias(dimension.key))
-        return cls(dimension, members, keys, dict(keys.groupBy("load_year").agg(total_bytes(keys)).collect()))
+        copies = F.coalesce("tied_pairs", F.lit(1)) if dimension is LOCATION else F.lit(1)
+        columns = ("load_year", *dimension.lookup_on, dimension.key)
+        size = total_bytes(members.select(*columns), copies)
+        members, (total,) = materialize_observing(members, size, path=f"{census.folder}/{dimension.name}")
+        is_small = total <= broadcast_limit(members)
+        bytes_by_year = {} if is_small else dict(members.groupBy("load_year").agg(size).collect())
+        found = repeat_rows(members, copies) if dimension is LOCATION else members
+        return cls(dimension, members, found.select(*columns), bytes_by_year)
 
     def of_years(self, years: Sequence[int]) -> DataFrame:
         """The keys of these years, marked for broadcast if they are few enough."""
@@ -55,12 +67,23 @@ class KeyLookup:
         return hint_by_size(self.keys.where(F.col("load_year").isin(*years)), size)
 
 
-def assemble_facts(observations: DataFrame, years: Sequence[int], lookups: Iterable[KeyLookup]) -> DataFrame:
+def key_lookups(census: Census) -> list[KeyLookup]:
+    """The lookups of all dimensions in which a reading can find several members."""
+    spark = census.descriptions.sparkSession
+    return run_together(spark, (partial(KeyLookup.measure, dimension, census) for dimension in LOOKED_UP))
+
+
+def assemble_facts(
+    observations: DataFrame,
+    years: Sequence[int],
+    lookups: Iterable[KeyLookup],
+    carried: Sequence[str] = ("sample_measurement",),
+) -> DataFrame:
     """One fact per observation of `years` and combination of the members that it finds among those of its year.
 
     A null finds no member and leaves that key null. While the lookups fit a broadcast, no fact is ever shuffled.
     """
-    facts = observations.select("load_year", *FACT_IDENTITY, "sample_measurement")
+    facts = observations.select("load_year", *FACT_IDENTITY, *carried)
     if len(years) > 1:
         # The writer needs its rows in order of year, and they are five times as wide once they have their keys.
         # The metric keeps the optimizer from dropping this sort for one of its own after the joins.

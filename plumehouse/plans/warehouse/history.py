@@ -1,5 +1,7 @@
 """The versioned location dimension, which records the moves and renamings that `dim_location` ignores."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from plumehouse.plans.warehouse.members import describe
 from plumehouse.plans.warehouse.model import LOCATION
 from plumehouse.plans.warehouse.observations import SITE_YEAR, dated_observations
 from plumehouse.schemas import COORDINATES, PLACE_NAMES, SITE, typed_as_in_feeds
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.scratch import staged
 from plumehouse.sources.tables import Table
 
@@ -29,21 +32,33 @@ def history_table(spark: SparkSession, folder: str) -> Table:
 
 
 def update_history(history: Table, readings: DataFrame) -> None:
-    """Merge each year of the readings into the history, in order. Years before its newest version are settled."""
-    (newest,) = history.read().agg(F.max("valid_from_year")).first()
-    if newest is not None:
-        readings = readings.where(F.col("extracted_year") >= newest)
+    """Merge the years of the readings into the history, however late they come. A site's year must come whole.
+
+    Each site's description of each year is kept beside the history. A late year can change the versions after it,
+    so all years from the earliest of the readings on are merged again, in order.
+    """
     counted = describe(dated_observations(readings).where(all_present(*SITE)), LOCATION)
     usual = first_per_group(counted, SITE_YEAR, [F.desc("row_count"), *map(F.asc_nulls_last, DESCRIPTION)])
-    with staged(usual.withColumnRenamed("load_year", "valid_from_year")) as descriptions:
+    known = _yearly_descriptions(history)
+    with staged(usual.withColumnRenamed("load_year", "valid_from_year")) as delivered:
+        (earliest,) = delivered.agg(F.min("valid_from_year")).first()
+        known.upsert(delivered.withColumn("described_at", F.lit(time.time_ns())))
+    with staged(known.read().where(F.col("valid_from_year") >= F.lit(earliest))) as descriptions:
         for (year,) in sorted(descriptions.select("valid_from_year").distinct().collect()):
             _merge_year(history, descriptions, year)
 
 
+def _yearly_descriptions(history: Table) -> KeyedTable:
+    key = ("valid_from_year", *SITE)
+    columns = {**typed_as_in_feeds(*SITE, *DESCRIPTION), "described_at": "bigint", "valid_from_year": "int"}
+    table = Table(history.spark, f"{history.path}_descriptions", columns, ["valid_from_year"])
+    return KeyedTable(table, key, lambda rows: first_per_group(rows, key, [F.desc("described_at")]))
+
+
 def _merge_year(history: Table, descriptions: DataFrame, year: int) -> None:
     """Open a version for each site whose description in `year` is new, and close the one before it.
 
-    What an earlier merge of the same year opened is decided afresh, so the latest year can be merged again.
+    What an earlier merge of the same year opened is decided afresh, so any year can be merged again.
     """
     is_merged_year = F.col("valid_from_year") == year
     candidates = union_all([history.read().where(~is_merged_year), descriptions.where(is_merged_year)])

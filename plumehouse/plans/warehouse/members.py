@@ -17,7 +17,7 @@ from plumehouse.plans.warehouse.model import CALENDAR, DATETIME, DIMENSIONS, LOC
 from plumehouse.plans.warehouse.observations import SITE_YEAR, settled_coordinates
 from plumehouse.schemas import PLACE_NAMES
 from plumehouse.session import run_together
-from plumehouse.sources.scratch import materialize, temporary_folder
+from plumehouse.sources.scratch import materialize, materialize_observing, temporary_folder
 
 DESCRIBED = tuple(dimension for dimension in DIMENSIONS if dimension is not DATETIME)
 
@@ -55,25 +55,21 @@ class Census:
     folder: str
     descriptions: DataFrame
     instants: DataFrame
+    years: list[int]
 
     def members(self, dimension: Dimension) -> DataFrame:
         return members_of(self.instants if dimension is DATETIME else self.descriptions, dimension)
 
-    def stored_members(self, dimension: Dimension) -> DataFrame:
-        """Like `members`, worked out once for a caller that reads them several times."""
-        return materialize(self.members(dimension), f"{self.folder}/{dimension.name}")
-
-    def years(self) -> list[int]:
-        return sorted(year for (year,) in self.instants.select("load_year").distinct().collect())
-
 
 @contextmanager
 def take_census(observations: DataFrame) -> Iterator[Census]:
     """Scan the observations for their members. What was found can be read until the block ends."""
     spark = observations.sparkSession
     with temporary_folder(spark, "census") as folder:
+        all_years = F.collect_set("load_year")
         scans = (
             partial(materialize, describe(observations, *DESCRIBED), f"{folder}/descriptions"),
-            partial(materialize, describe(observations, DATETIME), f"{folder}/instants"),
+            partial(materialize_observing, describe(observations, DATETIME), all_years, path=f"{folder}/instants"),
         )
-        yield Census(folder, *run_together(spark, scans))
+        descriptions, (instants, (years,)) = run_together(spark, scans)
+        yield Census(folder, descriptions, instants, sorted(years))

@@ -100,6 +100,16 @@ PRIMARY_KEYS = {**{dimension.name: dimension.key for dimension in DIMENSIONS}, F
 
 _LOG_COLUMNS = {"load_year": "int", "finished_at": "timestamp"}
 
+_BY_MONTH = {"extracted_year": "int", "extracted_month": "int", "parameter_name": "string"}
+_BY_STATE = {"extracted_year": "int", "state_name": "string", "parameter_name": "string"}
+_WIDE_COLUMNS = {
+    FACT_KEY: "string",
+    "sample_measurement": "float",
+    "extracted_date": "date",
+    **_BY_MONTH,
+    **typed_as_in_feeds(*PLACE_NAMES),
+}
+
 # The least and greatest of a hash key could never rule a file out, and fact keys are too varied for a dictionary.
 _HASH_KEY_OPTIONS = {
     **{f"parquet.column.statistics.enabled#{key}": "false" for key in PRIMARY_KEYS.values()},
@@ -189,10 +199,33 @@ class Marts:
 
     @property
     def metrics(self) -> Table:
-        layout = {"extracted_year": "int", "extracted_month": "int", "parameter_name": "string"}
-        measure = {FACT_KEY: "string", "sample_measurement": "float", "extracted_date": "date"}
-        columns = {**measure, **layout, **typed_as_in_feeds(*PLACE_NAMES)}
-        return Table(self.spark, f"{self.folder}/combined_metrics_with_date", columns, tuple(layout), _HASH_KEY_OPTIONS)
+        """The wide mart by month and parameter, with each file in order of state."""
+        path = f"{self.folder}/combined_metrics_with_date"
+        return Table(self.spark, path, _WIDE_COLUMNS, tuple(_BY_MONTH), _HASH_KEY_OPTIONS, sort_by=["state_name"])
+
+    @property
+    def metrics_by_state(self) -> Table:
+        """The same rows by year, state and parameter, for handing a state its own record."""
+        return Table(self.spark, f"{self.folder}/metrics_by_state", _WIDE_COLUMNS, tuple(_BY_STATE), _HASH_KEY_OPTIONS)
+
+    @property
+    def summary(self) -> Table:
+        """The wide mart's figures per month, state, parameter and unit."""
+        counts = {"extracted_month": "int", "units_of_measure": "string", "mart_rows": "bigint", "measured": "bigint"}
+        columns = {**counts, "total": "double", "min_value": "float", "max_value": "float", **_BY_STATE}
+        return Table(self.spark, f"{self.folder}/gold_summary", columns, tuple(_BY_STATE))
+
+    @property
+    def site_counts(self) -> Table:
+        """The facts of each location key in each year, so that a refresh of the map counts only the changed years."""
+        columns = {LOCATION.key: "string", "facts": "bigint", "load_year": "int"}
+        return Table(self.spark, f"{self.folder}/site_counts", columns, ["load_year"])
+
+    @property
+    def file_links(self) -> Table:
+        """How many lines of each raw file reach each partition of the wide mart, and as how many rows."""
+        columns = {"file_path": "string", **_BY_MONTH, "source_lines": "bigint", "mart_rows": "bigint"}
+        return Table(self.spark, f"{self.folder}/file_links", columns)
 
     @property
     def loads_shown(self) -> Table:

@@ -1,4 +1,4 @@
 -- The rows of the raw files, with the types of the typed feeds.
--- uses: bronze_to_silver
+-- uses: typed_lines
 SELECT * REPLACE (DATE '1970-01-01' + time_gmt::TIME AS time_gmt)
-FROM (SELECT * EXCLUDE (extracted_year) FROM bronze_to_silver)
+FROM (SELECT * EXCLUDE (extracted_year) FROM typed_lines)

@@ -1,6 +1,8 @@
 """The warehouse jobs, run on the tables of a data folder. Each builds a warehouse of its own."""
 
-import uuid
+import zlib
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from plumehouse.operators.joins import union_all
 from plumehouse.plans.ingest.typed_feeds import store_by_year
 from plumehouse.plans.readings import of_years
-from plumehouse.plans.warehouse import audits, history, marts, observations, rebuild, strict_load, yearly_load
+from plumehouse.plans.warehouse import audits, history, marts, observations, rebuild, serving, strict_load, yearly_load
 from plumehouse.plans.warehouse.dimensions import maintain_dimension
 from plumehouse.plans.warehouse.drills import rehearse_reset, rehearse_restart
 from plumehouse.plans.warehouse.end_to_end import build_all_layers
+from plumehouse.plans.warehouse.lineage import build_with_lineage
+from plumehouse.plans.warehouse.mart_changes import compare_with_strict
 from plumehouse.plans.warehouse.model import (
     DATETIME,
     FACT_COLUMNS,
@@ -25,10 +29,11 @@ from plumehouse.plans.warehouse.model import (
     Marts,
     Warehouse,
 )
+from plumehouse.plans.warehouse.publishing import column_inventory, publish
 from plumehouse.plans.warehouse.reconciliation import mart_outcomes, reconcile_load
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import Dataset
-from plumehouse.sources.line_archive import restored_files
+from plumehouse.sources.line_archive import restored_files, with_archived_paths
 from plumehouse.sources.scratch import new_folder
 
 
@@ -94,24 +99,19 @@ def star_load_resume(spark: SparkSession, data_dir: str, stop_in_year: int = 202
 
 def warehouse_reset_and_reload(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Set up, load a year, set up again and reload it; return the size of each table after each of the four stages."""
-    run = uuid.uuid4().hex
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), schema=f"warehouse_{run}")
-    gold = Marts(spark, new_folder(spark, "marts"), schema=f"marts_{run}")
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), _schema_for("drill_warehouse", data_dir))
+    gold = Marts(spark, new_folder(spark, "marts"), _schema_for("drill_marts", data_dir))
     return rehearse_reset(warehouse, gold, Dataset(spark, data_dir).readings(), year)
 
 
 def star_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all years with keys that really hold, and return the facts."""
-    warehouse = strict_load.strict_warehouse(spark, new_folder(spark, "warehouse"))
-    strict_load.load_years(warehouse, Dataset(spark, data_dir).readings())
-    return warehouse.fact.read()
+    return _strict_warehouse(spark, data_dir).fact.read()
 
 
 def star_rebuild_generated_keys(spark: SparkSession, data_dir: str, gas_year: int = 2020) -> DataFrame:
     """Rebuild the schema with integer keys from one year of gases and all weather, and return the resolved facts."""
-    data = Dataset(spark, data_dir)
-    readings = of_years(data.gases(), [gas_year]).unionByName(data.weather())
-    return rebuild.resolve_facts(rebuild.rebuild(readings, new_folder(spark, "warehouse")))
+    return rebuild.resolve_facts(_rebuilt_warehouse(spark, data_dir, gas_year))
 
 
 def mart_reading_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +130,65 @@ def dashboard_month_drilldown(
     spark: SparkSession, data_dir: str, year: int = 2020, month: int = 7, parameter_name: str = "Ozone"
 ) -> DataFrame:
     """Build the wide mart, and read one parameter's daily figures per county in one month from it."""
-    return marts.month_drilldown(_marts_with_metrics(spark, data_dir), year, month, parameter_name)
+    return serving.month_drilldown(_marts_with_metrics(spark, data_dir), year, month, parameter_name)
 
 
 def csv_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived CSV files through every layer, and return what the marts then hold for each county."""
     with restored_files(Dataset(spark, data_dir).feed_lines()) as raw_dir:
-        return marts.county_overview(build_all_layers(spark, raw_dir, new_folder(spark, "layers")))
+        return serving.county_overview(build_all_layers(spark, raw_dir, new_folder(spark, "layers")).marts)
+
+
+def dashboards_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all years, store the gold summary, and serve the trend, state and parameter dashboards from it."""
+    gold = Marts(spark, new_folder(spark, "marts"))
+    marts.refresh_summary(_loaded_warehouse(spark, data_dir), gold)
+    return union_all(serving.serve_dashboard(gold, dashboard) for dashboard in serving.DASHBOARDS)
+
+
+def mart_state_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all years, store the wide mart by state, and return the whole record of the largest state."""
+    gold = Marts(spark, new_folder(spark, "marts"))
+    marts.refresh_metrics_by_state(_loaded_warehouse(spark, data_dir), gold)
+    return serving.state_extract(gold, serving.largest_state(gold))
+
+
+def strict_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both marts from the yearly and from the strict load, and show how far they differ in each county."""
+
+    def built(load: Callable[[SparkSession, str], Warehouse]) -> Marts:
+        gold = Marts(spark, new_folder(spark, "marts"))
+        marts.refresh_marts(load(spark, data_dir), gold)
+        return gold
+
+    loads = (_loaded_warehouse, _strict_warehouse)
+    return compare_with_strict(*run_together(spark, (partial(built, load) for load in loads)))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, gas_year: int = 2020) -> DataFrame:
+    """Publish the yearly star, the rebuilt star and both marts, and describe each column that SQL users find."""
+
+    def with_marts() -> tuple[Warehouse, Marts]:
+        warehouse, gold = _loaded_warehouse(spark, data_dir), Marts(spark, new_folder(spark, "marts"))
+        marts.refresh_marts(warehouse, gold)
+        return warehouse, gold
+
+    builds = [with_marts, partial(_rebuilt_warehouse, spark, data_dir, gas_year)]
+    (warehouse, gold), rebuilt = run_together(spark, builds)
+    stored = {"warehouse": warehouse, "rebuilt": rebuilt, "marts": gold}
+    layers = {name: replace(layer, schema=_schema_for(name, data_dir)) for name, layer in stored.items()}
+    publish(layers.values())
+    return column_inventory(layers)
+
+
+def raw_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the archived CSV files through every layer, and return which mart partitions each file reaches."""
+    lines = Dataset(spark, data_dir).feed_lines()
+    with restored_files(lines) as raw_dir:
+        links = build_with_lineage(spark, raw_dir, new_folder(spark, "layers"))
+    *key, source_lines, mart_rows = links.columns
+    totals = (F.sum(name).alias(name) for name in (source_lines, mart_rows))
+    return with_archived_paths(links.read(), lines).groupBy(*key).agg(*totals)
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +229,23 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _strict_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = strict_load.strict_warehouse(spark, new_folder(spark, "warehouse"))
+    strict_load.load_years(warehouse, Dataset(spark, data_dir).readings())
+    return warehouse
+
+
+def _rebuilt_warehouse(spark: SparkSession, data_dir: str, gas_year: int) -> Warehouse:
+    data = Dataset(spark, data_dir)
+    readings = of_years(data.gases(), [gas_year]).unionByName(data.weather())
+    return rebuild.rebuild(readings, new_folder(spark, "warehouse"))
+
+
+def _schema_for(layer: str, data_dir: str) -> str:
+    """One name for each layer and data folder, so that running a query again adds nothing to the catalog."""
+    return f"{layer}_{zlib.crc32(data_dir.encode()):08x}"
+
+
 def _marts_with_metrics(spark: SparkSession, data_dir: str) -> Marts:
     gold = Marts(spark, new_folder(spark, "marts"))
     marts.refresh_metrics(_loaded_warehouse(spark, data_dir), gold)

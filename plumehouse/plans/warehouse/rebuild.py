@@ -6,7 +6,7 @@ every run replaces all seven tables.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumehouse.operators.joins import broadcast_if_small, repeat_rows
@@ -36,13 +36,18 @@ _RESOLVED_ATTRIBUTES = {
 }
 
 
-def rebuild(readings: DataFrame, folder: str) -> Warehouse:
+def rebuilt_warehouse(spark: SparkSession, folder: str, schema: str | None = None) -> Warehouse:
+    """A warehouse with integer keys and one unpartitioned fact table."""
+    return Warehouse(spark, folder, schema, key_type="bigint", fact_partitions={})
+
+
+def rebuild(readings: DataFrame, folder: str, schema: str | None = None) -> Warehouse:
     """Replace the star schema in `folder` with one of these readings, taken as a single batch whatever their dates.
 
     Generated numbers change when a plan is run again. So each dimension is stored first, and the facts take their
     keys from what was stored.
     """
-    warehouse = Warehouse(readings.sparkSession, folder, key_type="bigint", fact_partitions={})
+    warehouse = rebuilt_warehouse(readings.sparkSession, folder, schema)
     warehouse.require_own_layout()
     observations = cleanse(readings, COORDINATE_DECIMALS).withColumn("load_year", F.lit(0))
 
@@ -55,6 +60,7 @@ def rebuild(readings: DataFrame, folder: str) -> Warehouse:
     for dimension, lookup in zip(DIMENSIONS, lookups):
         facts = facts.join(lookup, list(dimension.lookup_on), "left")
     warehouse.fact.overwrite(facts.withColumn(FACT_KEY, F.monotonically_increasing_id()))
+    warehouse.sync_catalog()
     return warehouse
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.plans.readings import of_years
 from plumehouse.plans.warehouse.dimensions import merge_members
-from plumehouse.plans.warehouse.facts import LOOKED_UP, KeyLookup, assemble_facts
+from plumehouse.plans.warehouse.facts import LOOKED_UP, KeyLookup, assemble_facts, key_lookups
 from plumehouse.plans.warehouse.members import take_census
 from plumehouse.plans.warehouse.model import DIMENSIONS, Dimension, Warehouse
 from plumehouse.plans.warehouse.observations import dated_observations
@@ -99,11 +99,10 @@ class _Load:
 def _prepare(warehouse: Warehouse, readings: DataFrame) -> Iterator[_Load]:
     warehouse.require_own_layout()
     with take_census(dated_observations(readings)) as census:
-
-        def lookup(dimension: Dimension) -> KeyLookup:
-            return KeyLookup.measure(dimension, census.stored_members(dimension))
-
-        finders = (partial(lookup, dimension) for dimension in LOOKED_UP)
-        *lookups, years, _ = run_together(warehouse.spark, [*finders, census.years, warehouse.create_if_absent])
+        if not census.years:
+            # Otherwise the first merges and the first facts create the tables.
+            warehouse.create_if_absent()
+        lookups = key_lookups(census)
         members = {dimension: census.members(dimension) for dimension in DIMENSIONS if dimension not in LOOKED_UP}
-        yield _Load(warehouse, readings, years, members | {each.dimension: each.members for each in lookups}, lookups)
+        members |= {lookup.dimension: lookup.members for lookup in lookups}
+        yield _Load(warehouse, readings, census.years, members, lookups)

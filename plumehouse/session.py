@@ -11,19 +11,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # These settings are about speed. No result depends on them, nor on the session's time zone.
-TUNING = {
-    # The feeds compress to a few bytes per row. A file of some megabytes is already worth several tasks, and a
-    # split of the usual size would be several gigabytes to sort.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+_EVERYWHERE = {
     # The extra hash map of an aggregation hashes text byte by byte, and nearly all grouping keys here hold text.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-_AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression takes longer than building the expression.
@@ -33,6 +25,10 @@ _AT_START = {
 }
 
 _ON_ONE_MACHINE = {
+    # The feeds compress to a few bytes per row, so a file of some megabytes is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.driver.memory": "12g",
     # A run of minutes would spend much of its time growing the JVM's memory and clearing large pages for small tasks.
     "spark.driver.defaultJavaOptions": (
@@ -45,20 +41,11 @@ _ON_ONE_MACHINE = {
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that `spark-submit` names, or on `local_cores` cores of this machine."""
-    builder = SparkSession.builder.appName("plumehouse").config(map=_AT_START)
+    builder = SparkSession.builder.appName("plumehouse").config(map=_EVERYWHERE)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config(map={**_ON_ONE_MACHINE, "spark.sql.shuffle.partitions": str(local_cores)})
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    tune(spark)
-    return spark
-
-
-def tune(spark: SparkSession) -> None:
-    """Apply each setting of `TUNING` that the session has left unset. Whatever the cluster or the user chose stays."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -1,26 +1,56 @@
 """Making stored tables known to Spark's catalog, for users who come with SQL or a dashboard tool."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from plumehouse.errors import InputError
 from plumehouse.schemas import ddl
+from plumehouse.session import run_together
 from plumehouse.sources.tables import Table
 
 
 def register_tables(spark: SparkSession, schema: str, location: str, tables: Mapping[str, Table]) -> None:
-    """Create the schema and its external tables if absent, and bring their files and partitions up to date."""
+    """Create the schema if absent, and make each name give the rows that its table holds now.
+
+    Some texts are escaped in folder names. A table that is partitioned by text is therefore listed as
+    `stored_NAME`, and NAME is a view of it that gives the texts back.
+    """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} LOCATION {_text(location)}")
-    for name, table in tables.items():
-        qualified = f"{_identifier(schema)}.{_identifier(name)}"
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(table.columns)}) "
-            f"USING parquet {layout} LOCATION {_text(table.path)}"
-        )
-        if table.partition_by:
-            spark.sql(f"REPAIR TABLE {qualified} SYNC PARTITIONS")
-        spark.catalog.refreshTable(qualified)
+
+    def register(name: str, table: Table) -> None:
+        if not table.escapes_text:
+            _register_files(qualified_name(schema, name), table)
+            return
+        stored = qualified_name(schema, f"stored_{name}")
+        _register_files(stored, table)
+        cells = ", ".join(table.cells_as_read())
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(schema, name)} AS SELECT {cells} FROM {stored}")
+
+    run_together(spark, (partial(register, name, table) for name, table in tables.items()))
+
+
+def qualified_name(schema: str, name: str) -> str:
+    return f"{_identifier(schema)}.{_identifier(name)}"
+
+
+def _register_files(name: str, table: Table) -> None:
+    """List a folder as an external table. An entry for another folder is replaced, which removes none of its files."""
+    spark = table.spark
+    layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    comment = f"{table.path} ({ddl(table.columns)})"
+    if spark.catalog.tableExists(name) and (listed := spark.catalog.getTable(name)).description != comment:
+        if listed.tableType != "EXTERNAL":
+            raise InputError(f"the catalog already has a {listed.tableType.lower()} table {name}")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) "
+        f"USING parquet {layout} LOCATION {_text(table.path)} COMMENT {_text(comment)}"
+    )
+    if table.partition_by:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def _identifier(name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumehouse import schemas
 from plumehouse.operators.joins import broadcast_if_small
 from plumehouse.schemas import GASES, MET, ddl
-from plumehouse.session import tune
+from plumehouse.sources.filesystem import FileSystem
 
 GAS_READINGS = "gas_readings"
 MET_READINGS = "met_readings"
@@ -31,19 +31,18 @@ TABLES = {
 class Dataset:
     """A folder that holds each table as NAME.parquet: a single file or a folder of files.
 
-    The ingest jobs write their typed feeds in this form, so their output folder is a dataset too. Opening one
-    gives the session the speed settings of `plumehouse.session.TUNING`, as far as it has none of its own.
+    The ingest jobs write their typed feeds in this form, so their output folder is a dataset too.
     """
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return FileSystem(self.spark, self.folder).exists(self.path(table))
+
     def feed(self, feed: str) -> DataFrame:
         """One typed feed, with its name in `feed` and the year of `date_gmt` in `extracted_year`.
 
@@ -61,11 +60,6 @@ class Dataset:
         """Both feeds together, repeated rows included."""
         return self.gases().unionByName(self.weather())
 
-    def readings_with_row_ids(self) -> DataFrame:
-        """Both feeds with `row_id`, a hash of where a row is stored, which tells even exact repeats apart."""
-        row_id = F.xxhash64("feed", "extracted_year", "state_code", "_metadata.file_name", "_metadata.row_index")
-        return self.gases().withColumn("row_id", row_id).unionByName(self.weather().withColumn("row_id", row_id))
-
     def revisions(self) -> DataFrame:
         """Readings that the source published again later."""
         return self.table(REVISED_READINGS)

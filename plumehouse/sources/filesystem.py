@@ -1,13 +1,19 @@
-"""The few file operations that DataFrame readers and writers lack, on any store that Spark can reach."""
+"""The few file operations that DataFrame readers and writers lack, on any store that Spark can reach.
+
+Only folders that were newly named here can be removed here.
+"""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-_MOVES_AT_ONCE = 16
+Result = TypeVar("Result")
+
+_CALLS_AT_ONCE = 16
 
 
 class FileSystem:
@@ -25,9 +31,15 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
-    def count_files(self, path: str) -> int:
-        """The number of files at or below a path."""
-        return self._store.getContentSummary(self._path(path)).getFileCount()
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of data files at or below a path, and their bytes."""
+        sizes = list(self._file_sizes(path)) if self.exists(path) else []
+        return len(sizes), sum(sizes)
+
+    def for_each(self, call: Callable[[str], Result], paths: Iterable[str]) -> list[Result]:
+        """The results of a call for each path. Several run at once, as each mostly waits for the store."""
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            return list(pool.map(call, paths))
 
     def make_folder(self, path: str) -> None:
         self._store.mkdirs(self._path(path))
@@ -50,14 +62,27 @@ class FileSystem:
             if self._store.exists(destination) or not self._store.rename(self._path(source), destination):
                 raise OSError(f"could not move {source} to {target}")
 
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, sources_by_target))
+        self.for_each(move, sources_by_target)
 
     @contextmanager
     def own_folder(self, prefix: str) -> Iterator[str]:
-        """A newly named folder in `root` that is removed when the block ends. Nothing else can be removed here."""
+        """A newly named folder in `root` that is removed when the block ends."""
         folder = f"{self._root}/{prefix}-{uuid.uuid4().hex}"
         try:
             yield folder
         finally:
             self._store.delete(self._path(folder), True)
+
+    def own_folder_until_exit(self, prefix: str) -> str:
+        """A newly named folder in `root` that is removed when the application ends."""
+        folder = f"{self._root}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._store.deleteOnExit(self._path(folder))
+        return folder
+
+    def _file_sizes(self, path: str) -> Iterator[int]:
+        """The size of each file that a reader would not skip as hidden."""
+        for status in self._store.listStatus(self._path(path)):
+            child = status.getPath().toString()
+            if not child.rpartition("/")[2].startswith(("_", ".")):
+                yield from self._file_sizes(child) if status.isDirectory() else [status.getLen()]

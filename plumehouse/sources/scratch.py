@@ -10,14 +10,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from plumehouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCOPE_SETTING = "spark.plumehouse.scratchScope"
+_NAMING_THE_ROOT = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used. What is written there stays, unless a `scratch_scope` is open."""
+    """A path that nothing has used. What is written there stays until the `scratch_scope` or the application ends."""
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -67,6 +69,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, *aggregates: Column, path: str | None = None) -> tuple[DataFrame, list]:
+    """Like `materialize`, and also take aggregates of the rows while they are written, which saves reading them."""
+    observation = Observation()
+    named = (aggregate.alias(f"figure_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named), path), list(observation.get.values())
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that nothing reads after the block."""
@@ -84,5 +93,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    scope = spark.conf.get(_SCOPE_SETTING, None)
-    return scope or f"{shared_folder(spark)}/plumehouse-{spark.sparkContext.applicationId}"
+    with _NAMING_THE_ROOT:
+        if not spark.conf.get(_SCOPE_SETTING, None):
+            spark.conf.set(_SCOPE_SETTING, FileSystem(spark, shared_folder(spark)).own_folder_until_exit("plumehouse"))
+        return spark.conf.get(_SCOPE_SETTING)

@@ -6,14 +6,14 @@ A table has one writer at a time, except that several may replace different part
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from plumehouse.operators.joins import broadcast_limit, union_all
 from plumehouse.schemas import Columns, ddl
+from plumehouse.session import in_background
 from plumehouse.sources.filesystem import FileSystem
 
 WRITE_OPTIONS = {
@@ -24,12 +24,14 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "10000000",
 }
 
-# Spark files the empty text and one reserved name, which starts with an underscore, in the folder for null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# Spark files the empty text and that name itself, which starts with an underscore, in the folder for null.
 # Such partition values get one more leading underscore, so that they come back as they were.
 _ESCAPE_TEXT = "IF(`{0}` = '' OR startswith(`{0}`, '_'), concat('_', `{0}`), `{0}`) AS `{0}`"
 _UNESCAPE_TEXT = "IF(startswith(`{0}`, '_'), substring(`{0}`, 2), `{0}`) AS `{0}`"
 
-_BYTES_PER_BROADCAST_HASH = 64
+_FOLDERS_EMPTIED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,18 @@ class Table:
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     """Parquet options of this table, on top of `WRITE_OPTIONS`."""
+    sort_by: Sequence[str] = ()
+    """The order within each file, by which a filter can skip most of it."""
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
         """A table with the columns of `rows`."""
         return cls(rows.sparkSession, path, dict(rows.dtypes), partition_by)
 
+    @property
+    def escapes_text(self) -> bool:
+        return any(map(self._is_text_partition, self.partition_by))
+
     def exists(self) -> bool:
         return FileSystem(self.spark, self.path).exists(self.path)
 
@@ -57,28 +65,42 @@ class Table:
 
     def truncate(self) -> None:
         """Replace the table with an empty one."""
-        self._recreate(self._no_rows())
+        self.recreate(self._no_rows())
 
     def read(self) -> DataFrame:
         """The rows that are stored now, in declared column order; none if the table was never written."""
         if not self.exists():
             return self._no_rows()
-        stored = self.spark.read.schema(ddl(self.columns)).parquet(self.path)
-        if not self.partition_by:
-            return stored
-        return stored.selectExpr(
-            *(_UNESCAPE_TEXT.format(name) if self._is_text_partition(name) else f"`{name}`" for name in self.columns)
-        )
+        return self._stored().selectExpr(*self.cells_as_read()) if self.partition_by else self._stored()
+
+    def cells_as_read(self) -> list[str]:
+        """The SQL expressions that turn stored rows into those that were written."""
+        return [_UNESCAPE_TEXT.format(name) if self._is_text_partition(name) else f"`{name}`" for name in self.columns]
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the values that `rows` have in the first partition column. A read skips all other folders."""
-        return self._is_among(self._count_by_partition(rows))
+    def files(self) -> DataFrame:
+        """The `file_path`, `file_size` and partition of each file that holds rows."""
+        self.create_if_absent()
+        return self._stored().select("_metadata.file_path", "_metadata.file_size", *self.partition_by).distinct()
+
+    def usage(self) -> tuple[int, int]:
+        """The number of data files and their bytes."""
+        return FileSystem(self.spark, self.path).usage(self.path)
+
+    def partition(self, value: int) -> Table:
+        """The folder of one value of the first partition column, as a table without that column."""
+        first, *others = self.partition_by
+        columns = {name: kind for name, kind in self.columns.items() if name != first}
+        return replace(self, path=f"{self.path}/{first}={value}", columns=columns, partition_by=others)
 
     def clustered(self, rows: DataFrame, order_by: Sequence[Column | str] = ()) -> DataFrame:
         """Arrange `rows` for writing few, even files: small partitions share a task and large ones are split."""
         balanced = rows.hint("rebalance", *self.partition_by)
         return balanced.sortWithinPartitions(*self.partition_by, *order_by) if order_by else balanced
 
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Arrange few rows for many partitions. Opening files takes the time, so all cores share in it."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
@@ -91,7 +113,7 @@ class Table:
         if earlier:
             self._replace_or_empty(earlier, rows)
         else:
-            self._recreate(rows)
+            self.recreate(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and leave the files of all others alone.
@@ -110,66 +132,41 @@ class Table:
         """
         self._replace_or_empty(self._one_file_per_partition("{" + ",".join(map(str, values)) + "}"), rows)
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine` of their stored rows and the changes together.
-
-        `changes` is read more than once. Columns that only one side has are null on the other. A large table should
-        name the `key` that `combine` groups by; the rows that few changes leave alone are then copied, not shuffled.
-        """
-        touched, untouched = self.split_by_changes(changes, key)
-        combined = combine(union_all([touched, changes])).select(*self.columns)
-        self.replace_partitions(untouched.unionByName(self.clustered(combined)))
-
-    def split_by_changes(self, changes: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of the partitions that `changes` fall in: those that may share a key with one, and the rest.
-
-        The two are told apart by a broadcast of the keys' hashes. If the changes are too many for that, or no key is
-        named, all rows count as the first kind.
-        """
-        counts = self._count_by_partition(changes)
-        stored = self.read().where(self._is_among(counts))
-        if not key or sum(counts.values()) * _BYTES_PER_BROADCAST_HASH > broadcast_limit(changes):
-            return stored, stored.limit(0)
-        key_hash = F.expr(f"xxhash64({', '.join(self._conformed(name) for name in key)})")
-        changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
-        return stored.join(changed, is_changed, "left_semi"), stored.join(changed, is_changed, "left_anti")
-
-    def _recreate(self, rows: DataFrame) -> None:
+    def recreate(self, rows: DataFrame) -> None:
+        """Replace the whole folder. The table is empty meanwhile, and after a failure."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+
     def _one_file_per_partition(self, first_values: str) -> dict[str, str]:
         """A file of each partition folder whose first value matches the glob pattern, by folder."""
         first, *others = self.partition_by
         store = FileSystem(self.spark, self.path)
         folders = store.glob("/".join([self.path, f"{first}={first_values}", *(f"{name}=*" for name in others)]))
-        return {folder: file for folder in folders if (file := store.any_file(folder, ".parquet"))}
+        files = store.for_each(partial(store.any_file, suffix=".parquet"), folders)
+        return {folder: file for folder, file in zip(folders, files) if file}
 
     def _replace_or_empty(self, earlier_files: Mapping[str, str], rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. One that still has its earlier file got no rows; empty it."""
         self.replace_partitions(rows)
         store = FileSystem(self.spark, self.path)
-        data_columns = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        for folder, file in earlier_files.items():
-            if store.exists(file):
-                Table(self.spark, folder, data_columns).truncate()
+        are_left = store.for_each(store.exists, earlier_files.values())
+        empty_folders(self.spark, [folder for folder, is_left in zip(earlier_files, are_left) if is_left])
 
     def _is_stream_sink(self) -> bool:
         """Whether readers go by a stream's log of files, which would not know of replaced partitions."""
         return FileSystem(self.spark, self.path).exists(f"{self.path}/_spark_metadata")
 
-    def _count_by_partition(self, rows: DataFrame) -> dict[object, int]:
-        return dict(rows.groupBy(self.partition_by[0]).count().collect())
-
-    def _is_among(self, values: Collection[object]) -> Column:
-        partition = F.col(self.partition_by[0])
-        return partition.isin(set(values) - {None}) | (partition.isNull() & F.lit(None in values))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         cells = (
             _ESCAPE_TEXT.format(name) if self._is_text_partition(name) else self._conformed(name)
             for name in self.columns
         )
-        return rows.selectExpr(*cells).write.options(**WRITE_OPTIONS, **self.options).partitionBy(*self.partition_by)
+        stored = rows.selectExpr(*cells)
+        if self.sort_by:
+            stored = stored.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return stored.write.options(**{**WRITE_OPTIONS, **self.options}).partitionBy(*self.partition_by)
 
     def _conformed(self, name: str) -> str:
         return f"CAST(`{name}` AS {self.columns[name]})"
@@ -182,6 +179,13 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def empty_folders(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Overwrite folders with a partitioned table without rows, which leaves no data file in them."""
+    with in_background(spark, _FOLDERS_EMPTIED_AT_ONCE) as start:
+        for folder in folders:
+            start(Table(spark, folder, {"cell": "int", "part": "int"}, ["part"]).truncate)
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Create or replace a partitioned table of `rows` at `path`, and return it as stored."""
     table = Table.like(rows, path, partition_by)

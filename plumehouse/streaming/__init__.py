@@ -2,5 +2,5 @@
 
 Readings can come more than a year late and none may be dropped, so there are no watermarks. A job whose state is
 one entry per site or monitor keeps it in Spark's state store. A job whose state grows with time keeps it in a
-partitioned table instead, of which a batch reads and rewrites only the partitions that it touches.
+partitioned table instead. A batch appends only the rows that it changes.
 """

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.clock import SECONDS_PER_HOUR, gmt_hour, gmt_second, time_of_second
+from plumehouse.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, gmt_hour, gmt_second, time_of_second
 from plumehouse.operators.joins import join_splittable, union_all
 from plumehouse.plans.readings import exceedances
 from plumehouse.schemas import SITE, Columns, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.scratch import staged
 from plumehouse.sources.tables import Table
 from plumehouse.streaming.job import StreamJob
@@ -22,21 +23,22 @@ _SPAN = ("first_second", "last_second")
 class ExceedanceAlerts(StreamJob):
     """One alert per county, gas and spell. A late reading extends an alert, or joins two into one.
 
-    Distinct sites cannot be added up when alerts join, so a second table keeps one row per alert and site. Both are
-    partitioned by the year in which an alert ends, and a batch leaves alone the years before its earliest reading.
+    Distinct sites cannot be added up when alerts join, so a second table keeps one row per alert and site. A batch
+    writes just the alerts that reach into its own days of a county and gas. Each replaces those that it covers.
     """
 
     input_tables = (GAS_READINGS,)
     input_columns = (*SITE, "parameter_code", "units_of_measure", "date_gmt", "time_gmt", "sample_measurement")
 
     @property
-    def alerts(self) -> Table:
+    def alerts(self) -> KeyedTable:
         span = dict.fromkeys(("first_time", "last_time"), "timestamp_ntz")
-        return self._table("alerts", {**typed_as_in_feeds(*_AREA), **span, "sites": "bigint"})
+        return KeyedTable(self._table("alerts", {**span, "sites": "bigint"}), _AREA, _uncovered)
 
     @property
-    def alert_sites(self) -> Table:
-        return self._table("alert_sites", {**typed_as_in_feeds(*_AREA, "site_num"), **dict.fromkeys(_SPAN, "bigint")})
+    def alert_sites(self) -> KeyedTable:
+        columns = {**typed_as_in_feeds("site_num"), **dict.fromkeys(_SPAN, "bigint")}
+        return KeyedTable(self._table("alert_sites", columns), _AREA, _join_spans)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return exceedances(rows, self.source.gas_limits(), *SITE, "date_gmt", "time_gmt")
@@ -48,29 +50,39 @@ class ExceedanceAlerts(StreamJob):
             F.max("ratio").alias("peak_ratio"),
         )
         with staged(site_hours) as changes:
-            reach = _year_of(F.min("first_second") - QUIET_SECONDS), _year_of(F.max("last_second"))
-            first_year, last_year = changes.agg(*reach).first()
-            if first_year is None:
+            (earliest,) = changes.agg(F.min("first_second")).first()
+            if earliest is None:
                 return
-            in_reach, years = F.col("end_year") >= first_year, range(first_year, last_year + 1)
-            spans = union_all([self.alert_sites.read().where(in_reach), changes])
-            _replace_years(self.alert_sites, _join_spans(spans), years)
-        _replace_years(self.alerts, _summarise(self.alert_sites.read().where(in_reach)), years)
+            stored = self.alert_sites.versions_near(changes).where(F.col("last_second") > earliest - QUIET_SECONDS)
+            with staged(_join_spans(union_all([_reaching_into(stored, changes), changes]))) as spans:
+                self.alert_sites.upsert(spans)
+                self.alerts.upsert(_summarise(spans))
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("end_year")
+        return self.alerts.read()
 
     def _table(self, name: str, columns: Columns) -> Table:
-        columns = {**columns, "peak_ratio": "double", "end_year": "int"}
-        return Table(self.spark, f"{self.folder}/{name}", columns, ["end_year"])
+        columns = {**typed_as_in_feeds(*_AREA), **columns, "peak_ratio": "double"}
+        return Table(self.spark, f"{self.folder}/{name}", columns, ["state_code"])
 
 
-def _replace_years(table: Table, spans: DataFrame, years: range) -> None:
-    table.replace_slices(table.clustered(spans.withColumn("end_year", _year_of(F.col("last_second")))), years)
+def _reaching_into(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored spans that come within the quiet time of a day on which their area has a change."""
 
+    def day_of(second: Column) -> Column:
+        return F.floor(second / SECONDS_PER_DAY)
 
-def _year_of(second: Column) -> Column:
-    return F.year(time_of_second(second))
+    days = F.sequence(day_of(F.col("first_second") - QUIET_SECONDS), day_of(F.col("last_second") + QUIET_SECONDS))
+    changed_days = changes.select(*_AREA, day_of(F.col("first_second")).alias("day")).distinct()
+    return join_splittable(stored.withColumn("day", F.explode(days)), changed_days, [*_AREA, "day"], "left_semi")
+
+
+def _uncovered(alerts: DataFrame) -> DataFrame:
+    """The alerts that no other covers. Of those with one span, the latest has the most sites and the highest peak."""
+    widest_first = ("first_time", *map(F.desc, ("last_time", "sites", "peak_ratio")))
+    earlier = Window.partitionBy(*_AREA).orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
+    judged = alerts.withColumn("is_covered", F.col("last_time") <= F.max("last_time").over(earlier))
+    return judged.where("is_covered IS NOT TRUE")
 
 
 def _summarise(alert_sites: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumehouse.operators.joins import union_all
+from plumehouse.operators.ranking import first_per_group
 from plumehouse.sources.dataset import Dataset
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.scratch import staged
 from plumehouse.sources.tables import Table
 
@@ -54,6 +56,10 @@ class StreamJob(ABC):
         """
         arrivals = landing or self.source
         rows = union_all(arrivals.stream(table, self.input_columns, files_per_batch) for table in self.input_tables)
+        return self.follow(rows, interval)
+
+    def follow(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Like `start`, for a stream of the input tables' rows that the caller has opened."""
         writer = resumable_writer(self.prepare(rows), f"{self.folder}/checkpoint", interval)
         return writer.outputMode(self.output_mode).foreachBatch(self.apply).start()
 
@@ -74,16 +80,22 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def upsert_batch(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """`Table.upsert` for changes that come from an aggregation, and so must be computed only once."""
-    with staged(changes) as stored_changes:
-        table.upsert(stored_changes, combine)
+def running_totals(table: Table, key: Sequence[str]) -> KeyedTable:
+    """A table of totals, in which a key's current row is the one with the greatest `last_batch`."""
+    scope = [*table.partition_by, *key]
+    return KeyedTable(table, key, lambda rows: first_per_group(rows, scope, [F.desc("last_batch")]))
+
+
+def add_batch(totals: KeyedTable, changes: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:
+    """Store `add_up` of a batch's changes and the current rows of their keys."""
+    with staged(changes) as stored:
+        totals.upsert(add_up(union_all([totals.rows_for(stored), stored])))
 
 
 def sum_once(column: str, batch_id: int) -> Column:
     """Aggregate: a stored row's total plus that of the batch, unless the row has had this batch already.
 
-    Stored rows carry the `last_batch` that rewrote them; the rows of the batch have null there.
+    Stored rows carry the `last_batch` that wrote them; the rows of the batch have null there.
     """
     stored = F.sum(F.when(F.col("last_batch").isNotNull(), F.col(column)))
     return F.when(F.max("last_batch") >= batch_id, stored).otherwise(F.sum(column)).alias(column)

@@ -7,8 +7,9 @@ from plumehouse.functions.values import all_present, is_finite, round_float
 from plumehouse.plans.warehouse.observations import COORDINATE_DECIMALS
 from plumehouse.schemas import COORDINATES, SITE, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob, upsert_batch
+from plumehouse.streaming.job import StreamJob
 
 
 class LocationCounts(StreamJob):
@@ -23,10 +24,10 @@ class LocationCounts(StreamJob):
     output_mode = "update"
 
     @property
-    def sites(self) -> Table:
+    def sites(self) -> KeyedTable:
         counts = {"pair_rows": "bigint", "total_readings": "bigint", "last_date": "date"}
         columns = {**typed_as_in_feeds(*SITE, *COORDINATES), **counts}
-        return Table(self.spark, f"{self.folder}/site_counts", columns, ["state_code"])
+        return KeyedTable(Table(self.spark, f"{self.folder}/site_counts", columns, ["state_code"]), SITE, _combine)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return (
@@ -39,7 +40,7 @@ class LocationCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_usable = is_finite("latitude") & is_finite("longitude") & F.expr("latitude != 0 AND longitude != 0")
         changes = batch.withColumn("pair_rows", F.when(is_usable, F.col("rows")))
-        upsert_batch(self.sites, changes.withColumnRenamed("rows", "total_readings"), _combine)
+        self.sites.upsert(_combine(changes.withColumnRenamed("rows", "total_readings")))
 
     def result(self) -> DataFrame:
         """The sites that have reported a usable pair."""

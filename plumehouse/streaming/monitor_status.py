@@ -8,8 +8,9 @@ from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans.readings import measured
 from plumehouse.schemas import MONITOR, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob, upsert_batch
+from plumehouse.streaming.job import StreamJob
 
 SILENT_AFTER_HOURS = 72
 
@@ -22,10 +23,11 @@ class MonitorStatus(StreamJob):
     output_mode = "update"
 
     @property
-    def board(self) -> Table:
+    def board(self) -> KeyedTable:
         status = {"last_time": "timestamp_ntz", "latest_value": "float", "readings": "bigint"}
         columns = {**typed_as_in_feeds(*MONITOR), **status}
-        return Table(self.spark, f"{self.folder}/monitor_status", columns, ["state_code"])
+        settled = Table(self.spark, f"{self.folder}/monitor_status", columns, ["state_code"])
+        return KeyedTable(settled, MONITOR, lambda rows: first_per_group(rows, MONITOR, [F.desc("readings")]))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct(gmt_second().alias("second"), "sample_measurement"))
@@ -40,7 +42,7 @@ class MonitorStatus(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(self.board, batch, lambda rows: first_per_group(rows, MONITOR, [F.desc("readings")]))
+        self.board.upsert(batch)
 
     def result(self) -> DataFrame:
         """The board, with `silent` for a monitor that lags far behind the latest reading of the whole network.

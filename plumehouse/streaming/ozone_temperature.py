@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.clock import gmt_hour, gmt_month, time_of_hour
+from plumehouse.functions.clock import gmt_hour, time_of_hour
 from plumehouse.functions.values import all_present
 from plumehouse.plans.readings import measured, ozone_ppb
 from plumehouse.schemas import GASES, MET, SITE, TEMPERATURE, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.tables import Table
 from plumehouse.streaming.job import StreamJob
 
@@ -19,18 +20,18 @@ class OzoneTemperaturePairs(StreamJob):
     """The highest ozone and the highest temperature, in degC, of each site and hour.
 
     Spark's outer join of two streams needs a watermark, and would drop what comes after it. Here each side updates
-    its own column of one stored row, so either may come first, and by any length of time. A batch rewrites only the
-    months that it has rows for.
+    its own column of one stored row, so either may come first, and by any length of time.
     """
 
     input_tables = (GAS_READINGS, MET_READINGS)
     input_columns = (*SITE, "parameter_code", "units_of_measure", "date_gmt", "time_gmt", "sample_measurement")
 
     @property
-    def pairs(self) -> Table:
+    def pairs(self) -> KeyedTable:
         site_hour = {**typed_as_in_feeds(*SITE), "hour_start": "timestamp_ntz"}
-        columns = {**site_hour, **dict.fromkeys(_SIDES, "double"), "month_start": "date"}
-        return Table(self.spark, f"{self.folder}/ozone_temperature", columns, ["month_start"])
+        columns = {**site_hour, **dict.fromkeys(_SIDES, "double"), "extracted_year": "int"}
+        settled = Table(self.spark, f"{self.folder}/ozone_temperature", columns, ["extracted_year"])
+        return KeyedTable(settled, _SITE_HOUR, _highest)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         unit, value = F.col("units_of_measure"), F.col("sample_measurement").cast("double")
@@ -41,17 +42,17 @@ class OzoneTemperaturePairs(StreamJob):
             time_of_hour(gmt_hour()).alias("hour_start"),
             F.when(F.col("feed") == GASES, ozone_ppb()).alias("max_ozone_ppb"),
             F.when(is_temperature, celsius).alias("max_temperature"),
-            gmt_month().alias("month_start"),
+            "extracted_year",
         )
         return sides.where(F.coalesce(*_SIDES).isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.upsert(batch, _highest, _SITE_HOUR)
+        self.pairs.upsert(_highest(batch))
 
     def result(self) -> DataFrame:
         """The hours that have ozone. A temperature that still waits for its ozone is not shown."""
-        return self.pairs.read().where(all_present("max_ozone_ppb")).drop("month_start")
+        return self.pairs.read().where(all_present("max_ozone_ppb")).drop("extracted_year")
 
 
 def _highest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month_start", *_SITE_HOUR).agg(*(F.max(side).alias(side) for side in _SIDES))
+    return rows.groupBy("extracted_year", *_SITE_HOUR).agg(*(F.max(side).alias(side) for side in _SIDES))

@@ -1,18 +1,21 @@
 """The streaming jobs, run to the end on a replay of the tables of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from plumehouse.plans.warehouse import continuous
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.filesystem import FileSystem
 from plumehouse.sources.line_archive import stage_files
-from plumehouse.sources.scratch import new_folder, temporary_folder
+from plumehouse.sources.scratch import materialize, new_folder, temporary_folder
 from plumehouse.streaming import raw_files
 from plumehouse.streaming.alerts import ExceedanceAlerts
 from plumehouse.streaming.job import StreamJob, await_all
 from plumehouse.streaming.location_counts import LocationCounts
 from plumehouse.streaming.monitor_status import MonitorStatus
 from plumehouse.streaming.ozone_temperature import OzoneTemperaturePairs
-from plumehouse.streaming.replay import DELIVERIES, deliver, replay
+from plumehouse.streaming.replay import BATCHES, deliver, replay
 from plumehouse.streaming.revisions import RevisionUpsert
 from plumehouse.streaming.sliding_means import SlidingMeans
 from plumehouse.streaming.star_load import StarLoad
@@ -28,7 +31,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         def catch_up() -> None:
             await_all(raw_files.start_ingest(spark, f"{folder}/raw", typed.folder))
 
-        deliver(FileSystem(spark, folder), [arrivals], DELIVERIES, catch_up)
+        deliver(FileSystem(spark, folder), arrivals, BATCHES, catch_up)
     return raw_files.daily_intake(typed.readings())
 
 
@@ -37,6 +40,16 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(StarLoad, spark, data_dir)
 
 
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds into the star schema, compact it midway and at the end, and describe each year's facts."""
+    job = StarLoad(Dataset(spark, data_dir), new_folder(spark, "stream"))
+    replay(job, batches=4, while_stopped=partial(continuous.compact, job.warehouse))
+    before = materialize(continuous.files_by_year(job.warehouse).selectExpr("extracted_year", "files AS files_before"))
+    continuous.compact(job.warehouse)
+    after = continuous.files_by_year(job.warehouse).toDF("extracted_year", "files_after", "bytes_after")
+    return continuous.describe_years(job.warehouse).join(before, "extracted_year").join(after, "extracted_year")
+
+
 def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's number of readings and leading coordinates, once both feeds have streamed in."""
     return _replayed(LocationCounts, spark, data_dir)

@@ -1,54 +1,64 @@
 """Playing stored tables to a streaming job as if they arrived over time, to rehearse it on real readings."""
 
 import math
-import posixpath
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import islice
 
+from pyspark.sql import DataFrame
+
+from plumehouse.operators.joins import union_all
 from plumehouse.session import run_together
 from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.filesystem import FileSystem
 from plumehouse.sources.scratch import temporary_folder
 from plumehouse.streaming.job import StreamJob
 
-DELIVERIES = 3
+BATCHES = 3
 
-_FILES_PER_DELIVERY = 4
+_PIECES_PER_BATCH = 4
 
+# A stream takes its first batch at once. With this interval it can then be stopped before a second one begins.
+_NO_SECOND_BATCH = "36500 days"
 
-def replay(job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Give the job all rows of its input tables over several batches. Tables of many files are read where they lie."""
-    store = FileSystem(job.spark, job.source.folder)
-    files = [store.count_files(job.source.path(table)) for table in job.input_tables]
-    if min(files) >= deliveries * _FILES_PER_DELIVERY:
-        job.start(files_per_batch=math.ceil(max(files) / deliveries)).awaitTermination()
-    else:
-        _replay_in_pieces(job, deliveries)
 
+def replay(job: StreamJob, batches: int = BATCHES, while_stopped: Callable[[], object] | None = None) -> None:
+    """Give the job all rows of its input tables over at least so many batches, stopping and resuming it halfway.
 
-def _replay_in_pieces(job: StreamJob, deliveries: int) -> None:
-    """Cut the tables into files and deliver those in stored order. The job stops after each delivery and resumes."""
+    Each table is streamed where it lies, unless it has too few files for that and has to be cut up.
+    """
     with temporary_folder(job.spark, "replay") as folder:
-        landing = Dataset(job.spark, f"{folder}/landing")
-        store = FileSystem(job.spark, folder)
-
-        def cut_into_files(table: str) -> dict[str, str]:
-            rows = job.source.table(table).select(*job.input_columns)
-            rows_per_file = math.ceil(rows.count() / (deliveries * _FILES_PER_DELIVERY))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{table}")
-            store.make_folder(landing.path(table))
-            files = store.glob(f"{folder}/{table}/*.parquet")
-            return {f"{landing.path(table)}/{posixpath.basename(path)}": path for path in files}
+        streams = (partial(_in_batches, job, table, batches, folder) for table in job.input_tables)
+        rows = union_all(run_together(job.spark, streams))
+        for _ in range(batches // 2):
+            query = job.follow(rows, _NO_SECOND_BATCH)
+            while not (query.lastProgress or query.awaitTermination(timeout=0.05)):
+                continue
+            query.stop()
+        if while_stopped:
+            while_stopped()
+        job.follow(rows).awaitTermination()
 
-        sources = run_together(job.spark, (partial(cut_into_files, table) for table in job.input_tables))
-        deliver(store, sources, deliveries, lambda: job.start(landing=landing).awaitTermination())
 
-
-def deliver(store: FileSystem, sources: Sequence[Mapping[str, str]], deliveries: int, catch_up: Callable) -> None:
-    """Move each source's files, given by destination, into place in equal shares, and call `catch_up` after each."""
+def deliver(store: FileSystem, files: Mapping[str, str], deliveries: int, catch_up: Callable[[], None]) -> None:
+    """Move files, given by destination, into place in equal shares, and call `catch_up` after each."""
     for delivery in range(deliveries):
-        for files in sources:
-            start, end = (math.ceil(len(files) * number / deliveries) for number in (delivery, delivery + 1))
-            store.move_files(dict(islice(files.items(), start, end)))
+        start, end = (math.ceil(len(files) * number / deliveries) for number in (delivery, delivery + 1))
+        store.move_files(dict(islice(files.items(), start, end)))
         catch_up()
+
+
+def _in_batches(job: StreamJob, table: str, batches: int, spare_folder: str) -> DataFrame:
+    place = job.source
+    if _count_files(place, table) < batches:
+        rows, place = job.source.table(table).select(*job.input_columns), Dataset(job.spark, spare_folder)
+        rows_per_file = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(place.path(table))
+    files = _count_files(place, table)
+    # Equal shares, unless rounding them up would leave nothing for the last batch.
+    files_per_batch = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
+    return place.stream(table, job.input_columns, max(1, files_per_batch))
+
+
+def _count_files(place: Dataset, table: str) -> int:
+    return FileSystem(place.spark, place.folder).usage(place.path(table))[0]

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from plumehouse.plans.revisions.current import PRECEDENCE, VERSION_COLUMNS, versions_of, without_key
 from plumehouse.schemas import READING_KEY, REVISION_COLUMNS
 from plumehouse.sources.dataset import REVISED_READINGS
+from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob, last_batch, sum_once
+from plumehouse.streaming.job import StreamJob, add_batch, last_batch, running_totals, sum_once
+
+_LAYOUT = {"date_gmt": "date", "extracted_year": "int"}
 
 
 class RevisionUpsert(StreamJob):
@@ -17,9 +20,10 @@ class RevisionUpsert(StreamJob):
     input_columns = tuple(REVISION_COLUMNS)
 
     @property
-    def current(self) -> Table:
-        columns = {**VERSION_COLUMNS, "versions_seen": "bigint", "last_batch": "bigint", "extracted_year": "int"}
-        return Table(self.spark, f"{self.folder}/current_revisions", columns, ["extracted_year"])
+    def current(self) -> KeyedTable:
+        columns = {**VERSION_COLUMNS, "versions_seen": "bigint", "last_batch": "bigint", **_LAYOUT}
+        table = Table(self.spark, f"{self.folder}/current_revisions", columns, ["extracted_year"], sort_by=["date_gmt"])
+        return running_totals(table, READING_KEY)
 
     @property
     def quarantine(self) -> Table:
@@ -27,14 +31,15 @@ class RevisionUpsert(StreamJob):
         return Table(self.spark, f"{self.folder}/revisions_without_key", columns, ["batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(versions: DataFrame) -> DataFrame:
-            readings = versions.groupBy("extracted_year", *READING_KEY).agg(
+        def add_up(versions: DataFrame) -> DataFrame:
+            readings = versions.groupBy(*_LAYOUT, *READING_KEY).agg(
                 F.max(F.struct(*PRECEDENCE)).alias("winner"), sum_once("versions_seen", batch_id), last_batch(batch_id)
             )
             return readings.select("*", "winner.*")
 
         self.quarantine.replace_partitions(without_key(batch).withColumn("batch_id", F.lit(batch_id)))
-        self.current.upsert(versions_of(batch).withColumn("versions_seen", F.lit(1)), combine, READING_KEY)
+        arrived = versions_of(batch).withColumn("date_gmt", F.to_date("combined_datetime"))
+        add_batch(self.current, arrived.withColumn("versions_seen", F.lit(1)), add_up)
 
     def result(self) -> DataFrame:
         winner = ("revision_id", "sample_measurement", "units_of_measure", "date_of_last_change")

@@ -3,69 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.clock import SECONDS_PER_HOUR, gmt_second, time_of_second
+from plumehouse.functions.clock import SECONDS_PER_HOUR, gmt_month, gmt_second, time_of_second
 from plumehouse.plans.readings import measured
 from plumehouse.schemas import MONITOR, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS
+from plumehouse.sources.keyed import KeyedTable
+from plumehouse.sources.scratch import staged
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob, last_batch, sum_once, upsert_batch
+from plumehouse.streaming.job import StreamJob, add_batch, last_batch, running_totals, sum_once
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 
 _SERIES = ("state_code", "parameter_code", "units_of_measure")
-_READING = ("extracted_year", *MONITOR, "second", "sample_measurement")
+_WINDOW = ("window_start", *_SERIES)
+_READING = ("month_start", "date_gmt", *MONITOR, "second", "sample_measurement")
 
 
 class SlidingMeans(StreamJob):
     """The count, mean and peak of each gas per state in 24-hour windows that start every six hours.
 
-    A reading that is sent again counts once, however much later it comes. Each is therefore filed under the batch
-    that first brought it, and only a batch's own share of that table is added to the windows.
+    A reading that is sent again counts once, however much later it comes. Each is therefore filed by its day, with
+    the batch that first brought it, and a batch looks its own readings up among those of their days.
     """
 
     input_tables = (GAS_READINGS,)
     input_columns = (*MONITOR, "date_gmt", "time_gmt", "sample_measurement")
 
     @property
-    def seen(self) -> Table:
-        layout = {"extracted_year": "int", "batch_id": "bigint"}
-        columns = {**typed_as_in_feeds(*MONITOR, "sample_measurement"), "second": "bigint", **layout}
-        return Table(self.spark, f"{self.folder}/seen_readings", columns, tuple(layout))
+    def seen(self) -> KeyedTable:
+        reading = {**typed_as_in_feeds(*MONITOR, "sample_measurement", "date_gmt"), "second": "bigint"}
+        columns = {**reading, "batch_id": "bigint", "month_start": "date"}
+        settled = Table(self.spark, f"{self.folder}/seen_readings", columns, ["month_start"], sort_by=["date_gmt"])
+        return KeyedTable(settled, _READING, _first_sightings)
 
     @property
-    def windows(self) -> Table:
+    def windows(self) -> KeyedTable:
         figures = {"readings": "bigint", "total": "double", "max_value": "float", "last_batch": "bigint"}
-        columns = {"window_start": "timestamp_ntz", **typed_as_in_feeds(*_SERIES), **figures, "start_year": "int"}
-        return Table(self.spark, f"{self.folder}/state_windows", columns, ["start_year"])
+        start = {"window_start": "timestamp_ntz", "start_date": "date", "start_year": "int"}
+        columns = {**start, **typed_as_in_feeds(*_SERIES), **figures}
+        table = Table(self.spark, f"{self.folder}/state_windows", columns, ["start_year"], sort_by=["start_date"])
+        return running_totals(table, _WINDOW)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return measured(rows, *_SERIES, "date_gmt", "time_gmt").withColumn("second", gmt_second()).select(*_READING)
+        timed = measured(rows, *_SERIES, "date_gmt", "time_gmt")
+        return timed.withColumns({"second": gmt_second(), "month_start": gmt_month()}).select(*_READING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(parts: DataFrame) -> DataFrame:
-            return parts.groupBy("start_year", "window_start", *_SERIES).agg(
+        def add_up(parts: DataFrame) -> DataFrame:
+            return parts.groupBy("start_year", "start_date", *_WINDOW).agg(
                 sum_once("readings", batch_id),
                 sum_once("total", batch_id),
                 F.max("max_value").alias("max_value"),
                 last_batch(batch_id),
             )
 
-        upsert_batch(self.windows, _window_parts(self._file_unseen(batch, batch_id)), combine)
+        sightings = self.seen.rows_for(batch).unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+        with staged(_first_sightings(sightings).where(F.col("batch_id") == batch_id)) as unseen:
+            self.seen.upsert(unseen)
+            add_batch(self.windows, _window_parts(unseen), add_up)
 
     def result(self) -> DataFrame:
         mean = (F.col("total") / F.col("readings")).alias("mean_value")
-        return self.windows.read().select("window_start", *_SERIES, "readings", mean, "max_value")
+        return self.windows.read().select(*_WINDOW, "readings", mean, "max_value")
 
-    def _file_unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the batch's distinct readings that no earlier batch had."""
-        is_of_this_batch = F.col("batch_id") == batch_id
-        lookalikes, _ = self.seen.split_by_changes(batch, [*MONITOR, "second"])
-        earlier = lookalikes.where(F.col("batch_id") < batch_id)
-        sightings = earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
-        first_sightings = sightings.groupBy(*_READING).agg(F.min("batch_id").alias("batch_id"))
-        self.seen.replace_partitions(first_sightings.where(is_of_this_batch))
-        return self.seen.read().where(is_of_this_batch)
+
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_READING).agg(F.min("batch_id").alias("batch_id"))
 
 
 def _window_parts(readings: DataFrame) -> DataFrame:
@@ -77,4 +81,5 @@ def _window_parts(readings: DataFrame) -> DataFrame:
         F.max("sample_measurement").alias("max_value"),
     )
     window = F.window(time_of_second(F.col("slide_start")), f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
-    return slides.withColumn("window_start", window["start"]).withColumn("start_year", F.year("window_start"))
+    parts = slides.withColumn("window_start", window["start"])
+    return parts.withColumns({"start_date": F.to_date("window_start"), "start_year": F.year("window_start")})

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.keys import strict_key
 from plumehouse.operators.joins import union_all
-from plumehouse.plans.warehouse.members import take_census
-from plumehouse.plans.warehouse.model import DATETIME, DIMENSIONS, FACT_KEY, Dimension, Warehouse
-from plumehouse.plans.warehouse.strict_load import (
-    STRICT_FACT_IDENTITY,
-    merge_unseen_members,
-    strict_keys,
-    timed_observations,
-)
+from plumehouse.plans.warehouse import continuous
+from plumehouse.plans.warehouse.model import DATETIME, DIMENSIONS, Dimension, Warehouse
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
 from plumehouse.streaming.job import StreamJob
 
@@ -20,7 +13,7 @@ from plumehouse.streaming.job import StreamJob
 class StarLoad(StreamJob):
     """Adds each batch's unseen members to the dimensions, then one fact per row, with the keys of the strict load.
 
-    A repeated batch finds its members stored, and writes its facts over those of its first attempt.
+    A repeated batch adds nothing, and small files are merged as they pile up.
     """
 
     input_tables = (GAS_READINGS, MET_READINGS)
@@ -34,24 +27,18 @@ class StarLoad(StreamJob):
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.folder, fact_partitions={"extracted_year": "int", "batch_id": "bigint"})
+        return continuous.continuous_warehouse(self.spark, self.folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        observations = timed_observations(batch).withColumn("batch_id", F.lit(batch_id))
-        with take_census(observations) as census:
-            merge_unseen_members(self.warehouse, census)
-        keys = {FACT_KEY: strict_key(*STRICT_FACT_IDENTITY), **strict_keys(*DIMENSIONS)}
-        # The writer would otherwise sort the rows after they have got their seven long keys.
-        in_order = observations.sortWithinPartitions(*self.warehouse.fact_partitions)
-        self.warehouse.fact.replace_partitions(in_order.withColumns(keys))
+        continuous.load_batch(self.warehouse, batch, batch_id)
 
     def result(self) -> DataFrame:
         """Every stored member, with the number of facts that refer to it."""
         return union_all(map(self._usage, DIMENSIONS))
 
     def _usage(self, dimension: Dimension) -> DataFrame:
-        facts = self.warehouse.fact.read().groupBy(dimension.key).count()
-        members = self.warehouse.dimension(dimension).read().join(facts, dimension.key, "left")
+        facts = continuous.stored_facts(self.warehouse).groupBy(dimension.key).count()
+        members = continuous.stored_members(self.warehouse, dimension).join(facts, dimension.key, "left")
         return members.select(
             F.lit(dimension.name).alias("table_name"),
             F.col(dimension.key).alias("surr_key"),

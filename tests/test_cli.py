@@ -125,3 +125,18 @@ def test_a_query_writes_its_result(spark, tmp_path, dataset):
     assert run(f"query --name dashboard_parameter_comparison --data {data} --out {tmp_path}/out") == 0
 
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "mean_value", "median_value") == [(3.0, 2.0)]
+
+
+def test_late_rows_reach_the_marts_the_dashboards_and_a_state_extract(spark, tmp_path, dataset):
+    folder = dataset(hourly([1, 2]), revisions=[revision(1, value=9.0), revision(2, "2020-06-01 05:00", 6.0)]).folder
+    data, warehouse, marts = f"--data {folder}", f"--warehouse {tmp_path}/warehouse", f"--marts {tmp_path}/marts"
+    for command in (f"backfill {data}", f"refresh {marts}", f"summarise {marts}", f"keep-by-state {marts}"):
+        assert run(f"{command} {warehouse}") == 0
+
+    assert run(f"restate-year {data} {warehouse} --year 2020") == 0
+    assert run(f"refresh {warehouse} {marts}") == 0
+
+    assert run(f"serve {marts} --dashboard parameter --out {tmp_path}/served") == 0
+    assert run(f"extract-state {marts} --state Northland --out {tmp_path}/extract") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/served"), "mart_rows", "mean_value") == [(3, 3.0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/extract"), "sample_measurement") == [(1.0,), (2.0,), (6.0,)]

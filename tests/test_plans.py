@@ -6,7 +6,7 @@ import pytest
 
 from plumehouse.plans.ingest.typed_feeds import store_by_year
 from plumehouse.plans.readings import of_years
-from plumehouse.plans.warehouse.facts import LOOKED_UP, KeyLookup, assemble_facts
+from plumehouse.plans.warehouse.facts import LOOKED_UP, assemble_facts, key_lookups
 from plumehouse.plans.warehouse.members import take_census
 from plumehouse.plans.warehouse.observations import dated_observations, pair_counts, settled_coordinates
 from plumehouse.queries import QUERIES
@@ -42,7 +42,7 @@ def test_a_scan_reads_only_the_columns_and_the_parameter_that_a_job_needs(spark,
 def test_facts_are_not_shuffled_and_are_sorted_before_they_get_their_keys(odd):
     observations = dated_observations(odd.readings())
     with take_census(observations) as census:
-        lookups = [KeyLookup.measure(dimension, census.stored_members(dimension)) for dimension in LOOKED_UP]
+        lookups = key_lookups(census)
 
         plan = plan_of(assemble_facts(observations, [2020, 2021], lookups).sortWithinPartitions("load_year"))
 

@@ -4,11 +4,12 @@ import pytest
 
 from plumehouse.definitions import sql_definition
 from plumehouse.operators.joins import union_all
-from plumehouse.plans.revisions import monthly_summary, triage
+from plumehouse.plans.revisions import triage
 from plumehouse.plans.revisions.current import VERSION_COLUMNS, CurrentReadings
+from plumehouse.plans.revisions.monthly_summary import MonthlySummary
 from plumehouse.sources.dataset import Dataset
 from tests.builders import hourly, reading, revision
-from tests.support import assert_same_rows, data_files, failing_on, rows_of, run_sql
+from tests.support import assert_same_rows, data_files, failing_on, rows_in, rows_of, run_sql
 
 
 @pytest.fixture
@@ -77,12 +78,38 @@ def test_batches_and_their_order_do_not_matter(spark, odd_dir, current):
     assert_same_rows(current.table.read().select(*VERSION_COLUMNS), run_sql(odd_dir, sql_definition("revision_upsert")))
 
 
-def test_a_refreshed_summary_equals_a_full_rebuild(spark, tmp_path, odd_dir):
+def test_one_revision_writes_one_row(data, current):
+    current.store(data.readings())
+    files = data_files(current.folder)
+
+    current.merge(data.revisions().where("revision_id = 1"))
+
+    assert rows_in(data_files(current.folder) - files) == 1
+    assert files < data_files(current.folder)
+
+
+@pytest.mark.parametrize("deliveries", [["true"], ["revision_id % 2 = 1", "revision_id % 2 = 0", "true"]])
+def test_a_refreshed_summary_equals_a_full_rebuild(spark, tmp_path, odd_dir, deliveries):
     odd = Dataset(spark, odd_dir)
-    refreshed, rebuilt = (monthly_summary.summary_table(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
-    monthly_summary.build_summary(rebuilt, union_all([odd.readings(), odd.revisions()]))
-    monthly_summary.build_summary(refreshed, odd.readings())
+    refreshed, rebuilt = (MonthlySummary(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
+    rebuilt.build(union_all([odd.readings(), odd.revisions()]))
+    summarised = odd.readings()
+    refreshed.build(summarised)
 
-    monthly_summary.refresh_summary(refreshed, odd.readings(), odd.revisions())
+    for delivery in map(odd.revisions().where, deliveries):
+        refreshed.refresh(summarised, delivery)
+        summarised = union_all([summarised, delivery])
 
     assert_same_rows(refreshed.read(), rebuilt.read())
+
+
+def test_a_refresh_computes_only_the_revised_day_and_forgets_a_withdrawn_outlier(spark, tmp_path, dataset):
+    gases = [*hourly([3e38, 0.25]), reading("2020-06-02", 0.5), reading("2020-07-01", 0.5)]
+    data, summary = dataset(gases, revisions=[revision(1, value=None)]), MonthlySummary(spark, f"{tmp_path}/summary")
+    summary.build(data.readings())
+    files = data_files(summary.folder)
+
+    changes = summary.refresh(failing_on(data.readings(), 0.5), data.revisions())
+
+    assert rows_of(changes, "readings_before", "readings_after", "mean_after") == [(3, 2, 0.375)]
+    assert rows_in(data_files(summary.folder) - files) == 2

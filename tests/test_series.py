@@ -6,6 +6,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from plumehouse.operators.numbering import with_running_totals
 from plumehouse.operators.series import consecutive_runs, forward_window, gaps
 from tests.support import rows_of
 
@@ -65,3 +66,14 @@ def test_forward_windows(spark, block_size):
     windows = forward_window(in_blocks(spark, 1), ["key"], "place", 5, block_size, total=F.sum("value"))
 
     assert rows_of(windows, "key", "place", "total") == sorted(expected)
+
+
+def test_running_totals_go_on_across_the_ranges_of_a_large_group(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"hot": 300, "small": 3, None: 90}
+    rows = [(group, place) for group, size in sizes.items() for place in range(size)]
+    shuffled = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "name string, place int")
+
+    totals = with_running_totals(shuffled, {"total": F.col("place")}, ["place"], per=["name"])
+
+    assert rows_of(totals) == [(group, place, place * (place + 1) // 2) for group, place in rows]

@@ -6,12 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from plumehouse.errors import InputError, IntegrityError
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.session import run_together
 from plumehouse.sources import scratch
+from plumehouse.sources.catalog import register_tables
+from plumehouse.sources.compaction import Compaction
+from plumehouse.sources.dataset import Dataset
 from plumehouse.sources.filesystem import FileSystem
+from plumehouse.sources.keyed import FILES_BEFORE_FOLDING, KeyedTable
 from plumehouse.sources.tables import Table
-from tests.support import data_files, failing_on, rows_of
+from tests.support import assert_same_rows, data_files, failing_on, killed_in_swap, rows_of
 
 
 @pytest.fixture
@@ -49,17 +54,89 @@ def test_any_text_survives_as_a_partition_value_until_the_table_is_overwritten(s
     assert rows_of(table.read()) == [("007", 99)]
 
 
+@pytest.fixture
+def keyed(spark, table):
+    """The greatest value of each key and year."""
+    greatest = KeyedTable(table, ["key"], lambda rows: rows.groupBy("key", "year").agg(F.max("value").alias("value")))
+    greatest.overwrite(frame(spark, ("a", 1, 2020), ("b", 2, 2020), (None, 3, None), ("a", 4, 2021)))
+    return greatest
+
+
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, settings, table, broadcast_limit):
+def test_an_upsert_rewrites_nothing_and_folding_only_the_partitions_it_touched(spark, settings, keyed, broadcast_limit):
     settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
-    table.append(frame(spark, ("a", 1, 2020), ("b", 2, 2020), (None, 3, None), ("a", 4, 2021)))
-    files_of_2021 = data_files(f"{table.path}/year=2021")
+    files, files_of_2021 = data_files(keyed.path), data_files(f"{keyed.path}/year=2021")
+    expected = [("a", 4, 2021), ("a", 10, 2020), ("b", 2, 2020), ("c", 20, 2020), (None, 30, None)]
+
+    keyed.upsert(frame(spark, ("a", 10, 2020), ("c", 20, 2020), (None, 30, None)))
+    assert (rows_of(keyed.read()), data_files(keyed.path)) == (expected, files)
+
+    keyed.fold()
+    assert rows_of(keyed.read()) == rows_of(keyed.settled.read()) == expected
+    assert (data_files(keyed.changes.path), data_files(keyed.path) & files) == (set(), files_of_2021)
+
+
+def test_a_kill_while_changes_are_folded_loses_nothing(spark, monkeypatch, table):
+    keyed = KeyedTable(table, ["key"], lambda rows: rows.distinct())
+    keyed.overwrite(frame(spark, ("a", 1, 2020)))
+    keyed.upsert(frame(spark, ("b", 2, 2020)))
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up kill"):
+        patch.setattr(Table, "replace_partitions", killed_in_swap)
+        keyed.fold()
+
+    assert rows_of(keyed.read()) == [("a", 1, 2020), ("b", 2, 2020)]
+    keyed.fold()
+    assert rows_of(keyed.versions()) == [("a", 1, 2020), ("b", 2, 2020)]
+
+
+def test_the_files_of_many_upserts_stay_few(spark, keyed):
+    for value in range(FILES_BEFORE_FOLDING + 2):
+        keyed.upsert(frame(spark, ("b", value, 2020)))
+
+    assert len(data_files(keyed.changes.path)) == 2
+    assert rows_of(keyed.read().where("key = 'b'"), "value") == [(FILES_BEFORE_FOLDING + 1,)]
+
+
+def test_a_compaction_that_miscounts_keeps_the_old_files(spark, tmp_path, monkeypatch, table):
+    table.append(frame(spark, ("a", 1, 2020), ("b", 2, 2020)))
+    files, write = data_files(table.path), Table.recreate
+    monkeypatch.setattr(Table, "recreate", lambda target, rows: write(target, rows.limit(1)))
+
+    with pytest.raises(IntegrityError, match="another number of rows"):
+        Compaction(table, f"{tmp_path}/spare").run()
+
+    assert data_files(tmp_path) == files
+
+
+def test_a_catalog_name_gives_every_text_back_and_follows_its_table_to_another_folder(spark, tmp_path):
+    for folder, names in {"first": ["old"], "second": ["", "_x", "007", "__HIVE_DEFAULT_PARTITION__", None]}.items():
+        table = Table(spark, f"{tmp_path}/{folder}", {"key": "string", "value": "int"}, ["key"])
+        table.overwrite(frame(spark, *((name, 1, 0) for name in names)))
+
+        register_tables(spark, "moving", str(tmp_path), {"names": table})
+
+        assert_same_rows(spark.table("moving.names"), table.read())
+    assert data_files(tmp_path / "first")
+
+
+def test_a_table_that_the_catalog_manages_is_never_replaced(spark, table):
+    spark.range(3).write.saveAsTable("default.managed")
+
+    with pytest.raises(InputError, match="managed table"):
+        register_tables(spark, "default", table.path, {"managed": table})
+
+    assert spark.table("default.managed").count() == 3
+
+
+def test_opening_a_dataset_changes_no_setting(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    before = session.conf.getAll
 
-    changes = frame(spark, ("a", 10, 2020), ("c", 20, 2020), (None, 30, None))
-    table.upsert(changes, lambda rows: rows.groupBy("key", "year").agg(F.sum("value").alias("value")), ["key"])
+    Dataset(session, odd_dir).readings()
 
-    assert rows_of(table.read()) == [("a", 4, 2021), ("a", 11, 2020), ("b", 2, 2020), ("c", 20, 2020), (None, 33, None)]
-    assert data_files(f"{table.path}/year=2021") == files_of_2021
+    assert session.conf.getAll == before
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.overwrite, Table.replace_partitions])

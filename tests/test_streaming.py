@@ -1,7 +1,7 @@
 """Streaming jobs that are stopped, fed late rows, and made to repeat a batch."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,8 +15,8 @@ from plumehouse.streaming.job import await_all
 from plumehouse.streaming.raw_files import start_ingest
 from plumehouse.streaming.registry import STREAM_JOBS
 from plumehouse.streaming.replay import replay
-from tests.builders import HEADER, csv_line, reading, revision, write_raw_files, write_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.builders import HEADER, csv_line, hourly, reading, revision, write_raw_files, write_table
+from tests.support import assert_same_rows, data_files, rows_in, rows_of, run_sql
 
 DEFINITIONS = {
     "star-load": "stream_star_load",
@@ -82,6 +82,34 @@ def test_feeds_of_many_files_are_replayed_in_place_and_can_then_be_followed(spar
     assert_same_rows(job.result(), run_sql(odd_dir, sql_definition("stream_monitor_status")))
 
 
+@pytest.mark.parametrize("files", [1, 50])
+def test_a_replay_stops_and_resumes_however_many_files_a_table_has(tmp_path, landing, files):
+    rows = hourly(range(50))
+    for number in range(files):
+        write_table(Path(landing.path(GAS_READINGS), f"{number}.parquet"), GAS_READINGS, rows[number::files])
+    job, at_the_stop = STREAM_JOBS["monitor-status"](landing, f"{tmp_path}/job"), []
+
+    replay(job, while_stopped=lambda: at_the_stop.extend(job.result().collect()))
+
+    assert 0 < at_the_stop[0].readings < 50
+    assert rows_of(job.result(), "readings") == [(50,)]
+    is_read_in_place = landing.folder in (tmp_path / "job/checkpoint/sources/0/0").read_text()
+    assert is_read_in_place == (files == 50)
+
+
+@pytest.mark.parametrize("name", [name for name in STREAM_JOBS if name != "star-load"])
+def test_one_late_row_writes_a_few_rows_and_rewrites_no_file(tmp_path, dataset, landing, name):
+    job = STREAM_JOBS[name](dataset(), f"{tmp_path}/job")
+    days = [revision(day, datetime(2020, 1, 1, 12) + timedelta(day), 90.0, site_num=day % 40) for day in range(300)]
+    land(job, landing, job.input_tables[0], days)
+    files = data_files(job.folder)
+
+    land(job, landing, job.input_tables[0], [revision(999, "2020-02-10 13:00", 95.0, site_num=0)])
+
+    assert files < data_files(job.folder)
+    assert rows_in(data_files(job.folder) - files) <= 5
+
+
 def test_a_late_reading_joins_two_alerts(tmp_path, dataset, landing):
     job = STREAM_JOBS["alerts"](dataset(), f"{tmp_path}/job")
     first, between, last = datetime(2020, 12, 31, 22), datetime(2021, 1, 1, 0, 30), datetime(2021, 1, 1, 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumehouse.errors import IntegrityError
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.plans.readings import of_years
-from plumehouse.plans.warehouse import audits, history, marts, rebuild, strict_load, yearly_load
+from plumehouse.plans.warehouse import audits, history, marts, rebuild, serving, strict_load, yearly_load
 from plumehouse.plans.warehouse.model import LOCATION, PRIMARY_KEYS, UNCERTAINTY, UNIT, Marts, Warehouse, set_up
 from plumehouse.plans.warehouse.reconciliation import mart_outcomes
 from plumehouse.sources.dataset import Dataset
@@ -134,7 +134,7 @@ def test_a_drilldown_reads_one_partition_of_the_wide_mart(spark, settings, tmp_p
     gold = Marts(spark, str(tmp_path))
     marts.refresh_metrics(loaded, gold)
 
-    drilldown = marts.month_drilldown(gold, 2022, 6, "Ozone")
+    drilldown = serving.month_drilldown(gold, 2022, 6, "Ozone")
 
     assert rows_of(drilldown, "county_name", "mart_rows", "mean_value") == [("Hill", 3, 5.0)]
     pruning = plan_of(drilldown).split("PartitionFilters:")[1].split("PushedFilters:")[0]
@@ -203,3 +203,20 @@ def test_location_history_grows_year_by_year_and_its_latest_year_can_be_merged_a
 
     versions = rows_of(table.read(), "version_no", "latitude", "valid_from_year", "valid_to_year")
     assert versions == [(1, 40.0, 2018, 2021), (2, 41.0, 2021, 2022), (3, 40.0, 2022, None)]
+
+
+def test_years_that_come_late_enter_the_location_history(spark, tmp_path, dataset):
+    on_time = [reading(f"{year}-01-01") for year in (2019, 2021)] + [reading("2022-01-01", latitude=42.0)]
+    late = [reading("2020-01-01", latitude=41.0), reading("2021-01-01", site_num=2)]
+    table = history.history_table(spark, str(tmp_path))
+
+    for rows in (on_time, late):
+        history.update_history(table, dataset(rows).gases())
+
+    assert rows_of(table.read(), "site_num", "version_no", "latitude", "valid_from_year", "valid_to_year") == [
+        (1, 1, 40.0, 2019, 2020),
+        (1, 2, 41.0, 2020, 2021),
+        (1, 3, 40.0, 2021, 2022),
+        (1, 4, 42.0, 2022, None),
+        (2, 1, 40.0, 2021, None),
+    ]
