@@ -23,6 +23,7 @@ from plumehouse.llm.text import words_of
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.3
 
+_STRETCH_WORDS = 100
 _CHARACTER_KINDS = {
     "capitals": r"\p{Lu}",
     "digits": r"[0-9]",
@@ -39,7 +40,6 @@ STATISTICS = {
     "stops_per_word": "stops / greatest(n_words, 1)",
     "symbols_per_word": "symbols / greatest(n_words, 1)",
     "distinct_word_share": "distinct_words / greatest(n_words, 1)",
-    "vocabulary_growth": "ln(distinct_words + 1) / ln(n_words + 2)",
     "distinct_line_share": "distinct_lines / greatest(n_lines, 1)",
 }
 
@@ -108,13 +108,22 @@ def with_statistics(texts: DataFrame) -> DataFrame:
         F.length(text).alias("n_chars"),
         F.size("word_list").alias("n_words"),
         F.size("line_list").alias("n_lines"),
-        F.size(F.array_distinct("word_list")).alias("distinct_words"),
+        _distinct_by_stretch(F.col("word_list")).alias("distinct_words"),
         F.size(F.array_distinct("line_list")).alias("distinct_lines"),
         *(F.regexp_count(text, F.lit(pattern)).alias(kind) for kind, pattern in _CHARACTER_KINDS.items()),
     )
     return counts.select(*others, *(F.expr(formula).cast("double").alias(name) for name, formula in STATISTICS.items()))
 
 
+def _distinct_by_stretch(words: Column) -> Column:
+    """The distinct words of each stretch, added up. Counted over the whole text, they would be few in any long one."""
+
+    def add(total: Column, first: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, first + 1, _STRETCH_WORDS)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS)), F.lit(0), add)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     draw = F.xxhash64(F.lit(seed), "doc_id")
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")

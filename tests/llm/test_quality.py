@@ -53,6 +53,15 @@ def test_unseen_junk_goes_and_unseen_prose_stays_by_a_few_rules(spark, model):
     assert 0 < len(model.describe()) <= 20
 
 
+def test_a_text_far_longer_than_any_example_is_not_taken_for_a_repetitive_one(spark):
+    looping = [(doc_id, " ".join([prose(30, doc_id)] * 3), None) for doc_id in range(40)]
+    varied = [(doc_id, prose(90, doc_id), None) for doc_id in range(40, 120)]
+    docs = frame(spark, [*looping, *varied, (999, prose(200_000, "book"), None)])
+    model = train_quality_model(docs, labelled(spark, [(doc_id, int(doc_id >= 40)) for doc_id in range(120)]))
+
+    assert rows_of(drop_low_quality(docs, model), "doc_id") == list(zip([*range(40, 120), 999]))
+
+
 def test_the_compiled_rules_score_every_row_as_the_fitted_ones_do(docs, model):
     described = with_statistics(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).toPandas()
     features = described[list(STATISTICS)].to_numpy()
