@@ -39,7 +39,8 @@ _CLUTTER_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _STATE_WORDS = frozenset("active category enabled free has is no not open tag with without".split())
 
 _PATH_STEPS = 8
@@ -60,6 +61,7 @@ class _Element:
     is_header: bool = False
     is_named_article: bool = False
     in_article: bool = False
+    in_story: bool = False
     in_link: bool = False
     has_headline: bool = False
     bare_children: int = 0
@@ -149,6 +151,7 @@ def _decoded(text: str) -> str:
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.path, parent.block, tag in _CLUTTER_TAGS, tag == "header", tag == "main")
     element.in_link, element.in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
+    element.in_story = parent.in_story or tag in ("article", "main")
     names = _read_attributes(element, attributes) if attributes else []
     if tag in _BLOCKS:
         element.block = element
@@ -169,10 +172,12 @@ def _read_attributes(element: _Element, attributes: str) -> list[str]:
     names = [parts for parts in names if parts and _STATE_WORDS.isdisjoint(parts)]
     words = {part for parts in names for part in parts}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    if is_hidden or not (_CLUTTER_WORDS.isdisjoint(words) or element.tag in _HEADINGS and "class" not in values):
-        element.is_clutter = True
+    # A heading's id is made from its own words, and its class often calls it a header.
+    telling = (words - {"header"} if "class" in values else set()) if element.tag in _HEADINGS else words
+    element.is_clutter |= bool(is_hidden or _CLUTTER_WORDS & telling)
     element.is_header |= "header" in words
-    element.is_named_article |= not _ARTICLE_WORDS.isdisjoint(words)
+    element.is_named_article |= bool(_ARTICLE_WORDS & words)
+    element.in_story |= bool(_STORY_WORDS & words)
     return sorted({"-".join(parts) for parts in names})
 
 
@@ -199,5 +204,5 @@ def _mark_clutter(elements: list[_Element], runs: list[_Run]) -> None:
             parent.chars += element.chars
     for element in elements[1:]:
         parent = element.parent
-        is_title = element.tag in _HEADINGS and parent.is_header and parent.in_article
+        is_title = element.tag in _HEADINGS and parent.is_header and parent.in_story
         element.is_clutter |= parent.parent.is_clutter if is_title else parent.is_clutter

@@ -29,6 +29,7 @@ LAYOUTS = {
         f"<article><header><h1>Title</h1><p>By Kim</p></header><div class=entry-content><p>{FIRST}<p>{SECOND}</div>"
         "<footer>Filed under news</footer></article>"
     ),
+    "named header": f"<div class=post><div class=post-header><h1 class=header>Title</h1></div><p>{FIRST}<p>{SECOND}",
     "sections": f"<main><h1>Title</h1><section><p>{FIRST}</p></section><section><p>{SECOND}</p></section></main>",
     "wrappers": f'<form><div class="content-sidebar-wrap has-ads"><article>{BODY}</article><div class=sidebar>{NOISE}',
     "line breaks": f'<div class="story">Title<br>{FIRST}<BR/><br>{SECOND}</div><div>Imprint</div>',
