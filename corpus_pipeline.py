@@ -8,6 +8,8 @@ All stages but the last return whole rows of their input, with any further colum
 ids and sources are values, and no documents give no documents. Each stage says what becomes of repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.llm.decontamination import drop_contaminated
@@ -15,7 +17,10 @@ from plumehouse.llm.mixing import plan_mix, rotating_weights
 from plumehouse.llm.quality import drop_low_quality
 from plumehouse.llm.queries import quality_model, read_table, stored_tokens
 from plumehouse.llm.simhash import drop_near_duplicates
-from plumehouse.sources.scratch import materialize
+from plumehouse.session import build_session
+from plumehouse.sources.scratch import materialize, scratch_scope
+
+TOKENS_SETTING = "spark.plumehouse.tokenFolder"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token shards and return its place, length and checksum there."""
-    return stored_tokens(docs)
+    """Write every row, repeats included, to token shards and return its place, length and checksum there.
+
+    The shards go to the new folder that the session names in `TOKENS_SETTING`, or else to scratch space.
+    """
+    return stored_tokens(docs, spark.conf.get(TOKENS_SETTING, None))
 
 
 STAGES = [
@@ -61,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
+    parser.add_argument("--out", required=True, metavar="DIR", help="new folder for the shards and their documents")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
+    options = parser.parse_args()
+    spark = build_session(options.local, {TOKENS_SETTING: options.out})
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(f"{options.out}/documents")
+
+
+if __name__ == "__main__":
+    main()
