@@ -1,5 +1,6 @@
 """Joins that hold up at scale: by measured broadcast, with hot keys split, with matching nulls, and as of a time."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,10 +11,19 @@ BROADCAST_LIMIT_SETTING = "spark.plumehouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 BYTES_PER_CELL = 16
 
+# While a broadcast is built, its rows, their hash table and its blocks are all in memory at once.
+_HEAP_PER_BROADCAST = 16
+
 
 def broadcast_limit(rows: DataFrame) -> int:
-    """How many bytes a table may take in memory and still be broadcast, in the session of `rows`."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """How many bytes a table may take in memory and still be broadcast, in the session of `rows`.
+
+    Unless the session sets it, that is the default or a share of the heap that the broadcast is built in.
+    """
+    settings = rows.sparkSession.conf
+    amount, unit = re.match(r"(\d+)([kmgt]?)", settings.get("spark.driver.memory", "1g").strip().lower()).groups()
+    heap = int(amount) * 1024 ** ("kmgt".index(unit or "m") + 1)
+    return int(settings.get(BROADCAST_LIMIT_SETTING, str(min(DEFAULT_BROADCAST_LIMIT, heap // _HEAP_PER_BROADCAST))))
 
 
 def total_bytes(rows: DataFrame, copies: Column | int = 1) -> Column:
