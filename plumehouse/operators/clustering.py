@@ -12,11 +12,12 @@ Centre = list[float]
 _HASH_RANGE = 2**52
 
 
-def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, vector: str, k: int, seed: int = 0, slack: float = 0.0) -> DataFrame:
     """Add `cluster_id`, from 0, and the `distance` to the mean of that cluster, which is also the nearest mean.
 
     There are `k` clusters, none empty, or as many as there are different vectors. `points` is read once per
-    iteration and should be stored; only the centres leave the executors.
+    iteration and should be stored; only the centres leave the executors. With `slack`, it ends as soon as no point is
+    farther from its own mean than from the nearest by more than that share, which saves the many last iterations.
     """
     centres: list[Centre] = []
     seen_splits = set()
@@ -26,12 +27,18 @@ def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
         if not centres:
             return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
         mean = F.expr(f"array({', '.join(f'avg({vector}[{place}])' for place in range(len(centres[0])))})")
+        split = _assign(points, vector, centres)
         # The sum of its members' hashes stands for a cluster. A split that comes again has converged.
-        clusters = _assign(points, vector, centres).groupBy("cluster_id").agg(mean, F.sum(F.hash(vector))).collect()
+        clusters = split.groupBy("cluster_id").agg(mean, F.sum(F.hash(vector))).collect()
         _, centres, members = map(list, zip(*sorted(clusters)))
         if tuple(members) in seen_splits:
             return _assign(points, vector, centres)
         seen_splits.add(tuple(members))
+        if slack and len(centres) == k:
+            squares = _squared_distances(vector, centres)
+            measured = split.withColumn("distance", F.sqrt(squares[F.col("cluster_id")]))
+            if measured.where(F.col("distance") > (1 + slack) * F.sqrt(F.array_min(squares))).isEmpty():
+                return measured
 
 
 def _assign(points: DataFrame, vector: str, centres: list[Centre]) -> DataFrame:

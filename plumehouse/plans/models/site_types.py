@@ -13,6 +13,9 @@ from plumehouse.sources.scratch import materialize
 # The last bits of a mean depend on the order of summing. Rounding them off makes equal profiles equal in every run.
 _PROFILE_DECIMALS = 9
 
+# A site may lie this much farther from the mean of its own type than from the nearest.
+_NEAR_ENOUGH = 0.005
+
 
 def daily_profiles(gases: DataFrame) -> DataFrame:
     """For each site with ozone in all 24 local hours, its `profile`: the hourly means less their average."""
@@ -31,6 +34,6 @@ def daily_profiles(gases: DataFrame) -> DataFrame:
 
 def cluster_sites(gases: DataFrame, types: int = 4) -> DataFrame:
     """Each site's type, the length of its profile, and its distance from the mean profile of its type."""
-    clustered = k_means(materialize(daily_profiles(gases)), "profile", types)
+    clustered = k_means(materialize(daily_profiles(gases)), "profile", types, slack=_NEAR_ENOUGH)
     norm = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda total, level: total + level * level))
     return clustered.select(*SITE, norm.alias("profile_norm"), "cluster_id", "distance")

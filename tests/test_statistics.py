@@ -87,3 +87,13 @@ def test_k_means_makes_no_more_clusters_than_there_are_different_points(spark):
 
     assert rows_of(clusters, "cluster_id") == [(0,), (1,)]
     assert rows_of(clusters, "count") == [(3,), (7,)]
+
+
+def test_k_means_with_slack_ends_early_with_every_point_nearly_at_its_nearest_mean(spark):
+    points = spark.createDataFrame(zip(np.random.default_rng(4).random((400, 2)).tolist()), "v array<double>")
+
+    vectors, clusters, distances = map(np.array, zip(*k_means(points.checkpoint(), "v", 4, slack=0.3).collect()))
+
+    to_means = np.array([np.linalg.norm(vectors - vectors[clusters == one].mean(axis=0), axis=1) for one in range(4)])
+    assert distances == pytest.approx(to_means[clusters, np.arange(400)])
+    assert 1 < (distances / to_means.min(axis=0)).max() <= 1.3
