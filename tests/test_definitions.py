@@ -1,26 +1,41 @@
 """Every query that has a SQL definition returns what that definition does."""
 
+import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
 from plumehouse.definitions import is_defined, sql_definition
 from plumehouse.queries import QUERIES
-from plumehouse.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 DEFINED = [name for name in QUERIES if is_defined(name)]
 GENERATED_COLUMNS = {"star_rebuild_generated_keys": ["fact_surr_key"]}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_sample_odd_and_empty_tables(spark, name, sample_dir, odd_dir, empty_dir):
-    def compare(data_dir: str) -> None:
-        expected = run_sql(data_dir, sql_definition(name))
-        assert_same_rows(QUERIES[name](spark, data_dir), expected, ignore=GENERATED_COLUMNS.get(name, ()))
-        assert expected.num_rows > 0 or data_dir == empty_dir, "the tables give this query nothing to get wrong"
+def compare_with_definition(spark, name: str, data_dir: str, has_readings: bool) -> None:
+    expected = run_sql(data_dir, sql_definition(name))
+    assert_same_rows(QUERIES[name](spark, data_dir), expected, ignore=GENERATED_COLUMNS.get(name, ()))
+    assert expected.num_rows > 0 or not has_readings, "the tables give this query nothing to get wrong"
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict[str, list[Future]]]:
+    """The comparisons of all selected queries, run ahead side by side, as one of them leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    start = partial(pool.submit, compare_with_definition, spark)
+    folders = {sample_dir: True, odd_dir: True, empty_dir: False}
+    yield {name: [start(name, *folder) for folder in folders.items()] for name in selected}
+    pool.shutdown(cancel_futures=True)
 
-    run_together(spark, (partial(compare, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)))
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition_on_sample_odd_and_empty_tables(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
