@@ -32,9 +32,12 @@ class FileSystem:
         return self._store.exists(self._path(path))
 
     def usage(self, path: str) -> tuple[int, int]:
-        """The number of data files at or below a path, and their bytes."""
-        sizes = list(self._file_sizes(path)) if self.exists(path) else []
-        return len(sizes), sum(sizes)
+        """The number of files at or below a path and their bytes, without the markers and logs that lie in it."""
+        if not self.exists(path):
+            return 0, 0
+        whole, *hidden = (self._store.getContentSummary(self._path(each)) for each in (path, *self.glob(f"{path}/_*")))
+        files = whole.getFileCount() - sum(part.getFileCount() for part in hidden)
+        return files, whole.getLength() - sum(part.getLength() for part in hidden)
 
     def for_each(self, call: Callable[[str], Result], paths: Iterable[str]) -> list[Result]:
         """The results of a call for each path. Several run at once, as each mostly waits for the store."""
@@ -79,10 +82,3 @@ class FileSystem:
         self.make_folder(folder)
         self._store.deleteOnExit(self._path(folder))
         return folder
-
-    def _file_sizes(self, path: str) -> Iterator[int]:
-        """The size of each file that a reader would not skip as hidden."""
-        for status in self._store.listStatus(self._path(path)):
-            child = status.getPath().toString()
-            if not child.rpartition("/")[2].startswith(("_", ".")):
-                yield from self._file_sizes(child) if status.isDirectory() else [status.getLen()]

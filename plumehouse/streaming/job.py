@@ -80,6 +80,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def upsert_state(table: KeyedTable, rows: DataFrame) -> None:
+    """Store one row for each changed site or monitor, as one file per partition.
+
+    Spark does not rebalance the batches of a stateful stream, so each of its tasks would write to every partition.
+    """
+    table.upsert(table.settled.dealt_out(rows))
+
+
 def running_totals(table: Table, key: Sequence[str]) -> KeyedTable:
     """A table of totals, in which a key's current row is the one with the greatest `last_batch`."""
     scope = [*table.partition_by, *key]

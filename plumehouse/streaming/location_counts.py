@@ -9,7 +9,7 @@ from plumehouse.schemas import COORDINATES, SITE, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
 from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob
+from plumehouse.streaming.job import StreamJob, upsert_state
 
 
 class LocationCounts(StreamJob):
@@ -40,7 +40,7 @@ class LocationCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_usable = is_finite("latitude") & is_finite("longitude") & F.expr("latitude != 0 AND longitude != 0")
         changes = batch.withColumn("pair_rows", F.when(is_usable, F.col("rows")))
-        self.sites.upsert(_combine(changes.withColumnRenamed("rows", "total_readings")))
+        upsert_state(self.sites, _combine(changes.withColumnRenamed("rows", "total_readings")))
 
     def result(self) -> DataFrame:
         """The sites that have reported a usable pair."""

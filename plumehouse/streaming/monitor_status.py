@@ -10,7 +10,7 @@ from plumehouse.schemas import MONITOR, typed_as_in_feeds
 from plumehouse.sources.dataset import GAS_READINGS, MET_READINGS
 from plumehouse.sources.keyed import KeyedTable
 from plumehouse.sources.tables import Table
-from plumehouse.streaming.job import StreamJob
+from plumehouse.streaming.job import StreamJob, upsert_state
 
 SILENT_AFTER_HOURS = 72
 
@@ -42,7 +42,7 @@ class MonitorStatus(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.upsert(batch)
+        upsert_state(self.board, batch)
 
     def result(self) -> DataFrame:
         """The board, with `silent` for a monitor that lags far behind the latest reading of the whole network.
