@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumehouse.errors import InputError
 from plumehouse.functions.values import all_present, finite
 from plumehouse.operators.joins import union_all
 from plumehouse.plans.warehouse.model import FACT_KEY, Marts
 from plumehouse.schemas import PLACE_NAMES
+from plumehouse.sources.tables import Table
 
 # What each dashboard groups by, besides the parameter and its unit.
 DASHBOARDS = {"trend": ("extracted_year", "extracted_month"), "state": ("state_name",), "parameter": ()}
@@ -19,7 +21,7 @@ def serve_dashboard(marts: Marts, dashboard: str) -> DataFrame:
     """One of `DASHBOARDS`. Measurements are not converted, and the columns that it does not group by are null."""
     own_axes, types = DASHBOARDS[dashboard], marts.summary.columns
     axes = ((F.col(name) if name in own_axes else F.lit(None).cast(types[name])).alias(name) for name in _AXES)
-    groups = marts.summary.read().groupBy(F.lit(dashboard).alias("dashboard"), *axes, *_SERIES)
+    groups = _stored(marts.summary).groupBy(F.lit(dashboard).alias("dashboard"), *axes, *_SERIES)
     return groups.agg(
         F.sum("mart_rows").alias("mart_rows"),
         F.sum("measured").alias("measured"),
@@ -31,12 +33,12 @@ def serve_dashboard(marts: Marts, dashboard: str) -> DataFrame:
 
 def state_extract(marts: Marts, state_name: str | None) -> DataFrame:
     """All mart rows with exactly this state name; none for no name. Reads only that state's partitions."""
-    return marts.metrics_by_state.read().where(F.col("state_name") == F.lit(state_name))
+    return _stored(marts.metrics_by_state).where(F.col("state_name") == F.lit(state_name))
 
 
 def largest_state(marts: Marts) -> str | None:
     """The state name with the most mart rows, the smallest on a tie."""
-    sizes = marts.metrics_by_state.read().where(all_present("state_name")).groupBy("state_name").count()
+    sizes = _stored(marts.metrics_by_state).where(all_present("state_name")).groupBy("state_name").count()
     return sizes.agg(F.min(F.struct(-F.col("count"), "state_name"))["state_name"]).first()[0]
 
 
@@ -66,3 +68,10 @@ def county_overview(marts: Marts) -> DataFrame:
         F.max("extracted_date").alias("last_date"),
         F.max(finite("sample_measurement")).alias("max_measurement"),
     )
+
+
+def _stored(table: Table) -> DataFrame:
+    """A table that was never written must not pass for one without rows."""
+    if not table.exists():
+        raise InputError(f"there is no table {table.path}")
+    return table.read()

@@ -10,7 +10,7 @@ from plumehouse.plans.revisions.current import CurrentReadings
 from plumehouse.plans.warehouse.model import Marts
 from plumehouse.queries import QUERIES
 from tests.builders import HEADER, csv_line, hourly, reading, revision, write_raw_files
-from tests.support import rows_of
+from tests.support import data_files, rows_of
 
 
 def run(command):
@@ -85,6 +85,9 @@ def test_the_layers_are_built_step_by_step_and_a_breached_key_fails_the_check(sp
         "store-by-state --data {data} --out file://{data}/",
         "refresh --warehouse {root}/mistyped --marts {root}/marts --full",
         "check-keys --warehouse {root}/mistyped",
+        "compact --warehouse {root}/yearly",
+        "serve --marts {root}/mistyped --dashboard trend",
+        "extract-state --marts {root}/mistyped --state Northland",
         "load-strict --data {data} --warehouse {root}/yearly",
         "rebuild-all --data {data} --warehouse {root}/yearly",
     ],
@@ -140,3 +143,31 @@ def test_late_rows_reach_the_marts_the_dashboards_and_a_state_extract(spark, tmp
     assert run(f"extract-state {marts} --state Northland --out {tmp_path}/extract") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/served"), "mart_rows", "mean_value") == [(3, 3.0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/extract"), "sample_measurement") == [(1.0,), (2.0,), (6.0,)]
+
+
+def test_built_layers_are_traced_published_and_refreshed_by_year(spark, tmp_path, raw):
+    layers = f"--warehouse {tmp_path}/warehouse --marts {tmp_path}/marts"
+    publish = f"publish {layers} --rebuilt {tmp_path}/rebuilt --schema a --rebuilt-schema b --marts-schema c"
+    assert run(f"build-all --raw {raw} --out {tmp_path} --years-per-step 0 --lineage") == 0
+    assert run(publish) == 1
+
+    assert run(f"rebuild-all --data {tmp_path}/feeds --warehouse {tmp_path}/rebuilt") == 0
+    assert run(f"refresh-year {layers} --year 2021 --out {tmp_path}/changes") == 0
+    assert run(publish) == 0
+
+    links = rows_of(Marts(spark, f"{tmp_path}/marts").file_links.read(), "file_path", "mart_rows")
+    assert links == [("2020/gases/a.csv", 2), ("2021/met/a.csv", 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/changes"), "rows_after", "rows_added") == [(2, 0), (2, 0)]
+    assert [spark.table(name).count() for name in ("a.fact", "b.fact", "c.combined_metrics_with_date")] == [4, 4, 4]
+
+
+def test_a_followed_warehouse_is_compacted(spark, tmp_path, raw):
+    assert run(f"follow-raw --raw {raw} --out {tmp_path}/feeds") == 0
+    write_raw_files(tmp_path / "raw", {"2020/gases/late.csv": [HEADER, csv_line()]})
+    assert run(f"follow-raw --raw {raw} --out {tmp_path}/feeds") == 0
+    assert run(f"follow --job star-load --data {tmp_path}/feeds --out {tmp_path}/warehouse") == 0
+
+    assert run(f"compact --warehouse {tmp_path}/warehouse") == 0
+
+    assert len(data_files(tmp_path / "warehouse/fact")) == 2
+    assert spark.read.parquet(f"{tmp_path}/warehouse/fact").count() == 5

@@ -1,6 +1,7 @@
 """The joins: their results against brute force, and how they treat large sides and hot keys."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,10 @@ def test_rows_are_repeated_and_a_null_count_keeps_one(spark):
     rows = spark.createDataFrame([("a", 3), ("b", None)], "name string, times int")
 
     assert rows_of(joins.repeat_rows(rows, F.col("times")), "name") == [("a",), ("a",), ("a",), ("b",)]
+
+
+@pytest.mark.parametrize("heap, megabytes", [("800m", 50), ("1G", 64), ("1024", 64), ("12gb", 128)])
+def test_the_broadcast_limit_shrinks_with_a_small_heap(heap, megabytes):
+    rows = SimpleNamespace(sparkSession=SimpleNamespace(conf={"spark.driver.memory": heap}))
+
+    assert joins.broadcast_limit(rows) == megabytes * 2**20
