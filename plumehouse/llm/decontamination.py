@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumehouse.functions.values import let
 from plumehouse.llm.documents import KEY, keyed_texts, without_documents, without_spans
 from plumehouse.llm.text import ascii_lower, merged_spans, or_no_spans, span, word_count, words_in, words_of
 from plumehouse.operators.joins import broadcast_limit, join_null_safe, total_bytes, union_all
@@ -25,6 +26,8 @@ WORDS_PER_HIT = 20
 # All of ASCII but its letters and digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
+_BLOCK_WORDS = 256
+
 
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, words_per_hit: int = WORDS_PER_HIT
@@ -66,10 +69,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     windows = materialize(_windows(benchmark, window_words))
     size, shortest = windows.agg(total_bytes(windows), F.min("length")).first()
     shares = max(1, math.ceil(size / max(1, broadcast_limit(windows))))
-    texts = keyed_texts(docs).select(*KEY, _words(F.col("text")).alias("words"))
+    blocks = _word_blocks(docs, window_words)
     share = F.pmod(F.xxhash64("passage"), F.lit(shares))
     hits = union_all(
-        materialize(_occurrences(texts, windows.where(share == number), shortest or window_words, window_words))
+        materialize(_occurrences(blocks, windows.where(share == number), shortest or window_words, window_words))
         for number in range(shares)
     )
     overlaps = hits.groupBy(*KEY, "n_words").agg(
@@ -87,12 +90,25 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return starts.groupBy(_passage().alias("passage"), "length").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _occurrences(texts: DataFrame, windows: DataFrame, shortest: int, window_words: int) -> DataFrame:
+def _word_blocks(docs: DataFrame, window_words: int) -> DataFrame:
+    """Each document's `words` in overlapping blocks, so that a row for one word never carries a whole long text."""
+
+    def cut(words: Column) -> Column:
+        def block(first: Column) -> Column:
+            part = F.slice(words, first + 1, _BLOCK_WORDS + window_words - 1)
+            return F.struct(F.size(words).alias("n_words"), first.alias("first"), part.alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_BLOCK_WORDS)), block)
+
+    return keyed_texts(docs).select(*KEY, F.inline(let(_words(F.col("text")), cut)))
+
+
+def _occurrences(blocks: DataFrame, windows: DataFrame, shortest: int, window_words: int) -> DataFrame:
     """Every occurrence of a window. Short items are probed by the first words that all of them have."""
     probes = {window_words: windows.where(F.col("length") == window_words)}
     if shortest < window_words:
         probes[shortest] = windows.where(F.col("length") < window_words)
-    places = texts.select("*", _each_start(F.size("words") - 1))
+    places = blocks.select("*", _each_start(F.least(F.size("words"), F.lit(_BLOCK_WORDS)) - 1))
     for lead, probed in probes.items():
         lead_hash = _hash_of(F.split("passage", " "), F.lit(0), lead).alias("lead_hash")
         hash_set = probed.groupBy(lead_hash).agg(F.collect_set("length").alias(f"lengths_{lead}"))
@@ -100,10 +116,10 @@ def _occurrences(texts: DataFrame, windows: DataFrame, shortest: int, window_wor
         places = places.join(F.broadcast(hash_set), "lead_hash", "left")
     found = [f"lengths_{lead}" for lead in probes]
     candidates = places.where(F.coalesce(*found).isNotNull())
-    candidates = candidates.withColumn("length", F.explode(F.flatten(F.array_compact(F.array(*found)))))
+    candidates = candidates.withColumn("length", F.explode(F.concat(*(F.coalesce(name, F.array()) for name in found))))
     verified = candidates.withColumn("passage", _passage()).join(F.broadcast(windows), ["passage", "length"])
-    where = span(F.col("start"), F.col("start") + F.col("length"))
-    return verified.select(*KEY, F.size("words").alias("n_words"), where.alias("span"), "item_ids")
+    start = F.col("first") + F.col("start")
+    return verified.select(*KEY, "n_words", span(start, start + F.col("length")).alias("span"), "item_ids")
 
 
 def _words(text: Column) -> Column:
