@@ -10,23 +10,25 @@ The first answer to a message continues its dialogue and every other answer star
 message answers the one before it. No step gathers a thread in one task.
 
 A null text is empty, null is a thread and a role like any other, and null turns come first. Equal turns are ordered
-by a hash of role and text. Repeated rows are one message. Further columns are ignored.
+by a hash of role and text. Repeated rows are one message, said that many times.
+Further columns are ignored.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.operators.joins import join_null_safe
+from plumehouse.operators.joins import join_splittable
 from plumehouse.operators.numbering import number_rows
 from plumehouse.sources.scratch import materialize
 
 MESSAGES_PER_CHAT = 64
 
-_MESSAGE = ("conv_id", "place")
+_BLOCK_MESSAGES = 64
 _QUOTE_MARKS = r"^[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n*"
 _ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n+(?=[ \t]*>)"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+_SENTENCE_END = r"[.!?]"
+_IGNORED = r"[^\p{L}\p{N}.!?\n]+"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -38,14 +40,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
     texts = messages.select("conv_id", "turn", "role", text.alias("text"))
-    texts = texts.withColumn("place", F.struct("turn", F.xxhash64("role", "text").alias("digest")))
-    numbered = number_rows(texts.select(*_MESSAGE).distinct(), [F.col(name) for name in _MESSAGE], "message")
+    # A struct compares and joins by its fields, null ones too, so this one key names a message and orders it.
+    place = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("digest"))
+    texts = texts.select(place.alias("place"), "role", "text")
+    numbered = number_rows(texts.select("place").distinct(), [F.col("place")], "message")
     replies = materialize(_with_parents(numbered, _traced_quotes(texts)))
-    own_words = texts.select(*_MESSAGE, "role", _without_quotes(F.col("text")).alias("text")).distinct()
-    linked = join_null_safe(own_words, replies.join(_dialogue_places(replies), "message"), _MESSAGE)
-    return linked.select(
-        "conv_id", "place.turn", "role", "message", "parent", "parent_turn", "quoted", "dialogue", "position", "text"
-    )
+    own_words = texts.withColumn("text", _without_quotes(F.col("text"))).dropDuplicates(["place"])
+    linked = own_words.join(replies.join(_dialogue_places(replies), "message"), "place")
+    links = ("message", "parent", "parent_turn", "quoted", "dialogue", "position")
+    return linked.select("place.conv_id", "place.turn", "role", *links, "text")
 
 
 def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT) -> DataFrame:
@@ -70,58 +73,68 @@ def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT)
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """The lines and sentences of each quote `level` of each message, as `passage` hashes with a `length`."""
+    """The lines and sentences of each quote `level` of each message, as `passage`, a hash with the thread."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
         return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
 
-    lines = texts.select(*_MESSAGE, F.transform(F.split("text", "\n"), parse).alias("lines"))
+    lines = texts.select("place", F.transform(F.split("text", "\n"), parse).alias("lines"))
     levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
     on_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["body"]).otherwise(""))
-    blocks = levels.select(*_MESSAGE, "level", F.array_join(on_level, "\n").alias("block"))
-    pieces = F.array_union(F.split("block", "\n"), F.split("block", _SENTENCE_END))
-    plain = F.trim(F.regexp_replace(F.lower("piece"), r"[^\p{L}\p{N}]+", " "))
-    passages = blocks.withColumn("piece", F.explode(pieces)).where(F.col("piece").rlike(r"[\p{L}\p{N}]"))
-    return passages.select(*_MESSAGE, "level", F.xxhash64(plain).alias("passage"), F.length(plain).alias("length"))
+    plain = F.regexp_replace(F.lower(F.array_join(on_level, "\n")), _IGNORED, "")
+    whole_lines = F.split(F.regexp_replace("plain", _SENTENCE_END, ""), "\n")
+    sentences = F.split(F.replace(F.replace("plain", F.lit("\n\n"), F.lit(".")), F.lit("\n")), _SENTENCE_END)
+    pieces = F.explode(F.array_remove(F.array_union(whole_lines, sentences), ""))
+    passages = levels.withColumn("plain", plain).withColumn("piece", pieces)
+    return passages.selectExpr("place", "level", "xxhash64(place.conv_id, piece) AS passage", "length(piece) AS length")
 
 
 def _traced_quotes(texts: DataFrame) -> DataFrame:
     """For each message with a traceable quote, its `sources`: the `origin` of each `level`, shallowest first."""
-    said = _passages(texts).where("level = 0").groupBy("conv_id", "passage")
-    originals = said.agg(F.min("place").alias("origin"), F.count_distinct("place").alias("times_said"))
-    quotes = _passages(texts.where(F.col("text").contains(">"))).where("level > 0").distinct()
-    matches = join_null_safe(quotes, originals, ["conv_id", "passage"]).where(F.col("origin") < F.col("place"))
+    quotes = materialize(_passages(texts.where(F.col("text").contains(">"))).where("level > 0").distinct())
+    said = _passages(texts).where("level = 0").groupBy("passage")
+    originals = said.agg(F.min("place").alias("origin"), F.count("*").alias("times_said"))
+    originals = originals.join(quotes.select("passage").distinct(), "passage")
+    is_earlier = "origin < place AND origin.conv_id <=> place.conv_id"
+    matches = join_splittable(quotes, originals, ["passage"], condition=is_earlier).repartition("place")
     weight = (F.col("length") / F.col("times_said")).cast("decimal(18, 6)")
-    votes = matches.groupBy(*_MESSAGE, "level", "origin").agg(F.sum(weight).alias("weight"))
-    winners = votes.groupBy(*_MESSAGE, "level").agg(F.max(F.struct("weight", "origin"))["origin"].alias("origin"))
-    return winners.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_list(F.struct("level", "origin"))).alias("sources"))
+    votes = matches.groupBy("place", "level", "origin").agg(F.sum(weight).alias("weight"))
+    winners = votes.groupBy("place", "level").agg(F.max(F.struct("weight", "origin"))["origin"].alias("origin"))
+    return winners.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("level", "origin"))).alias("sources"))
 
 
 def _with_parents(numbered: DataFrame, traced: DataFrame) -> DataFrame:
-    origins = numbered.select("conv_id", F.col("place").alias("origin"), F.col("message").alias("quoted_message"))
-    quoting = join_null_safe(traced.withColumn("origin", F.col("sources.origin")[0]), origins, ["conv_id", "origin"])
-    replies = join_null_safe(numbered, quoting, _MESSAGE, "left")
-    replies = replies.withColumn("answered", F.coalesce("quoted_message", F.col("message") - 1))
-    parents = numbered.selectExpr("conv_id", "message AS answered", "message AS parent", "place.turn AS parent_turn")
-    quoted = F.expr("transform(sources, source -> struct(source.level AS level, source.origin.turn AS turn))")
-    return join_null_safe(replies, parents, ["conv_id", "answered"], "left").select(
-        *_MESSAGE, "message", "parent", "parent_turn", F.coalesce(quoted, F.array()).alias("quoted")
+    origins = numbered.selectExpr("place AS origin", "message AS quoted_message")
+    quoting = join_splittable(traced.withColumn("origin", F.col("sources.origin")[0]), origins, ["origin"])
+    previous = numbered.selectExpr("message + 1 AS message", "place AS previous")
+    replies = numbered.join(quoting, "place", "left").join(previous, "message", "left")
+    follows = "previous IS NOT NULL AND previous.conv_id <=> place.conv_id"
+    return replies.selectExpr(
+        "place",
+        "message",
+        f"CASE WHEN origin IS NOT NULL THEN quoted_message WHEN {follows} THEN message - 1 END AS parent",
+        f"CASE WHEN origin IS NOT NULL THEN origin.turn WHEN {follows} THEN previous.turn END AS parent_turn",
+        "coalesce(transform(sources, one -> struct(one.level AS level, one.origin.turn AS turn)), array()) AS quoted",
     )
 
 
 def _dialogue_places(replies: DataFrame) -> DataFrame:
     """Each message's `dialogue` and `position`, by pointer jumping: every pass doubles the reach of the open ones.
 
-    Open messages all point equally far up their own dialogue, so no two of them meet on one join key.
+    Most messages continue the one before. A window over a bounded block first takes each to the head of its run, so
+    a pass jumps over whole runs, and no more messages than those of one run meet on a join key.
     """
     heirs = replies.dropna(subset=["parent"]).groupBy("parent").agg(F.min("message").alias("message"))
-    places = replies.select("message").join(heirs, "message", "left")
-    places = places.selectExpr(
+    block = Window.partitionBy(F.floor(F.col("message") / _BLOCK_MESSAGES)).orderBy("message")
+    heads_a_run = F.expr(f"NOT parent <=> message - 1 OR message % {_BLOCK_MESSAGES} = 0")
+    head = F.last(F.when(heads_a_run, F.struct("message", "parent")), ignorenulls=True).over(block)
+    runs = replies.select("message").join(heirs, "message", "left").withColumn("head", head)
+    places = runs.selectExpr(
         "message",
-        "coalesce(parent, message) AS dialogue",
-        "IF(parent IS NULL, 0L, 1L) AS position",
-        "parent IS NULL AS settled",
+        "coalesce(head.parent, head.message) AS dialogue",
+        "message - head.message + IF(head.parent IS NULL, 0, 1) AS position",
+        "head.parent IS NULL AS settled",
     )
     while True:
         places = materialize(places)
@@ -130,7 +143,7 @@ def _dialogue_places(replies: DataFrame) -> DataFrame:
             return places.drop("settled")
         jumped = waiting.join(places.withColumnRenamed("message", "above"), "above")
         jumped = jumped.selectExpr("message", "dialogue", "position + climbed AS position", "settled")
-        places = places.where("settled").unionByName(jumped).hint("rebalance")
+        places = places.where("settled").unionByName(jumped)
 
 
 def _without_quotes(text: Column) -> Column:

@@ -55,9 +55,19 @@ def test_chats_follow_the_replies_and_a_second_answer_starts_a_new_one(thread):
 
 
 def test_a_long_dialogue_is_ordered_across_tasks_and_cut_into_parts(spark, spread_out):
-    chats = format_chats(linked(spark, [(1, 3 * turn, "user", "Same again.") for turn in range(40)]), 16)
+    turns = list(range(0, 1200, 3))
 
-    assert rows_of(chats, "part", "turns") == [(part, list(range(0, 120, 3))[16 * part :][:16]) for part in range(3)]
+    chats = format_chats(linked(spark, [(1, turn, "user", "Same again.") for turn in turns]), 150)
+
+    assert rows_of(chats, "part", "turns") == [(part, turns[150 * part :][:150]) for part in range(3)]
+
+
+def test_interleaved_dialogues_of_one_thread_are_told_apart(spark):
+    texts = [f"> Remark {max(turn - 3, 0)}.\nRemark {turn}." for turn in range(40)]
+
+    chats = format_chats(linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
+
+    assert rows_of(chats, "turns") == [([0, *range(1, 40, 3)],), ([*range(2, 40, 3)],), ([*range(3, 40, 3)],)]
 
 
 def test_odd_rows(spark):
