@@ -59,6 +59,11 @@ def utf8_of(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def texts_of(values: Sequence[bytes]) -> pa.Array:
+    """The way back from `utf8_of`. Like Spark, it lets bytes pass that are no valid UTF-8."""
+    return pa.array(values, pa.binary()).view(pa.string())
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, as ASCII white space parts them, and how many of them each text has."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices, split_words, utf8_of
+from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices, split_words, texts_of, utf8_of
 from plumehouse.llm.documents import KEY, keyed_texts, with_findings, without_spans
 from plumehouse.llm.sparse_suffixes import Minimisers
 from plumehouse.llm.text import cut_spans, merged_spans, or_no_spans, span, words_in
@@ -98,8 +98,8 @@ def _suffixes(texts: DataFrame, minimisers: Minimisers) -> DataFrame:
                 for suffix in minimisers.suffixes(text.split(), set(seeds))
             ]
             if found:
-                rows, *columns = zip(*found)
-                yield [*batch.select(KEY).take(list(rows)).columns, *columns]
+                rows, *sides, positions = zip(*found)
+                yield [*batch.select(KEY).take(list(rows)).columns, *map(texts_of, sides), positions]
 
     schema = "doc_id bigint, text_hash bigint, suffix string, before string, positions array<int>"
     return map_batches(texts, task, schema)

@@ -65,6 +65,14 @@ def test_only_later_occurrences_are_cut_and_one_word_too_few_is_no_passage(spark
     assert documents_in(cut) == Counter([(2, " Before\nafter. ", "web"), *untouched])
 
 
+def test_bytes_that_are_no_utf8_are_compared_like_any_others(spark):
+    # Deliberately corrupted, made-up text.
+    rows = [(doc_id, prose(49, "same").encode() + end) for doc_id, end in enumerate([b" \xff", b" \xff", b" \xfe"])]
+    docs = spark.createDataFrame(rows, "doc_id int, raw binary").selectExpr("doc_id", "string(raw) AS text")
+
+    assert bag(repeat_report(docs).select("doc_id", "n_repeated")) == bag([(0, 50), (1, 50), (2, 0)])
+
+
 def test_about_one_suffix_in_eighteen_is_kept():
     positions, _, _ = Minimisers(50, 16).of(prose(36_000, "long").encode().split())
 
