@@ -51,7 +51,7 @@ _MENU_LINK_SHARE = 0.75
 Container = tuple[str, int, int, float]
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     parent: "_Element | None"
@@ -190,12 +190,13 @@ def _mark_clutter(elements: list[_Element], runs: list[_Run]) -> None:
         parent = element.parent
         if element.tag == "a":
             element.links, element.link_chars = 1, element.chars
-        if element.tag == "h1" or id(element) in with_title:
-            with_title.add(id(parent))
-        is_article = (element.tag == "article" or element.is_named_article) and id(element) in with_title
-        if element.tag == "main" or id(element) in with_article or is_article and not element.is_clutter:
+        if element.tag == "h1" or element in with_title:
+            with_title.add(parent)
+        is_article = (element.tag == "article" or element.is_named_article) and element in with_title
+        wraps_article = element in with_article or element.tag == "form" and element in with_title
+        if element.tag == "main" or wraps_article or is_article and not element.is_clutter:
             element.is_clutter = False
-            with_article.add(id(parent))
+            with_article.add(parent)
         elif element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars:
             element.is_clutter |= element.block.tag != "p"
         if not element.is_clutter:

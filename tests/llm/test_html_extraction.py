@@ -32,6 +32,7 @@ LAYOUTS = {
     "named header": f"<div class=post><div class=post-header><h1 class=header>Title</h1></div><p>{FIRST}<p>{SECOND}",
     "sections": f"<main><h1>Title</h1><section><p>{FIRST}</p></section><section><p>{SECOND}</p></section></main>",
     "wrappers": f'<form><div class="content-sidebar-wrap has-ads"><article>{BODY}</article><div class=sidebar>{NOISE}',
+    "page in a form": f"<form><div>{MENU}</div><div>{BODY}</div><button>Send</button></form>",
     "line breaks": f'<div class="story">Title<br>{FIRST}<BR/><br>{SECOND}</div><div>Imprint</div>',
     "scripts": (
         '<head><title>x</title><script>"</p><article>"</script></head><!-- <p>x -->'
