@@ -25,9 +25,9 @@ MESSAGES_PER_CHAT = 64
 
 _BLOCK_MESSAGES = 64
 _QUOTE_MARKS = r"^[ \t>]*"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n*"
-_ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n+(?=[ \t]*>)"
-_SENTENCE_END = r"[.!?]"
+_QUOTED_LINE = r"[ \t]*>.*\n*"
+# Looking ahead for the quote first spares all other lines the search for these words.
+_ATTRIBUTION = r"(?=.++\n++[ \t]*>).*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n+"
 _IGNORED = r"[^\p{L}\p{N}.!?\n]+"
 
 
@@ -42,7 +42,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     texts = messages.select("conv_id", "turn", "role", text.alias("text"))
     # A struct compares and joins by its fields, null ones too, so this one key names a message and orders it.
     place = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("digest"))
-    texts = texts.select(place.alias("place"), "role", "text")
+    # Stored fields come back nullable. Unless these are too, each join casts the key and shuffles its rows anew.
+    [(_, as_stored)] = texts.select(place).dtypes
+    texts = texts.select(place.cast(as_stored).alias("place"), "role", "text")
     numbered = number_rows(texts.select("place").distinct(), [F.col("place")], "message")
     replies = materialize(_with_parents(numbered, _traced_quotes(texts)))
     own_words = texts.withColumn("text", _without_quotes(F.col("text"))).dropDuplicates(["place"])
@@ -77,19 +79,28 @@ def _passages(texts: DataFrame) -> DataFrame:
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        return F.struct(level.alias("level"), line.alias("body"))
 
     lines = texts.select("place", F.transform(F.split("text", "\n"), parse).alias("lines"))
     levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
     on_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["body"]).otherwise(""))
-    plain = F.regexp_replace(F.lower(F.array_join(on_level, "\n")), _IGNORED, "")
-    whole_lines = F.split(F.regexp_replace("plain", _SENTENCE_END, ""), "\n")
-    sentences = F.split(F.replace(F.replace("plain", F.lit("\n\n"), F.lit(".")), F.lit("\n")), _SENTENCE_END)
+    plain = _normalised(F.array_join(on_level, "\n"))
+    whole_lines = F.split(F.replace("plain", F.lit(".")), "\n")
+    sentences = F.split(F.replace(F.replace("plain", F.lit("\n\n"), F.lit(".")), F.lit("\n")), r"\.")
     pieces = F.explode(F.array_remove(F.array_union(whole_lines, sentences), ""))
     passages = levels.withColumn("plain", plain).withColumn("piece", pieces)
     return passages.selectExpr("place", "level", "xxhash64(place.conv_id, piece) AS passage", "length(piece) AS length")
 
 
+def _normalised(text: Column) -> Column:
+    """Only lower-case letters, digits, line breaks, and a full stop for each end of a sentence.
+
+    Spaces go first, as a plain replacement takes them far faster than the pattern would.
+    """
+    kept = F.regexp_replace(F.replace(F.lower(text), F.lit(" ")), _IGNORED, "")
+    return F.replace(F.replace(kept, F.lit("!"), F.lit(".")), F.lit("?"), F.lit("."))
+
+
 def _traced_quotes(texts: DataFrame) -> DataFrame:
     """For each message with a traceable quote, its `sources`: the `origin` of each `level`, shallowest first."""
     quotes = materialize(_passages(texts.where(F.col("text").contains(">"))).where("level > 0").distinct())
@@ -147,5 +158,6 @@ def _dialogue_places(replies: DataFrame) -> DataFrame:
 
 
 def _without_quotes(text: Column) -> Column:
-    rest = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), _QUOTED_LINE, "")
-    return F.when(text.rlike(_QUOTED_LINE), F.btrim(rest, F.lit("\n"))).otherwise(text)
+    rest = F.regexp_replace(text, f"(?md)^(?:{_QUOTED_LINE}|{_ATTRIBUTION})", "")
+    has_quote = text.contains(">") & text.rlike(f"(?md)^{_QUOTED_LINE}")
+    return F.when(has_quote, F.btrim(rest, F.lit("\n"))).otherwise(text)

@@ -90,5 +90,19 @@ def test_odd_rows(spark):
     assert rows_of(format_chats(messages), "dialogue", "text")[0][1].startswith("<|unknown|>\n<|end|>\n<|user|>\n")
 
 
+def test_only_a_line_that_introduces_a_quote_goes_with_it(spark):
+    gap = "\n" * 200_000
+    texts = [
+        "Stop! Who goes?",
+        f"Kim wrote:{gap}> stop\nKim wrote:\nNo quote.",
+        f"Note:\n> Jo wrote:\n>> who goes{gap}Me.",
+    ]
+
+    messages = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+
+    expected = [(0, None, texts[0]), (1, 0, "Kim wrote:\nNo quote."), (2, 0, "Note:\nMe.")]
+    assert rows_of(messages, "turn", "parent_turn", "text") == expected
+
+
 def test_an_empty_table(spark):
     assert format_chats(linked(spark, [])).collect() == []
