@@ -6,8 +6,10 @@ that differ in few bits are linked, and chains of links form the groups. The sea
 1. Equal fingerprints are reduced to one, so a flood of copies costs nothing.
 2. The 64 bits are cut into more blocks than the distance allows to differ, so linked fingerprints agree in some of
    them (Manku, Jain and Das Sarma, 2007). Each choice of blocks deals the fingerprints into cells.
-3. A crowded cell is split into tiles of bounded size, and each two of its tiles meet in some task.
-4. Tiles are compared bit-sliced, and return only as many links as it takes to connect their matches.
+3. Cells are split into tiles of bounded size. Each is compared bit-sliced, and returns only as many links as it takes
+   to connect its matches.
+4. That already connects most of a flood of near copies, and links within a group would add nothing. So in a cell of
+   several tiles, only the fingerprints outside its largest group go on to meet all the others.
 
 Words lie between ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle. A null or
 wordless text has the fingerprint 0 and links like any other. A null id names a group only if it has no other.
@@ -20,15 +22,15 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.llm.batches import Columns, derive_columns, map_batches, utf8_of
 from plumehouse.llm.bit_planes import spanning_links
 from plumehouse.llm.documents import KEY, keyed_texts, one_per_group
 from plumehouse.operators.components import with_components
-from plumehouse.operators.joins import broadcast_if_small, join_splittable
-from plumehouse.sources.scratch import materialize
+from plumehouse.operators.joins import hint_by_size, join_splittable, total_bytes
+from plumehouse.sources.scratch import materialize, materialize_observing
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -69,18 +71,42 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, tile_s
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
     nodes = materialize(rows.select(F.col("fingerprint").alias("node")).distinct())
-    tiles = materialize(_tiles(nodes, max_distance, tile_size))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for meeting in batch["meeting"]:
-                left, *right = (tile.values.to_numpy() for tile in meeting.values)
-                links = spanning_links(left, right[0] if right else None, max_distance)
-                if links[0].size:
-                    yield links
-
-    links = map_batches(_meetings(tiles), compare, "node bigint, other bigint")
-    return with_components(nodes, links).selectExpr("node AS fingerprint", "component AS group")
+    each_cell = F.explode(_cells(nodes.count(), max_distance, tile_size))
+    placed = nodes.withColumn("cell", each_cell)
+    needed = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+    crowded, [size] = materialize_observing(needed, total_bytes(needed))
+    crowded = hint_by_size(crowded, size)
+
+    tiles = placed.join(crowded, "cell", "left").fillna(1, ["tiles"]).groupBy("cell", _one_of("tiles"))
+    groups = with_components(nodes, _links(tiles.agg(F.array(F.collect_list("node")).alias("meeting")), max_distance))
+    if size:
+        groups = materialize(groups)
+        crowds = groups.withColumn("cell", each_cell).join(crowded, "cell", "left_semi")
+        further = _links(open_meetings(crowds, tile_size), max_distance)
+        groups = with_components(nodes, further.union(groups.select("node", "component")))
+    return groups.selectExpr("node AS fingerprint", "component AS group")
+
+
+def open_meetings(crowds: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each `meeting` of one or two tiles that can still join groups, for rows of `node`, `component` and `cell`.
+
+    A cell's largest component fills its settled tiles, which never meet each other. The other nodes fill its open
+    tiles, which are numbered first and meet every tile, themselves included.
+    """
+    largest = F.max(F.struct("count", "component"))
+    sizes = crowds.groupBy("cell", "component").count()
+    layouts = sizes.groupBy("cell").agg(
+        largest["component"].alias("largest"),
+        F.ceil(largest["count"] / tile_size).alias("settled"),
+        F.ceil((F.sum("count") - largest["count"]) / tile_size).alias("open"),
+    )
+    is_settled = F.col("component") == F.col("largest")
+    tile = F.when(is_settled, F.col("open") + _one_of("settled")).otherwise(_one_of("open")).alias("tile")
+    dealt = join_splittable(crowds, layouts.where("open > 0"), ["cell"]).groupBy("cell", "open", "settled", tile)
+    tiles = dealt.agg(F.collect_list("node").alias("members"))
+    offers = tiles.withColumn("partner", F.expr("explode(sequence(0L, open + IF(tile < open, settled, 0) - 1))"))
+    pairs = offers.groupBy("cell", F.least("tile", "partner"), F.greatest("tile", "partner"))
+    return pairs.agg(F.collect_list("members").alias("meeting")).select("meeting")
 
 
 def block_masks(max_distance: int, count: int, tile_size: int = TILE_SIZE) -> list[int]:
@@ -103,28 +129,32 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return materialize(grouped.select(*KEY, "fingerprint", "group"))
 
 
-def _tiles(nodes: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """The `members` of each `tile` of each `cell`, and how many `tiles` the cell has. Sparse buckets share cells."""
-    count = nodes.count()
+def _cells(count: int, max_distance: int, tile_size: int) -> Column:
+    """The cells of a `node` among `count`, one for each mask. Sparse buckets share cells."""
     cells = max(1, math.ceil(count * _CELLS_PER_TILE / tile_size))
     homes = (
         F.pmod(F.xxhash64(F.col("node").bitwiseAND(mask)), F.lit(cells)) + number * cells
         for number, mask in enumerate(block_masks(max_distance, count, tile_size))
     )
-    placed = nodes.select("node", F.explode(F.array(*homes)).alias("cell"))
-    needed = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = broadcast_if_small(materialize(needed.where("tiles > 1")))
-    placed = placed.join(crowded, "cell", "left").fillna(1, ["tiles"])
-    tile = F.pmod(F.xxhash64("node", "cell"), F.col("tiles")).alias("tile")
-    return placed.groupBy("cell", "tiles", tile).agg(F.collect_list("node").alias("members"))
-
-
-def _meetings(tiles: DataFrame) -> DataFrame:
-    """Each tile on its own, and each two tiles of one cell, as a `meeting` of one or two member lists."""
-    offers = tiles.where("tiles > 1").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    pairs = offers.where("partner != tile").groupBy("cell", F.least("tile", "partner"), F.greatest("tile", "partner"))
-    across = pairs.agg(F.collect_list("members").alias("meeting")).where(F.size("meeting") == 2)
-    return tiles.select(F.array("members").alias("meeting")).union(across.select("meeting"))
+    return F.array(*homes)
+
+
+def _one_of(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("node", "cell"), F.col(tiles))
+
+
+def _links(meetings: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect the matches of each `meeting`: those within its one tile, or between its two."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for meeting in batch["meeting"]:
+                left, *right = (tile.values.to_numpy() for tile in meeting.values)
+                links = spanning_links(left, right[0] if right else None, max_distance)
+                if links[0].size:
+                    yield links
+
+    return map_batches(meetings.select("meeting"), compare, "node bigint, other bigint")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

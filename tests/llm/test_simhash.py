@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plumehouse.llm.bit_planes import close_pairs, spanning_links
-from plumehouse.llm.simhash import block_masks, drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from plumehouse.llm.simhash import (
+    block_masks,
+    drop_near_duplicates,
+    group_fingerprints,
+    near_duplicate_groups,
+    open_meetings,
+)
 from tests.llm.corpora import bag, documents_in, frame, lower, odd_documents, prose, split
 
 ARTICLE = prose(1500, "article")
@@ -93,6 +99,18 @@ def test_no_link_is_lost_when_cells_are_split_into_tiles(spark, spread_out, bits
     assert dict(groups.collect()) == smallest_reachable(values, 4)
 
 
+def test_a_connected_crowd_meets_every_outsider_and_never_itself(spark):
+    crowd, outsiders = range(640), range(1000, 1005)
+    rows = [(node, 0, cell) for node in crowd for cell in (1, 2)] + [(node, node, 1) for node in outsiders]
+
+    found = open_meetings(spark.createDataFrame(rows, "node bigint, component bigint, cell bigint"), tile_size=16)
+
+    *across, within = sorted(sorted(map(sorted, row.meeting)) for row in found.collect())
+    assert within == [list(outsiders)]
+    assert [other for _, other in across] == [list(outsiders)] * 40
+    assert sorted(node for tile, _ in across for node in tile) == list(crowd)
+
+
 def test_every_row_gets_its_fingerprint_and_the_smallest_id_of_its_group(docs, expected):
     assert bag(near_duplicate_groups(docs)) == bag(expected)
     assert {group for doc_id, _, group in expected if doc_id in range(20, 40)} == {20}
