@@ -1,12 +1,13 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the cluster.
 
-The most frequent tokens are symbols of their own, and all other words share one symbol per shape. The model predicts
-the next symbol from n-gram and skip features, and a word takes its share of its symbol by smoothed count. With all
-weights 0 that is the unigram model, whose score is given beside it as a base.
+Every word of the training documents is predicted as itself, from n-gram and skip features of the words before it.
+The most frequent tokens are symbols of their own. The others are reached through a symbol for their shape, which also
+holds one unknown word, and then through classes of like frequency. With all weights 0 that is the unigram model,
+whose score is given beside it as a base.
 
 Training makes one pass over all training documents, in a few steps. In each, tasks sum the gradient of their share
-of the tokens, Spark adds the sums block by block, and the weights take a damped diagonal Newton step. Only arrays of
-the model's fixed size are collected and broadcast, and the weights do not depend on how the rows are partitioned.
+of the tokens, Spark adds the sums block by block, and the weights take a damped diagonal Newton step. The weights do
+not depend on how the rows are partitioned. They and the tree of classes are broadcast, and both grow with the corpus.
 
 A null or empty text is one end token. Every row is counted, learnt from and scored, also a repeated one. Without
 training documents every token is unknown.
@@ -15,40 +16,49 @@ training documents every token is unknown.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.llm import maxent
-from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices, unpacked
+from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices
 from plumehouse.llm.documents import KEY, keyed_texts
-from plumehouse.llm.maxent import Tokens, add_gradient, log10_probabilities
-from plumehouse.llm.vocabulary import CODE, COMMON_WORDS, SHAPES, Vocabulary, count_words
-from plumehouse.operators.joins import join_splittable
+from plumehouse.llm.maxent import Tokens, Tree, gradient_sums, log10_probabilities
+from plumehouse.llm.vocabulary import COMMON_WORDS, SHAPES, Vocabulary, count_words, unpacked_codes
 
 SMOOTHING = 0.1
-HASH_BITS = 16
 STEPS = 4
 
 _DAMPING = 0.45
 _RIDGE = 2.0
 _WEIGHT_LIMIT = 8.0
 _GRADIENT_BLOCKS = 256
-# A task sends a whole gradient, so it should read several tokens for every weight.
+# A task sends a whole gradient, so once all cores are busy it should read several tokens for every weight.
 _TOKENS_PER_WEIGHT_IN_TASK = 3
+_ROWS_PER_ROOT_OF_TOKENS = 64
+_LEAST_HASH_BITS = 16
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     vocabulary: Vocabulary
-    symbol_of: np.ndarray
-    """The symbol of each code."""
-    masses: np.ndarray
-    """The smoothed count of each symbol's tokens. A shape also holds that of one unknown word."""
+    tree: Tree
     weights: np.ndarray
 
+    @property
+    def symbol_of(self) -> np.ndarray:
+        """The symbol of each code."""
+        return self.tree.symbol_of
+
+    @property
+    def masses(self) -> np.ndarray:
+        """The smoothed count of each symbol's tokens. A shape also holds that of one unknown word."""
+        return np.bincount(self.symbol_of, self.vocabulary.code_counts() + SMOOTHING, maxent.SYMBOLS)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of `docs`: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
@@ -58,16 +68,20 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, hash_bits: int = HASH_BITS, steps: int = STEPS, common_words: int = COMMON_WORDS
+    docs: DataFrame, hash_bits: int | None = None, steps: int = STEPS, common_words: int = COMMON_WORDS
 ) -> LanguageModel:
-    """Learn from all of `docs`. The model has `2**hash_bits` rows of weights."""
+    """Learn from all of `docs`. Features of words get `2**hash_bits` rows of weights, by default `hash_bits_for`."""
     texts = keyed_texts(docs)
     vocabulary = count_words(texts, common_words)
     return _train(vocabulary, vocabulary.encode(texts), hash_bits, steps)
 
 
 def score_corpus(
-    docs: DataFrame, held_out: Column, hash_bits: int = HASH_BITS, steps: int = STEPS, common_words: int = COMMON_WORDS
+    docs: DataFrame,
+    held_out: Column,
+    hash_bits: int | None = None,
+    steps: int = STEPS,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Learn from the rows for which `held_out` is not true and score all rows, encoding the texts only once."""
     texts = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -76,99 +90,97 @@ def score_corpus(
     return _scores(_train(vocabulary, encoded.where("NOT held_out"), hash_bits, steps), encoded, ["doc_id", "held_out"])
 
 
-def _train(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int, steps: int) -> LanguageModel:
-    model = LanguageModel(vocabulary, *_symbols(vocabulary), np.zeros((2**hash_bits, maxent.WIDTH), np.float32))
-    weights = model.weights.ravel()
-    tasks = max(1, math.ceil(vocabulary.total_tokens / steps / (_TOKENS_PER_WEIGHT_IN_TASK * weights.size)))
-    seeded = encoded.select("codes", F.xxhash64(*KEY).alias("seed"))
-    curvature = np.zeros(weights.size, np.float32)
-    for step in range(steps):
-        gradient, added = _gradient(model, seeded.where(F.pmod("seed", F.lit(steps)) == step).coalesce(tasks))
-        curvature = curvature / 2 + added
-        np.clip(weights + _DAMPING * gradient / (curvature + _RIDGE), -_WEIGHT_LIMIT, _WEIGHT_LIMIT, out=weights)
-    return model
+def hash_bits_for(tokens: int) -> int:
+    """The size of the hash table for so many training tokens. Like a vocabulary, it grows with their square root."""
+    return max(_LEAST_HASH_BITS, round(math.log2(_ROWS_PER_ROOT_OF_TOKENS * math.sqrt(tokens + 1))))
 
 
-def _symbols(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each code, and the mass of each symbol. Symbols that a small vocabulary leaves over have none."""
+def _train(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int | None, steps: int) -> LanguageModel:
+    context, tree = encoded.sparkSession.sparkContext, _tree(vocabulary)
+    hash_bits = hash_bits_for(vocabulary.total_tokens) if hash_bits is None else hash_bits
+    weights = np.zeros((maxent.SYMBOL_ROWS + 2**hash_bits, maxent.WIDTH), np.float32)
+    tasks = math.ceil(vocabulary.total_tokens / steps / (_TOKENS_PER_WEIGHT_IN_TASK * weights.size))
+    seeded = encoded.select("codes", F.xxhash64(*KEY).alias("seed"))
+    blocks = np.array_split(weights.ravel(), _GRADIENT_BLOCKS)
+    curvatures = np.array_split(np.zeros(weights.size, np.float32), _GRADIENT_BLOCKS)
+    shared_tree = context.broadcast(tree)
+    for step in range(steps):
+        share = seeded.where(F.pmod("seed", F.lit(steps)) == step).coalesce(max(tasks, context.defaultParallelism))
+        for curvature in curvatures:
+            curvature /= 2
+        for number, added, gradient in _gradient(weights, shared_tree, share):
+            curvatures[number] += added
+            moved = blocks[number] + _DAMPING * gradient / (curvatures[number] + _RIDGE)
+            np.clip(moved, -_WEIGHT_LIMIT, _WEIGHT_LIMIT, out=blocks[number])
+    shared_tree.destroy()
+    return LanguageModel(vocabulary, tree, weights)
+
+
+def _tree(vocabulary: Vocabulary) -> Tree:
     own = maxent.SYMBOLS - SHAPES
-    counts = _code_counts(vocabulary)[:own] + SMOOTHING
-    shapes = np.concatenate([[0], vocabulary.common["shape"].to_numpy()])
-    symbol_of = own + np.concatenate([shapes, np.arange(SHAPES)])
-    symbol_of[: len(counts)] = np.arange(len(counts))
-    masses = np.full(maxent.SYMBOLS, 1e-12)
-    masses[: len(counts)] = counts
-    masses[own:] = vocabulary.tokens_by_shape + SMOOTHING * (vocabulary.words_by_shape + 1)
-    masses[own:] -= np.bincount(shapes[1 : len(counts)], counts[1:], SHAPES)
-    return symbol_of.astype(np.uint16), masses
-
+    symbol_of = own + vocabulary.code_shapes().astype(np.uint16)
+    frequent = min(own, 1 + vocabulary.words)
+    symbol_of[:frequent] = np.arange(frequent)
+    return maxent.tree_of(symbol_of, vocabulary.code_counts() + SMOOTHING)
 
-def _code_counts(vocabulary: Vocabulary) -> np.ndarray:
-    return np.concatenate([[vocabulary.documents], vocabulary.common["count"].to_numpy()])
 
-
-def _gradient(model: LanguageModel, share: DataFrame) -> np.ndarray:
-    """The gradient and the curvature over a share of the documents, as two rows."""
-    shared = share.sparkSession.sparkContext.broadcast((model.symbol_of, model.weights))
-    priors = maxent.priors_of(model.masses)
+def _gradient(weights: np.ndarray, tree: Broadcast, share: DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number, curvature and gradient of each block of weights that a share of the documents touches."""
+    shared = share.sparkSession.sparkContext.broadcast(weights)
+    sizes = [len(block) for block in np.array_split(weights.ravel(), _GRADIENT_BLOCKS)]
 
     def differentiate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        symbol_of, weights = shared.value
-        sums = np.zeros((weights.size, 2), np.int64)
-        for batch in slices(batches, "codes"):
-            codes, lengths = unpacked(batch["codes"], CODE)
-            add_gradient(Tokens(symbol_of[codes], lengths), batch["seed"].to_numpy(), weights, priors, sums.T)
-        for number, block in enumerate(np.array_split(sums, _GRADIENT_BLOCKS)):
-            if block.any():
-                yield [[number], [block.tobytes()]]
+        seeded = ((Tokens(*unpacked_codes(one["codes"])), one["seed"].to_numpy()) for one in slices(batches, "codes"))
+        for sums in gradient_sums(seeded, shared.value, tree.value):
+            for number, block in enumerate(np.array_split(sums, _GRADIENT_BLOCKS)):
+                if block.any():
+                    yield [[number], [_compressed(block)]]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, block in zip(batch["block"].to_pylist(), batch["sums"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(block.as_py(), np.int64)
-        for number, total in totals.items():
-            yield [[number], [(total * maxent.GRADIENT_UNIT).astype(np.float32).tobytes()]]
+        parts = (part for batch in batches for part in zip(batch["block"].to_pylist(), batch["sums"]))
+        for number, own in groupby(parts, lambda part: part[0]):
+            total = sum(_expanded(sums.as_py(), sizes[number], "<i4").astype(np.int64) for _, sums in own)
+            yield [[number], [_compressed((total * maxent.GRADIENT_UNIT).astype("<f4"))]]
 
     schema = "block int, sums binary"
-    summed = map_batches(map_batches(share, differentiate, schema).repartition("block"), add_up, schema)
-    result = np.zeros((model.weights.size, 2), np.float32)
-    blocks = np.array_split(result, _GRADIENT_BLOCKS)
-    for number, total in summed.collect():
-        blocks[number][:] = np.frombuffer(total, np.float32).reshape(-1, 2)
+    dealt = map_batches(share, differentiate, schema).repartition("block").sortWithinPartitions("block")
+    summed = map_batches(dealt, add_up, schema).rdd
+    totals = summed.collect()
+    # Left to the garbage collector, the gradients of all steps would pile up on disk.
+    summed.cleanShuffleDependencies(blocking=True)
     shared.destroy()
-    return result.T
+    for number, total in totals:
+        yield number, *_expanded(total, sizes[number], "<f4").T
+
+
+def _compressed(pairs: np.ndarray) -> bytes:
+    """Pairs of 4-byte numbers, laid out byte by byte, as most of their bytes are blank."""
+    return pa.compress(pairs.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(compressed: bytes, pairs: int, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(compressed, 8 * pairs, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, pairs).T.copy().view(dtype)
 
 
 def _scores(model: LanguageModel, encoded: DataFrame, carried: list[str]) -> DataFrame:
-    """Both scores share the sum of the tokens' log counts. Its part for the rare words comes from a join."""
     vocabulary = model.vocabulary
-    shared = encoded.sparkSession.sparkContext.broadcast(
-        (model.symbol_of, np.exp(model.weights), _code_counts(vocabulary))
-    )
-    priors, log_masses = maxent.priors_of(model.masses), np.log10(model.masses)
+    shared = encoded.sparkSession.sparkContext.broadcast((model.tree, np.exp(model.weights), vocabulary.code_counts()))
 
     def derive(column: pa.Array) -> Columns:
-        symbol_of, factors, code_counts = shared.value
-        codes, lengths = unpacked(column, CODE)
-        symbols, counts = symbol_of[codes], code_counts.take(codes, mode="clip") * (codes < len(code_counts))
-        in_context = log10_probabilities(Tokens(symbols, lengths), factors, priors) - log_masses[symbols]
+        tree, factors, code_counts = shared.value
+        codes, lengths = unpacked_codes(column)
+        counts, in_context = code_counts[codes], log10_probabilities(Tokens(codes, lengths), factors, tree)
         per_token = ((counts > 0).astype(np.int64), np.log10(counts + SMOOTHING), in_context)
         return [lengths, *(np.add.reduceat(values, np.cumsum(lengths) - lengths) for values in per_token)]
 
-    added = "n_tokens bigint, common_known bigint, log_counts double, log_context double"
-    common = derive_columns(encoded.select("row", *carried, "codes"), "codes", derive, added)
-    rare_words = encoded.select("row", F.explode("rare_words").alias("word"))
-    gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
-    rare = join_splittable(rare_words, vocabulary.counts, ["word"]).groupBy("row")
-    rare = rare.agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))
-    log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
+    added = "n_tokens bigint, n_known bigint, log_counts double, score double"
     log_total = math.log10(vocabulary.total_tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
-    return common.join(rare, "row", "left").select(
+    return derive_columns(encoded.select(*carried, "codes"), "codes", derive, added).select(
         *carried,
         "n_tokens",
-        (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(vocabulary.total_tokens).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_context")).alias("score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
     )

@@ -1,11 +1,15 @@
 """The arithmetic of a hashed maximum-entropy model on a batch of tokens, inside one task.
 
-The model predicts one of `SYMBOLS` symbols in two steps, its class and then its place in the class (Goodman, "Classes
-for Fast Maximum Entropy Training", 2001). In each step, every feature of the context is hashed to one row of weights,
-with a column per outcome. An outcome's probability is proportional to its prior times the exponential of its weights.
+The model predicts a word in steps down a tree of classes (Goodman, "Classes for Fast Maximum Entropy Training", 2001).
+Two steps lead to one of `SYMBOLS` symbols. Where words share a symbol, further steps lead through classes of like
+frequency to the word itself. In each step, every feature of the context is hashed to one row of weights, with a column
+per outcome. An outcome's probability is proportional to its prior times the exponential of its weights.
+
+Features are made of the words of the context. The first two steps also have the same features of their symbols, which
+still say something after a word that is rare or unknown.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,77 +22,159 @@ SYMBOLS = WIDTH * WIDTH
 # How many tokens back the parts of each feature lie: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+# The first rows of weights are for the features of symbols. Those for words follow; their number is a power of two.
+SYMBOL_ROWS = 2**16
+
 # Gradients are summed as whole multiples of this, so that their total does not depend on how rows are partitioned.
 GRADIENT_UNIT = 2.0**-8
 
 _REACH = max(map(max, FEATURES))
 _TOKENS_AT_ONCE = 4096
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WIDTH_BITS = WIDTH.bit_length() - 1
+_LARGEST_SUM = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Classes within classes, with a leaf for every code. Outcome o of node n is cell `n * WIDTH + o`.
+
+    Node 0 is the root and the next `WIDTH` nodes are its classes, so symbol s is cell `WIDTH + s`.
+    """
+
+    symbol_of: np.ndarray
+    """The symbol of each code."""
+    cell_of: np.ndarray
+    """The cell of each code."""
+    above: np.ndarray
+    """The cell that leads to each node below the symbols."""
+    priors: np.ndarray
+    """For each node, the share of each outcome."""
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Consecutive documents: the `symbols` of all their tokens, and each document's length."""
+    """Consecutive documents: the `codes` of all their tokens, and each document's length."""
 
-    symbols: np.ndarray
+    codes: np.ndarray
     lengths: np.ndarray
 
-    def steps(self, table_rows: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Both steps for a few thousand tokens at a time: where they lie, their weight rows, priors and outcomes."""
-        places = places_within(self.lengths)
-        padded = np.concatenate([np.zeros(_REACH, np.uint64), self.symbols.astype(np.uint64) + 1])
+    def steps(self, tree: Tree, table_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """All steps for a few thousand tokens at a time: where they lie, their weight rows, nodes and outcomes."""
+        places, symbols = places_within(self.lengths), tree.symbol_of[self.codes]
+        padded, mask = [np.pad(values, (_REACH, 0)) for values in (self.codes, symbols)], table_rows - SYMBOL_ROWS - 1
         for first in range(0, len(places), _TOKENS_AT_ONCE):
             part = slice(first, min(first + _TOKENS_AT_ONCE, len(places)))
-            contexts = np.empty((len(FEATURES), part.stop - first), np.uint64)
-            for number, feature in enumerate(FEATURES):
-                contexts[number] = (number + 1) << 32
-                for back in feature:
-                    earlier = padded[_REACH - back :][part] * (places[part] >= back)
-                    contexts[number] = _mixed(contexts[number] + earlier)
-            classes, members = np.divmod(self.symbols[part].astype(np.int64), WIDTH)
-            rows = (contexts >> 33).view(np.int64)
-            for prior, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                yield part, (rows + prior) & (table_rows - 1), prior, outcome
-
-
-def priors_of(masses: np.ndarray) -> np.ndarray:
-    """Row 0 holds the share of each class, and row 1 + c that of each symbol within class c."""
-    table = masses.reshape(WIDTH, WIDTH)
-    stacked = np.vstack([table.sum(axis=1), table])
-    return stacked / stacked.sum(axis=1, keepdims=True)
-
-
-def log10_probabilities(tokens: Tokens, factors: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """The exactly normalised log probability of each token's symbol. `factors` are the exponentials of the weights."""
-    result, priors = np.zeros(len(tokens.symbols)), priors.astype(np.float32)
-    for part, rows, prior, outcome in tokens.steps(len(factors)):
-        odds = priors.take(prior, axis=0)
+            of_words, of_symbols = (_contexts(values, places, part) for values in padded)
+            classes, members = _parted(symbols[part])
+            for node, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
+                rows = np.vstack([SYMBOL_ROWS + ((of_words + node) & mask), (of_symbols + node) & (SYMBOL_ROWS - 1)])
+                yield np.arange(first, part.stop), rows, node, outcome
+            at, cells = np.arange(first, part.stop), tree.cell_of[self.codes[part]]
+            while (below := np.flatnonzero(cells >= WIDTH + SYMBOLS)).size:
+                at, of_words, (node, outcome) = at[below], of_words.take(below, axis=1), _parted(cells[below])
+                yield at, SYMBOL_ROWS + ((of_words + node) & mask), node, outcome
+                cells = tree.above[node]
+
+
+def tree_of(symbol_of: np.ndarray, masses: np.ndarray) -> Tree:
+    """The tree for codes of the given symbols and masses. The codes of one symbol form a Huffman tree below it."""
+    table = np.maximum(np.bincount(symbol_of, masses, SYMBOLS), 1e-12).reshape(WIDTH, WIDTH)
+    priors, nodes, codes = [_shares(np.vstack([table.sum(axis=1), table]))], 1 + WIDTH, len(masses)
+    # The cells of all codes, then of all nodes, and a last one for the blanks that fill a symbol's lightest node.
+    cells = np.zeros(codes + nodes + codes // (WIDTH - 1) + SYMBOLS + 1, np.uint32)
+    by_symbol = np.split(np.argsort(symbol_of, kind="stable"), np.cumsum(np.bincount(symbol_of))[:-1])
+    for symbol, members in enumerate(by_symbol):
+        blanks = (1 - len(members)) % (WIDTH - 1) if len(members) else 0
+        members, mass = np.append(np.full(blanks, -1), members), np.append(np.zeros(blanks), masses[members])
+        while len(members) > 1:
+            order = np.argsort(mass, kind="stable")
+            members, mass = members[order], mass[order]
+            taken = np.searchsorted(mass, mass[:WIDTH].sum(), "right") // WIDTH * WIDTH
+            classes = mass[:taken].reshape(-1, WIDTH)
+            cells[members[:taken]] = nodes * WIDTH + np.arange(taken)
+            members = np.append(members[taken:], codes + nodes + np.arange(len(classes)))
+            mass = np.append(mass[taken:], classes.sum(axis=1))
+            priors.append(_shares(classes))
+            nodes += len(classes)
+        cells[members] = WIDTH + symbol
+    return Tree(symbol_of, cells[:codes], cells[codes : codes + nodes], np.vstack(priors))
+
+
+def log10_probabilities(tokens: Tokens, factors: np.ndarray, tree: Tree) -> np.ndarray:
+    """The exactly normalised log probability of each token. `factors` are the exponentials of the weights."""
+    result = np.zeros(len(tokens.codes))
+    for at, rows, node, outcome in tokens.steps(tree, len(factors)):
+        odds = tree.priors.take(node, axis=0)
         for feature_rows in rows:
             odds *= factors.take(feature_rows, axis=0)
-        result[part] += np.log10(odds[np.arange(len(odds)), outcome] / np.einsum("ij->i", odds))
+        result[at] += np.log10(odds[np.arange(len(odds)), outcome].astype(np.float64) / np.einsum("ij->i", odds))
     return result
 
 
-def add_gradient(tokens: Tokens, seeds: np.ndarray, weights: np.ndarray, priors: np.ndarray, sums: np.ndarray) -> None:
-    """Add the gradient and the curvature of the sampled softmax likelihood to the two rows of `sums`.
+def gradient_sums(
+    batches: Iterable[tuple[Tokens, np.ndarray]], weights: np.ndarray, tree: Tree
+) -> Iterator[np.ndarray]:
+    """Each weight's curvature and gradient over batches of tokens and their documents' seeds, as two columns.
+
+    The sums have 32 bits. Before one could overflow they are handed out, and the same array starts again from 0.
+    """
+    sums, room = np.zeros((weights.size, 2), "<i4"), _LARGEST_SUM
+    pairs, ladders = sums.view("<i8").ravel(), np.cumsum(tree.priors, axis=1)
+    for tokens, seeds in batches:
+        for cells, pull, curvature in _gradient_terms(tokens, seeds, weights, tree, ladders):
+            needed = len(cells) * int(np.abs(pull).sum())
+            if needed > room:
+                room = _LARGEST_SUM - max(int(sums.max()), -int(sums.min()))
+                if room < _LARGEST_SUM // 2:
+                    yield sums
+                    sums[:], room = 0, _LARGEST_SUM
+            room -= needed
+            np.add.at(pairs, cells.ravel(), np.tile((pull << 32) + curvature, len(cells)))
+    yield sums
+
+
+def _gradient_terms(
+    tokens: Tokens, seeds: np.ndarray, weights: np.ndarray, tree: Tree, ladders: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of weights, a row per feature, with the gradient and the curvature of the sampled softmax likelihood.
 
     Each outcome is set against one rival that is drawn from the prior, by a hash of its document's seed and its
     place. That has the same optimum as the full softmax and touches two weights of a row instead of all.
     """
     draws = np.repeat(seeds.view(np.uint64), tokens.lengths) + places_within(tokens.lengths).view(np.uint64)
-    ladder = (np.cumsum(priors, axis=1) + np.arange(len(priors))[:, None]).ravel()
-    for part, rows, prior, outcome in tokens.steps(len(weights)):
-        draws[part] = _mixed(_mixed(draws[part]))
-        rungs = np.searchsorted(ladder, prior + (draws[part] >> 32) / 2.0**32)
-        rival = np.clip(rungs - prior * WIDTH, 0, WIDTH - 1)
-        true_cells, rival_cells = rows * WIDTH + outcome, rows * WIDTH + rival
+    for at, rows, node, outcome in tokens.steps(tree, len(weights)):
+        draws[at] = drawn = _mixed(_mixed(draws[at]))
+        height, rung = (drawn >> 40).astype(np.float32) / 2**24, node * WIDTH
+        for bit in reversed(range(_WIDTH_BITS)):
+            rung += (ladders.take(rung + (2**bit - 1)) <= height) * 2**bit
+        rival, firsts = rung & (WIDTH - 1), rows * WIDTH
+        true_cells, rival_cells = firsts + outcome, firsts + rival
         lead = (weights.take(true_cells) - weights.take(rival_cells)).sum(axis=0)
-        miss = (rival != outcome) / (1 + np.exp(lead))
+        miss = (rival != outcome) * (1 - np.tanh(lead / 2)) / 2
         pull, curvature = (np.rint(term / GRADIENT_UNIT).astype(np.int64) for term in (miss, miss * (1 - miss)))
-        for cells, signed_pull in ((true_cells, pull), (rival_cells, -pull)):
-            for feature_cells in cells:
-                np.add.at(sums[0], feature_cells, signed_pull)
-                np.add.at(sums[1], feature_cells, curvature)
+        yield true_cells, pull, curvature
+        yield rival_cells, -pull, curvature
+
+
+def _contexts(padded: np.ndarray, places: np.ndarray, part: slice) -> np.ndarray:
+    """The hash of each feature of each token in `part`."""
+    contexts = np.empty((len(FEATURES), part.stop - part.start), np.uint64)
+    for number, feature in enumerate(FEATURES):
+        contexts[number] = (number + 1) << 32
+        for back in feature:
+            earlier = (padded[_REACH - back :][part].astype(np.uint64) + 1) * (places[part] >= back)
+            contexts[number] = _mixed(contexts[number] + earlier)
+    return (contexts >> 33).view(np.int64)
+
+
+def _parted(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cells = cells.astype(np.int64)
+    return cells >> _WIDTH_BITS, cells & (WIDTH - 1)
+
+
+def _shares(masses: np.ndarray) -> np.ndarray:
+    return (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

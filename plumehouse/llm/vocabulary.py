@@ -1,7 +1,7 @@
 """Exact token counts of a corpus, and documents as arrays of numbers for the language model.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per document. All counts
-stay in a table. Only a bounded number of common words is broadcast; the others get their counts by a join.
+Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per document. Every word
+has a code of its own. Only a bounded number of common words is broadcast; the others get their codes by a join.
 """
 
 from collections.abc import Iterator
@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.llm.batches import Columns, derive_columns, map_batches, packed, slices, split_words
-from plumehouse.sources.scratch import materialize
+from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices, split_words
+from plumehouse.operators.joins import join_splittable
+from plumehouse.operators.numbering import with_running_totals
+from plumehouse.sources.scratch import materialize, staged
 
 COMMON_WORDS = 2**18
 SHAPES = 256
@@ -26,40 +28,58 @@ _BYTES_AT_ONCE = 4 * 2**20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A token's code is 0 for the end, a common word's place by falling count from 1, or beyond those its shape."""
+    """A token's code is 0 for the end, a word's place by falling count from 1, or beyond those an unknown's shape."""
 
     counts: DataFrame
-    """A stored table of every `word` with its `shape` and `count`."""
+    """A stored table of every `word` with its `shape`, `count` and `code`."""
     common: pa.Table
     """The same columns for the common words, in the order of their codes."""
     documents: int
-    words_by_shape: np.ndarray
-    tokens_by_shape: np.ndarray
+    runs: pa.Table
+    """How many `words` have each `count` and `shape`, in the order of their codes."""
+
+    @property
+    def words(self) -> int:
+        return int(self.runs["words"].to_numpy().sum())
 
     @property
     def total_tokens(self) -> int:
-        return int(self.tokens_by_shape.sum()) + self.documents
+        return int(self.runs["words"].to_numpy() @ self.runs["count"].to_numpy()) + self.documents
 
     @property
     def distinct_tokens(self) -> int:
-        return int(self.words_by_shape.sum()) + (self.documents > 0)
+        return self.words + (self.documents > 0)
+
+    def code_counts(self) -> np.ndarray:
+        return self._by_code(self.documents, "count", np.zeros(SHAPES, np.int64))
+
+    def code_shapes(self) -> np.ndarray:
+        return self._by_code(0, "shape", np.arange(SHAPES))
 
     def encode(self, texts: DataFrame) -> DataFrame:
-        """Store the rows with a unique `row` number, and with `codes` and `rare_words` in place of their `text`."""
+        """Store the rows with `codes` in place of their `text`."""
         common = texts.sparkSession.sparkContext.broadcast(self.common["word"].combine_chunks())
+        code_of = texts.sparkSession.sparkContext.broadcast(np.append(0, self.common["code"].to_numpy()))
+        first_unknown = 1 + self.words
 
         def derive(column: pa.Array) -> Columns:
             words, lengths = split_words(pc.ascii_lower(column))
-            codes = pc.index_in(words, value_set=common.value).fill_null(-1).to_numpy() + 1
+            codes = code_of.value[pc.index_in(words, value_set=common.value).fill_null(-1).to_numpy() + 1]
             rare, ends = np.flatnonzero(codes == 0), np.cumsum(lengths)
             rare_words = words.take(rare)
-            codes[rare] = 1 + len(common.value) + _shapes(rare_words)
+            codes[rare] = first_unknown + _shapes(rare_words)
             borders = np.concatenate([[0], np.searchsorted(rare, ends)]).astype(np.int32)
             with_ends = np.insert(codes, ends, 0).astype(CODE)
-            return [packed(with_ends, lengths + 1), pa.ListArray.from_arrays(borders, rare_words)]
+            return [packed_codes(with_ends, lengths + 1), pa.ListArray.from_arrays(borders, rare_words)]
 
         encoded = derive_columns(texts, "text", derive, "codes binary, rare_words array<string>", _BYTES_AT_ONCE)
-        return materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+        with staged(encoded.withColumn("row", F.monotonically_increasing_id())) as stored:
+            return materialize(_with_rare_codes(stored, self.counts, first_unknown))
+
+    def _by_code(self, of_end: int, column: str, of_unknown: np.ndarray) -> np.ndarray:
+        values = np.concatenate([[of_end], self.runs[column].to_numpy(), of_unknown])
+        times = np.concatenate([[1], self.runs["words"].to_numpy(), np.ones(SHAPES, np.int64)])
+        return np.repeat(values.astype(np.min_scalar_type(values.max())), times)
 
 
 def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> Vocabulary:
@@ -71,11 +91,43 @@ def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> Vocabular
             yield [words, _shapes(words), counts]
 
     partial = map_batches(texts.select("text"), count, "word string, shape int, count bigint")
-    counts = materialize(partial.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count")))
-    words_by_shape, tokens_by_shape = np.zeros((2, SHAPES), np.int64)
-    for shape, words, tokens in counts.groupBy("shape").agg(F.count("*"), F.sum("count")).collect():
-        words_by_shape[shape], tokens_by_shape[shape] = words, tokens
-    return Vocabulary(counts, _most_frequent(counts, common_words), texts.count(), words_by_shape, tokens_by_shape)
+    with staged(partial.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))) as totals:
+        counts = materialize(with_running_totals(totals, {"code": F.lit(1)}, [F.desc("count"), "shape", "word"]))
+    runs = counts.groupBy("count", "shape").agg(F.count("*").alias("words")).toArrow()
+    runs = runs.sort_by([("count", "descending"), ("shape", "ascending")])
+    return Vocabulary(counts, _most_frequent(counts, common_words), texts.count(), runs)
+
+
+def packed_codes(codes: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Each document's codes for a binary column: all their lowest bytes first, so that the blank ones compress."""
+    return [run.T.tobytes() for run in np.split(codes[:, None].view(np.uint8), np.cumsum(lengths)[:-1])]
+
+
+def unpacked_codes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and lengths that `packed_codes` was given."""
+    planes = np.hstack([np.frombuffer(run, np.uint8).reshape(CODE.itemsize, -1) for run in runs.to_pylist()])
+    return np.stack(planes, axis=1).view(CODE).ravel(), pc.binary_length(runs).to_numpy() // CODE.itemsize
+
+
+def _with_rare_codes(encoded: DataFrame, counts: DataFrame, first_unknown: int) -> DataFrame:
+    """Each row's `rare_words` stand in its `codes` as unknown. Put in the codes of those that were counted."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "codes"):
+            codes, lengths = unpacked_codes(batch["codes"])
+            rare = np.flatnonzero(codes >= first_unknown)
+            firsts = np.searchsorted(rare, np.cumsum(lengths) - lengths)
+            firsts = np.repeat(firsts, batch["found"].value_lengths().fill_null(0).to_numpy())
+            places, own_codes = np.divmod(batch["found"].flatten().to_numpy(), 2**32)
+            codes[rare[firsts + places]] = own_codes
+            yield [*batch.drop_columns(["codes", "found"]).columns, packed_codes(codes, lengths)]
+
+    rare_words = encoded.select("row", F.posexplode("rare_words").alias("place", "word"))
+    known = join_splittable(rare_words, counts.select("word", "code"), ["word"])
+    known = known.select("row", (F.col("place").cast("bigint") * 2**32 + F.col("code")).alias("found"))
+    found = known.repartition("row").groupBy("row").agg(F.collect_list("found").alias("found"))
+    joined = encoded.drop("rare_words").join(found, "row", "left").drop("row")
+    return map_batches(joined, fill, joined.drop("found").schema)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -84,7 +136,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     band = F.floor(8 * F.log2("count"))
     sizes = sorted(short.groupBy(band).count().collect(), reverse=True)
     fitting = [number for (number, _), total in zip(sizes, np.cumsum([size for _, size in sizes])) if total <= limit]
-    return short.where(band.isin(fitting)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return short.where(band.isin(fitting)).toArrow().sort_by("code")
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumehouse.llm import maxent
-from plumehouse.llm.language_model import score_corpus, train_language_model
+from plumehouse.llm.language_model import hash_bits_for, score_corpus, train_language_model
+from plumehouse.llm.vocabulary import count_words, unpacked_codes
 from tests.llm.corpora import frame, lower, odd_documents, prose, split
 
 ANIMALS = ["cat", "dog", "hen", "owl"]
@@ -70,12 +71,64 @@ def test_the_model_learns_order_and_distant_words_where_counts_see_no_difference
 def test_the_probabilities_of_all_next_symbols_add_up_to_one(model, context):
     symbols = np.array([[*context, symbol] for symbol in range(maxent.SYMBOLS)])
     tokens = maxent.Tokens(symbols.ravel(), np.full(maxent.SYMBOLS, len(context) + 1))
+    tree = maxent.tree_of(np.arange(maxent.SYMBOLS), model.masses)
 
-    scores = maxent.log10_probabilities(tokens, np.exp(model.weights), maxent.priors_of(model.masses))
+    scores = maxent.log10_probabilities(tokens, np.exp(model.weights), tree)
 
     assert (10 ** scores.reshape(symbols.shape)[:, -1]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_probabilities_of_all_next_words_add_up_to_one_and_start_from_their_shares():
+    symbol_of = np.concatenate([np.arange(768), np.full(3000, 800), np.full(32, 801), np.full(2, 1023)])
+    masses = 1 / np.arange(1, len(symbol_of) + 1)
+    tree = maxent.tree_of(symbol_of, masses)
+    codes = np.array([[5, 2000, 3801, code] for code in range(len(masses))])
+    tokens = maxent.Tokens(codes.ravel(), np.full(len(codes), 4))
+    factors = np.random.default_rng(1).uniform(0.3, 3, (maxent.SYMBOL_ROWS + 256, maxent.WIDTH)).astype(np.float32)
+
+    assert (10 ** maxent.log10_probabilities(tokens, factors, tree)[3::4]).sum() == pytest.approx(1, abs=1e-5)
+    assert 10 ** maxent.log10_probabilities(tokens, factors**0, tree)[3::4] == pytest.approx(masses / masses.sum())
+
+
+@pytest.mark.parametrize("common_words", [30, 100_000])
+def test_the_model_learns_pairs_of_infrequent_words_that_are_spelt_alike(spark, common_words):
+    frequent = " ".join(f"w{number}" for number in range(800))
+    right, wrong = ([f"a{one}z b{(one + offset) % 40}y" for one in range(40)] for offset in (0, 1))
+    rows = [(doc_id, text, None) for doc_id, text in enumerate([*right, *wrong, *[frequent] * 50, *right * 40])]
+
+    scored = score_corpus(frame(spark, rows), F.col("doc_id") < 80, common_words=common_words).where("held_out")
+
+    scores = scored.orderBy("doc_id").collect()
+    assert all(seen.score > swapped.score + 0.5 for seen, swapped in zip(scores[:40], scores[40:], strict=True))
+
+
+def test_every_counted_word_has_its_own_code_whether_it_is_broadcast_or_joined(spark, spread_out):
+    texts = [prose(60, seed) for seed in range(40)] + ["", "x" * 100, "x" * 101]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+    encoded = count_words(docs, common_words=30).encode(docs).orderBy("doc_id").toArrow()
+
+    codes, _ = unpacked_codes(encoded["codes"])
+    tokens = [token for text in texts for token in [*split(lower(text)), None]]
+    assert len(set(zip(tokens, codes, strict=True))) == len(set(tokens)) == len(set(codes)) == codes.max() + 1
+
+
+def test_the_hash_table_grows_with_the_corpus():
+    assert [hash_bits_for(tokens) for tokens in (0, 10**6, 10**8, 10**10)] == [16, 16, 19, 23]
+
+
+def test_sums_that_would_overflow_are_handed_out_in_parts(monkeypatch):
+    tree = maxent.tree_of(np.arange(maxent.SYMBOLS), np.ones(maxent.SYMBOLS))
+    weights = np.zeros((maxent.SYMBOL_ROWS + 256, maxent.WIDTH), np.float32)
+    batches = [(maxent.Tokens(np.full(200_000, 7), np.array([200_000])), np.array([1]))]
+    (whole,) = maxent.gradient_sums(batches, weights, tree)
+    monkeypatch.setattr(maxent, "_LARGEST_SUM", 2**24)
+
+    parts = [part.copy() for part in maxent.gradient_sums(batches, weights, tree)]
+
+    assert max(part.max() for part in parts) <= 2**24 < whole.max() and np.array_equal(sum(parts), whole)
+
+
 def test_the_words_of_a_symbol_share_its_whole_mass_with_one_unknown_word(spark):
     model = train_language_model(frame(spark, [(1, prose(9000, "many words"), None)]), steps=1, hash_bits=8)
     counts = np.array([1, *model.vocabulary.common["count"].to_pylist()]) + 0.1
