@@ -2,20 +2,26 @@
 
 Every page scores its containers and votes for the best, by its path of tags and classes. A path wins on a host if it
 is the best on most of the pages that have it. Each page then takes its text from the strongest winner that it has, so
-a short article beside a long sidebar is still found. A page without a winner takes its own best container. Pages are
-parsed once, and only votes, counted within each task first, are shuffled by host.
+a short article beside a long sidebar is still found. A page without a winner takes its own best container. Only
+votes, counted within each task first, are shuffled by host.
+
+Within the chosen container, an element with an ambiguous name or mostly of links is dropped if it recurs on most of
+the host's different pages with that container. Otherwise it stays, and its page is parsed once more. Where there are
+too few pages to tell, lists of links and names that speak only of clutter are dropped, and the rest stays.
 
 A null or empty page, or one without an article, gives the empty text. Pages whose address is null or has no host
 do not vote. A repeated row votes and is returned once for each time. Ties go to the greater path.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.values import let
-from plumehouse.llm.batches import Columns, derive_columns, utf8_of
-from plumehouse.llm.page_outline import outline
+from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices, utf8_of
+from plumehouse.llm.page_outline import outline, outline_with_doubts
 from plumehouse.llm.text import merged_spans
 from plumehouse.operators.joins import broadcast_if_small, join_splittable
 from plumehouse.sources.scratch import materialize
@@ -25,6 +31,7 @@ MIN_HOST_SHARE = 0.01
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _OUTLINE = "blocks array<string>, containers array<struct<path:string,start:int,end:int,score:double>>"
+_DOUBTS = "doubts array<struct<mark:string,is_likely:boolean>>, doubted_html binary"
 
 
 def extract_main_text(
@@ -37,14 +44,19 @@ def extract_main_text(
     """
 
     def derive(column: pa.Array) -> Columns:
-        return list(zip(*(outline(page.decode(errors="replace")) for page in utf8_of(column))))
+        sources = utf8_of(column)
+        blocks, containers, doubts = zip(*(outline_with_doubts(page.decode(errors="replace")) for page in sources))
+        return [blocks, containers, doubts, [page if own else None for page, own in zip(sources, doubts)]]
 
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     raw = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    outlines = materialize(derive_columns(raw, "html", derive, _OUTLINE).withColumn("own_path", _best_path()))
+    outlines = derive_columns(raw, "html", derive, f"{_OUTLINE}, {_DOUBTS}")
+    outlines = materialize(outlines.withColumns({"own_path": _best_path(), "row": F.monotonically_increasing_id()}))
     winners = broadcast_if_small(materialize(_winning_paths(outlines, min_votes, min_host_share)))
     present = F.filter("winners", lambda path: F.array_contains("containers.path", path))
     chosen = outlines.join(winners, "host", "left").withColumn("path", F.coalesce(F.get(present, 0), "own_path"))
+    if not outlines.where("doubted_html IS NOT NULL").isEmpty():
+        chosen = _with_spared(chosen, materialize(_spared_marks(chosen, min_votes)))
     return chosen.select("page_id", "url", let(F.col("path"), _text_at).alias("text"), "path")
 
 
@@ -66,6 +78,34 @@ def _winning_paths(outlines: DataFrame, min_votes: int, min_host_share: float) -
     return strong.groupBy("host").agg(F.sort_array(F.collect_list(standing), asc=False)["path"].alias("winners"))
 
 
+def _spared_marks(chosen: DataFrame, min_votes: int) -> DataFrame:
+    """For each `row` that has any, the marks of the doubtful elements that are `spared`. Copies of a page vote once."""
+    layout = ["host", "path"]
+    pages = chosen.select("row", *layout, "doubts", F.xxhash64("blocks", "doubts").alias("content"))
+    doubts = pages.select("row", *layout, "content", F.inline("doubts"))
+    peers = pages.groupBy(*layout).agg(F.count_distinct("content").alias("pages"))
+    tally = doubts.groupBy(*layout, "mark").agg(F.count_distinct("content").alias("votes"))
+    tally = join_splittable(tally, peers.where(F.col("pages") >= max(2, min_votes)), layout)
+    agreed = (F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages"))
+    spared = join_splittable(doubts, tally, [*layout, "mark"], "left").where(~F.coalesce(agreed, "is_likely"))
+    return spared.groupBy("row").agg(F.collect_set("mark").alias("spared"))
+
+
+def _with_spared(chosen: DataFrame, spared: DataFrame) -> DataFrame:
+    """The same pages, with their `spared` elements back in their outlines."""
+
+    def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "doubted_html"):
+            pages = zip(utf8_of(batch["doubted_html"]), batch["spared"].to_pylist())
+            outlines = (outline(page.decode(errors="replace"), set(marks)) for page, marks in pages)
+            yield [*batch.select(carried).columns, *zip(*outlines)]
+
+    carried, spared = ["page_id", "url", "path"], broadcast_if_small(spared)
+    settled = chosen.join(spared, "row", "left_anti").select(*carried, "blocks", "containers")
+    reopened = chosen.join(spared, "row").select(*carried, "doubted_html", "spared")
+    return settled.union(map_batches(reopened, reread, settled.schema))
+
+
 def _text_at(path: Column) -> Column:
     ranges = merged_spans(F.filter("containers", lambda one: one["path"] == path))
     blocks = F.transform(ranges, lambda one: F.slice("blocks", one["start"] + 1, one["end"] - one["start"]))

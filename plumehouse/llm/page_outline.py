@@ -1,12 +1,15 @@
 """Reducing one web page to its blocks of text and the scored containers that hold them.
 
 What a page itself marks as no part of an article is left out here: by tag, role, class or id, by being hidden, or by
-being a list of links. Any input gives an outline, in time and memory that are linear in its length.
+being a list of links. An ambiguous name or a list of links only raises a doubt, which the caller may overrule. Names
+in code listings count for nothing. Any input gives an outline, in time and memory that are linear in its length.
 """
 
 import html
 import re
+import zlib
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
 _MARKUP = re.compile(
@@ -39,6 +42,16 @@ _CLUTTER_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Those of them that an article may also be about, and words that only tell how a thing is laid out.
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising alert banner comment complementary consent cookie cookies copyright foot gdpr menu modal navigation
+    notice recommended related replies reply share sharing side social sponsor""".split()
+)
+_LAYOUT_WORDS = _CLUTTER_WORDS.union(
+    """area article articles bar block body bottom box btn button buttons col column container content entry form icon
+    icons inner item items left link links list main media page panel post posts right section site stories story text
+    top wrap wrapper""".split()
+)
 _STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _STATE_WORDS = frozenset("active category enabled free has is no not open tag with without".split())
@@ -49,6 +62,7 @@ _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.75
 
 Container = tuple[str, int, int, float]
+Doubt = tuple[str, bool]
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +77,10 @@ class _Element:
     in_article: bool = False
     in_story: bool = False
     in_link: bool = False
+    in_code: bool = False
+    is_doubtful: bool = False
+    is_link_list: bool = False
+    clutter_name: str = ""
     has_headline: bool = False
     bare_children: int = 0
     links: int = 0
@@ -76,10 +94,21 @@ class _Element:
 _Run = tuple[int, _Element, str]
 
 
-def outline(page: str) -> tuple[list[str], list[Container]]:
-    """The blocks of a page in order, and each container's path, range of blocks and score."""
+def outline(page: str, spared: Collection[str] = ()) -> tuple[list[str], list[Container]]:
+    """The blocks of a page in order, and each container's path, range of blocks and score.
+
+    Doubtful elements are left out unless their mark is among the `spared`.
+    """
+    return outline_with_doubts(page, spared)[:2]
+
+
+def outline_with_doubts(page: str, spared: Collection[str] = ()) -> tuple[list[str], list[Container], list[Doubt]]:
+    """The `outline`, and for each doubtful element its mark and whether the page alone makes it likely clutter."""
     elements, runs = _parse(page)
     _mark_clutter(elements, runs)
+    doubts = _settle_doubts(elements, runs, spared)
+    for element in _with_contents(elements, {one for one in elements if one.is_clutter}):
+        element.is_clutter = True
     pieces: dict[int, list[str]] = {}
     for number, element, text in runs:
         if not element.is_clutter and (number in pieces or not text.isspace()):
@@ -95,7 +124,7 @@ def outline(page: str) -> tuple[list[str], list[Container]]:
             _cover(parent, element.start, element.end)
     containers = [element for element in elements if element.tag in _CONTAINERS and not element.is_clutter]
     blocks = [" ".join("".join(texts).split()) for texts in pieces.values()]
-    return blocks, [(">".join(one.path), one.start, one.end, _score(one)) for one in containers]
+    return blocks, [(">".join(one.path), one.start, one.end, _score(one)) for one in containers], doubts
 
 
 def _score(container: _Element) -> float:
@@ -152,6 +181,7 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.path, parent.block, tag in _CLUTTER_TAGS, tag == "header", tag == "main")
     element.in_link, element.in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
     element.in_story = parent.in_story or tag in ("article", "main")
+    element.in_code = parent.in_code or tag in ("pre", "code")
     names = _read_attributes(element, attributes) if attributes else []
     if tag in _BLOCKS:
         element.block = element
@@ -174,7 +204,12 @@ def _read_attributes(element: _Element, attributes: str) -> list[str]:
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     # A heading's id is made from its own words, and its class often calls it a header.
     telling = (words - {"header"} if "class" in values else set()) if element.tag in _HEADINGS else words
-    element.is_clutter |= bool(is_hidden or _CLUTTER_WORDS & telling)
+    signs = set() if element.in_code else _CLUTTER_WORDS & telling
+    element.is_clutter |= bool(is_hidden or signs - _AMBIGUOUS_WORDS or values.get("role", "").lower() in signs)
+    if signs and not element.is_clutter:
+        element.is_clutter = element.is_doubtful = True
+        plain = (parts for parts in names if signs.intersection(parts) and _LAYOUT_WORDS.issuperset(parts))
+        element.clutter_name = "-".join(min(plain, default=()))
     element.is_header |= "header" in words
     element.is_named_article |= bool(_ARTICLE_WORDS & words)
     element.in_story |= bool(_STORY_WORDS & words)
@@ -182,7 +217,7 @@ def _read_attributes(element: _Element, attributes: str) -> list[str]:
 
 
 def _mark_clutter(elements: list[_Element], runs: list[_Run]) -> None:
-    """Add lists of links and everything inside clutter. Spare what wraps the article, and an article's own title."""
+    """Add lists of links, and spare what wraps the article."""
     for _, element, text in runs:
         element.chars += len(text.strip())
     with_title, with_article = set(), set()
@@ -195,15 +230,47 @@ def _mark_clutter(elements: list[_Element], runs: list[_Run]) -> None:
         is_article = (element.tag == "article" or element.is_named_article) and element in with_title
         wraps_article = element in with_article or element.tag == "form" and element in with_title
         if element.tag == "main" or wraps_article or is_article and not element.is_clutter:
-            element.is_clutter = False
+            element.is_clutter = element.is_doubtful = False
             with_article.add(parent)
         elif element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars:
-            element.is_clutter |= element.block.tag != "p"
+            element.is_link_list = element.block.tag != "p" and not element.in_code
+            element.is_doubtful |= element.is_link_list and not element.is_clutter
+            element.is_clutter |= element.is_link_list
         if not element.is_clutter:
             parent.links += element.links
             parent.link_chars += element.link_chars
             parent.chars += element.chars
+
+
+def _settle_doubts(elements: list[_Element], runs: list[_Run], spared: Collection[str]) -> list[Doubt]:
+    """Clear the `spared` elements, and list all doubts that do not lie in certain clutter.
+
+    A mark lets an element be found on other pages. A name that speaks only of clutter, like `related-posts`, is marked
+    by its place. Any other element, like `side-effects`, may well be on every page, so it is marked by its text.
+    """
+    doubtful = {one for one in elements if one.is_doubtful}
+    if doubtful:
+        doubtful -= _with_contents(elements, {one for one in elements if one.is_clutter} - doubtful)
+    if not doubtful:
+        return []
+    digests, doubts = Counter(), set()
+    for _, element, text in runs:
+        digests[element] += zlib.crc32("".join(text.split()).encode(errors="replace"))
+    for element in reversed(elements[1:]):
+        digests[element.parent] += digests[element]
+    for element in doubtful:
+        mark = ">".join([*element.parent.path, element.clutter_name]) if element.clutter_name else str(digests[element])
+        element.is_clutter = mark not in spared
+        doubts.add((mark, bool(element.clutter_name) or element.is_link_list))
+    return sorted(doubts)
+
+
+def _with_contents(elements: list[_Element], clutter: set[_Element]) -> set[_Element]:
+    """The `clutter` and everything inside it but an article's own title."""
+    found = set(clutter)
     for element in elements[1:]:
         parent = element.parent
         is_title = element.tag in _HEADINGS and parent.is_header and parent.in_story
-        element.is_clutter |= parent.parent.is_clutter if is_title else parent.is_clutter
+        if (parent.parent if is_title else parent) in found:
+            found.add(element)
+    return found

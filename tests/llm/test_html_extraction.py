@@ -66,6 +66,38 @@ def test_a_host_overrules_pages_whose_article_is_short_or_absent(spark, request,
     assert rows_of(extracted(spark, rows), "page_id", "text") == list(enumerate([*articles, TEXT, SECOND]))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_ambiguous_parts_of_an_article_go_only_if_the_host_repeats_them(spark, request, broadcast):
+    def page(number):
+        links = "".join(f"<li><a href=/{one}>Source {number}{one}</a>" for one in "abc")
+        return (
+            f"<article>{BODY}<section id=side-effects><p>Effect {number}.<div class=share-this>Tell a friend</div>"
+            f"</section><ul>{links}</ul>{MENU}<div class=related-posts>Teaser {number}</div></article>"
+            f"<div id=market-share>Outside {number}</div>"
+        )
+
+    if not broadcast:
+        request.getfixturevalue("spread_out")
+    numbers = [0, 0, 0, 1, 2]
+
+    found = extracted(spark, [(number, "http://a.example/", page(number)) for number in numbers])
+
+    assert rows_of(found, "page_id", "text") == [
+        (one, f"{TEXT}\nEffect {one}.\nSource {one}a\nSource {one}b\nSource {one}c") for one in numbers
+    ]
+
+
+def test_a_lone_page_keeps_its_topics_and_the_comments_in_its_code(spark):
+    page = (
+        f"<article>{BODY}<section id=related-work>Others tried.</section><p>It has <b id=market-share>half</b> of it."
+        "<pre>x = 1 <span class=comment># one</span></pre><div class=share-buttons>Share</div></article>"
+    )
+
+    found = extracted(spark, [(1, None, page), (2, "http://a.example/", page)])
+
+    assert rows_of(found, "text") == [(f"{TEXT}\nOthers tried.\nIt has half of it.\nx = 1 # one",)] * 2
+
+
 def test_references_are_decoded_and_white_space_is_reduced_within_blocks():
     page = "<p> A &amp;amp;\n\tb<b>c</b> <i>&eacute;</i>&#33;&nbsp; 1 < 2 </p><p> </p><ul><li>x<li>y</ul>z"
 
