@@ -3,8 +3,10 @@
 Messages have `conv_id`, `turn`, `role` and `text`. A line's quote level is the number of `>` that lead it. Each
 level's lines and sentences are hashed without case, punctuation and spacing, so a quote may be cut and wrapped anew.
 A quoted passage points to the earlier message of its thread that first said it in its own words, with a weight of
-its length divided by the times it was said. A message answers the message that its shallowest traceable level
-points to most, the later one if they tie; without such a quote it answers the message before it.
+its length divided by the times it was said. A level that holds no whole line or sentence of an earlier message is
+traced in the same way by windows of a few words, if most of them were said before. A message answers the message that
+its shallowest traceable level points to most, the later one if they tie; without such a quote it answers the message
+before it.
 
 The first answer to a message continues its dialogue and every other answer starts a new one. So in a dialogue each
 message answers the one before it. No step gathers a thread in one task.
@@ -17,7 +19,7 @@ Further columns are ignored.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.operators.joins import join_splittable
+from plumehouse.operators.joins import broadcast_if_small, join_splittable
 from plumehouse.operators.numbering import number_rows
 from plumehouse.sources.scratch import materialize
 
@@ -29,6 +31,10 @@ _QUOTED_LINE = r"[ \t]*>.*\n*"
 # Looking ahead for the quote first spares all other lines the search for these words.
 _ATTRIBUTION = r"(?=.++\n++[ \t]*>).*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n+"
 _IGNORED = r"[^\p{L}\p{N}.!?\n]+"
+_WINDOW_WORDS = 4
+# In scripts that are written without spaces, each letter counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -74,8 +80,8 @@ def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT)
     )
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The lines and sentences of each quote `level` of each message, as `passage`, a hash with the thread."""
+def _levels(texts: DataFrame) -> DataFrame:
+    """The `body` of each quote `level` of each message, in which the lines of other levels are blank."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
@@ -84,11 +90,15 @@ def _passages(texts: DataFrame) -> DataFrame:
     lines = texts.select("place", F.transform(F.split("text", "\n"), parse).alias("lines"))
     levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
     on_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["body"]).otherwise(""))
-    plain = _normalised(F.array_join(on_level, "\n"))
+    return levels.select("place", "level", F.array_join(on_level, "\n").alias("body"))
+
+
+def _passages(texts: DataFrame) -> DataFrame:
+    """The lines and sentences of each quote `level` of each message, as `passage`, a hash with the thread."""
     whole_lines = F.split(F.replace("plain", F.lit(".")), "\n")
     sentences = F.split(F.replace(F.replace("plain", F.lit("\n\n"), F.lit(".")), F.lit("\n")), r"\.")
     pieces = F.explode(F.array_remove(F.array_union(whole_lines, sentences), ""))
-    passages = levels.withColumn("plain", plain).withColumn("piece", pieces)
+    passages = _levels(texts).withColumn("plain", _normalised(F.col("body"))).withColumn("piece", pieces)
     return passages.selectExpr("place", "level", "xxhash64(place.conv_id, piece) AS passage", "length(piece) AS length")
 
 
@@ -104,15 +114,49 @@ def _normalised(text: Column) -> Column:
 def _traced_quotes(texts: DataFrame) -> DataFrame:
     """For each message with a traceable quote, its `sources`: the `origin` of each `level`, shallowest first."""
     quotes = materialize(_passages(texts.where(F.col("text").contains(">"))).where("level > 0").distinct())
-    said = _passages(texts).where("level = 0").groupBy("passage")
-    originals = said.agg(F.min("place").alias("origin"), F.count("*").alias("times_said"))
+    winners = materialize(_origins(quotes, _passages(texts).where("level = 0")).drop("matched"))
+    untraced = materialize(quotes.select("place", "level").distinct().join(winners, ["place", "level"], "left_anti"))
+    if not untraced.isEmpty():
+        winners = winners.unionByName(_origins_of_trimmed(texts, untraced))
+    return winners.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("level", "origin"))).alias("sources"))
+
+
+def _origins_of_trimmed(texts: DataFrame, untraced: DataFrame) -> DataFrame:
+    """Trace quote levels by windows of words. A quoted sentence that is shorter than a window is a window itself."""
+    thread, words = F.xxhash64("place.conv_id"), F.regexp_extract_all(F.lower("body"), F.lit(_WORD), 0)
+    quoting = texts.where(F.col("text").contains(">"))
+    quoting = quoting.join(broadcast_if_small(untraced.select("place")), "place", "left_semi")
+    levels = _levels(quoting).join(untraced, ["place", "level"])
+    sentences = levels.withColumn("body", F.explode(F.split("body", r"[.!?…]|\n[ \t>]*\n"))).withColumn("words", words)
+    sentences = sentences.withColumn("length", F.least(F.size("words"), F.lit(_WINDOW_WORDS)))
+    quotes = materialize(_windows(sentences).distinct())
+    wanted = broadcast_if_small(quotes.groupBy(thread.alias("thread")).agg(F.collect_set("length").alias("lengths")))
+    searched = texts.withColumn("thread", thread)
+    said = _levels(join_splittable(searched, wanted, ["thread"], "left_semi")).where("level = 0")
+    said = join_splittable(said.withColumns({"thread": thread, "words": words}), wanted, ["thread"])
+    origins = _origins(quotes, _windows(said.withColumn("length", F.explode("lengths"))))
+    totals = quotes.groupBy("place", "level").agg(F.sum("length").alias("total"))
+    return origins.join(totals, ["place", "level"]).where("2 * matched > total").select("place", "level", "origin")
+
+
+def _windows(rows: DataFrame) -> DataFrame:
+    """The different runs of `length` of each row's `words`, as `passage`, a hash with the thread."""
+    hashes = "transform(sequence(1, size(words) - length + 1), at -> xxhash64(place.conv_id, slice(words, at, length)))"
+    fitting = rows.where("length BETWEEN 1 AND size(words)")
+    return fitting.selectExpr("place", "level", f"explode(array_distinct({hashes})) AS passage", "length")
+
+
+def _origins(quotes: DataFrame, said: DataFrame) -> DataFrame:
+    """The `origin` that each quote level points to most, and the length of all its passages that were `matched`."""
+    originals = said.groupBy("passage").agg(F.min("place").alias("origin"), F.count("*").alias("times_said"))
     originals = originals.join(quotes.select("passage").distinct(), "passage")
     is_earlier = "origin < place AND origin.conv_id <=> place.conv_id"
     matches = join_splittable(quotes, originals, ["passage"], condition=is_earlier).repartition("place")
     weight = (F.col("length") / F.col("times_said")).cast("decimal(18, 6)")
-    votes = matches.groupBy("place", "level", "origin").agg(F.sum(weight).alias("weight"))
-    winners = votes.groupBy("place", "level").agg(F.max(F.struct("weight", "origin"))["origin"].alias("origin"))
-    return winners.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("level", "origin"))).alias("sources"))
+    votes = matches.groupBy("place", "level", "origin")
+    votes = votes.agg(F.sum(weight).alias("weight"), F.sum("length").alias("matched"))
+    winner = F.max(F.struct("weight", "origin"))["origin"].alias("origin")
+    return votes.groupBy("place", "level").agg(winner, F.sum("matched").alias("matched"))
 
 
 def _with_parents(numbered: DataFrame, traced: DataFrame) -> DataFrame:

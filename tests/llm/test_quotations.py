@@ -54,6 +54,23 @@ def test_chats_follow_the_replies_and_a_second_answer_starts_a_new_one(thread):
     assert text == "<|user|>\nOther thread.<|end|>\n<|assistant|>\nSaid only later.<|end|>"
 
 
+def test_a_quote_that_is_trimmed_to_part_of_a_sentence_is_traced(spark):
+    cases = [
+        ("I looked under the mat. Then I went round the house to the old shed, twice.", None),
+        ("钥匙在门口的垫子下面", 0),
+        ("> under the mat\nWhich one?", 0),
+        ("> went ROUND the\n> house to [...] shed\nWhy?", 0),
+        ("> old shed\n> > Which one?\nIt fell down.", 0),
+        ("> 门口的垫子\nGood.", 1),
+        ("> a stranger went round the house and was never seen again\nFrom a book.", 5),
+    ]
+    rows = [(1, turn, "user", text) for turn, (text, _) in enumerate(cases)] + [(2, 7, "user", "> under the mat")]
+
+    messages = linked(spark, rows)
+
+    assert rows_of(messages, "turn", "parent_turn") == [*enumerate(parent for _, parent in cases), (7, None)]
+
+
 def test_a_long_dialogue_is_ordered_across_tasks_and_cut_into_parts(spark, spread_out):
     turns = list(range(0, 1200, 3))
 
