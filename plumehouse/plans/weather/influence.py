@@ -7,9 +7,10 @@ from plumehouse import schemas
 from plumehouse.functions.clock import gmt_hour
 from plumehouse.functions.values import all_present, varies
 from plumehouse.operators import regression
-from plumehouse.operators.joins import join_splittable
+from plumehouse.operators.joins import broadcast_if_small, join_splittable
 from plumehouse.plans.readings import in_base_units, measured, site_hours
 from plumehouse.schemas import SITE
+from plumehouse.sources.scratch import materialize
 
 SITE_HOUR = (*SITE, "hour")
 PREDICTORS = {"temperature": schemas.TEMPERATURE, "wind": schemas.WIND_SPEED, "humidity": schemas.HUMIDITY}
@@ -55,6 +56,8 @@ def levels_by_wind_sector(gases: DataFrame, weather: DataFrame) -> DataFrame:
     width = 360 / WIND_SECTORS
     sector = (F.floor((direction + width / 2) / width) % WIND_SECTORS).cast("int")
     sectors = vanes.groupBy(*SITE, gmt_hour().alias("hour")).agg(sector.alias("sector"))
+    # Left to go by file sizes, Spark may broadcast the gas readings, which take many times that room in memory.
+    sectors = broadcast_if_small(materialize(sectors))
     timed = measured(gases, *series, "date_gmt", "time_gmt").withColumn("hour", gmt_hour())
     return (
         join_splittable(timed, sectors, SITE_HOUR)

@@ -6,6 +6,7 @@ import pytest
 
 from plumehouse.definitions import sql_definition
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING, write_groups
+from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.queries import QUERIES
 from plumehouse.schemas import HUMIDITY, TEMPERATURE, WIND_DIRECTION, WIND_SPEED
 from plumehouse.sources.tables import Table
@@ -80,3 +81,10 @@ def test_of_both_loads_and_their_wide_marts_only_the_strict_facts_are_shuffled_a
 
     assert steps("Exchange", writes("combined_metrics_with_date")) == [0, 0]
     assert steps("Exchange", [plan for plan in writes("fact") if "identity" in plan]) == [1]
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin .* BuildRight"), (0, "SortMergeJoin")])
+def test_wind_sectors_are_broadcast_if_they_fit_and_gas_readings_never(checked, settings, limit, join):
+    settings({BROADCAST_LIMIT_SETTING: str(limit)})
+
+    assert re.search(join, checked("pollution_rose"))
