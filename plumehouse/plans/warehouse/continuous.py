@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.keys import strict_key
 from plumehouse.functions.values import finite
+from plumehouse.operators.dealing import write_groups
 from plumehouse.operators.joins import union_all
-from plumehouse.plans.warehouse.members import take_census
+from plumehouse.plans.warehouse.facts import with_own_keys
+from plumehouse.plans.warehouse.members import Census, take_census
 from plumehouse.plans.warehouse.model import DATETIME, DIMENSIONS, FACT, FACT_KEY, LOCATION, Dimension, Warehouse
 from plumehouse.plans.warehouse.strict_load import (
     STRICT_FACT_IDENTITY,
@@ -43,10 +45,10 @@ def load_batch(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> None
     observations = timed_observations(readings).where(~F.col("extracted_year").isin(holding_it))
     with take_census(observations) as census:
         merge_unseen_members(warehouse, census)
-    placed = observations.withColumns({"compacted": F.lit(False), "batch_id": F.lit(batch_id)})
-    keys = {FACT_KEY: strict_key(*STRICT_FACT_IDENTITY), **strict_keys(*DIMENSIONS)}
-    # The writer would otherwise sort the rows after they have got their seven long keys.
-    warehouse.fact.replace_partitions(placed.sortWithinPartitions(*_LAYOUT).withColumns(keys))
+        groups = write_groups(warehouse.spark, census.rows_by_year)
+        facts = (_batch_facts(observations, batch_id, years, census) for years in groups)
+        run_together(warehouse.spark, (partial(warehouse.fact.replace_partitions, rows) for rows in facts))
+    warehouse.fact.create_if_absent()
     compact(warehouse, FILES_BEFORE_COMPACTING)
 
 
@@ -99,6 +101,16 @@ def files_by_year(warehouse: Warehouse) -> DataFrame:
     return files.groupBy("extracted_year").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
+def _batch_facts(observations: DataFrame, batch_id: int, years: list[int], census: Census) -> DataFrame:
+    """The facts of some years. Those of a single year have constants for their partition, and are never sorted."""
+    year = F.lit(years[0]) if len(years) == 1 else F.col("extracted_year")
+    place = {"extracted_year": year, "compacted": F.lit(False), "batch_id": F.lit(batch_id)}
+    placed = observations.where(F.col("extracted_year").isin(years)).withColumns(place)
+    recurring = {each: strict_key(*each.identity) for each in DIMENSIONS if each is not LOCATION}
+    keyed = with_own_keys(placed, recurring, years, census)
+    return keyed.withColumns({FACT_KEY: strict_key(*STRICT_FACT_IDENTITY), **strict_keys(LOCATION)})
+
+
 def _of_year(warehouse: Warehouse, year: int) -> Compaction:
     return Compaction(warehouse.fact.partition(year), f"{warehouse.folder}/spare/{FACT}/extracted_year={year}")
 

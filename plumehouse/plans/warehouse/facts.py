@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.keys import hash_key
 from plumehouse.functions.values import all_present
-from plumehouse.operators.joins import broadcast_limit, hint_by_size, repeat_rows, total_bytes
+from plumehouse.operators.dealing import rows_per_task
+from plumehouse.operators.joins import broadcast_limit, hint_by_size, join_null_safe, repeat_rows, total_bytes
 from plumehouse.plans.warehouse.members import Census
 from plumehouse.plans.warehouse.model import (
     DATETIME,
@@ -36,6 +37,9 @@ FACT_IDENTITY = (*SITE, "units_of_measure", "parameter_code", "uncertainty", "co
 LOOKED_UP = (LOCATION, PARAMETER, METHOD)
 _HASHED = (UNIT, UNCERTAINTY, DATETIME)
 
+# About twice the hours of a year.
+_FREQUENT_VALUES = 2**14
+
 
 @dataclass(frozen=True)
 class KeyLookup:
@@ -78,6 +82,7 @@ def assemble_facts(
     years: Sequence[int],
     lookups: Iterable[KeyLookup],
     carried: Sequence[str] = ("sample_measurement",),
+    census: Census | None = None,
 ) -> DataFrame:
     """One fact per observation of `years` and combination of the members that it finds among those of its year.
 
@@ -93,6 +98,33 @@ def assemble_facts(
     if len(years) == 1:
         # With a constant for its partition, the writer sorts nothing.
         facts = facts.withColumn("load_year", F.lit(years[0]))
-    own_keys = {each.key: F.when(all_present(*each.lookup_on), member_key(each)) for each in _HASHED}
-    as_text = facts.withColumn("combined_datetime", F.col("combined_datetime").cast("string"))
-    return as_text.withColumns({FACT_KEY: hash_key(*FACT_IDENTITY, marking=["uncertainty"]), **own_keys})
+    own_keys = {each: F.when(all_present(*each.lookup_on), member_key(each)) for each in _HASHED}
+    facts = with_own_keys(facts, own_keys, years, census)
+    return facts.withColumn(FACT_KEY, hash_key(*FACT_IDENTITY, marking=["uncertainty"]))
+
+
+def with_own_keys(
+    observations: DataFrame, keys: Mapping[Dimension, Column], years: Sequence[int], census: Census | None
+) -> DataFrame:
+    """Add the keys of the time and of other dimensions, and turn `combined_datetime` into its text.
+
+    Hashing the same few values again and again takes most of a large load's time. So the keys of the values that the
+    census found most often are hashed once and broadcast, and only those of other values on the spot.
+    """
+    of_time = {DATETIME.key: keys[DATETIME], "combined_datetime": F.col("combined_datetime").cast("string")}
+    of_labels = {dimension.key: key for dimension, key in keys.items() if dimension is not DATETIME}
+    count = sum(census.rows_by_year.get(year, 0) for year in years) if census else 0
+    if count <= rows_per_task(observations.sparkSession):
+        return observations.withColumns({**of_time, **of_labels})
+
+    labels = [name for dimension in keys if dimension is not DATETIME for name in dimension.identity]
+    for counted, on, added in ((census.instants, DATETIME.identity, of_time), (census.descriptions, labels, of_labels)):
+        values = counted.where(F.col("load_year").isin(*years)).groupBy(*on).agg(F.sum("row_count").alias("rows"))
+        frequent = values.orderBy(F.desc("rows"), *on).limit(_FREQUENT_VALUES)
+        known = frequent.select(*on, *(value.alias(f"_known_{name}") for name, value in added.items()))
+        observations = (
+            join_null_safe(observations, F.broadcast(known), on, "left")
+            .withColumns({name: F.coalesce(f"_known_{name}", value) for name, value in added.items()})
+            .drop(*(f"_known_{name}" for name in added))
+        )
+    return observations

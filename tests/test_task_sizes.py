@@ -88,3 +88,9 @@ def test_wind_sectors_are_broadcast_if_they_fit_and_gas_readings_never(checked,
     settings({BROADCAST_LIMIT_SETTING: str(limit)})
 
     assert re.search(join, checked("pollution_rose"))
+
+
+def test_a_stream_writes_the_facts_of_a_large_year_unsorted(checked, writes):
+    checked("stream_star_load")
+
+    assert steps("Sort", writes("fact")).count(0) >= 6
