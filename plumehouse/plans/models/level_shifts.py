@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.operators.joins import join_splittable
-from plumehouse.plans.network.neighbours import NEIGHBOUR, nearest_other_sites
+from plumehouse.plans.network.neighbours import NEIGHBOUR, nearest_on_each_day
 from plumehouse.plans.readings import coordinate_counts, in_base_units, site_positions
-from plumehouse.schemas import INSTRUMENT, SITE
+from plumehouse.schemas import COORDINATES, INSTRUMENT, SITE
 from plumehouse.session import run_together
 from plumehouse.sources.scratch import materialize
 
@@ -123,8 +123,13 @@ def _with_anomalies(days: DataFrame, sites: DataFrame) -> DataFrame:
 
     site_days = adjusted.groupBy(*SITE, *_GAS_DAY).agg(F.avg("against_season"))
     reporting = materialize(join_splittable(days.select(*SITE, *_GAS_DAY).distinct(), sites, SITE))
+    around = nearest_on_each_day(
+        reporting, reporting, NEIGHBOUR_RADIUS_KM, NEIGHBOURS + 1, "date_gmt", per=["parameter_code"]
+    )
+    others = F.filter("nearest", lambda site: F.array(*(site[name] for name in NEIGHBOUR)) != F.array(*SITE))
     nearby = (
-        nearest_other_sites(reporting, NEIGHBOUR_RADIUS_KM, NEIGHBOURS, per=_GAS_DAY)
+        join_splittable(reporting, around, [*COORDINATES, *_GAS_DAY])
+        .select(*SITE, *_GAS_DAY, F.inline(F.slice(others, 1, NEIGHBOURS)))
         .join(site_days.toDF(*NEIGHBOUR, *_GAS_DAY, "seen"), [*NEIGHBOUR, *_GAS_DAY])
         .groupBy(*SITE, *_GAS_DAY)
         # Half a count more draws the mean of few neighbours, which is partly their own noise, towards no anomaly.

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions.geo import cartesian_km, chord_km
 from plumehouse.functions.values import all_present
 from plumehouse.operators.components import with_components, with_node_ids
-from plumehouse.operators.joins import join_splittable
+from plumehouse.operators.joins import join_splittable, union_all
 from plumehouse.operators.nearest import TARGET, nearest_targets
 from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans.readings import coordinate_counts, site_positions
@@ -19,6 +19,9 @@ from plumehouse.sources.scratch import materialize
 WEATHER_SITE = tuple(f"weather_{name}" for name in SITE)
 NEIGHBOUR = tuple(f"neighbour_{name}" for name in SITE)
 
+_DAYS_PER_MASK = 64
+_WIDENING = 6
+
 
 def nearest_weather_sites(readings: DataFrame, radius_km: float = 100) -> DataFrame:
     """For each gas site with a position, the nearest weather site in reach, or nulls. A site's own mast comes first."""
@@ -86,3 +89,63 @@ def nearest_sites(
     found = nearest_targets(origins.select(*COORDINATES).distinct(), targets, radius_km, count, per)
     with_sites = found.join(contenders.toDF(*TARGET, *per, *NEIGHBOUR), [*TARGET, *per]).drop(*TARGET)
     return first_per_group(with_sites, place, ["distance_km", *NEIGHBOUR], count)
+
+
+def nearest_on_each_day(
+    origins: DataFrame, candidates: DataFrame, radius_km: float, count: int, day: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """For each position, `day` and value of `per` in `origins`, the `count` nearest candidates that have the same.
+
+    They are the array `nearest`, of `distance_km` and the `NEIGHBOUR` columns, in that order. A day without any has
+    no row.
+
+    Positions are searched once for all days, and the days of a site travel as bit masks. Only the days on which too
+    few of the closest positions report are searched again, among more positions each time, until the radius is used up.
+    """
+    place, number = [*COORDINATES, *per, "_block"], F.unix_date(day)
+    block = F.floor(number / _DAYS_PER_MASK).alias("_block")
+    mask = F.bit_or(_bit(F.pmod(number, F.lit(_DAYS_PER_MASK))))
+
+    def as_masks(days: DataFrame) -> DataFrame:
+        return materialize(days.groupBy(*COORDINATES, *per, block).agg(mask.alias("_wanted")))
+
+    contenders = first_per_group(candidates, [*COORDINATES, *per, day], SITE, count)
+    offered = contenders.groupBy(*COORDINATES, *SITE, *per, block).agg(mask)
+    offered = materialize(offered.toDF(*TARGET, *NEIGHBOUR, *per, "_block", "_offered"))
+    targets = materialize(offered.select(*TARGET).distinct())
+
+    def has_day(days: Column) -> Column:
+        return days.bitwiseAND(_bit(F.col("_offset"))) != 0
+
+    def search(wanted: DataFrame, width: int) -> DataFrame:
+        around = materialize(nearest_targets(wanted.select(*COORDINATES).distinct(), targets, radius_km, width))
+        reach = around.groupBy(*COORDINATES).agg((F.count("*") >= width).alias("_has_more"))
+        options = (
+            wanted.join(around.hint("merge"), list(COORDINATES))
+            .join(offered.hint("shuffle_hash"), [*TARGET, *per, "_block"])
+            .where("(_wanted & _offered) != 0")
+            .select(*place, F.struct(F.struct("distance_km", *NEIGHBOUR).alias("site"), "_offered").alias("_option"))
+            .repartition(*place)
+            .groupBy(*place)
+            .agg(F.sort_array(F.collect_list("_option")).alias("_options"))
+        )
+        days = wanted.join(reach.hint("merge"), list(COORDINATES)).join(options.hint("merge"), place, "left")
+        days = days.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        reporting = F.filter("_options", lambda option: has_day(option["_offered"]))
+        date = F.date_from_unix_date((F.col("_block") * _DAYS_PER_MASK + F.col("_offset")).cast("int"))
+        return days.where(has_day(F.col("_wanted"))).select(
+            *COORDINATES, *per, date.alias(day), "_has_more", F.slice(reporting, 1, count)["site"].alias("nearest")
+        )
+
+    is_open = F.col("_has_more") & (F.zeroifnull(F.array_size("nearest")) < count)
+    settled, pending, width = [], origins, count
+    while not settled or not pending.isEmpty():
+        width *= _WIDENING
+        found = materialize(search(as_masks(pending), width))
+        settled.append(found.where(~is_open & (F.array_size("nearest") > 0)))
+        pending = found.where(is_open)
+    return union_all(settled).drop("_has_more").hint("merge")
+
+
+def _bit(offset: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)

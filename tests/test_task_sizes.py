@@ -1,17 +1,20 @@
 """Large jobs sort and shuffle little. A low number of rows per task makes small tables count as large."""
 
+import random
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from plumehouse.definitions import sql_definition
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING, write_groups
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
+from plumehouse.plans.network.neighbours import nearest_on_each_day
 from plumehouse.queries import QUERIES
-from plumehouse.schemas import HUMIDITY, TEMPERATURE, WIND_DIRECTION, WIND_SPEED
+from plumehouse.schemas import COORDINATES, HUMIDITY, SITE, TEMPERATURE, WIND_DIRECTION, WIND_SPEED
 from plumehouse.sources.tables import Table
 from tests.builders import hourly, reading, revision, write_dataset
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, haversine_km, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +97,22 @@ def test_a_stream_writes_the_facts_of_a_large_year_unsorted(checked, writes):
     checked("stream_star_load")
 
     assert steps("Sort", writes("fact")).count(0) >= 6
+
+
+def test_the_nearest_sites_of_each_day_are_found_however_many_closer_ones_are_silent(spark):
+    chance, days = random.Random(7), [date(1969, 12, 30) + timedelta(days) for days in (0, 1, 2, 65, 66)]
+    spots = [(40 + chance.gauss(0, 0.3), -100 + chance.gauss(0, 0.3)) for _ in range(40)]
+    sites = [(1, 1, number, *spot) for number, spot in enumerate([*spots, *spots[:1] * 8])]
+    shares = dict(zip(days, (0, 0.1, 0.2, 0.5, 1)))
+    offered = [(*site, day) for site in sites for day in days if chance.random() < shares[day]]
+    wanted = [(*spot, day) for spot in [*spots, (10.0, 10.0)] for day in chance.sample(days, 3)]
+
+    def nearest(*spot, day):
+        ranked = sorted((haversine_km(spot, row[3:5]), row[2]) for row in offered if row[5] == day)
+        return [number for distance, number in ranked[:2] if distance <= 60]
+
+    origins = spark.createDataFrame(wanted, [*COORDINATES, "day"])
+    found = nearest_on_each_day(origins, spark.createDataFrame(offered, [*SITE, *COORDINATES, "day"]), 60, 2, "day")
+
+    expected = [(*spot, day, numbers) for *spot, day in wanted if (numbers := nearest(*spot, day=day))]
+    assert rows_of(found, *COORDINATES, "day", "nearest.neighbour_site_num") == sorted(expected)
