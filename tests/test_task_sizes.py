@@ -116,3 +116,13 @@ def test_the_nearest_sites_of_each_day_are_found_however_many_closer_ones_are_si
 
     expected = [(*spot, day, numbers) for *spot, day in wanted if (numbers := nearest(*spot, day=day))]
     assert rows_of(found, *COORDINATES, "day", "nearest.neighbour_site_num") == sorted(expected)
+
+
+def test_the_key_check_of_the_strict_load_groups_nothing_before_its_shuffle(monkeypatch, spark, checked):
+    frame, plans = type(spark.range(0)), []
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda rows: plans.append(plan_of(rows)) or first(rows))
+
+    checked("star_load_strict")
+
+    assert re.search(r"Exchange hashpartitioning\(.*fingerprint_1.*REPARTITION_BY_NUM", "".join(plans))
