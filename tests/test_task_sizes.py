@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from plumehouse.definitions import sql_definition
+from plumehouse.functions.keys import packed_key, unpacked_key
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING, write_groups
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.plans.network.neighbours import nearest_on_each_day
@@ -126,3 +127,19 @@ def test_the_key_check_of_the_strict_load_groups_nothing_before_its_shuffle(monk
     checked("star_load_strict")
 
     assert re.search(r"Exchange hashpartitioning\(.*fingerprint_1.*REPARTITION_BY_NUM", "".join(plans))
+
+
+def test_a_packed_key_is_half_as_long_and_any_text_comes_back(spark):
+    texts = ["ab" * 32, "AB" * 32, "xy" * 32, "ab" * 16, "", " é", None]
+
+    packed = spark.createDataFrame(zip(texts), "key string").select(packed_key("key").alias("key"))
+
+    assert len(packed.first().key) == 32
+    assert [text for (text,) in packed.select(unpacked_key("key")).collect()] == texts
+
+
+def test_a_refreshed_year_is_compared_in_tasks_sized_by_its_rows(spark, folder):
+    report = QUERIES["mart_year_refresh"](spark, folder)
+
+    assert re.search(r"hashpartitioning\(fact_surr_key#\d+, 10\), REPARTITION_BY_NUM", plan_of(report))
+    assert rows_of(report.where("rows_added + rows_removed > 0")) == [(2021, 7, "Ozone", 480, 481, 1, 0)]
