@@ -143,3 +143,9 @@ def test_a_refreshed_year_is_compared_in_tasks_sized_by_its_rows(spark, folder):
 
     assert re.search(r"hashpartitioning\(fact_surr_key#\d+, 10\), REPARTITION_BY_NUM", plan_of(report))
     assert rows_of(report.where("rows_added + rows_removed > 0")) == [(2021, 7, "Ozone", 480, 481, 1, 0)]
+
+
+def test_the_key_audit_shuffles_each_of_the_seven_tables_once(checked):
+    plan = checked("primary_key_audit")
+
+    assert len(re.findall(r"Exchange hashpartitioning\(surr_key#\d+, \d+\)", plan)) == plan.count("Exchange") == 7
