@@ -149,3 +149,9 @@ def test_the_key_audit_shuffles_each_of_the_seven_tables_once(checked):
     plan = checked("primary_key_audit")
 
     assert len(re.findall(r"Exchange hashpartitioning\(surr_key#\d+, \d+\)", plan)) == plan.count("Exchange") == 7
+
+
+def test_a_large_wide_mart_is_written_where_its_facts_are_read(checked, writes):
+    checked("mart_combined_metrics_with_date")
+
+    assert steps("Exchange", writes("combined_metrics_with_date")) == [0]
