@@ -155,3 +155,10 @@ def test_a_large_wide_mart_is_written_where_its_facts_are_read(checked, writes):
     checked("mart_combined_metrics_with_date")
 
     assert steps("Exchange", writes("combined_metrics_with_date")) == [0]
+
+
+def test_years_that_were_written_unsorted_are_compacted_without_loss(spark, folder, writes):
+    years = rows_of(QUERIES["fact_compaction"](spark, folder), "extracted_year", "facts", "files_after")
+
+    assert years == [(2018, 40, 1), (2019, 40, 1), (2020, 782, 1), (2021, 480, 1)]
+    assert 0 in steps("Sort", writes("fact"))
