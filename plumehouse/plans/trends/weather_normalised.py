@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from plumehouse.functions.clock import HOURS_PER_DAY, date_of_hour
 from plumehouse.functions.values import all_present
 from plumehouse.operators import regression
-from plumehouse.operators.joins import broadcast_if_small, join_splittable
+from plumehouse.operators.dealing import deal
+from plumehouse.operators.joins import broadcast_if_small, join_splittable, union_all
 from plumehouse.operators.ranking import first_per_group
-from plumehouse.plans.network.neighbours import NEIGHBOUR, WEATHER_SITE, nearest_sites
+from plumehouse.plans.network.neighbours import NEIGHBOUR, WEATHER_SITE, nearest_on_each_day
 from plumehouse.plans.readings import coordinate_counts, site_hours, site_positions
 from plumehouse.plans.trends.annual import SITE_GAS
 from plumehouse.plans.weather.influence import PREDICTORS, hourly_levels
@@ -85,10 +86,25 @@ def _weather_cells(gases: DataFrame, weather: DataFrame, conversions: DataFrame)
     )
     levels, conditions, positions = run_together(gases.sparkSession, (partial(materialize, scan) for scan in scans))
     masts = broadcast_if_small(materialize(_masts(levels, conditions, positions)))
-    hours = levels.join(masts, list(_SITE_YEAR), "left")
-    hours = hours.join(conditions.withColumnsRenamed(dict(zip(SITE, WEATHER_SITE))), [*WEATHER_SITE, "hour"], "left")
-    cell = {"hour_of_day": F.pmod("hour", F.lit(HOURS_PER_DAY)), "has_weather": all_present(*PREDICTORS)}
-    return regression.moments(hours.withColumns(cell), [*_SITE_YEAR, *WEATHER_SITE, *cell], _VARIABLES)
+    hours = _with_weather(levels.join(masts, list(_SITE_YEAR), "left"), conditions, levels.count() + conditions.count())
+    cell = ["share", *_SITE_YEAR, *WEATHER_SITE, "hour_of_day", "has_weather"]
+    return regression.moments(hours.withColumn("has_weather", all_present(*PREDICTORS)), cell, _VARIABLES).drop("share")
+
+
+def _with_weather(levels: DataFrame, conditions: DataFrame, count: int) -> DataFrame:
+    """Give each level the weather at its mast in its hour, in tasks that hold each `share` of the hours whole.
+
+    A share is one mast's year at one `hour_of_day`, so its cells are summed where they lie. A join by the hour would
+    scatter them, and the partial moments of a cell are ten times as wide as one of its rows.
+    """
+    masts = conditions.select(*SITE, "hour", *PREDICTORS).withColumnsRenamed(dict(zip(SITE, WEATHER_SITE)))
+    rows = union_all([levels, masts]).withColumn("hour_of_day", F.pmod("hour", F.lit(HOURS_PER_DAY)))
+    mast_or_site = (F.coalesce(*names) for names in zip(WEATHER_SITE, SITE))
+    rows = deal(rows.withColumn("share", F.xxhash64(*mast_or_site, F.year(_day()), "hour_of_day")), ["share"], count)
+    is_level = all_present("parameter_code")
+    mast_first = Window.partitionBy("share", "hour", *WEATHER_SITE).orderBy("parameter_code")
+    so_far = mast_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: F.first(name).over(so_far) for name in PREDICTORS}).where(is_level)
 
 
 def _masts(levels: DataFrame, conditions: DataFrame, positions: DataFrame) -> DataFrame:
@@ -97,15 +113,16 @@ def _masts(levels: DataFrame, conditions: DataFrame, positions: DataFrame) -> Da
     The candidates are its own mast, and for each day that it reports the two nearest with weather on that day.
     """
     hours = F.expr(f"bit_or(shiftleft(1, int(pmod(hour, {HOURS_PER_DAY}))))")
-    site_days = levels.groupBy(*_SITE_YEAR, _day()).agg(hours.alias("own_hours"))
+    site_days = materialize(levels.groupBy(*_SITE_YEAR, _day()).agg(hours.alias("own_hours")))
     mast_days = materialize(conditions.groupBy(*SITE, _day()).agg(hours.alias("mast_hours")))
-    nearest = nearest_sites(positions, join_splittable(mast_days, positions, SITE), MAST_RADIUS_KM, 2, per=["day"])
-    borrowed = join_splittable(join_splittable(site_days, positions, SITE), nearest, [*COORDINATES, "day"])
+    origins, masts = (join_splittable(days, broadcast_if_small(positions), SITE) for days in (site_days, mast_days))
+    nearest = nearest_on_each_day(origins, masts, MAST_RADIUS_KM, 2, "day")
+    borrowed = join_splittable(origins, nearest, [*COORDINATES, "day"]).select("*", F.inline("nearest"))
     own = site_days.withColumns({**dict(zip(NEIGHBOUR, map(F.col, SITE))), "distance_km": F.lit(-1.0)})
     candidates = own.unionByName(borrowed.select(*own.columns)).groupBy(*_SITE_YEAR, *NEIGHBOUR)
     candidates = candidates.agg(F.min("distance_km").alias("distance_km"))
 
-    days = candidates.join(site_days, list(_SITE_YEAR))
+    days = candidates.join(site_days.hint("merge"), list(_SITE_YEAR))
     days = join_splittable(days, mast_days.toDF(*NEIGHBOUR, "day", "mast_hours"), [*NEIGHBOUR, "day"])
     shared = F.sum(F.bit_count(F.col("own_hours").bitwiseAND(F.col("mast_hours")))).alias("shared")
     overlaps = days.groupBy(*candidates.columns).agg(shared).where("shared > 0")

@@ -7,6 +7,7 @@ from plumehouse import schemas
 from plumehouse.functions.clock import gmt_hour
 from plumehouse.functions.values import all_present, varies
 from plumehouse.operators import regression
+from plumehouse.operators.dealing import deal
 from plumehouse.operators.joins import broadcast_if_small, join_splittable
 from plumehouse.plans.readings import in_base_units, measured, site_hours
 from plumehouse.schemas import SITE
@@ -20,10 +21,13 @@ WIND_SECTORS = 8
 def hourly_levels(readings: DataFrame, conversions: DataFrame, code: str, level: str) -> DataFrame:
     """Each site's mean base value per hour and parameter, under the column names `code` and `level`."""
     scalar = readings.where(F.col("parameter_code") != schemas.WIND_DIRECTION)
+    converted = in_base_units(scalar, conversions, *SITE, "date_gmt", "time_gmt")
+    # There is about one reading to a group, so grouping them before the shuffle would only fill the memory.
     return (
-        in_base_units(scalar, conversions, *SITE, "date_gmt", "time_gmt")
-        .groupBy(*SITE, gmt_hour().alias("hour"), F.col("parameter_code").alias(code))
+        deal(converted, [*SITE, "date_gmt"], readings.count())
+        .groupBy(*SITE, "date_gmt", gmt_hour().alias("hour"), F.col("parameter_code").alias(code))
         .agg(F.avg("base_value").alias(level))
+        .drop("date_gmt")
     )
 
 

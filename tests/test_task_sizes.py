@@ -11,6 +11,7 @@ from plumehouse.functions.keys import packed_key, unpacked_key
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING, write_groups
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.plans.network.neighbours import nearest_on_each_day
+from plumehouse.plans.trends import weather_normalised
 from plumehouse.queries import QUERIES
 from plumehouse.schemas import COORDINATES, HUMIDITY, SITE, TEMPERATURE, WIND_DIRECTION, WIND_SPEED
 from plumehouse.sources.tables import Table
@@ -162,3 +163,14 @@ def test_years_that_were_written_unsorted_are_compacted_without_loss(spark, fold
 
     assert years == [(2018, 40, 1), (2019, 40, 1), (2020, 782, 1), (2021, 480, 1)]
     assert 0 in steps("Sort", writes("fact"))
+
+
+def test_the_moments_of_levels_and_weather_are_never_shuffled(monkeypatch, spark, folder):
+    plans, store = [], weather_normalised.materialize
+    monkeypatch.setattr(weather_normalised, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+
+    years = rows_of(QUERIES["weather_normalised_trend"](spark, folder), "extracted_year", "hours", "weather_hours")
+
+    assert years == [(2018, 1, 0), (2019, 1, 0), (2020, 11, 3), (2021, 12, 0)]
+    assert re.findall(r"\bExchange hashpartitioning\((\w+)#\w+, \d+\)", plans[-1]) == ["share"]
+    assert steps("Exchange", plans[-1:]) == [1]
