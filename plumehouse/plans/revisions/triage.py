@@ -1,13 +1,12 @@
 """Telling what a delivery of revisions holds before it is merged, and so which years are worth restating."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.values import finite
-from plumehouse.operators.joins import broadcast_if_small, join_splittable, union_all
-from plumehouse.plans.revisions.current import PRECEDENCE, versions_of, winners, without_key
-from plumehouse.schemas import READING_KEY
-from plumehouse.sources.scratch import materialize
+from plumehouse.operators.joins import narrowed_to, union_all
+from plumehouse.plans.revisions.current import PRECEDENCE, versions_of, without_key
+from plumehouse.plans.revisions.gathering import GATHERED_KEY, gather_versions, site_day
 
 
 def count_by_kind(revisions: DataFrame, readings: DataFrame) -> DataFrame:
@@ -17,10 +16,11 @@ def count_by_kind(revisions: DataFrame, readings: DataFrame) -> DataFrame:
     of last change, is a `resend` of the same value and unit, is a `withdrawal` of the value, or else a `correction`.
     `max_change` covers only finite values in an unchanged unit.
     """
-    revised = versions_of(revisions)
-    revised_keys = broadcast_if_small(materialize(revised.select(*READING_KEY).distinct()))
-    in_feeds = winners(versions_of(readings).join(revised_keys, list(READING_KEY), "left_semi"))
-    held = in_feeds.select(*READING_KEY, F.struct(*PRECEDENCE).alias("held"))
+    revised = versions_of(revisions).withColumn("is_revision", F.lit(True))
+    versions = gather_versions(union_all([narrowed_to(versions_of(readings), revised, [site_day()]), revised]))
+    feed_first = Window.partitionBy(*GATHERED_KEY).orderBy(F.asc_nulls_first("is_revision"), *map(F.desc, PRECEDENCE))
+    so_far = feed_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.first(F.when(F.isnull("is_revision"), F.struct(*PRECEDENCE))).over(so_far)
 
     same_unit = F.expr("units_of_measure <=> held.units_of_measure")
     kind = (
@@ -31,7 +31,7 @@ def count_by_kind(revisions: DataFrame, readings: DataFrame) -> DataFrame:
         .otherwise("correction")
     )
     change = F.when(same_unit, F.abs(finite("sample_measurement").cast("double") - finite("held.sample_measurement")))
-    compared = join_splittable(revised, held, READING_KEY, "left").withColumns({"kind": kind, "change": change})
+    compared = versions.withColumn("held", held).where("is_revision").withColumns({"kind": kind, "change": change})
     return (
         union_all([compared, without_key(revisions).withColumn("kind", F.lit("no_key"))])
         .groupBy("feed", "extracted_year", "kind")

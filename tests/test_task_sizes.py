@@ -174,3 +174,13 @@ def test_the_moments_of_levels_and_weather_are_never_shuffled(monkeypatch, spark
     assert years == [(2018, 1, 0), (2019, 1, 0), (2020, 11, 3), (2021, 12, 0)]
     assert re.findall(r"\bExchange hashpartitioning\((\w+)#\w+, \d+\)", plans[-1]) == ["share"]
     assert steps("Exchange", plans[-1:]) == [1]
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_revisions_meet_the_feeds_in_one_shuffle(checked, settings, limit):
+    settings({BROADCAST_LIMIT_SETTING: str(limit)})
+
+    plan = checked("revision_triage")
+
+    assert plan.count("Exchange hashpartitioning(site_day") == 1
+    assert steps("Sort", [plan]) == [1]
