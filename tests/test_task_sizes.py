@@ -184,3 +184,9 @@ def test_revisions_meet_the_feeds_in_one_shuffle(checked, settings, limit):
 
     assert plan.count("Exchange hashpartitioning(site_day") == 1
     assert steps("Sort", [plan]) == [1]
+
+
+def test_the_catalog_gives_all_rows_of_tables_that_were_written_unshuffled(checked, writes):
+    checked("warehouse_catalog")
+
+    assert steps("Exchange", writes("combined_metrics_with_date")) == [0]
