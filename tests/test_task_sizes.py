@@ -190,3 +190,9 @@ def test_the_catalog_gives_all_rows_of_tables_that_were_written_unshuffled(check
     checked("warehouse_catalog")
 
     assert steps("Exchange", writes("combined_metrics_with_date")) == [0]
+
+
+def test_a_large_mart_by_state_is_written_where_its_facts_are_read(checked, writes):
+    checked("mart_state_extract")
+
+    assert steps("Exchange", writes("metrics_by_state")) == [0]
