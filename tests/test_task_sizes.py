@@ -196,3 +196,8 @@ def test_a_large_mart_by_state_is_written_where_its_facts_are_read(checked, writ
     checked("mart_state_extract")
 
     assert steps("Exchange", writes("metrics_by_state")) == [0]
+
+
+def test_a_drilldown_reads_one_partition_of_a_mart_that_was_written_unshuffled(checked, writes):
+    assert re.search(r"PartitionFilters: .*extracted_month#\d+ = 7", checked("dashboard_month_drilldown"))
+    assert steps("Exchange", writes("combined_metrics_with_date")) == [0]
