@@ -201,3 +201,11 @@ def test_a_large_mart_by_state_is_written_where_its_facts_are_read(checked, writ
 def test_a_drilldown_reads_one_partition_of_a_mart_that_was_written_unshuffled(checked, writes):
     assert re.search(r"PartitionFilters: .*extracted_month#\d+ = 7", checked("dashboard_month_drilldown"))
     assert steps("Exchange", writes("combined_metrics_with_date")) == [0]
+
+
+def test_versions_are_sorted_only_after_they_are_dealt_out(checked, settings, writes):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+
+    for plan in (checked("revision_upsert"), *writes("current_readings")):
+        _, before_shuffle = plan.split("REPARTITION_BY_NUM")
+        assert steps("Sort", [before_shuffle]) == [0]
