@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.values import finite
-from plumehouse.operators.joins import hint_by_size, total_bytes, union_all
+from plumehouse.operators.joins import narrowed_to, union_all
 from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans.revisions.current import PRECEDENCE, versions_of, winners
-from plumehouse.schemas import READING_KEY, SITE, typed_as_in_feeds
+from plumehouse.plans.revisions.gathering import GATHERED_KEY, gather_versions
+from plumehouse.schemas import SITE, typed_as_in_feeds
 from plumehouse.session import run_together
 from plumehouse.sources.keyed import KeyedTable, is_among
 from plumehouse.sources.scratch import materialize, materialize_observing, staged
@@ -64,15 +65,15 @@ class MonthlySummary:
         """
         revised = _dated_versions(revisions).withColumn("is_new", F.lit(True))
         reach = [F.collect_set("date_gmt"), F.collect_set("month_start"), F.collect_set("extracted_year")]
-        revised, (size, dates, months, years) = materialize_observing(revised, total_bytes(revised), *reach)
+        revised, (dates, months, years) = materialize_observing(revised, *reach)
         in_years = is_among("extracted_year", "int", years)
         earlier = _dated_versions(summarised.where(in_years & is_among("date_gmt", "date", dates)))
-        earlier = earlier.join(hint_by_size(revised.select(*SITE_DAY), size), list(SITE_DAY), "left_semi")
+        earlier = narrowed_to(earlier, revised, SITE_DAY)
         now = F.lit(time.time_ns())
         cells = materialize(_revised_cells(union_all([earlier, revised])).withColumn("refreshed_at", now))
 
         stored = self.days.versions().where(in_years & is_among("month_start", "date", months))
-        stored = stored.join(hint_by_size(revised.select(*GROUP[:-1]), size), list(GROUP[:-1]), "left_semi")
+        stored = narrowed_to(stored, revised, GROUP[:-1])
         groups = materialize(self._regrouped(union_all([stored, cells])).withColumn("refreshed_at", now))
         run_together(self.spark, [partial(self.days.upsert, cells), partial(self.months.upsert, groups)])
         return groups.select(
@@ -102,10 +103,10 @@ def _dated_versions(rows: DataFrame) -> DataFrame:
 
 def _revised_cells(versions: DataFrame) -> DataFrame:
     """The sums before and after of each site's day and unit that holds, or held, a reading that a new version wins."""
-    reading = Window.partitionBy("extracted_year", *READING_KEY)
+    reading = Window.partitionBy(*GATHERED_KEY)
     best_first = reading.orderBy(*map(F.desc, PRECEDENCE), F.asc_nulls_first("is_new"))
     so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    finalists = first_per_group(versions, ["extracted_year", *READING_KEY, "is_new"], [*map(F.desc, PRECEDENCE)])
+    finalists = first_per_group(gather_versions(versions), [*GATHERED_KEY, "is_new"], [*map(F.desc, PRECEDENCE)])
     judged = finalists.withColumns(
         {"wins": F.row_number().over(best_first) == 1, "is_revised": F.first("is_new").over(so_far)}
     )

@@ -11,6 +11,7 @@ from plumehouse.functions.keys import packed_key, unpacked_key
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING, write_groups
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.plans.network.neighbours import nearest_on_each_day
+from plumehouse.plans.revisions import monthly_summary
 from plumehouse.plans.trends import weather_normalised
 from plumehouse.queries import QUERIES
 from plumehouse.schemas import COORDINATES, HUMIDITY, SITE, TEMPERATURE, WIND_DIRECTION, WIND_SPEED
@@ -209,3 +210,14 @@ def test_versions_are_sorted_only_after_they_are_dealt_out(checked, settings, wr
     for plan in (checked("revision_upsert"), *writes("current_readings")):
         _, before_shuffle = plan.split("REPARTITION_BY_NUM")
         assert steps("Sort", [before_shuffle]) == [0]
+
+
+def test_a_summary_is_refreshed_without_a_join_when_the_revised_days_are_many(monkeypatch, checked, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    plans, store = [], monthly_summary.materialize
+    monkeypatch.setattr(monthly_summary, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+
+    checked("monthly_summary_refresh")
+
+    assert steps("SortMergeJoin", plans) == [0, 0]
+    assert steps("Exchange", plans[:1]) == [2]
