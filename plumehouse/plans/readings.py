@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.clock import HOURS_PER_DAY, gmt_hour, hour_number
 from plumehouse.functions.geo import has_usable_position
 from plumehouse.functions.values import all_present, is_finite
+from plumehouse.operators.dealing import deal
 from plumehouse.operators.ranking import first_per_group
 from plumehouse.schemas import COORDINATES, MONITOR, OZONE, SITE
 
@@ -116,8 +117,11 @@ def unfold_hours(days: DataFrame) -> DataFrame:
 
 
 def monitor_hours(readings: DataFrame) -> DataFrame:
-    """Each monitor's hourly values, partitioned by monitor and year. They cross the network folded into days."""
-    return unfold_hours(monitor_days(readings).repartition(*MONITOR, "extracted_year"))
+    """Each monitor's hourly values, partitioned by monitor and year.
+
+    They cross the network folded into days, so tasks are sized by the readings that the days unfold to.
+    """
+    return unfold_hours(deal(monitor_days(readings), [*MONITOR, "extracted_year"], readings.count()))
 
 
 def coordinate_counts(readings: DataFrame) -> DataFrame:

@@ -221,3 +221,7 @@ def test_a_summary_is_refreshed_without_a_join_when_the_revised_days_are_many(mo
 
     assert steps("SortMergeJoin", plans) == [0, 0]
     assert steps("Exchange", plans[:1]) == [2]
+
+
+def test_stuck_values_are_searched_in_tasks_sized_by_the_readings(checked):
+    assert re.search(r"extracted_year#\d+, 14\), REPARTITION_BY_NUM", checked("stuck_monitor_runs"))
