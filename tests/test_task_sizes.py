@@ -225,3 +225,7 @@ def test_a_summary_is_refreshed_without_a_join_when_the_revised_days_are_many(mo
 
 def test_stuck_values_are_searched_in_tasks_sized_by_the_readings(checked):
     assert re.search(r"extracted_year#\d+, 14\), REPARTITION_BY_NUM", checked("stuck_monitor_runs"))
+
+
+def test_distinct_keys_are_counted_in_tasks_sized_by_the_facts(checked):
+    assert re.search(r"hashpartitioning\(surr_key#\d+, \d+\), REPARTITION_BY_NUM", checked("star_load_resume"))
