@@ -5,12 +5,14 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumehouse.definitions import sql_definition
 from plumehouse.functions.keys import packed_key, unpacked_key
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING, write_groups
 from plumehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from plumehouse.plans.network.neighbours import nearest_on_each_day
+from plumehouse.plans.readings import monitor_hours
 from plumehouse.plans.revisions import monthly_summary
 from plumehouse.plans.trends import weather_normalised
 from plumehouse.queries import QUERIES
@@ -229,3 +231,13 @@ def test_stuck_values_are_searched_in_tasks_sized_by_the_readings(checked):
 
 def test_distinct_keys_are_counted_in_tasks_sized_by_the_facts(checked):
     assert re.search(r"hashpartitioning\(surr_key#\d+, \d+\), REPARTITION_BY_NUM", checked("star_load_resume"))
+
+
+def test_more_readings_make_more_tasks_for_filling_gaps_and_no_larger_ones(checked, dataset):
+    checked("short_gap_fill")
+    for sites in (20, 200):
+        gases = dataset([row for site in range(sites) for row in hourly(range(20), site_num=site)]).gases()
+
+        sizes = monitor_hours(gases).groupBy(F.spark_partition_id()).count()
+
+        assert sizes.agg(F.max("count")).first()[0] <= 300
