@@ -15,6 +15,7 @@ from plumehouse.plans.network.neighbours import nearest_on_each_day
 from plumehouse.plans.readings import monitor_hours
 from plumehouse.plans.revisions import monthly_summary
 from plumehouse.plans.trends import weather_normalised
+from plumehouse.plans.warehouse import facts
 from plumehouse.queries import QUERIES
 from plumehouse.schemas import COORDINATES, HUMIDITY, SITE, TEMPERATURE, WIND_DIRECTION, WIND_SPEED
 from plumehouse.sources.tables import Table
@@ -241,3 +242,12 @@ def test_more_readings_make_more_tasks_for_filling_gaps_and_no_larger_ones(check
         sizes = monitor_hours(gases).groupBy(F.spark_partition_id()).count()
 
         assert sizes.agg(F.max("count")).first()[0] <= 300
+
+
+def test_frequent_keys_are_hashed_once_and_the_others_on_the_spot(monkeypatch, checked, writes):
+    monkeypatch.setattr(facts, "_FREQUENT_VALUES", 2)
+
+    checked("year_restatement")
+    checked("star_load_year")
+
+    assert re.search(r"coalesce\(_known_date_surr_key", writes("fact")[-1])
