@@ -23,8 +23,8 @@ from plumehouse.sources.scratch import materialize
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 
-# All of ASCII but its letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java looks single characters up in one table, but tries ranges one by one.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 _BLOCK_WORDS = 256
 

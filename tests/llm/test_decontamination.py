@@ -88,3 +88,10 @@ def test_cutting_removes_the_hit_words_and_nothing_else(docs, items):
 def test_empty_tables(docs, items):
     assert contamination_report(docs.limit(0), items).collect() == []
     assert documents_in(drop_contaminated(docs, items.limit(0))) == Counter(DOCUMENTS)
+
+
+def test_the_separators_are_listed_singly_and_are_all_of_ascii_but_letters_and_digits():
+    characters = "".join(map(chr, range(0x300)))
+
+    assert "-" not in decontamination.SEPARATORS
+    assert re.findall(f"[{decontamination.SEPARATORS}]", characters) == re.findall(r"[\0-/:-@\[-`{-\x7F]", characters)
