@@ -7,27 +7,30 @@ whose score is given beside it as a base.
 
 Training makes one pass over all training documents, in a few steps. In each, tasks sum the gradient of their share
 of the tokens, Spark adds the sums block by block, and the weights take a damped diagonal Newton step. The weights do
-not depend on how the rows are partitioned. They and the tree of classes are broadcast, and both grow with the corpus.
+not depend on how the rows are partitioned. They and the tree of classes grow with the corpus, so the tasks of an
+executor share one copy of them, and the gradient is collected a few blocks at a time.
 
 A null or empty text is one end token. Every row is counted, learnt from and scored, also a repeated one. Without
 training documents every token is unknown.
 """
 
 import math
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumehouse.llm import maxent
-from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices
+from plumehouse.llm.batches import Columns, map_batches, slices
 from plumehouse.llm.documents import KEY, keyed_texts
 from plumehouse.llm.maxent import Tokens, Tree, gradient_sums, log10_probabilities
+from plumehouse.llm.shared_arrays import SharedArrays
 from plumehouse.llm.vocabulary import COMMON_WORDS, SHAPES, Vocabulary, count_words, unpacked_codes
 
 SMOOTHING = 0.1
@@ -37,6 +40,8 @@ _DAMPING = 0.45
 _RIDGE = 2.0
 _WEIGHT_LIMIT = 8.0
 _GRADIENT_BLOCKS = 256
+_GRADIENT_DELIVERIES = 8
+_CODE_BYTES_AT_ONCE = 2**19
 # A task sends a whole gradient, so once all cores are busy it should read several tokens for every weight.
 _TOKENS_PER_WEIGHT_IN_TASK = 3
 _ROWS_PER_ROOT_OF_TOKENS = 64
@@ -96,14 +101,21 @@ def hash_bits_for(tokens: int) -> int:
 
 
 def _train(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int | None, steps: int) -> LanguageModel:
-    context, tree = encoded.sparkSession.sparkContext, _tree(vocabulary)
+    weights = _learn_weights(vocabulary, encoded, hash_bits, steps)
+    return LanguageModel(vocabulary, _tree(vocabulary), weights)
+
+
+def _learn_weights(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int | None, steps: int) -> np.ndarray:
+    """Only the weights stay in memory here: the tree is for the tasks, and the curvatures wait in a file."""
+    context = encoded.sparkSession.sparkContext
+    shared_tree = SharedArrays(context, **vars(_tree(vocabulary)))
     hash_bits = hash_bits_for(vocabulary.total_tokens) if hash_bits is None else hash_bits
     weights = np.zeros((maxent.SYMBOL_ROWS + 2**hash_bits, maxent.WIDTH), np.float32)
     tasks = math.ceil(vocabulary.total_tokens / steps / (_TOKENS_PER_WEIGHT_IN_TASK * weights.size))
     seeded = encoded.select("codes", F.xxhash64(*KEY).alias("seed"))
     blocks = np.array_split(weights.ravel(), _GRADIENT_BLOCKS)
-    curvatures = np.array_split(np.zeros(weights.size, np.float32), _GRADIENT_BLOCKS)
-    shared_tree = context.broadcast(tree)
+    with tempfile.TemporaryFile() as file:
+        curvatures = np.array_split(np.memmap(file, np.float32, "w+", shape=weights.size), _GRADIENT_BLOCKS)
     for step in range(steps):
         share = seeded.where(F.pmod("seed", F.lit(steps)) == step).coalesce(max(tasks, context.defaultParallelism))
         for curvature in curvatures:
@@ -113,7 +125,7 @@ def _train(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int | None, st
             moved = blocks[number] + _DAMPING * gradient / (curvatures[number] + _RIDGE)
             np.clip(moved, -_WEIGHT_LIMIT, _WEIGHT_LIMIT, out=blocks[number])
     shared_tree.destroy()
-    return LanguageModel(vocabulary, tree, weights)
+    return weights
 
 
 def _tree(vocabulary: Vocabulary) -> Tree:
@@ -124,17 +136,21 @@ def _tree(vocabulary: Vocabulary) -> Tree:
     return maxent.tree_of(symbol_of, vocabulary.code_counts() + SMOOTHING)
 
 
-def _gradient(weights: np.ndarray, tree: Broadcast, share: DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _gradient(
+    weights: np.ndarray, tree: SharedArrays, share: DataFrame
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The number, curvature and gradient of each block of weights that a share of the documents touches."""
-    shared = share.sparkSession.sparkContext.broadcast(weights)
+    shared = SharedArrays(share.sparkSession.sparkContext, weights=weights)
     sizes = [len(block) for block in np.array_split(weights.ravel(), _GRADIENT_BLOCKS)]
 
     def differentiate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        seeded = ((Tokens(*unpacked_codes(one["codes"])), one["seed"].to_numpy()) for one in slices(batches, "codes"))
-        for sums in gradient_sums(seeded, shared.value, tree.value):
-            for number, block in enumerate(np.array_split(sums, _GRADIENT_BLOCKS)):
-                if block.any():
-                    yield [[number], [_compressed(block)]]
+        parts = slices(batches, "codes", _CODE_BYTES_AT_ONCE)
+        seeded = ((Tokens(*unpacked_codes(part["codes"])), part["seed"].to_numpy()) for part in parts)
+        with shared.mapped() as current, tree.mapped() as classes:
+            for sums in gradient_sums(seeded, current["weights"], Tree(**classes)):
+                for number, block in enumerate(np.array_split(sums, _GRADIENT_BLOCKS)):
+                    if block.any():
+                        yield [[number], [_compressed(block)]]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for batch in batches for part in zip(batch["block"].to_pylist(), batch["sums"]))
@@ -143,14 +159,13 @@ def _gradient(weights: np.ndarray, tree: Broadcast, share: DataFrame) -> Iterato
             yield [[number], [_compressed((total * maxent.GRADIENT_UNIT).astype("<f4"))]]
 
     schema = "block int, sums binary"
-    dealt = map_batches(share, differentiate, schema).repartition("block").sortWithinPartitions("block")
-    summed = map_batches(dealt, add_up, schema).rdd
-    totals = summed.collect()
+    dealt = map_batches(share, differentiate, schema).repartition("block").coalesce(_GRADIENT_DELIVERIES)
+    summed = map_batches(dealt.sortWithinPartitions("block"), add_up, schema).rdd
+    for number, total in summed.toLocalIterator(prefetchPartitions=True):
+        yield number, *_expanded(total, sizes[number], "<f4").T
     # Left to the garbage collector, the gradients of all steps would pile up on disk.
     summed.cleanShuffleDependencies(blocking=True)
     shared.destroy()
-    for number, total in totals:
-        yield number, *_expanded(total, sizes[number], "<f4").T
 
 
 def _compressed(pairs: np.ndarray) -> bytes:
@@ -160,23 +175,28 @@ def _compressed(pairs: np.ndarray) -> bytes:
 
 def _expanded(compressed: bytes, pairs: int, dtype: str) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(compressed, 8 * pairs, "zstd", asbytes=True), np.uint8)
-    return planes.reshape(8, pairs).T.copy().view(dtype)
+    return np.stack(planes.reshape(8, pairs), axis=1).view(dtype)
 
 
 def _scores(model: LanguageModel, encoded: DataFrame, carried: list[str]) -> DataFrame:
-    vocabulary = model.vocabulary
-    shared = encoded.sparkSession.sparkContext.broadcast((model.tree, np.exp(model.weights), vocabulary.code_counts()))
-
-    def derive(column: pa.Array) -> Columns:
-        tree, factors, code_counts = shared.value
-        codes, lengths = unpacked_codes(column)
-        counts, in_context = code_counts[codes], log10_probabilities(Tokens(codes, lengths), factors, tree)
-        per_token = ((counts > 0).astype(np.int64), np.log10(counts + SMOOTHING), in_context)
-        return [lengths, *(np.add.reduceat(values, np.cumsum(lengths) - lengths) for values in per_token)]
-
-    added = "n_tokens bigint, n_known bigint, log_counts double, score double"
+    vocabulary, context = model.vocabulary, encoded.sparkSession.sparkContext
+    shared = SharedArrays(context, factors=np.exp(model.weights), code_counts=vocabulary.code_counts())
+    tree = SharedArrays(context, **vars(model.tree))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        with shared.mapped() as learnt, tree.mapped() as classes:
+            for batch in slices(batches, "codes", _CODE_BYTES_AT_ONCE):
+                codes, lengths = unpacked_codes(batch["codes"])
+                in_context = log10_probabilities(Tokens(codes, lengths), learnt["factors"], Tree(**classes))
+                counts, firsts = learnt["code_counts"].take(codes), np.cumsum(lengths) - lengths
+                per_token = ((counts > 0).astype(np.int64), np.log10(counts + SMOOTHING), in_context)
+                totals = (np.add.reduceat(values, firsts) for values in per_token)
+                yield [*batch.select(carried).columns, lengths, *totals]
+
+    added = StructType.fromDDL("n_tokens bigint, n_known bigint, log_counts double, score double")
+    schema = StructType([*encoded.select(*carried).schema, *added])
     log_total = math.log10(vocabulary.total_tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
-    return derive_columns(encoded.select(*carried, "codes"), "codes", derive, added).select(
+    return map_batches(encoded.select(*carried, "codes"), score, schema).select(
         *carried,
         "n_tokens",
         "n_known",

@@ -30,6 +30,7 @@ GRADIENT_UNIT = 2.0**-8
 
 _REACH = max(map(max, FEATURES))
 _TOKENS_AT_ONCE = 4096
+_ROWS_IN_CACHE = 2**10
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WIDTH_BITS = WIDTH.bit_length() - 1
 _LARGEST_SUM = 2**31 - 1
@@ -50,6 +51,8 @@ class Tree:
     """The cell that leads to each node below the symbols."""
     priors: np.ndarray
     """For each node, the share of each outcome."""
+    ladders: np.ndarray
+    """For each node, the running total of those shares."""
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class Tokens:
     codes: np.ndarray
     lengths: np.ndarray
 
-    def steps(self, tree: Tree, table_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def steps(self, tree: Tree, table_rows: int) -> Iterator[tuple[np.ndarray, list, np.ndarray, np.ndarray]]:
         """All steps for a few thousand tokens at a time: where they lie, their weight rows, nodes and outcomes."""
         places, symbols = places_within(self.lengths), tree.symbol_of[self.codes]
         padded, mask = [np.pad(values, (_REACH, 0)) for values in (self.codes, symbols)], table_rows - SYMBOL_ROWS - 1
@@ -68,12 +71,12 @@ class Tokens:
             of_words, of_symbols = (_contexts(values, places, part) for values in padded)
             classes, members = _parted(symbols[part])
             for node, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = np.vstack([SYMBOL_ROWS + ((of_words + node) & mask), (of_symbols + node) & (SYMBOL_ROWS - 1)])
+                rows = [*_rows(of_words, node, mask, SYMBOL_ROWS), *_rows(of_symbols, node, SYMBOL_ROWS - 1, 0)]
                 yield np.arange(first, part.stop), rows, node, outcome
             at, cells = np.arange(first, part.stop), tree.cell_of[self.codes[part]]
             while (below := np.flatnonzero(cells >= WIDTH + SYMBOLS)).size:
                 at, of_words, (node, outcome) = at[below], of_words.take(below, axis=1), _parted(cells[below])
-                yield at, SYMBOL_ROWS + ((of_words + node) & mask), node, outcome
+                yield at, _rows(of_words, node, mask, SYMBOL_ROWS), node, outcome
                 cells = tree.above[node]
 
 
@@ -98,17 +101,23 @@ def tree_of(symbol_of: np.ndarray, masses: np.ndarray) -> Tree:
             priors.append(_shares(classes))
             nodes += len(classes)
         cells[members] = WIDTH + symbol
-    return Tree(symbol_of, cells[:codes], cells[codes : codes + nodes], np.vstack(priors))
+    priors = np.vstack(priors)
+    return Tree(symbol_of, cells[:codes], cells[codes : codes + nodes], priors, np.cumsum(priors, axis=1))
 
 
 def log10_probabilities(tokens: Tokens, factors: np.ndarray, tree: Tree) -> np.ndarray:
     """The exactly normalised log probability of each token. `factors` are the exponentials of the weights."""
     result = np.zeros(len(tokens.codes))
     for at, rows, node, outcome in tokens.steps(tree, len(factors)):
-        odds = tree.priors.take(node, axis=0)
-        for feature_rows in rows:
-            odds *= factors.take(feature_rows, axis=0)
-        result[at] += np.log10(odds[np.arange(len(odds)), outcome].astype(np.float64) / np.einsum("ij->i", odds))
+        own, totals = np.empty((2, len(at)))
+        cells = (np.arange(len(at)) & (_ROWS_IN_CACHE - 1)) * WIDTH + outcome
+        for first in range(0, len(at), _ROWS_IN_CACHE):
+            part = slice(first, first + _ROWS_IN_CACHE)
+            odds = tree.priors.take(node[part], axis=0)
+            for feature_rows in rows:
+                odds *= factors.take(feature_rows[part], axis=0, mode="clip")
+            own[part], totals[part] = odds.take(cells[part]), np.einsum("ij->i", odds)
+        result[at] += np.log10(own / totals)
     return result
 
 
@@ -120,52 +129,70 @@ def gradient_sums(
     The sums have 32 bits. Before one could overflow they are handed out, and the same array starts again from 0.
     """
     sums, room = np.zeros((weights.size, 2), "<i4"), _LARGEST_SUM
-    pairs, ladders = sums.view("<i8").ravel(), np.cumsum(tree.priors, axis=1)
+    pairs, untrained = sums.view("<i8").ravel(), not weights.any()
     for tokens, seeds in batches:
-        for cells, pull, curvature in _gradient_terms(tokens, seeds, weights, tree, ladders):
-            needed = len(cells) * int(np.abs(pull).sum())
+        for cells, pull, curvature in _gradient_terms(tokens, seeds, weights, tree, untrained):
+            needed = len(cells) * int(pull.sum())
             if needed > room:
                 room = _LARGEST_SUM - max(int(sums.max()), -int(sums.min()))
                 if room < _LARGEST_SUM // 2:
                     yield sums
                     sums[:], room = 0, _LARGEST_SUM
             room -= needed
-            np.add.at(pairs, cells.ravel(), np.tile((pull << 32) + curvature, len(cells)))
+            terms = np.stack([curvature + (pull << 32), curvature - (pull << 32)], axis=1).ravel()
+            for feature_cells in cells:
+                np.add.at(pairs, feature_cells.ravel(), terms)
     yield sums
 
 
 def _gradient_terms(
-    tokens: Tokens, seeds: np.ndarray, weights: np.ndarray, tree: Tree, ladders: np.ndarray
+    tokens: Tokens, seeds: np.ndarray, weights: np.ndarray, tree: Tree, untrained: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Places of weights, a row per feature, with the gradient and the curvature of the sampled softmax likelihood.
 
     Each outcome is set against one rival that is drawn from the prior, by a hash of its document's seed and its
-    place. That has the same optimum as the full softmax and touches two weights of a row instead of all.
+    place. That has the same optimum as the full softmax and touches two weights of a row instead of all. The places
+    come in pairs of outcome and rival, whose gradient is the opposite, so that each row is fetched from memory once.
     """
     draws = np.repeat(seeds.view(np.uint64), tokens.lengths) + places_within(tokens.lengths).view(np.uint64)
     for at, rows, node, outcome in tokens.steps(tree, len(weights)):
         draws[at] = drawn = _mixed(_mixed(draws[at]))
         height, rung = (drawn >> 40).astype(np.float32) / 2**24, node * WIDTH
         for bit in reversed(range(_WIDTH_BITS)):
-            rung += (ladders.take(rung + (2**bit - 1)) <= height) * 2**bit
-        rival, firsts = rung & (WIDTH - 1), rows * WIDTH
-        true_cells, rival_cells = firsts + outcome, firsts + rival
-        lead = (weights.take(true_cells) - weights.take(rival_cells)).sum(axis=0)
+            rung += (tree.ladders.ravel()[2**bit - 1 :].take(rung, mode="clip") <= height) * 2**bit
+        rival, lead = rung & (WIDTH - 1), np.zeros(len(at), weights.dtype)
+        cells = np.empty((len(rows), len(at), 2), np.int64)
+        for feature_rows, feature_cells in zip(rows, cells):
+            firsts = feature_rows << _WIDTH_BITS
+            np.add(firsts, outcome, out=feature_cells[:, 0])
+            np.add(firsts, rival, out=feature_cells[:, 1])
+            if not untrained:
+                both = weights.take(feature_cells, mode="clip")
+                lead += both[:, 0] - both[:, 1]
         miss = (rival != outcome) * (1 - np.tanh(lead / 2)) / 2
         pull, curvature = (np.rint(term / GRADIENT_UNIT).astype(np.int64) for term in (miss, miss * (1 - miss)))
-        yield true_cells, pull, curvature
-        yield rival_cells, -pull, curvature
+        yield cells, pull, curvature
 
 
 def _contexts(padded: np.ndarray, places: np.ndarray, part: slice) -> np.ndarray:
     """The hash of each feature of each token in `part`."""
     contexts = np.empty((len(FEATURES), part.stop - part.start), np.uint64)
-    for number, feature in enumerate(FEATURES):
-        contexts[number] = (number + 1) << 32
+    values = padded[part.start : part.stop + _REACH].astype(np.uint64) + 1
+    openers = np.flatnonzero(places[part] < _REACH)
+    for number, (feature, context) in enumerate(zip(FEATURES, contexts)):
+        context[:] = (number + 1) << 32
         for back in feature:
-            earlier = (padded[_REACH - back :][part].astype(np.uint64) + 1) * (places[part] >= back)
-            contexts[number] = _mixed(contexts[number] + earlier)
-    return (contexts >> 33).view(np.int64)
+            earlier, too_early = values[_REACH - back : -back], openers[places[part][openers] < back]
+            context += earlier
+            context[too_early] -= earlier[too_early]
+            context[:] = _mixed(context)
+    contexts >>= 33
+    return contexts.view(np.int64)
+
+
+def _rows(contexts: np.ndarray, node: np.ndarray, mask: int, first: int) -> list[np.ndarray]:
+    """Each feature's rows of weights at these nodes. One feature at a time stays in the processor's cache."""
+    return [first + ((context + node) & mask) for context in contexts]
 
 
 def _parted(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

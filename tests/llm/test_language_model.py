@@ -1,15 +1,20 @@
 """The language model: exact counts, probabilities that add up, and gains on text that it has not seen."""
 
 import math
+import mmap
 import random
+import tempfile
 from collections import Counter
+from copy import deepcopy
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumehouse.llm import maxent
+from plumehouse.llm import language_model, maxent
 from plumehouse.llm.language_model import hash_bits_for, score_corpus, train_language_model
+from plumehouse.llm.shared_arrays import SharedArrays
 from plumehouse.llm.vocabulary import count_words, unpacked_codes
 from tests.llm.corpora import frame, lower, odd_documents, prose, split
 
@@ -152,3 +157,33 @@ def test_without_training_documents_every_token_is_unknown(spark):
 
 def test_an_empty_table(spark):
     assert score_corpus(frame(spark, []), F.lit(False), hash_bits=8, steps=1).collect() == []
+
+
+def test_no_task_has_its_own_copy_of_the_weights_or_the_tree(monkeypatch, spark):
+    def requiring_mapped_arrays(function):
+        def call(tokens, weights, tree):
+            if not all(isinstance(array.base, mmap.mmap) for array in (weights, *vars(tree).values())):
+                raise AssertionError("the task has a copy of its own")
+            return function(tokens, weights, tree)
+
+        return call
+
+    for name in ("gradient_sums", "log10_probabilities"):
+        checked = requiring_mapped_arrays(getattr(maxent, name))
+        monkeypatch.setattr(language_model, name, checked)
+
+    scored = score_corpus(frame(spark, FABLES), F.lit(False), hash_bits=8, steps=2).collect()
+
+    assert len(scored) == len(FABLES) and all(row.score > row.base_score for row in scored)
+
+
+def test_two_workers_map_one_file_and_leave_none_behind(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    arrays = {"odd": np.arange(5, dtype=np.uint16), "blank": np.zeros((3000, 2)), "last": np.ones((2, 512), np.float32)}
+    shared = SharedArrays(SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value)), **arrays)
+
+    with deepcopy(shared).mapped() as first, deepcopy(shared).mapped() as second:
+        assert len(list(tmp_path.iterdir())) == 1
+        assert all(np.array_equal(seen[name], arrays[name]) for seen in (first, second) for name in arrays)
+
+    assert not list(tmp_path.iterdir())
