@@ -49,7 +49,7 @@ class Compaction:
         """Write a complete copy over the table and give up the spare files. Returns whether there was one."""
         copy = self._complete_copy()
         if copy:
-            _write_in_few_files(copy, self.table, {})
+            _write_in_few_files(copy, self.table, _only_partition(copy))
             if self.table.read().count() != copy.read().count():
                 raise IntegrityError(f"{self.table.path} did not get all rows of its compacted copy")
         if self._copies():
@@ -64,6 +64,12 @@ class Compaction:
         return next((copy for copy in self._copies() if copy.path.endswith(f"-{copy.read().count()}")), None)
 
 
+def _only_partition(table: Table) -> dict[str, object]:
+    """The partition values, if all rows share them. Given as constants, they save the writer from sorting the rows."""
+    partitions = table.read().select(*table.partition_by).distinct().take(2) if table.partition_by else []
+    return partitions[0].asDict() if len(partitions) == 1 else {}
+
+
 def _write_in_few_files(source: Table, target: Table, constants: dict[str, object]) -> None:
     _, size = source.usage()
     rows = source.read().withColumns({name: F.lit(value) for name, value in constants.items()})
