@@ -60,16 +60,20 @@ def gaps(
     carry: Sequence[str] = (),
     min_length: int = 1,
     max_length: int | None = None,
+    unbroken: str | None = None,
 ) -> DataFrame:
     """The stretches of missing positions between two rows of a series.
 
     Returns the keys, the gap's `length`, and the structs `before` and `after` with the position and the `carry`
-    columns of the rows on either side.
+    columns of the rows on either side. The inner rows of an unbroken stretch may be left out, which saves sorting
+    them, if the column named by `unbroken` is true for its last row and false for its first.
     """
     along = Window.partitionBy(*keys, "_block").orderBy(position)
     here = F.struct(position, *carry)
     length = F.col(position) - F.col("before")[position] - 1
     wanted = length >= min_length if max_length is None else length.between(min_length, max_length)
+    if unbroken:
+        wanted &= ~F.col(unbroken)
     candidates = (
         rows.withColumn("_block", F.col(block))
         .withColumns({"before": F.lag(here).over(along), "_is_last": F.lead(position).over(along).isNull()})

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.clock import time_of_hour
 from plumehouse.operators.series import gaps
-from plumehouse.plans.readings import monitor_hours
+from plumehouse.plans.readings import stretch_ends
 from plumehouse.schemas import MONITOR
 
 
 def outages(readings: DataFrame, min_hours: int = 3) -> DataFrame:
     """Each stretch of at least `min_hours` without a value that lies between two reported hours of a monitor."""
-    return gaps(monitor_hours(readings), MONITOR, "hour", "extracted_year", min_length=min_hours).select(
+    return _breaks(readings, min_length=min_hours).select(
         *MONITOR,
         time_of_hour(F.col("before.hour") + 1).alias("first_missing"),
         time_of_hour(F.col("after.hour") - 1).alias("last_missing"),
@@ -21,7 +21,7 @@ def outages(readings: DataFrame, min_hours: int = 3) -> DataFrame:
 
 def fill_short_gaps(gases: DataFrame, max_hours: int = 3) -> DataFrame:
     """The missing hours of gaps up to `max_hours` long, valued on the straight line between the hours around them."""
-    short = gaps(monitor_hours(gases), MONITOR, "hour", "extracted_year", carry=["hourly_value"], max_length=max_hours)
+    short = _breaks(gases, carry=["hourly_value"], max_length=max_hours)
     start, end = (F.col(f"{side}.hourly_value").cast("double") for side in ("before", "after"))
     return short.withColumn("step", F.explode(F.sequence(F.lit(1), "length"))).select(
         *MONITOR,
@@ -29,3 +29,7 @@ def fill_short_gaps(gases: DataFrame, max_hours: int = 3) -> DataFrame:
         F.col("length").cast("int").alias("gap_hours"),
         (start + (end - start) * F.col("step") / (F.col("length") + 1)).alias("filled_value"),
     )
+
+
+def _breaks(readings: DataFrame, **options: object) -> DataFrame:
+    return gaps(stretch_ends(readings), MONITOR, "hour", "extracted_year", unbroken="unbroken", **options)

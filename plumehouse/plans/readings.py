@@ -121,7 +121,17 @@ def monitor_hours(readings: DataFrame) -> DataFrame:
 
     They cross the network folded into days, so tasks are sized by the readings that the days unfold to.
     """
-    return unfold_hours(deal(monitor_days(readings), [*MONITOR, "extracted_year"], readings.count()))
+    return unfold_hours(_dealt_days(readings))
+
+
+def stretch_ends(readings: DataFrame) -> DataFrame:
+    """Those `monitor_hours` that begin or end an unbroken stretch within a day, such as two of a complete day.
+
+    An hour is marked `unbroken` if the one before it in that day has a value.
+    """
+    hours = unfold_hours(_dealt_days(readings).withColumn("day", F.col("hourly_values")))
+    follows, is_followed = (F.get("day", F.col("hour_of_day") + step).isNotNull() for step in (-1, 1))
+    return hours.where(~(follows & is_followed)).withColumn("unbroken", follows).drop("day")
 
 
 def coordinate_counts(readings: DataFrame) -> DataFrame:
@@ -133,3 +143,7 @@ def site_positions(pair_counts: DataFrame) -> DataFrame:
     """From `coordinate_counts`, each site's most frequent usable pair; the most southern, then western, on a tie."""
     usable = pair_counts.where(has_usable_position())
     return first_per_group(usable, SITE, [F.desc("pair_rows"), *COORDINATES]).select(*SITE, *COORDINATES)
+
+
+def _dealt_days(readings: DataFrame) -> DataFrame:
+    return deal(monitor_days(readings), [*MONITOR, "extracted_year"], readings.count())

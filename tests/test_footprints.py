@@ -1,10 +1,16 @@
 """How many rows a task sorts, and how many bytes a stored key takes."""
 
+import random
+
 from pyspark.sql import functions as F
 
+from plumehouse.definitions import sql_definition
+from plumehouse.plans.monitors import continuity
+from plumehouse.queries import QUERIES
 from plumehouse.sources.compaction import Compaction
 from plumehouse.sources.tables import Table
-from tests.support import plan_of, rows_of
+from tests.builders import hourly
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 
 def test_a_compaction_sorts_neither_its_copy_nor_what_it_writes_back(monkeypatch, spark, tmp_path):
@@ -21,3 +27,19 @@ def test_a_compaction_sorts_neither_its_copy_nor_what_it_writes_back(monkeypatch
 
     assert ["Sort" in plan for plan in plans[:2]] == [False, False]
     assert rows_of(table.read()) == [(number, 2) for number in range(6)]
+
+
+def test_gaps_are_found_from_the_ends_of_unbroken_stretches_alone(monkeypatch, spark, dataset):
+    chance, searched, gaps = random.Random(3), [], continuity.gaps
+    patchy = [value if chance.random() < 0.6 else None for value in range(240)]
+    folder = dataset([*hourly(range(240), "2020-12-27", site_num=1), *hourly(patchy, "2020-12-27", site_num=2)]).folder
+
+    def watched(rows, *arguments, **options):
+        searched.append(rows.where("site_num = 1").count())
+        return gaps(rows, *arguments, **options)
+
+    monkeypatch.setattr(continuity, "gaps", watched)
+    for name in ("short_gap_fill", "monitor_outages"):
+        assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql_definition(name)))
+
+    assert searched == [20, 20]
