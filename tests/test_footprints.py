@@ -1,18 +1,39 @@
 """How many rows a task sorts, and how many bytes a stored key takes."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from plumehouse.definitions import sql_definition
+from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING
 from plumehouse.plans.monitors import continuity
+from plumehouse.plans.warehouse import marts, yearly_load
+from plumehouse.plans.warehouse.model import Marts, Warehouse
 from plumehouse.queries import QUERIES
 from plumehouse.sources.compaction import Compaction
-from plumehouse.sources.tables import Table
+from plumehouse.sources.tables import WRITE_OPTIONS, Table
 from tests.builders import hourly
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 
+def test_a_mart_task_sorts_no_more_facts_when_spark_would_read_a_year_as_one_split(
+    monkeypatch, spark, settings, dataset, tmp_path
+):
+    monkeypatch.setitem(WRITE_OPTIONS, "maxRecordsPerFile", "25")
+    warehouse, gold = Warehouse(spark, str(tmp_path / "star")), Marts(spark, str(tmp_path / "marts"))
+    yearly_load.backfill(warehouse, dataset(hourly(range(500), "2020-07-01")).readings())
+    monkeypatch.setitem(WRITE_OPTIONS, "maxRecordsPerFile", "0")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    settings({ROWS_PER_TASK_SETTING: "100", "spark.sql.files.minPartitionNum": "1"})
+
+    marts.refresh_metrics(warehouse, gold)
+
+    assert [pq.read_metadata(file).num_rows for file in Path(gold.metrics.path).rglob("*.parquet")] == [100] * 5
+    assert spark.conf.get("spark.sql.files.minPartitionNum") == "1"
+
+
 def test_a_compaction_sorts_neither_its_copy_nor_what_it_writes_back(monkeypatch, spark, tmp_path):
     rows = spark.range(6).withColumn("batch", F.col("id") % 3)
     table, plans, recreate = Table.like(rows, str(tmp_path / "table"), ["batch"]), [], Table.recreate
