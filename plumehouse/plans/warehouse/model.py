@@ -110,6 +110,10 @@ _WIDE_COLUMNS = {
     **typed_as_in_feeds(*PLACE_NAMES),
 }
 
+# Version 2 pages store what differs from one value to the next: next to nothing for consecutive numbers, and no
+# length for texts that are equally long.
+_DELTA_OPTIONS = {"parquet.writer.version": "v2"}
+
 # The least and greatest of a hash key could never rule a file out, and fact keys are too varied for a dictionary.
 _HASH_KEY_OPTIONS = {
     **{f"parquet.column.statistics.enabled#{key}": "false" for key in PRIMARY_KEYS.values()},
@@ -147,7 +151,7 @@ class Warehouse:
     @property
     def fact(self) -> Table:
         columns = {**dict.fromkeys(FACT_COLUMNS, self.key_type), "sample_measurement": "float", **self.fact_partitions}
-        options = _HASH_KEY_OPTIONS if self.key_type == "string" else {}
+        options = _HASH_KEY_OPTIONS if self.key_type == "string" else _DELTA_OPTIONS
         return Table(self.spark, f"{self.folder}/{FACT}", columns, tuple(self.fact_partitions), options)
 
     @property

@@ -10,7 +10,8 @@ from plumehouse.definitions import sql_definition
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING
 from plumehouse.plans.monitors import continuity
 from plumehouse.plans.warehouse import marts, yearly_load
-from plumehouse.plans.warehouse.model import Marts, Warehouse
+from plumehouse.plans.warehouse.model import FACT_KEY, Marts, Warehouse
+from plumehouse.plans.warehouse.rebuild import rebuilt_warehouse
 from plumehouse.queries import QUERIES
 from plumehouse.sources.compaction import Compaction
 from plumehouse.sources.tables import WRITE_OPTIONS, Table
@@ -18,6 +19,15 @@ from tests.builders import hourly
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 
+def bytes_per_key(table, key, rows=40_000):
+    """Store rows whose fact key is an expression of their `id`, require that it comes back, and give its size."""
+    keys = table.spark.range(rows, numPartitions=1).select(F.expr(key).alias(FACT_KEY))
+    table.overwrite(keys.withColumns({name: F.lit(None).cast("string") for name in table.columns if name != FACT_KEY}))
+    assert sorted(table.read().select(FACT_KEY).collect()) == sorted(keys.collect())
+    (file,) = Path(table.path).rglob("*.parquet")
+    return pq.read_metadata(file).row_group(0).column(0).total_compressed_size / rows
+
+
 def test_a_mart_task_sorts_no_more_facts_when_spark_would_read_a_year_as_one_split(
     monkeypatch, spark, settings, dataset, tmp_path
 ):
@@ -50,6 +60,10 @@ def test_a_compaction_sorts_neither_its_copy_nor_what_it_writes_back(monkeypatch
     assert rows_of(table.read()) == [(number, 2) for number in range(6)]
 
 
+def test_generated_fact_keys_take_next_to_no_room(spark, tmp_path):
+    assert bytes_per_key(rebuilt_warehouse(spark, str(tmp_path)).fact, "id") < 0.1
+
+
 def test_gaps_are_found_from_the_ends_of_unbroken_stretches_alone(monkeypatch, spark, dataset):
     chance, searched, gaps = random.Random(3), [], continuity.gaps
     patchy = [value if chance.random() < 0.6 else None for value in range(240)]
