@@ -116,6 +116,7 @@ _DELTA_OPTIONS = {"parquet.writer.version": "v2"}
 
 # The least and greatest of a hash key could never rule a file out, and fact keys are too varied for a dictionary.
 _HASH_KEY_OPTIONS = {
+    **_DELTA_OPTIONS,
     **{f"parquet.column.statistics.enabled#{key}": "false" for key in PRIMARY_KEYS.values()},
     f"parquet.enable.dictionary#{FACT_KEY}": "false",
     # The time keys of one year outgrow the default dictionary of a megabyte, and would then be spelt out in every row.

@@ -18,6 +18,8 @@ from plumehouse.sources.tables import WRITE_OPTIONS, Table
 from tests.builders import hourly
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
+HASHED_ID = "sha2(string(id), 256)"
+
 
 def bytes_per_key(table, key, rows=40_000):
     """Store rows whose fact key is an expression of their `id`, require that it comes back, and give its size."""
@@ -64,6 +66,10 @@ def test_generated_fact_keys_take_next_to_no_room(spark, tmp_path):
     assert bytes_per_key(rebuilt_warehouse(spark, str(tmp_path)).fact, "id") < 0.1
 
 
+def test_a_key_in_the_mart_by_state_takes_hardly_more_than_its_hash(spark, tmp_path):
+    assert bytes_per_key(Marts(spark, str(tmp_path)).metrics_by_state, HASHED_ID) < 33
+
+
 def test_gaps_are_found_from_the_ends_of_unbroken_stretches_alone(monkeypatch, spark, dataset):
     chance, searched, gaps = random.Random(3), [], continuity.gaps
     patchy = [value if chance.random() < 0.6 else None for value in range(240)]
