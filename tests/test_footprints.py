@@ -84,3 +84,8 @@ def test_gaps_are_found_from_the_ends_of_unbroken_stretches_alone(monkeypatch, s
         assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql_definition(name)))
 
     assert searched == [20, 20]
+
+
+def test_a_key_on_its_way_to_a_drilldown_takes_hardly_more_than_its_hash(spark, tmp_path):
+    for table in (Warehouse(spark, str(tmp_path)).fact, Marts(spark, str(tmp_path)).metrics):
+        assert bytes_per_key(table, HASHED_ID) < 33
