@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code inside tasks, a few megabytes of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(first, end - first)
 
 
+def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For rows in order of an integer `column`, the batches of each of its values. A group is never held whole."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[column].to_numpy(), return_index=True)
+            for first, end in pairwise([*firsts, batch.num_rows]):
+                yield batch.slice(first, end - first)
+
+    return (own for _, own in groupby(parts(), lambda part: part[column][0].as_py()))
+
+
 def utf8_of(texts: pa.Array) -> list[bytes]:
     """The texts as bytes, whose `lower` and `split` know only A to Z and ASCII white space."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()

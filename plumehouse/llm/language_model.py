@@ -22,6 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,7 +70,9 @@ class LanguageModel:
 
         Scores are log10 probabilities of the whole text.
         """
-        return _scores(self, self.vocabulary.encode(keyed_texts(docs)), ["doc_id"])
+        encoded = self.vocabulary.encode(keyed_texts(docs))
+        learnt = _shared_factors(docs.sparkSession.sparkContext, self.vocabulary, self.weights)
+        return _scores(self.vocabulary, learnt, self.tree, encoded, ["doc_id"])
 
 
 def train_language_model(
@@ -78,7 +81,8 @@ def train_language_model(
     """Learn from all of `docs`. Features of words get `2**hash_bits` rows of weights, by default `hash_bits_for`."""
     texts = keyed_texts(docs)
     vocabulary = count_words(texts, common_words)
-    return _train(vocabulary, vocabulary.encode(texts), hash_bits, steps)
+    weights = _learn_weights(vocabulary, vocabulary.encode(texts), hash_bits, steps)
+    return LanguageModel(vocabulary, _tree(vocabulary), weights)
 
 
 def score_corpus(
@@ -92,7 +96,9 @@ def score_corpus(
     texts = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     vocabulary = count_words(texts.where("NOT held_out"), common_words)
     encoded = vocabulary.encode(texts)
-    return _scores(_train(vocabulary, encoded.where("NOT held_out"), hash_bits, steps), encoded, ["doc_id", "held_out"])
+    context, training = docs.sparkSession.sparkContext, encoded.where("NOT held_out")
+    learnt = _shared_factors(context, vocabulary, _learn_weights(vocabulary, training, hash_bits, steps))
+    return _scores(vocabulary, learnt, _tree(vocabulary), encoded, ["doc_id", "held_out"])
 
 
 def hash_bits_for(tokens: int) -> int:
@@ -100,15 +106,10 @@ def hash_bits_for(tokens: int) -> int:
     return max(_LEAST_HASH_BITS, round(math.log2(_ROWS_PER_ROOT_OF_TOKENS * math.sqrt(tokens + 1))))
 
 
-def _train(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int | None, steps: int) -> LanguageModel:
-    weights = _learn_weights(vocabulary, encoded, hash_bits, steps)
-    return LanguageModel(vocabulary, _tree(vocabulary), weights)
-
-
 def _learn_weights(vocabulary: Vocabulary, encoded: DataFrame, hash_bits: int | None, steps: int) -> np.ndarray:
     """Only the weights stay in memory here: the tree is for the tasks, and the curvatures wait in a file."""
     context = encoded.sparkSession.sparkContext
-    shared_tree = SharedArrays(context, **vars(_tree(vocabulary)))
+    shared_tree = _shared_tree(context, _tree(vocabulary), without="priors")
     hash_bits = hash_bits_for(vocabulary.total_tokens) if hash_bits is None else hash_bits
     weights = np.zeros((maxent.SYMBOL_ROWS + 2**hash_bits, maxent.WIDTH), np.float32)
     tasks = math.ceil(vocabulary.total_tokens / steps / (_TOKENS_PER_WEIGHT_IN_TASK * weights.size))
@@ -136,6 +137,15 @@ def _tree(vocabulary: Vocabulary) -> Tree:
     return maxent.tree_of(symbol_of, vocabulary.code_counts() + SMOOTHING)
 
 
+def _shared_tree(context: SparkContext, tree: Tree, without: str) -> SharedArrays:
+    """Training reads only the ladders of the nodes and scoring only their priors, so the other is sent empty."""
+    return SharedArrays(context, **{**vars(tree), without: getattr(tree, without)[:0]})
+
+
+def _shared_factors(context: SparkContext, vocabulary: Vocabulary, weights: np.ndarray) -> SharedArrays:
+    return SharedArrays(context, factors=np.exp(weights), code_counts=vocabulary.code_counts())
+
+
 def _gradient(
     weights: np.ndarray, tree: SharedArrays, share: DataFrame
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -150,38 +160,45 @@ def _gradient(
             for sums in gradient_sums(seeded, current["weights"], Tree(**classes)):
                 for number, block in enumerate(np.array_split(sums, _GRADIENT_BLOCKS)):
                     if block.any():
-                        yield [[number], [_compressed(block)]]
+                        yield [[number], [_compressed(block.T)]]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for batch in batches for part in zip(batch["block"].to_pylist(), batch["sums"]))
         for number, own in groupby(parts, lambda part: part[0]):
-            total = sum(_expanded(sums.as_py(), sizes[number], "<i4").astype(np.int64) for _, sums in own)
-            yield [[number], [_compressed((total * maxent.GRADIENT_UNIT).astype("<f4"))]]
+            yield [[number], [_compressed(sum(_expanded(sums.as_py(), sizes[number]) for _, sums in own))]]
 
     schema = "block int, sums binary"
     dealt = map_batches(share, differentiate, schema).repartition("block").coalesce(_GRADIENT_DELIVERIES)
     summed = map_batches(dealt.sortWithinPartitions("block"), add_up, schema).rdd
     for number, total in summed.toLocalIterator(prefetchPartitions=True):
-        yield number, *_expanded(total, sizes[number], "<f4").T
+        yield number, *(_expanded(total, sizes[number]).astype(np.float32) * maxent.GRADIENT_UNIT)
     # Left to the garbage collector, the gradients of all steps would pile up on disk.
     summed.cleanShuffleDependencies(blocking=True)
     shared.destroy()
 
 
-def _compressed(pairs: np.ndarray) -> bytes:
-    """Pairs of 4-byte numbers, laid out byte by byte, as most of their bytes are blank."""
-    return pa.compress(pairs.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+def _compressed(sums: np.ndarray) -> bytes:
+    """Two rows of integers, laid out digit by digit. A digit is a signed byte, so most sums need only their first."""
+    rest, digits = np.ascontiguousarray(sums), []
+    while rest.any():
+        digits.append(rest.astype(np.int8))
+        rest = (rest >> 8) + (digits[-1] < 0)
+    return bytes([len(digits)]) + pa.compress(b"".join(digits), "zstd", asbytes=True)
 
 
-def _expanded(compressed: bytes, pairs: int, dtype: str) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(compressed, 8 * pairs, "zstd", asbytes=True), np.uint8)
-    return np.stack(planes.reshape(8, pairs), axis=1).view(dtype)
+def _expanded(compressed: bytes, columns: int) -> np.ndarray:
+    places, sums = compressed[0], np.zeros((2, columns), np.int64)
+    digits = np.frombuffer(pa.decompress(compressed[1:], places * sums.size, "zstd", asbytes=True), np.int8)
+    for digit in digits.reshape(places, *sums.shape)[::-1]:
+        sums <<= 8
+        sums += digit
+    return sums
 
 
-def _scores(model: LanguageModel, encoded: DataFrame, carried: list[str]) -> DataFrame:
-    vocabulary, context = model.vocabulary, encoded.sparkSession.sparkContext
-    shared = SharedArrays(context, factors=np.exp(model.weights), code_counts=vocabulary.code_counts())
-    tree = SharedArrays(context, **vars(model.tree))
+def _scores(
+    vocabulary: Vocabulary, shared: SharedArrays, own_tree: Tree, encoded: DataFrame, carried: list[str]
+) -> DataFrame:
+    tree = _shared_tree(encoded.sparkSession.sparkContext, own_tree, without="ladders")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         with shared.mapped() as learnt, tree.mapped() as classes:

@@ -29,8 +29,10 @@ SYMBOL_ROWS = 2**16
 GRADIENT_UNIT = 2.0**-8
 
 _REACH = max(map(max, FEATURES))
-_TOKENS_AT_ONCE = 4096
+# Enough for one feature to meet its frequent rows again while they are in the processor's cache.
+_TOKENS_AT_ONCE = 2**15
 _ROWS_IN_CACHE = 2**10
+_CACHE_LINE_BYTES = 128
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WIDTH_BITS = WIDTH.bit_length() - 1
 _LARGEST_SUM = 2**31 - 1
@@ -62,22 +64,21 @@ class Tokens:
     codes: np.ndarray
     lengths: np.ndarray
 
-    def steps(self, tree: Tree, table_rows: int) -> Iterator[tuple[np.ndarray, list, np.ndarray, np.ndarray]]:
-        """All steps for a few thousand tokens at a time: where they lie, their weight rows, nodes and outcomes."""
-        places, symbols = places_within(self.lengths), tree.symbol_of[self.codes]
-        padded, mask = [np.pad(values, (_REACH, 0)) for values in (self.codes, symbols)], table_rows - SYMBOL_ROWS - 1
+    def steps(self, tree: Tree) -> Iterator[tuple[slice | np.ndarray, list[np.ndarray], np.ndarray]]:
+        """All steps for some thousand tokens at a time: where they lie, their features' contexts, and their cells."""
+        places, symbols = places_within(self.lengths), tree.symbol_of.take(self.codes)
+        padded = [np.pad(values, (_REACH, 0)) for values in (self.codes, symbols)]
         for first in range(0, len(places), _TOKENS_AT_ONCE):
             part = slice(first, min(first + _TOKENS_AT_ONCE, len(places)))
             of_words, of_symbols = (_contexts(values, places, part) for values in padded)
-            classes, members = _parted(symbols[part])
-            for node, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = [*_rows(of_words, node, mask, SYMBOL_ROWS), *_rows(of_symbols, node, SYMBOL_ROWS - 1, 0)]
-                yield np.arange(first, part.stop), rows, node, outcome
-            at, cells = np.arange(first, part.stop), tree.cell_of[self.codes[part]]
+            own = symbols[part].astype(np.int64)
+            for cells in (own >> _WIDTH_BITS, own + WIDTH):
+                yield part, of_words + of_symbols, cells
+            at, cells = np.arange(first, part.stop), tree.cell_of.take(self.codes[part])
             while (below := np.flatnonzero(cells >= WIDTH + SYMBOLS)).size:
-                at, of_words, (node, outcome) = at[below], of_words.take(below, axis=1), _parted(cells[below])
-                yield at, _rows(of_words, node, mask, SYMBOL_ROWS), node, outcome
-                cells = tree.above[node]
+                at, cells, *of_words = (each.take(below, mode="clip") for each in (at, cells, *of_words))
+                yield at, of_words, cells.astype(np.int64)
+                cells = tree.above.take(cells >> _WIDTH_BITS)
 
 
 def tree_of(symbol_of: np.ndarray, masses: np.ndarray) -> Tree:
@@ -107,16 +108,19 @@ def tree_of(symbol_of: np.ndarray, masses: np.ndarray) -> Tree:
 
 def log10_probabilities(tokens: Tokens, factors: np.ndarray, tree: Tree) -> np.ndarray:
     """The exactly normalised log probability of each token. `factors` are the exponentials of the weights."""
-    result = np.zeros(len(tokens.codes))
-    for at, rows, node, outcome in tokens.steps(tree, len(factors)):
-        own, totals = np.empty((2, len(at)))
-        cells = (np.arange(len(at)) & (_ROWS_IN_CACHE - 1)) * WIDTH + outcome
-        for first in range(0, len(at), _ROWS_IN_CACHE):
+    result, tables = np.zeros(len(tokens.codes)), _by_feature(factors)
+    buffers, starts = _aligned((2, _ROWS_IN_CACHE, WIDTH), tree.priors.dtype), np.arange(_ROWS_IN_CACHE) * WIDTH
+    for at, contexts, cells in tokens.steps(tree):
+        nodes, outcomes = cells >> _WIDTH_BITS, cells & (WIDTH - 1)
+        rows = [_wrapped(context + nodes, len(table)) for context, table in zip(contexts, tables)]
+        own, totals = np.empty((2, len(cells)))
+        for first in range(0, len(cells), _ROWS_IN_CACHE):
             part = slice(first, first + _ROWS_IN_CACHE)
-            odds = tree.priors.take(node[part], axis=0)
-            for feature_rows in rows:
-                odds *= factors.take(feature_rows[part], axis=0, mode="clip")
-            own[part], totals[part] = odds.take(cells[part]), np.einsum("ij->i", odds)
+            odds, fetched = buffers[:, : len(cells) - first]
+            tree.priors.take(nodes[part], 0, odds, "clip")
+            for table, feature_rows in zip(tables, rows):
+                odds *= table.take(feature_rows[part], 0, fetched, "clip")
+            own[part], totals[part] = odds.take(starts[: len(odds)] + outcomes[part]), np.einsum("ij->i", odds)
         result[at] += np.log10(own / totals)
     return result
 
@@ -128,76 +132,76 @@ def gradient_sums(
 
     The sums have 32 bits. Before one could overflow they are handed out, and the same array starts again from 0.
     """
-    sums, room = np.zeros((weights.size, 2), "<i4"), _LARGEST_SUM
-    pairs, untrained = sums.view("<i8").ravel(), not weights.any()
+    sums, room = _aligned((weights.size, 2), np.dtype("<i4")), _LARGEST_SUM
+    tables = [table.ravel() for table in _by_feature(sums.view("<i8").reshape(weights.shape))]
+    learnt = _by_feature(weights) if weights.any() else []
     for tokens, seeds in batches:
-        for cells, pull, curvature in _gradient_terms(tokens, seeds, weights, tree, untrained):
-            needed = len(cells) * int(pull.sum())
+        for contexts, pairs in _contests(tokens, seeds, tree):
+            places = [_wrapped((row << _WIDTH_BITS) + pairs, len(table)) for row, table in zip(contexts, tables)]
+            lead = np.zeros(pairs.shape[1], weights.dtype)
+            for table, feature_places in zip(learnt, places):
+                lead += np.subtract(*table.take(feature_places, mode="clip"))
+            miss = (1 - np.tanh(lead / 2)) / 2
+            pull, curvature = (np.rint(term / GRADIENT_UNIT).astype(np.int64) for term in (miss, miss * (1 - miss)))
+            needed = len(places) * int(pull.sum())
             if needed > room:
                 room = _LARGEST_SUM - max(int(sums.max()), -int(sums.min()))
                 if room < _LARGEST_SUM // 2:
                     yield sums
                     sums[:], room = 0, _LARGEST_SUM
             room -= needed
-            terms = np.stack([curvature + (pull << 32), curvature - (pull << 32)], axis=1).ravel()
-            for feature_cells in cells:
-                np.add.at(pairs, feature_cells.ravel(), terms)
+            terms = np.concatenate([curvature + (pull << 32), curvature - (pull << 32)])
+            for table, feature_places in zip(tables, places):
+                np.add.at(table, feature_places.ravel(), terms)
     yield sums
 
 
-def _gradient_terms(
-    tokens: Tokens, seeds: np.ndarray, weights: np.ndarray, tree: Tree, untrained: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Places of weights, a row per feature, with the gradient and the curvature of the sampled softmax likelihood.
+def _contests(tokens: Tokens, seeds: np.ndarray, tree: Tree) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The terms of the sampled softmax likelihood: their contexts, and the cells of outcome and rival as two rows.
 
     Each outcome is set against one rival that is drawn from the prior, by a hash of its document's seed and its
-    place. That has the same optimum as the full softmax and touches two weights of a row instead of all. The places
-    come in pairs of outcome and rival, whose gradient is the opposite, so that each row is fetched from memory once.
+    place. That has the same optimum as the full softmax and touches two weights of a row instead of all. The rival's
+    gradient is the opposite of the outcome's, so an outcome that draws itself adds nothing.
     """
     draws = np.repeat(seeds.view(np.uint64), tokens.lengths) + places_within(tokens.lengths).view(np.uint64)
-    for at, rows, node, outcome in tokens.steps(tree, len(weights)):
+    for at, contexts, cells in tokens.steps(tree):
         draws[at] = drawn = _mixed(_mixed(draws[at]))
-        height, rung = (drawn >> 40).astype(np.float32) / 2**24, node * WIDTH
+        height, rivals = (drawn >> 40).astype(np.int32).astype(np.float32) / 2**24, cells & -WIDTH
         for bit in reversed(range(_WIDTH_BITS)):
-            rung += (tree.ladders.ravel()[2**bit - 1 :].take(rung, mode="clip") <= height) * 2**bit
-        rival, lead = rung & (WIDTH - 1), np.zeros(len(at), weights.dtype)
-        cells = np.empty((len(rows), len(at), 2), np.int64)
-        for feature_rows, feature_cells in zip(rows, cells):
-            firsts = feature_rows << _WIDTH_BITS
-            np.add(firsts, outcome, out=feature_cells[:, 0])
-            np.add(firsts, rival, out=feature_cells[:, 1])
-            if not untrained:
-                both = weights.take(feature_cells, mode="clip")
-                lead += both[:, 0] - both[:, 1]
-        miss = (rival != outcome) * (1 - np.tanh(lead / 2)) / 2
-        pull, curvature = (np.rint(term / GRADIENT_UNIT).astype(np.int64) for term in (miss, miss * (1 - miss)))
-        yield cells, pull, curvature
-
-
-def _contexts(padded: np.ndarray, places: np.ndarray, part: slice) -> np.ndarray:
+            rivals += (tree.ladders.ravel()[2**bit - 1 :].take(rivals, mode="clip") <= height).view(np.int8) * 2**bit
+        apart = np.flatnonzero(rivals != cells)
+        cells, rivals, *contexts = (each.take(apart, mode="clip") for each in (cells, rivals, *contexts))
+        yield contexts, np.stack([cells, rivals])
+
+
+def _contexts(padded: np.ndarray, places: np.ndarray, part: slice) -> list[np.ndarray]:
     """The hash of each feature of each token in `part`."""
-    contexts = np.empty((len(FEATURES), part.stop - part.start), np.uint64)
     values = padded[part.start : part.stop + _REACH].astype(np.uint64) + 1
-    openers = np.flatnonzero(places[part] < _REACH)
-    for number, (feature, context) in enumerate(zip(FEATURES, contexts)):
-        context[:] = (number + 1) << 32
+    contexts, openers = [], np.flatnonzero(places[part] < _REACH)
+    earlier = {back: values[_REACH - back : -back].copy() for back in range(1, _REACH + 1)}
+    for back, before in earlier.items():
+        before[openers[places[part][openers] < back]] = 0
+    for number, feature in enumerate(FEATURES):
+        context = np.uint64((number + 1) << 32)
         for back in feature:
-            earlier, too_early = values[_REACH - back : -back], openers[places[part][openers] < back]
-            context += earlier
-            context[too_early] -= earlier[too_early]
-            context[:] = _mixed(context)
-    contexts >>= 33
-    return contexts.view(np.int64)
+            context = _mixed(context + earlier[back])
+        contexts.append((context >> 33).view(np.int64))
+    return contexts
+
+
+def _by_feature(table: np.ndarray) -> list[np.ndarray]:
+    """The rows that each feature of words, and then of symbols, is hashed to. It takes that of context plus node."""
+    return [table[SYMBOL_ROWS:]] * len(FEATURES) + [table[:SYMBOL_ROWS]] * len(FEATURES)
 
 
-def _rows(contexts: np.ndarray, node: np.ndarray, mask: int, first: int) -> list[np.ndarray]:
-    """Each feature's rows of weights at these nodes. One feature at a time stays in the processor's cache."""
-    return [first + ((context + node) & mask) for context in contexts]
+def _wrapped(places: np.ndarray, size: int) -> np.ndarray:
+    return np.bitwise_and(places, size - 1, out=places)
 
 
-def _parted(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells = cells.astype(np.int64)
-    return cells >> _WIDTH_BITS, cells & (WIDTH - 1)
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin with a cache line, so that no row takes more lines than it must."""
+    raw = np.zeros(np.prod(shape) * dtype.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE_BYTES)
 
 
 def _shares(masses: np.ndarray) -> np.ndarray:
@@ -206,4 +210,5 @@ def _shares(masses: np.ndarray) -> np.ndarray:
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _ODD_MULTIPLIER
-    return values ^ values >> 29
+    values ^= values >> 29
+    return values

@@ -1,7 +1,8 @@
 """Large read-only arrays of which an executor keeps one copy, however many tasks it runs at once.
 
 Every Python worker unpickles a broadcast into memory of its own. Here the first worker writes the arrays to a
-temporary file instead, and all that run beside it map that file.
+temporary file instead, and all that run beside it map that file. Spark also keeps the broadcast in a file on every
+machine, so the arrays travel compressed.
 """
 
 import fcntl
@@ -13,8 +14,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
 
+_NUMBERS_PER_PIECE = 2**17
+
+Piece = tuple[tuple[int, int], bytes]
+
 
 class SharedArrays:
     """Named arrays as they were when it was made. Tasks read them through `mapped`."""
@@ -24,7 +30,8 @@ class SharedArrays:
         for name, array in arrays.items():
             self._places[name] = {"shape": array.shape, "dtype": array.dtype, "offset": self._size}
             self._size += (array.nbytes // mmap.PAGESIZE + 1) * mmap.PAGESIZE
-        self._sent = context.broadcast({"filled": {name: array for name, array in arrays.items() if array.any()}})
+        filled = {name: list(_pieces(array)) for name, array in arrays.items() if array.any()}
+        self._sent = context.broadcast({"filled": filled})
 
     @contextmanager
     def mapped(self) -> Iterator[dict[str, np.ndarray]]:
@@ -41,14 +48,31 @@ class SharedArrays:
     def destroy(self) -> None:
         self._sent.destroy()
 
-    def _map(self, path: Path, filled: dict[str, np.ndarray]) -> mmap.mmap:
+    def _map(self, path: Path, filled: dict[str, list[Piece]]) -> mmap.mmap:
         """Only a complete file has the full size, so one that a lost worker began is written again."""
         path.touch(mode=0o600)
         with path.open("a+b") as file:
             fcntl.lockf(file, fcntl.LOCK_EX)
             if file.seek(0, 2) < self._size:
-                for name, array in filled.items():
+                for name, pieces in filled.items():
                     file.truncate(self._places[name]["offset"])
-                    file.write(np.ascontiguousarray(array))
+                    file.write(_restored(pieces))
                 file.truncate(self._size)
             return mmap.mmap(file.fileno(), self._size, access=mmap.ACCESS_READ)
+
+
+def _pieces(array: np.ndarray) -> Iterator[Piece]:
+    """Stretches of the array, each laid out byte by byte, as the high bytes of its numbers are much alike."""
+    numbers = np.ascontiguousarray(array).reshape(-1, 1).view(np.uint8)
+    for first in range(0, len(numbers), _NUMBERS_PER_PIECE):
+        planes = numbers[first : first + _NUMBERS_PER_PIECE].T
+        yield planes.shape, pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _restored(pieces: list[Piece]) -> np.ndarray:
+    shapes = [shape for shape, _ in pieces]
+    numbers = np.empty((sum(count for _, count in shapes), shapes[0][0]), np.uint8)
+    for first, ((width, count), compressed) in zip(range(0, len(numbers), _NUMBERS_PER_PIECE), pieces, strict=True):
+        planes = np.frombuffer(pa.decompress(compressed, width * count, "zstd", asbytes=True), np.uint8)
+        np.stack(planes.reshape(width, count), axis=1, out=numbers[first : first + count])
+    return numbers

@@ -2,8 +2,12 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per document. Every word
 has a code of its own. Only a bounded number of common words is broadcast; the others get their codes by a join.
+
+Words are shuffled in bundles: one row has the different words of a slice of texts that hash to one bucket. A row for
+each word would cost several times what it takes to count it or to look it up.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,17 +17,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.llm.batches import Columns, derive_columns, map_batches, slices, split_words
-from plumehouse.operators.joins import join_splittable
+from plumehouse.llm.batches import (
+    Columns,
+    derive_columns,
+    groups,
+    map_batches,
+    packed,
+    slices,
+    split_words,
+    unpacked,
+    utf8_of,
+)
+from plumehouse.operators.joins import union_all
 from plumehouse.operators.numbering import with_running_totals
-from plumehouse.sources.scratch import materialize, staged
+from plumehouse.sources.scratch import materialize, short_lived_shuffles, staged
 
 COMMON_WORDS = 2**18
 SHAPES = 256
 CODE = np.dtype("<u4")
 
 _LONGEST_COMMON_WORD = 64
-_BYTES_AT_ONCE = 4 * 2**20
+_BYTES_AT_ONCE = 8 * 2**20
+_LEAST_BUCKETS = 2**10
+_BUNDLE = "_bucket int, words string, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -58,23 +74,27 @@ class Vocabulary:
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Store the rows with `codes` in place of their `text`."""
-        common = texts.sparkSession.sparkContext.broadcast(self.common["word"].combine_chunks())
-        code_of = texts.sparkSession.sparkContext.broadcast(np.append(0, self.common["code"].to_numpy()))
-        first_unknown = 1 + self.words
+        spark, first_unknown, buckets = texts.sparkSession, 1 + self.words, _bucket_count(texts)
+        common = spark.sparkContext.broadcast((self.common["word"].combine_chunks(), self.common["code"].to_numpy()))
 
         def derive(column: pa.Array) -> Columns:
             words, lengths = split_words(pc.ascii_lower(column))
-            codes = code_of.value[pc.index_in(words, value_set=common.value).fill_null(-1).to_numpy() + 1]
-            rare, ends = np.flatnonzero(codes == 0), np.cumsum(lengths)
-            rare_words = words.take(rare)
-            codes[rare] = first_unknown + _shapes(rare_words)
-            borders = np.concatenate([[0], np.searchsorted(rare, ends)]).astype(np.int32)
-            with_ends = np.insert(codes, ends, 0).astype(CODE)
-            return [packed_codes(with_ends, lengths + 1), pa.ListArray.from_arrays(borders, rare_words)]
-
-        encoded = derive_columns(texts, "text", derive, "codes binary, rare_words array<string>", _BYTES_AT_ONCE)
-        with staged(encoded.withColumn("row", F.monotonically_increasing_id())) as stored:
-            return materialize(_with_rare_codes(stored, self.counts, first_unknown))
+            met = words.dictionary_encode()
+            code_of = _looked_up(met.dictionary, *common.value)
+            rare = np.flatnonzero(code_of == 0)
+            order, _, bundles = _by_bucket(met.dictionary.take(rare), buckets)
+            code_of[rare[order]] = first_unknown + np.arange(len(rare))
+            codes = np.insert(code_of.take(met.indices.to_numpy()), np.cumsum(lengths), 0)
+            on_first_row = pa.ListArray.from_arrays([0] + [buckets] * len(column), bundles)
+            return [packed_codes(codes, lengths + 1), np.arange(len(column)), on_first_row]
+
+        added = "codes binary, _place bigint, _rare_words array<string>"
+        encoded = derive_columns(texts, "text", derive, added, _BYTES_AT_ONCE)
+        encoded = encoded.withColumn("_slice", F.monotonically_increasing_id() - F.col("_place")).drop("_place")
+        with short_lived_shuffles(spark), staged(encoded) as stored:
+            common.destroy()
+            found = _rare_codes(stored, self.counts, first_unknown, buckets)
+            return materialize(_with_rare_codes(stored.drop("_rare_words"), found, first_unknown))
 
     def _by_code(self, of_end: int, column: str, of_unknown: np.ndarray) -> np.ndarray:
         values = np.concatenate([[of_end], self.runs[column].to_numpy(), of_unknown])
@@ -84,14 +104,25 @@ class Vocabulary:
 
 def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> Vocabulary:
     """Count all words of a `text` column. At most `common_words` of the most frequent short ones count as common."""
+    buckets = _bucket_count(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text", _BYTES_AT_ONCE):
-            words, counts = split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten()
-            yield [words, _shapes(words), counts]
-
-    partial = map_batches(texts.select("text"), count, "word string, shape int, count bigint")
-    with staged(partial.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))) as totals:
+            yield _bundled(*split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten(), buckets)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for parts in groups(batches, "_bucket"):
+            words, totals = pa.array([], pa.string()), np.empty(0, np.int64)
+            for more, counts in map(_unbundled, parts):
+                met = pa.concat_arrays([words, more]).dictionary_encode()
+                words, counts = met.dictionary, np.append(totals, counts)
+                totals = np.zeros(len(words), np.int64)
+                np.add.at(totals, met.indices.to_numpy(), counts)
+            yield [words, _shapes(words), totals]
+
+    partial = map_batches(texts.select("text"), count, _BUNDLE).repartition("_bucket").sortWithinPartitions("_bucket")
+    summed = map_batches(partial, add_up, "word string, shape int, count bigint")
+    with short_lived_shuffles(texts.sparkSession), staged(summed) as totals:
         counts = materialize(with_running_totals(totals, {"code": F.lit(1)}, [F.desc("count"), "shape", "word"]))
     runs = counts.groupBy("count", "shape").agg(F.count("*").alias("words")).toArrow()
     runs = runs.sort_by([("count", "descending"), ("shape", "ascending")])
@@ -109,25 +140,93 @@ def unpacked_codes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(planes, axis=1).view(CODE).ravel(), pc.binary_length(runs).to_numpy() // CODE.itemsize
 
 
-def _with_rare_codes(encoded: DataFrame, counts: DataFrame, first_unknown: int) -> DataFrame:
-    """Each row's `rare_words` stand in its `codes` as unknown. Put in the codes of those that were counted."""
+def _rare_codes(encoded: DataFrame, counts: DataFrame, first_unknown: int, buckets: int) -> DataFrame:
+    """The `codes` of each `_slice`'s rare words in each `_bucket`. One that was not counted has that of its shape."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for words in _gathered(batches):
+            yield _bundled(*words.columns, buckets)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for parts in groups(batches, "_bucket"):
+            known, own_codes = pa.array([], pa.string()), np.empty(0, CODE)
+            for part in parts:
+                counted = part["_slice"].null_count
+                (more, codes), asked = _unbundled(part[:counted]), part[counted:]
+                known, own_codes = pa.concat_arrays([known, more]), np.append(own_codes, codes)
+                if asked.num_rows:
+                    words, lengths = split_words(asked["words"])
+                    codes = _looked_up(words, known, own_codes)
+                    codes = np.where(codes, codes, first_unknown + _shapes(words).astype(CODE))
+                    yield [asked["_slice"], asked["_bucket"], packed(codes, lengths)]
+
+    rare = encoded.select("_slice", F.posexplode("_rare_words").alias("_bucket", "words")).where("words != ''")
+    both = union_all([rare, map_batches(counts.select("word", "code"), bundle, _BUNDLE)]).repartition("_bucket")
+    counted_first = both.sortWithinPartitions("_bucket", F.asc_nulls_first("_slice"))
+    return map_batches(counted_first, look_up, "_slice bigint, _bucket int, codes binary")
+
+
+def _with_rare_codes(encoded: DataFrame, found: DataFrame, first_unknown: int) -> DataFrame:
+    """Put in the codes that were `found`. Until then, a slice numbers its rare words on from `first_unknown`."""
+    schema = encoded.drop("_slice").schema
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "codes"):
-            codes, lengths = unpacked_codes(batch["codes"])
-            rare = np.flatnonzero(codes >= first_unknown)
-            firsts = np.searchsorted(rare, np.cumsum(lengths) - lengths)
-            firsts = np.repeat(firsts, batch["found"].value_lengths().fill_null(0).to_numpy())
-            places, own_codes = np.divmod(batch["found"].flatten().to_numpy(), 2**32)
-            codes[rare[firsts + places]] = own_codes
-            yield [*batch.drop_columns(["codes", "found"]).columns, packed_codes(codes, lengths)]
-
-    rare_words = encoded.select("row", F.posexplode("rare_words").alias("place", "word"))
-    known = join_splittable(rare_words, counts.select("word", "code"), ["word"])
-    known = known.select("row", (F.col("place").cast("bigint") * 2**32 + F.col("code")).alias("found"))
-    found = known.repartition("row").groupBy("row").agg(F.collect_list("found").alias("found"))
-    joined = encoded.drop("rare_words").join(found, "row", "left").drop("row")
-    return map_batches(joined, fill, joined.drop("found").schema)
+        for parts in groups(batches, "_slice"):
+            own_codes = np.empty(0, CODE)
+            for part in parts:
+                bundles = part.num_rows - part["_bucket"].null_count
+                own_codes = np.append(own_codes, unpacked(part["codes"][:bundles], CODE)[0])
+                for rows in slices([part[bundles:].select(schema.names)], "codes"):
+                    codes, lengths = unpacked_codes(rows["codes"])
+                    rare = np.flatnonzero(codes >= first_unknown)
+                    codes[rare] = own_codes.take(codes[rare] - first_unknown)
+                    yield [*rows.drop_columns(["codes"]).columns, packed_codes(codes, lengths)]
+
+    both = union_all([encoded, found]).repartition("_slice")
+    return map_batches(both.sortWithinPartitions("_slice", F.asc_nulls_last("_bucket")), fill, schema)
+
+
+def _bucket_count(rows: DataFrame) -> int:
+    """A task holds the different words of one bucket at a time, so there are no fewer buckets than tasks."""
+    return max(_LEAST_BUCKETS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The order of the words by bucket, how many each bucket has, and its words as one text."""
+    bucket_of = np.fromiter(map(zlib.crc32, utf8_of(words)), np.uint32, len(words)) % buckets
+    order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
+    sizes = np.bincount(bucket_of, minlength=buckets)
+    lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), words.take(order))
+    return order, sizes, pc.binary_join(lists, " ")
+
+
+def _bundled(words: pa.Array, numbers: pa.Array, buckets: int) -> Columns:
+    """Words with a number each, as a `_BUNDLE` for every bucket that has any."""
+    order, sizes, texts = _by_bucket(words, buckets)
+    filled, runs = np.flatnonzero(sizes), packed(numbers.to_numpy().astype(CODE).take(order), sizes)
+    return [filled, texts.take(filled), [runs[bucket] for bucket in filled]]
+
+
+def _unbundled(bundles: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    return split_words(bundles["words"])[0], unpacked(bundles["numbers"], CODE)[0]
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together, so that they make few and full bundles."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _looked_up(words: pa.Array, known: pa.Array, codes: np.ndarray) -> np.ndarray:
+    """The code of each word that is `known`, and 0 for any other."""
+    return np.append(0, codes).astype(CODE).take(pc.index_in(words, value_set=known).fill_null(-1).to_numpy() + 1)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:

@@ -19,6 +19,7 @@ from plumehouse.sources.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCOPE_SETTING = "spark.plumehouse.scratchScope"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _NAMING_THE_ROOT = Lock()
 
 
@@ -61,6 +62,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SCOPE_SETTING, outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In the block, Spark drops a query's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as read from storage, with their lineage cut."""
     spark = rows.sparkSession

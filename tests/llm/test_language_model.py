@@ -2,8 +2,10 @@
 
 import math
 import mmap
+import pickle
 import random
 import tempfile
+import time
 from collections import Counter
 from copy import deepcopy
 from types import SimpleNamespace
@@ -12,11 +14,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumehouse.llm import language_model, maxent
+from plumehouse.llm import language_model, maxent, vocabulary
 from plumehouse.llm.language_model import hash_bits_for, score_corpus, train_language_model
 from plumehouse.llm.shared_arrays import SharedArrays
 from plumehouse.llm.vocabulary import count_words, unpacked_codes
 from tests.llm.corpora import frame, lower, odd_documents, prose, split
+from tests.support import shuffle_files
 
 ANIMALS = ["cat", "dog", "hen", "owl"]
 CALLS = ["purrs", "barks", "clucks", "hoots"]
@@ -187,3 +190,57 @@ def test_two_workers_map_one_file_and_leave_none_behind(monkeypatch, tmp_path):
         assert all(np.array_equal(seen[name], arrays[name]) for seen in (first, second) for name in arrays)
 
     assert not list(tmp_path.iterdir())
+
+
+def test_the_shuffles_of_the_encoding_are_gone_before_training_needs_the_disk(monkeypatch, spark):
+    docs, stored, materialize = frame(spark, FABLES).select("doc_id", "text"), [], vocabulary.materialize
+    counted = count_words(docs, common_words=5)
+    seen = shuffle_files(spark)
+
+    def kept_from_garbage_collection(rows):
+        stored.append(rows)
+        rows.collect()
+        return materialize(rows)
+
+    monkeypatch.setattr(vocabulary, "materialize", kept_from_garbage_collection)
+    counted.encode(docs)
+
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - seen) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert stored and not left
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_a_tree_is_broadcast_in_a_fraction_of_its_size_and_arrives_unchanged():
+    codes, sent = np.arange(300_000), []
+    arrays = vars(maxent.tree_of((codes // 300).astype(np.uint16), 50_000 // (codes + 1) + 1.1))
+
+    def broadcast(value):
+        sent.append(pickle.dumps(value))
+        return SimpleNamespace(value=value)
+
+    with SharedArrays(SimpleNamespace(broadcast=broadcast), **arrays).mapped() as seen:
+        assert all(np.array_equal(seen[name], array) for name, array in arrays.items())
+    assert len(sent[0]) < sum(array.nbytes for array in arrays.values()) / 4
+
+
+def test_sums_of_any_size_and_sign_come_back_from_their_shuffle():
+    for values, dtype in (([0], "<i4"), ([1, 127, 128, 129, 2**15, 2**31 - 1], "<i4"), ([3, 2**40 + 128], "<i8")):
+        sums = np.array([values, [-value for value in values]], dtype)
+
+        assert np.array_equal(language_model._expanded(language_model._compressed(sums), len(values)), sums)
+
+
+def test_words_get_their_place_by_count_when_buckets_and_slices_span_many_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    docs = frame(spark, FABLES[:20]).select("doc_id", "text")
+    counts = Counter(word for _, text, _ in FABLES[:15] for word in text.split())
+    shape = {word: (ord(word[0]) * 29 + ord(word[-1])) % 256 for _, text, _ in FABLES[:20] for word in text.split()}
+    ranked = sorted(counts, key=lambda word: (-counts[word], shape[word], word))
+    code = {word: 1 + (ranked.index(word) if word in counts else len(counts) + shape[word]) for word in shape}
+
+    encoded = count_words(docs.where("doc_id < 15"), common_words=1).encode(docs).orderBy("doc_id").toArrow()
+
+    expected = [code.get(word, 0) for _, text, _ in FABLES[:20] for word in [*text.split(), None]]
+    assert unpacked_codes(encoded["codes"])[0].tolist() == expected

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.sources.tables import Table
@@ -49,6 +49,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is None, cell) for cell in row])
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle data that this local session has on disk now."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {file for folder in disk.localDirsString() for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; once the frame has been collected, the plan that really ran."""
     with redirect_stdout(io.StringIO()) as text:
