@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.errors import InputError
+from plumehouse.functions.keys import packed_key
 from plumehouse.functions.values import all_present, finite
 from plumehouse.operators.joins import union_all
 from plumehouse.plans.warehouse.model import FACT_KEY, Marts
@@ -51,7 +52,7 @@ def month_drilldown(marts: Marts, year: int, month: int, parameter_name: str) ->
     )
     return chosen.groupBy("extracted_date", *PLACE_NAMES).agg(
         F.count("*").alias("mart_rows"),
-        F.count_distinct(FACT_KEY).alias("distinct_facts"),
+        F.count_distinct(packed_key(FACT_KEY)).alias("distinct_facts"),
         F.avg(finite("sample_measurement")).alias("mean_value"),
         F.max(finite("sample_measurement")).alias("max_value"),
     )

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from plumehouse.definitions import sql_definition
 from plumehouse.operators.dealing import ROWS_PER_TASK_SETTING
 from plumehouse.plans.monitors import continuity
-from plumehouse.plans.warehouse import marts, yearly_load
+from plumehouse.plans.warehouse import marts, serving, yearly_load
 from plumehouse.plans.warehouse.model import FACT_KEY, Marts, Warehouse
 from plumehouse.plans.warehouse.rebuild import rebuilt_warehouse
 from plumehouse.queries import QUERIES
 from plumehouse.sources.compaction import Compaction
 from plumehouse.sources.tables import WRITE_OPTIONS, Table
 from tests.builders import hourly
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, shuffle_files
 
 HASHED_ID = "sha2(string(id), 256)"
 
@@ -89,3 +89,35 @@ def test_gaps_are_found_from_the_ends_of_unbroken_stretches_alone(monkeypatch, s
 def test_a_key_on_its_way_to_a_drilldown_takes_hardly_more_than_its_hash(spark, tmp_path):
     for table in (Warehouse(spark, str(tmp_path)).fact, Marts(spark, str(tmp_path)).metrics):
         assert bytes_per_key(table, HASHED_ID) < 33
+
+
+def test_a_mart_task_sorts_no_more_rows_when_a_site_has_several_locations(
+    monkeypatch, spark, settings, dataset, tmp_path
+):
+    monkeypatch.setitem(WRITE_OPTIONS, "maxRecordsPerFile", "25")
+    warehouse, gold = Warehouse(spark, str(tmp_path / "star")), Marts(spark, str(tmp_path / "marts"))
+    readings = [*hourly(range(125), "2020-07-01"), *hourly(range(125), "2020-07-10", county_name="Renamed")]
+    yearly_load.backfill(warehouse, dataset(readings).readings())
+    monkeypatch.setitem(WRITE_OPTIONS, "maxRecordsPerFile", "0")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    settings({ROWS_PER_TASK_SETTING: "100"})
+
+    marts.refresh_metrics(warehouse, gold)
+
+    assert [pq.read_metadata(file).num_rows for file in Path(gold.metrics.path).rglob("*.parquet")] == [100] * 10
+
+
+def test_a_drilldown_shuffles_less_than_the_text_of_its_keys_and_tells_all_of_them_apart(spark, tmp_path):
+    gold = Marts(spark, str(tmp_path))
+    odd_keys = f"array({HASHED_ID}, {HASHED_ID}, upper({HASHED_ID}), 'no hash', '', NULL)"
+    keys = spark.range(20_000).select(F.expr(f"explode(IF(id = 0, {odd_keys}, array({HASHED_ID})))").alias(FACT_KEY))
+    cells = {"extracted_year": "2020", "extracted_month": "7", "parameter_name": "Ozone"}
+    others = {name: F.lit(cells.get(name)).cast("string") for name in gold.metrics.columns if name != FACT_KEY}
+    gold.metrics.overwrite(keys.withColumns(others))
+    seen = shuffle_files(spark)
+
+    drilldown = serving.month_drilldown(gold, 2020, 7, "Ozone")
+
+    assert [(row.mart_rows, row.distinct_facts) for row in drilldown.collect()] == [(20_005, 20_003)]
+    shuffled = shuffle_files(spark) - seen
+    assert 32 <= sum(file.stat().st_size for file in shuffled) / 20_000 < 50
