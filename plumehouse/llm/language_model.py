@@ -18,7 +18,9 @@ import math
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from plumehouse.llm.batches import Columns, map_batches, slices
 from plumehouse.llm.documents import KEY, keyed_texts
 from plumehouse.llm.maxent import Tokens, Tree, gradient_sums, log10_probabilities
 from plumehouse.llm.shared_arrays import SharedArrays
-from plumehouse.llm.vocabulary import COMMON_WORDS, SHAPES, Vocabulary, count_words, unpacked_codes
+from plumehouse.llm.vocabulary import COMMON_WORDS, SHAPES, Vocabulary, count_and_encode, unpacked_codes
 
 SMOOTHING = 0.1
 STEPS = 4
@@ -43,6 +45,7 @@ _WEIGHT_LIMIT = 8.0
 _GRADIENT_BLOCKS = 256
 _GRADIENT_DELIVERIES = 8
 _CODE_BYTES_AT_ONCE = 2**19
+_COUNT_BYTES = 4
 # A task sends a whole gradient, so once all cores are busy it should read several tokens for every weight.
 _TOKENS_PER_WEIGHT_IN_TASK = 3
 _ROWS_PER_ROOT_OF_TOKENS = 64
@@ -79,9 +82,8 @@ def train_language_model(
     docs: DataFrame, hash_bits: int | None = None, steps: int = STEPS, common_words: int = COMMON_WORDS
 ) -> LanguageModel:
     """Learn from all of `docs`. Features of words get `2**hash_bits` rows of weights, by default `hash_bits_for`."""
-    texts = keyed_texts(docs)
-    vocabulary = count_words(texts, common_words)
-    weights = _learn_weights(vocabulary, vocabulary.encode(texts), hash_bits, steps)
+    vocabulary, encoded = count_and_encode(keyed_texts(docs), F.lit(True), common_words)
+    weights = _learn_weights(vocabulary, encoded, hash_bits, steps)
     return LanguageModel(vocabulary, _tree(vocabulary), weights)
 
 
@@ -94,8 +96,7 @@ def score_corpus(
 ) -> DataFrame:
     """Learn from the rows for which `held_out` is not true and score all rows, encoding the texts only once."""
     texts = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    vocabulary = count_words(texts.where("NOT held_out"), common_words)
-    encoded = vocabulary.encode(texts)
+    vocabulary, encoded = count_and_encode(texts, ~F.col("held_out"), common_words)
     context, training = docs.sparkSession.sparkContext, encoded.where("NOT held_out")
     learnt = _shared_factors(context, vocabulary, _learn_weights(vocabulary, training, hash_bits, steps))
     return _scores(vocabulary, learnt, _tree(vocabulary), encoded, ["doc_id", "held_out"])
@@ -165,7 +166,8 @@ def _gradient(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for batch in batches for part in zip(batch["block"].to_pylist(), batch["sums"]))
         for number, own in groupby(parts, lambda part: part[0]):
-            yield [[number], [_compressed(sum(_expanded(sums.as_py(), sizes[number]) for _, sums in own))]]
+            total = reduce(iadd, (_expanded(sums.as_py(), sizes[number]) for _, sums in own))
+            yield [[number], [_compressed(total)]]
 
     schema = "block int, sums binary"
     dealt = map_batches(share, differentiate, schema).repartition("block").coalesce(_GRADIENT_DELIVERIES)
@@ -178,21 +180,27 @@ def _gradient(
 
 
 def _compressed(sums: np.ndarray) -> bytes:
-    """Two rows of integers, laid out digit by digit. A digit is a signed byte, so most sums need only their first."""
-    rest, digits = np.ascontiguousarray(sums), []
-    while rest.any():
-        digits.append(rest.astype(np.int8))
-        rest = (rest >> 8) + (digits[-1] < 0)
-    return bytes([len(digits)]) + pa.compress(b"".join(digits), "zstd", asbytes=True)
+    """Two rows of integers, laid out digit by digit. A digit is a signed byte, so most sums need only their first.
+
+    The few that need more than two are listed beforehand, with their places.
+    """
+    sums = np.ascontiguousarray(sums).ravel()
+    short = sums.astype(np.int16)
+    large, low = np.flatnonzero(short != sums), short.astype(np.int8)
+    short += 128
+    short >>= 8
+    parts = [np.array([large, sums[large]], "<i8"), low, short.astype(np.int8)]
+    return len(large).to_bytes(_COUNT_BYTES, "little") + pa.compress(b"".join(parts), "zstd", asbytes=True)
 
 
 def _expanded(compressed: bytes, columns: int) -> np.ndarray:
-    places, sums = compressed[0], np.zeros((2, columns), np.int64)
-    digits = np.frombuffer(pa.decompress(compressed[1:], places * sums.size, "zstd", asbytes=True), np.int8)
-    for digit in digits.reshape(places, *sums.shape)[::-1]:
-        sums <<= 8
-        sums += digit
-    return sums
+    listed = 16 * int.from_bytes(compressed[:_COUNT_BYTES], "little")
+    plain = pa.decompress(compressed[_COUNT_BYTES:], listed + 4 * columns, "zstd", asbytes=True)
+    large, values = np.frombuffer(plain[:listed], "<i8").reshape(2, -1)
+    low, high = np.frombuffer(plain, np.int8, offset=listed).reshape(2, -1)
+    sums = ((high.astype(np.int16) << 8) + low).astype(np.int64)
+    sums[large] = values
+    return sums.reshape(2, columns)
 
 
 def _scores(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 
 _NUMBERS_PER_PIECE = 2**17
+_PIECES_PER_WRITE = 16
 
 Piece = tuple[tuple[int, int], bytes]
 
@@ -31,34 +32,40 @@ class SharedArrays:
             self._places[name] = {"shape": array.shape, "dtype": array.dtype, "offset": self._size}
             self._size += (array.nbytes // mmap.PAGESIZE + 1) * mmap.PAGESIZE
         filled = {name: list(_pieces(array)) for name, array in arrays.items() if array.any()}
-        self._sent = context.broadcast({"filled": filled})
+        self._sent = context.broadcast(filled)
+        # Each worker keeps its mapping in its own copy of this, so only one that writes the file loads the arrays.
+        self._held = context.broadcast({})
 
     @contextmanager
     def mapped(self) -> Iterator[dict[str, np.ndarray]]:
         """The arrays by name. Their file loses its name after the block, and goes with the last worker's mapping."""
-        held, path = self._sent.value, Path(tempfile.gettempdir(), self._file_name)
+        held, path = self._held.value, Path(tempfile.gettempdir(), self._file_name)
         try:
             if "mapping" not in held:
-                held["mapping"] = self._map(path, held["filled"])
-                del held["filled"]
+                held["mapping"] = self._map(path)
             yield {name: np.ndarray(buffer=held["mapping"], **place) for name, place in self._places.items()}
         finally:
             path.unlink(missing_ok=True)
 
     def destroy(self) -> None:
         self._sent.destroy()
+        self._held.destroy()
 
-    def _map(self, path: Path, filled: dict[str, list[Piece]]) -> mmap.mmap:
+    def _map(self, path: Path) -> mmap.mmap:
         """Only a complete file has the full size, so one that a lost worker began is written again."""
         path.touch(mode=0o600)
         with path.open("a+b") as file:
             fcntl.lockf(file, fcntl.LOCK_EX)
-            if file.seek(0, 2) < self._size:
-                for name, pieces in filled.items():
+            if incomplete := file.seek(0, 2) < self._size:
+                for name, pieces in self._sent.value.items():
                     file.truncate(self._places[name]["offset"])
-                    file.write(_restored(pieces))
+                    for first in range(0, len(pieces), _PIECES_PER_WRITE):
+                        file.write(_restored(pieces[first : first + _PIECES_PER_WRITE]))
                 file.truncate(self._size)
-            return mmap.mmap(file.fileno(), self._size, access=mmap.ACCESS_READ)
+            mapping = mmap.mmap(file.fileno(), self._size, access=mmap.ACCESS_READ)
+        if incomplete:
+            self._sent.value.clear()
+        return mapping
 
 
 def _pieces(array: np.ndarray) -> Iterator[Piece]:

@@ -5,31 +5,27 @@ has a code of its own. Only a bounded number of common words is broadcast; the o
 
 Words are shuffled in bundles: one row has the different words of a slice of texts that hash to one bucket. A row for
 each word would cost several times what it takes to count it or to look it up.
+
+Texts are split into words once. Each slice is stored with its bundles and with every token's number in them, which
+serves both to count the words and, when they have their codes, to encode the texts.
 """
 
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plumehouse.llm.batches import (
-    Columns,
-    derive_columns,
-    groups,
-    map_batches,
-    packed,
-    slices,
-    split_words,
-    unpacked,
-    utf8_of,
-)
+from plumehouse.llm.batches import Columns, groups, map_batches, packed, slices, split_words, unpacked, utf8_of
 from plumehouse.operators.joins import union_all
-from plumehouse.operators.numbering import with_running_totals
+from plumehouse.operators.numbering import materialize_numbered
 from plumehouse.sources.scratch import materialize, short_lived_shuffles, staged
 
 COMMON_WORDS = 2**18
@@ -38,7 +34,12 @@ CODE = np.dtype("<u4")
 
 _LONGEST_COMMON_WORD = 64
 _BYTES_AT_ONCE = 8 * 2**20
+# A word is shuffled and looked up once for each slice that has it.
+_TEXT_BYTES_IN_SLICE = 32 * 2**20
+_TEXT_BYTES_IN_CACHE = 2**19
 _LEAST_BUCKETS = 2**10
+_LOW_COUNT = 2**7 - 1
+_HEAD_BYTES = 6
 _BUNDLE = "_bucket int, words string, numbers binary"
 
 
@@ -74,27 +75,17 @@ class Vocabulary:
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Store the rows with `codes` in place of their `text`."""
-        spark, first_unknown, buckets = texts.sparkSession, 1 + self.words, _bucket_count(texts)
-        common = spark.sparkContext.broadcast((self.common["word"].combine_chunks(), self.common["code"].to_numpy()))
+        with staged(_split(texts, F.lit(False))) as split:
+            return self._encode_split(split)
 
-        def derive(column: pa.Array) -> Columns:
-            words, lengths = split_words(pc.ascii_lower(column))
-            met = words.dictionary_encode()
-            code_of = _looked_up(met.dictionary, *common.value)
-            rare = np.flatnonzero(code_of == 0)
-            order, _, bundles = _by_bucket(met.dictionary.take(rare), buckets)
-            code_of[rare[order]] = first_unknown + np.arange(len(rare))
-            codes = np.insert(code_of.take(met.indices.to_numpy()), np.cumsum(lengths), 0)
-            on_first_row = pa.ListArray.from_arrays([0] + [buckets] * len(column), bundles)
-            return [packed_codes(codes, lengths + 1), np.arange(len(column)), on_first_row]
-
-        added = "codes binary, _place bigint, _rare_words array<string>"
-        encoded = derive_columns(texts, "text", derive, added, _BYTES_AT_ONCE)
-        encoded = encoded.withColumn("_slice", F.monotonically_increasing_id() - F.col("_place")).drop("_place")
-        with short_lived_shuffles(spark), staged(encoded) as stored:
-            common.destroy()
-            found = _rare_codes(stored, self.counts, first_unknown, buckets)
-            return materialize(_with_rare_codes(stored.drop("_rare_words"), found, first_unknown))
+    def _encode_split(self, split: DataFrame) -> DataFrame:
+        spark = split.sparkSession
+        common = spark.sparkContext.broadcast((self.common["word"].combine_chunks(), self.common["code"].to_numpy()))
+        found = _with_rare_codes(_common_codes(split, common), self.counts, 1 + self.words)
+        with short_lived_shuffles(spark):
+            encoded = materialize(_with_codes(split.drop("_bundles"), found))
+        common.destroy()
+        return encoded
 
     def _by_code(self, of_end: int, column: str, of_unknown: np.ndarray) -> np.ndarray:
         values = np.concatenate([[of_end], self.runs[column].to_numpy(), of_unknown])
@@ -104,12 +95,71 @@ class Vocabulary:
 
 def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> Vocabulary:
     """Count all words of a `text` column. At most `common_words` of the most frequent short ones count as common."""
-    buckets = _bucket_count(texts)
+    return _counted(_split(texts.select("text"), F.lit(True)), texts.count(), common_words)
+
+
+def count_and_encode(
+    texts: DataFrame, counted: Column, common_words: int = COMMON_WORDS
+) -> tuple[Vocabulary, DataFrame]:
+    """`count_words` of the rows for which `counted` is true, and `encode` of all rows, in one pass over the texts."""
+    with staged(_split(texts, counted)) as split:
+        vocabulary = _counted(split, texts.where(counted).count(), common_words)
+        return vocabulary, vocabulary._encode_split(split)
+
+
+def packed_codes(codes: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Each document's codes for a binary column: all their lowest bytes first, so that the blank ones compress."""
+    planes = np.stack([(codes >> 8 * place).astype(np.uint8) for place in range(CODE.itemsize)])
+    return [planes[:, first:end].copy().tobytes() for first, end in pairwise([0, *np.cumsum(lengths).tolist()])]
+
+
+def unpacked_codes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and lengths that `packed_codes` was given."""
+    planes = np.hstack([np.frombuffer(run, np.uint8).reshape(CODE.itemsize, -1) for run in runs.to_pylist()])
+    return np.stack(planes, axis=1).view(CODE).ravel(), pc.binary_length(runs).to_numpy() // CODE.itemsize
+
+
+def _split(texts: DataFrame, counted: Column) -> DataFrame:
+    """The rows without `text`. The first of each `_slice` has its `_bundles`, with counts from the `counted` rows.
+
+    For now, `codes` number the words of those bundles from 1.
+    """
+    buckets, carried = _bucket_count(texts), texts.drop("text").schema
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "text", _BYTES_AT_ONCE):
-            yield _bundled(*split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten(), buckets)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "text", _TEXT_BYTES_IN_SLICE):
+            words, pieces = _indexed(batch)
+            order, sizes, joined = _by_bucket(words, buckets)
+            number_of, counts, codes = np.empty(len(words), CODE), np.zeros(len(words), np.int64), []
+            number_of[order] = np.arange(1, len(words) + 1)
+            for indices, lengths, is_counted in pieces:
+                np.add.at(counts, indices[np.repeat(is_counted, lengths)], 1)
+                codes += packed_codes(np.insert(number_of.take(indices), np.cumsum(lengths), 0), lengths + 1)
+            numbers = pa.array(packed(counts.astype(CODE).take(order), sizes))
+            bundles = pa.StructArray.from_arrays([joined, numbers], ["words", "numbers"])
+            on_first_row = pa.ListArray.from_arrays([0] + [buckets] * len(batch), bundles)
+            yield [*batch.select(carried.names).columns, codes, np.arange(len(batch)), on_first_row]
 
+    added = StructType.fromDDL("codes binary, _place bigint, _bundles array<struct<words string, numbers binary>>")
+    marked = texts.withColumn("_counted", F.coalesce(counted, F.lit(False)))
+    rows = map_batches(marked, split, StructType([*carried, *added]))
+    return rows.withColumn("_slice", F.monotonically_increasing_id() - F.col("_place")).drop("_place")
+
+
+def _indexed(batch: pa.RecordBatch) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The different words of a slice, and the slice in pieces that fit the processor's cache.
+
+    A piece has the index of each of its words, how many words each text has, and whether the text is counted.
+    """
+    pieces = list(slices([batch], "text", _TEXT_BYTES_IN_CACHE))
+    words, lengths = zip(*(split_words(pc.ascii_lower(piece["text"])) for piece in pieces))
+    met = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    indices = np.split(met.indices.to_numpy(), np.cumsum([len(own) for own in words])[:-1])
+    is_counted = (piece["_counted"].to_numpy(zero_copy_only=False) for piece in pieces)
+    return met.dictionary, list(zip(indices, lengths, is_counted))
+
+
+def _counted(split: DataFrame, documents: int, common_words: int) -> Vocabulary:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for parts in groups(batches, "_bucket"):
             words, totals = pa.array([], pa.string()), np.empty(0, np.int64)
@@ -118,30 +168,48 @@ def count_words(texts: DataFrame, common_words: int = COMMON_WORDS) -> Vocabular
                 words, counts = met.dictionary, np.append(totals, counts)
                 totals = np.zeros(len(words), np.int64)
                 np.add.at(totals, met.indices.to_numpy(), counts)
-            yield [words, _shapes(words), totals]
-
-    partial = map_batches(texts.select("text"), count, _BUNDLE).repartition("_bucket").sortWithinPartitions("_bucket")
-    summed = map_batches(partial, add_up, "word string, shape int, count bigint")
-    with short_lived_shuffles(texts.sparkSession), staged(summed) as totals:
-        counts = materialize(with_running_totals(totals, {"code": F.lit(1)}, [F.desc("count"), "shape", "word"]))
+            shapes = _shapes(words)
+            yield [words, shapes, totals, _sort_keys(words, shapes, totals)]
+
+    bundles = split.select(F.posexplode("_bundles").alias("_bucket", "bundle")).select("_bucket", "bundle.*")
+    partial = bundles.where("words != ''").repartition("_bucket").sortWithinPartitions("_bucket")
+    summed = map_batches(partial, add_up, "word string, shape int, count bigint, _key bigint").where("count > 0")
+    with short_lived_shuffles(split.sparkSession), staged(summed) as totals:
+        counts = materialize_numbered(totals.orderBy("_key", "word").drop("_key"), "code")
     runs = counts.groupBy("count", "shape").agg(F.count("*").alias("words")).toArrow()
     runs = runs.sort_by([("count", "descending"), ("shape", "ascending")])
-    return Vocabulary(counts, _most_frequent(counts, common_words), texts.count(), runs)
+    return Vocabulary(counts, _most_frequent(counts, common_words), documents, runs)
 
 
-def packed_codes(codes: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """Each document's codes for a binary column: all their lowest bytes first, so that the blank ones compress."""
-    return [run.T.tobytes() for run in np.split(codes[:, None].view(np.uint8), np.cumsum(lengths)[:-1])]
+def _sort_keys(words: pa.Array, shapes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Numbers in the order of falling count, shape and word, so that sorting seldom has to compare the words.
 
+    Low counts, which very many words share, leave room for the first bytes of the word.
+    """
+    heads = pc.binary_slice(words.cast(pa.binary()), 0, _HEAD_BYTES)
+    heads = np.array(utf8_of(heads), "S8").view(">u8") >> 8 * (8 - _HEAD_BYTES)
+    keys = (_LOW_COUNT - counts) * SHAPES + shapes
+    return np.where(keys < 0, keys, (keys << 8 * _HEAD_BYTES) + heads.astype(np.int64))
 
-def unpacked_codes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The codes and lengths that `packed_codes` was given."""
-    planes = np.hstack([np.frombuffer(run, np.uint8).reshape(CODE.itemsize, -1) for run in runs.to_pylist()])
-    return np.stack(planes, axis=1).view(CODE).ravel(), pc.binary_length(runs).to_numpy() // CODE.itemsize
 
+def _common_codes(split: DataFrame, common: Broadcast) -> DataFrame:
+    """Each `_slice`'s bundles with codes for `numbers`. Only the rare `words` are left, and their code is 0."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "words", _BYTES_AT_ONCE):
+            words, lengths = split_words(batch["words"])
+            codes = _looked_up(words, *common.value)
+            rare = np.flatnonzero(codes == 0)
+            left = _joined(words.take(rare), np.searchsorted(rare, np.cumsum(lengths)))
+            yield [batch["_slice"], batch["_bucket"], left, packed(codes, lengths)]
 
-def _rare_codes(encoded: DataFrame, counts: DataFrame, first_unknown: int, buckets: int) -> DataFrame:
-    """The `codes` of each `_slice`'s rare words in each `_bucket`. One that was not counted has that of its shape."""
+    bundles = split.select("_slice", F.posexplode("_bundles.words").alias("_bucket", "words")).where("words != ''")
+    return map_batches(bundles, look_up, f"_slice bigint, {_BUNDLE}")
+
+
+def _with_rare_codes(bundles: DataFrame, counts: DataFrame, first_unknown: int) -> DataFrame:
+    """The `codes` of each `_slice`'s words in each `_bucket`. One that was not counted has that of its shape."""
+    buckets = _bucket_count(bundles)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for words in _gathered(batches):
@@ -155,34 +223,33 @@ def _rare_codes(encoded: DataFrame, counts: DataFrame, first_unknown: int, bucke
                 (more, codes), asked = _unbundled(part[:counted]), part[counted:]
                 known, own_codes = pa.concat_arrays([known, more]), np.append(own_codes, codes)
                 if asked.num_rows:
-                    words, lengths = split_words(asked["words"])
-                    codes = _looked_up(words, known, own_codes)
-                    codes = np.where(codes, codes, first_unknown + _shapes(words).astype(CODE))
+                    words = split_words(asked["words"])[0]
+                    found, unknown = _looked_up(words, known, own_codes), first_unknown + _shapes(words).astype(CODE)
+                    codes, lengths = unpacked(asked["numbers"], CODE)
+                    codes = codes.copy()
+                    codes[np.flatnonzero(codes == 0)] = np.where(found, found, unknown)
                     yield [asked["_slice"], asked["_bucket"], packed(codes, lengths)]
 
-    rare = encoded.select("_slice", F.posexplode("_rare_words").alias("_bucket", "words")).where("words != ''")
-    both = union_all([rare, map_batches(counts.select("word", "code"), bundle, _BUNDLE)]).repartition("_bucket")
+    both = union_all([bundles, map_batches(counts.select("word", "code"), bundle, _BUNDLE)]).repartition("_bucket")
     counted_first = both.sortWithinPartitions("_bucket", F.asc_nulls_first("_slice"))
     return map_batches(counted_first, look_up, "_slice bigint, _bucket int, codes binary")
 
 
-def _with_rare_codes(encoded: DataFrame, found: DataFrame, first_unknown: int) -> DataFrame:
-    """Put in the codes that were `found`. Until then, a slice numbers its rare words on from `first_unknown`."""
-    schema = encoded.drop("_slice").schema
+def _with_codes(split: DataFrame, found: DataFrame) -> DataFrame:
+    """Put the codes that were `found` in place of the numbers that each slice gave its words."""
+    schema = split.drop("_slice").schema
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for parts in groups(batches, "_slice"):
-            own_codes = np.empty(0, CODE)
+            own_codes = np.zeros(1, CODE)
             for part in parts:
                 bundles = part.num_rows - part["_bucket"].null_count
                 own_codes = np.append(own_codes, unpacked(part["codes"][:bundles], CODE)[0])
                 for rows in slices([part[bundles:].select(schema.names)], "codes"):
-                    codes, lengths = unpacked_codes(rows["codes"])
-                    rare = np.flatnonzero(codes >= first_unknown)
-                    codes[rare] = own_codes.take(codes[rare] - first_unknown)
-                    yield [*rows.drop_columns(["codes"]).columns, packed_codes(codes, lengths)]
+                    numbers, lengths = unpacked_codes(rows["codes"])
+                    yield [*rows.drop_columns(["codes"]).columns, packed_codes(own_codes.take(numbers), lengths)]
 
-    both = union_all([encoded, found]).repartition("_slice")
+    both = union_all([split, found]).repartition("_slice")
     return map_batches(both.sortWithinPartitions("_slice", F.asc_nulls_last("_bucket")), fill, schema)
 
 
@@ -196,8 +263,12 @@ def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, p
     bucket_of = np.fromiter(map(zlib.crc32, utf8_of(words)), np.uint32, len(words)) % buckets
     order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
     sizes = np.bincount(bucket_of, minlength=buckets)
-    lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), words.take(order))
-    return order, sizes, pc.binary_join(lists, " ")
+    return order, sizes, _joined(words.take(order), np.cumsum(sizes))
+
+
+def _joined(words: pa.Array, ends: np.ndarray) -> pa.Array:
+    """One text for each run of words."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), words), " ")
 
 
 def _bundled(words: pa.Array, numbers: pa.Array, buckets: int) -> Columns:

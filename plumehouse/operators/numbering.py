@@ -21,13 +21,17 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     from a sample; the checkpoint keeps a recomputation from moving them between counting and numbering.
     """
     ordered = checkpoint(rows.withColumn("_task", F.spark_partition_id()).orderBy(*order_by, "_task").drop("_task"))
-    sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    # One text literal keeps the plan small, however many ranges there are.
-    start = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[F.spark_partition_id()]
+    start = _first_place(ordered, F.spark_partition_id())
     return ordered.select((start + F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias(name), "*")
 
 
+def materialize_numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """Store sorted rows and add each one's place, from 1. Each range counts on from the sizes of those before it."""
+    stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    start = _first_place(stored, F.shiftright(name, _ROWS_PER_PARTITION.bit_length() - 1))
+    return stored.withColumn(name, start + F.col(name) % _ROWS_PER_PARTITION)
+
+
 def with_running_totals(
     rows: DataFrame, totals: Mapping[str, Column], order_by: Sequence[Column | str], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -51,3 +55,11 @@ def with_running_totals(
     summed = {name: F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name in totals}
     with_offsets = join_null_safe(ranged, F.broadcast(offsets), piece, "left")
     return with_offsets.withColumns(summed).select(*rows.columns, *totals)
+
+
+def _first_place(rows: DataFrame, own_range: Column) -> Column:
+    """The place at which each row's range begins."""
+    sizes = dict(rows.groupBy(own_range).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    # One text literal keeps the plan small, however many ranges there are.
+    return F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[own_range]

@@ -8,6 +8,7 @@ import tempfile
 import time
 from collections import Counter
 from copy import deepcopy
+from functools import cached_property
 from types import SimpleNamespace
 
 import numpy as np
@@ -244,3 +245,65 @@ def test_words_get_their_place_by_count_when_buckets_and_slices_span_many_batche
 
     expected = [code.get(word, 0) for _, text, _ in FABLES[:20] for word in [*text.split(), None]]
     assert unpacked_codes(encoded["codes"])[0].tolist() == expected
+
+
+def test_every_text_is_read_once_to_count_and_to_encode_its_words(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    docs = frame(spark, FABLES).withColumn("text", F.udf(read, "string", useArrow=False)("text"))
+
+    scored = score_corpus(docs, F.col("doc_id") < 10, hash_bits=8, steps=1).collect()
+
+    assert reads.value == len(scored) == len(FABLES)
+
+
+def test_counting_while_encoding_ranks_only_the_counted_words_across_many_ranges(spark, spread_out):
+    words = ["a", "aa", "a\0a", "aéa", "é", *(f"{stem}{number}z" for stem in ("a", "abcdefgh") for number in range(12))]
+    counts = {f"{word}{count}{word}": count for word in words for count in (1, 2, 126, 127, 128, 129)} | {"a": 1}
+    texts = [f"{word} " * count for word, count in counts.items()]
+    rows = [(doc_id, text, text in texts) for doc_id, text in enumerate(["", "unseen a", *texts, " "])]
+    shape = {word: (word.encode()[0] * 29 + word.encode()[-1]) % 256 for word in [*counts, "unseen"]}
+    ranked = sorted(counts, key=lambda word: (-counts[word], shape[word], word.encode()))
+    code = {word: 1 + (ranked.index(word) if word in counts else len(counts) + shape[word]) for word in shape}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, counted boolean")
+
+    counted, encoded = vocabulary.count_and_encode(docs, F.col("counted"), common_words=120)
+
+    assert sorted(counted.counts.collect()) == sorted((word, shape[word], counts[word], code[word]) for word in counts)
+    assert counted.documents == len(texts) and 0 < len(counted.common) < len(counts)
+    expected = [code.get(word, 0) for _, text, _ in rows for word in [*text.split(), None]]
+    assert unpacked_codes(encoded.orderBy("doc_id").toArrow()["codes"])[0].tolist() == expected
+
+
+def test_a_slice_keeps_its_words_in_place_across_pieces_of_which_some_are_blank(spark):
+    texts = [" " * 2**20, "b a " * 2**18, "\n" * 2**20, "a c", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+
+    _, encoded = vocabulary.count_and_encode(docs, F.lit(True))
+
+    codes, _ = unpacked_codes(encoded.orderBy("doc_id").toArrow()["codes"])
+    assert codes.tolist() == [0, *[2, 1] * 2**18, 0, 0, 1, 3, 0, 0]
+
+
+def test_only_the_worker_that_writes_the_shared_file_loads_the_arrays(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    weights, loaded = np.random.default_rng(1).random(2**21 + 5, np.float32), []
+
+    class LoadedOnFirstUse:
+        def __init__(self, value):
+            self.pickled = pickle.dumps(value)
+
+        @cached_property
+        def value(self):
+            loaded.append(len(self.pickled))
+            return pickle.loads(self.pickled)
+
+    shared = SharedArrays(SimpleNamespace(broadcast=LoadedOnFirstUse), weights=weights)
+
+    with deepcopy(shared).mapped() as first, deepcopy(shared).mapped() as second:
+        assert all(np.array_equal(seen["weights"], weights) for seen in (first, second))
+    assert sum(loaded) < weights.nbytes
